@@ -10,15 +10,12 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
-_PACKAGE = Path(__file__).parent
+SPEC_FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
 
 def spec_sql(name: str) -> str:
     """The SQL of the file ``<name>.sql``, ready to run."""
-    path = next(_PACKAGE.glob(f"**/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"No SQL states {name}.")
-    return expand(path.read_text(encoding="utf-8"))
+    return expand(SPEC_FILES[name].read_text(encoding="utf-8"))
 
 
 def expand(sql: str) -> str:
