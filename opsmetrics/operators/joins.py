@@ -1,8 +1,7 @@
 """Joins.
 
-Only ``broadcast_if_small`` asks for a broadcast, and only after it has measured the side. Every other
-join is a shuffled equi-join unless Spark itself finds a side small, and adaptive execution splits its
-hot keys.
+A broadcast is asked for only after the side has been measured. Every other join is a shuffled equi-join
+unless Spark itself finds a side small, and adaptive execution splits its hot keys.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from opsmetrics.sources.files import Files
 
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 BROADCAST_MAX_FILES = 64
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(dimension: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -33,6 +33,11 @@ def broadcast_if_small(dimension: DataFrame, max_bytes: int = BROADCAST_MAX_BYTE
     return F.broadcast(dimension) if sum(map(files.size_of_uri, paths)) <= max_bytes else dimension
 
 
+def broadcast_if_few(df: DataFrame, rows: float) -> DataFrame:
+    """Mark narrow rows for broadcast if ``rows``, their measured number or a bound on it, allows."""
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+
+
 def lookup_join(df: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of a dimension; by default rows without a match stay, with nulls.
 
@@ -46,15 +51,19 @@ def day_join(df: DataFrame, moment: ColumnOrName, calendar: DataFrame, how: str
     return lookup_join(df.withColumn("calendar_date", to_day(moment)), calendar, "calendar_date", how)
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
     """Join on grouping keys, so that null matches null. For inner, left, semi and anti joins.
 
-    Both sides are shuffled afresh, even one that was just aggregated by these keys. That is what
-    allows adaptive execution to split a hot key of the other side.
+    ``also`` is a further condition on a pair. Both sides are shuffled afresh, even one that was just
+    aggregated by these keys. That is what allows adaptive execution to split a hot key of the other side.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if also is not None:
+        matches.append(also)
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def effective_join(

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from opsmetrics.functions.columns import is_true
 
@@ -17,15 +17,16 @@ def align_to(df: DataFrame, schema: StructType) -> DataFrame:
 
     A column that the schema does not know is an error, since it is usually a misspelt one.
     """
-    present = set(df.columns)
-    if unknown := present - set(schema.names):
+    present = {field.name: field.dataType for field in df.schema}
+    if unknown := present.keys() - schema.names:
         raise ValueError(f"Columns that the target does not have: {', '.join(sorted(unknown))}")
-    return df.select(
-        *[
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in schema
-        ]
-    )
+
+    def aligned(field: StructField) -> Column | str:
+        if present.get(field.name) == field.dataType:
+            return field.name
+        return (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
+
+    return df.select(*map(aligned, schema))
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -43,11 +44,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda stacked, df: stacked.unionByName(df, allowMissingColumns=True), frames)
 
 
-def union_distinct(*frames: DataFrame) -> DataFrame:
-    """The distinct rows of all frames; nulls equal each other."""
-    return union_all(*frames).distinct()
-
-
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of every condition that holds for the row, in the given order."""
     return F.concat(*[F.array_repeat(F.lit(name), is_true(holds).cast("int")) for name, holds in conditions.items()])

@@ -5,7 +5,8 @@ log-odds. Its rate is first drawn towards the overall one by Bühlmann-Straub cr
 and features that differ only by chance earn next to nothing, with no parameter to tune. Points add up,
 which assumes that the features tell different things; leave out one that restates another.
 
-The model is a table and is applied by joins, so a feature may have any number of values.
+The model is a table and is applied by joins, so a feature may have any number of values; those with few
+are broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from opsmetrics.functions.amounts import ratio
 from opsmetrics.functions.columns import or_zero
-from opsmetrics.operators.joins import join_groups
+from opsmetrics.operators.joins import broadcast_if_few, join_groups
 from opsmetrics.session import snapshot
 
 
@@ -58,11 +59,13 @@ class Scorecard:
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the probability as ``name``. Unseen values earn no points; an empty model says one half."""
+        values_per_feature = dict(self.points.groupBy("feature").count().collect())
         scored = df.withColumn("_score", or_zero(self.points.agg(F.max("base_points")).scalar()))
         for feature, column in self.features.items():
             earned = self.points.where(F.col("feature") == feature).select(
                 F.col("value").alias("_value"), F.col("points").alias("_points")
             )
+            earned = broadcast_if_few(earned, values_per_feature.get(feature, 0))
             scored = join_groups(scored.withColumn("_value", column.cast("string")), earned, ["_value"], "left")
             scored = scored.withColumn("_score", F.col("_score") + or_zero("_points")).drop("_value", "_points")
         return scored.withColumn(name, 1 / (1 + F.exp(-F.col("_score")))).drop("_score")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from opsmetrics.functions.columns import is_true, or_zero
 from opsmetrics.functions.dates import days_between, hour_number, minutes_between, seconds_between, to_day
 from opsmetrics.functions.text import label_map
-from opsmetrics.operators.joins import join_groups
+from opsmetrics.operators.joins import broadcast_if_few, join_groups
 from opsmetrics.operators.ordered import Timeline, with_history, with_next
 from opsmetrics.plans.dimensions import with_name
 from opsmetrics.plans.movements.events import (
@@ -64,7 +64,8 @@ def readmissions(accounts: DataFrame, events: DataFrame, within_days: int = 30)
     Visits are not paired with each other. Each patient's admissions and discharges are laid on one
     timeline, latest first, on which the admission seen last is the next one in time.
     """
-    visits = _inpatients(accounts).where(F.col("patient_id").isNotNull()).join(last_discharges(events), "visit_id", "left")
+    known = _inpatients(accounts).where(F.col("patient_id").isNotNull())
+    visits = known.join(last_discharges(events), "visit_id", "left")
     moments = F.array(
         F.struct(F.col("admit_datetime").alias("at"), F.lit(False).alias("is_discharge")),
         F.struct(F.col("discharged_at").alias("at"), F.lit(True).alias("is_discharge")),
@@ -145,11 +146,11 @@ def predicted_stays(accounts: DataFrame, events: DataFrame, cutoff: date, min_ex
         )
     )
 
-    overall = medians.where(F.col("traits_shared") == 0).select("median").scalar()
-    scored = visits.where(to_day("admit_datetime") >= cutoff).withColumn("predicted_days", or_zero(overall))
+    groups, overall = medians.agg(F.count("*"), F.min_by("median", "traits_shared")).first()
+    scored = visits.where(to_day("admit_datetime") >= cutoff).withColumn("predicted_days", F.lit(overall or 0.0))
     for shared in (traits[:1], traits):
         alike = medians.where((F.col("traits_shared") == len(shared)) & (F.col("examples") >= min_examples))
-        scored = join_groups(scored, alike.select(*shared, "median"), shared, "left")
+        scored = join_groups(scored, broadcast_if_few(alike.select(*shared, "median"), groups), shared, "left")
         scored = scored.withColumn("predicted_days", F.coalesce("median", "predicted_days")).drop("median")
     return scored.select("visit_id", "actual_days", "predicted_days")
 

@@ -1,44 +1,34 @@
-"""Which practice a charge belongs to.
-
-A department can belong to a practice. So can a provider, in two hops: ``provider_links`` leads from the
-billing provider to a parent id, and ``practice_providers`` lists the spans of days that the parent spent
-in each practice. Neither mapping is unique.
-
-A few providers bill a large share of all charges, and a parent can have very many ids and spans.
-Charges are therefore never joined to the mappings directly. Each hop is resolved once per id and
-posting day, and the answers are joined back on both, which spreads a hot id over its days.
-"""
+"""Which practice a charge belongs to: that of its department, or else that of its provider when it was posted."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.functions.columns import or_zero
 from opsmetrics.operators.intervals import coverage, overlapping_days
-from opsmetrics.operators.joins import effective_join, lookup_join, resolve_once
+from opsmetrics.operators.joins import effective_join, lookup_join
 from opsmetrics.plans.dimensions import dimension
+from opsmetrics.plans.providers.mappings import PARENT, PROVIDER, as_of_posting, provider_parents
 from opsmetrics.sources.readers import Tables
 
-# What the spans of a charge depend on, besides its provider.
-_SPAN_QUESTION = ("post_date", "required_practice", "required_provider")
-
 
 def with_practice_shares(charges: DataFrame, tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Add ``practice_id`` and ``copies``, the number of times that the mappings book the charge there.
 
     Every link of the billing provider counts once for each of its parent's spans around ``post_date``,
     and once if there is none; a charge without links counts once. A charge whose spans are in several
-    practices has a row for each. The department's practice goes before the span's, and a practice that
-    is not in the list of practices becomes null.
+    practices has a row for each. The department's practice goes before the span's; that choice is kept as
+    ``claimed_practice``, and ``practice_id`` is null unless the list of practices has it.
     """
-    listed = dimension(tables["lookups"], "practice", "id", practice_id="practice_id").select(
-        F.col("practice_id").alias("claimed_practice"), "practice_id"
-    )
+    listed = dimension(tables["lookups"], "practice", "id", claimed_practice="practice_id", practice_id="practice_id")
     shares = _with_copies(charges, tables, site, split_by=["span_practice"])
     claimed = shares.withColumn("claimed_practice", F.coalesce("department_practice", "span_practice"))
-    return lookup_join(claimed, listed.distinct(), "claimed_practice").select(*charges.columns, "practice_id", "copies")
+    checked = lookup_join(claimed, listed.drop("id").distinct(), "claimed_practice")
+    return checked.select(*charges.columns, "claimed_practice", "practice_id", "copies")
 
 
 def with_total_copies(charges: DataFrame, tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -46,42 +36,42 @@ def with_total_copies(charges: DataFrame, tables: Tables, site: Site = DEFAULT_S
     return _with_copies(charges, tables, site, split_by=[]).select(*charges.columns, "copies")
 
 
-def _with_copies(charges: DataFrame, tables: Tables, site: Site, split_by: list[str]) -> DataFrame:
+def _with_copies(charges: DataFrame, tables: Tables, site: Site, split_by: Sequence[str]) -> DataFrame:
     # Someone who works for several practices at once matches only the spans of the department's
     # practice or, in a department without one, the spans recorded under their own id.
     shared = list(site.multi_practice_providers)
-    provider, practice = F.col("billing_provider_id"), F.col("department_practice")
-    asked = _with_department_practice(charges, tables["lookups"]).withColumns(
-        {
-            "required_practice": F.when(provider.isin(shared), practice),
-            "required_provider": F.when(provider.isin(shared) & practice.isNull(), provider),
-        }
-    )
-    allowed = (F.col("required_practice").isNull() | (F.col("required_practice") == F.col("span_practice"))) & (
-        F.col("required_provider").isNull() | (F.col("required_provider") == F.col("span_provider"))
+    is_shared, practice = F.col(PROVIDER).isin(shared), F.col("department_practice")
+    conditions = {
+        "required_practice": F.when(is_shared, practice),
+        "required_provider": F.when(is_shared & practice.isNull(), F.col(PROVIDER)),
+    }
+    allowed = (F.isnull("required_practice") | (F.col("required_practice") == F.col("span_practice"))) & (
+        F.isnull("required_provider") | (F.col("required_provider") == F.col("span_provider"))
     )
-    spans = tables["practice_providers"].withColumns(
-        {
-            "span_practice": F.col("practice_id"),
-            "span_provider": F.when(F.col("provider_id").isin(shared), F.col("provider_id")),
-        }
+
+    departments = _department_practices(tables["lookups"])
+    any_practice = F.array_append(departments.agg(F.collect_set(practice)).scalar(), F.lit(None).cast("long"))
+    parents = (
+        provider_parents(tables["provider_links"])
+        .withColumn("department_practice", F.explode_outer(F.when(is_shared, any_practice)))
+        .withColumns(conditions)
+        .drop("department_practice")
     )
-    stretches = coverage(spans, ["parent_provider_id", "span_practice", "span_provider"], "effective_date", "end_date")
 
-    def count_spans(parent_days: DataFrame) -> DataFrame:
-        matches = effective_join(
-            parent_days, stretches, "parent_provider_id", "post_date", ("first_date", "last_date"), also=allowed
-        )
-        spans_or_one = F.coalesce("depth", F.lit(1))
-        return matches.groupBy(*parent_days.columns, *split_by).agg(F.sum(spans_or_one).alias("spans"))
+    spans = tables["practice_providers"]
+    own_id = F.when(F.col("provider_id").isin(shared), F.col("provider_id"))
+    described = spans.withColumns({"span_practice": F.col("practice_id"), "span_provider": own_id})
+    stretches = coverage(described, [PARENT, "span_practice", "span_provider"], "effective_date", "end_date")
+
+    def count_spans(asked: DataFrame) -> DataFrame:
+        matches = effective_join(asked, stretches, PARENT, "post_date", ("first_date", "last_date"), also=allowed)
+        return matches.groupBy(*asked.columns, *split_by).agg(F.sum(F.coalesce("depth", F.lit(1))).alias("spans"))
 
-    def count_copies(provider_days: DataFrame) -> DataFrame:
-        linked = provider_days.join(_parents(tables["provider_links"]), "billing_provider_id")
-        matches = resolve_once(linked, ["parent_provider_id", *_SPAN_QUESTION], count_spans)
-        copies = F.sum(F.col("links") * F.col("spans"))
-        return matches.groupBy(*provider_days.columns, *split_by).agg(copies.alias("copies"))
+    def count_copies(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return answers.groupBy(*keys, *split_by).agg(F.sum(F.col("links") * F.col("spans")).alias("copies"))
 
-    answered = resolve_once(asked, ["billing_provider_id", *_SPAN_QUESTION], count_copies)
+    asking = lookup_join(charges, departments, "department_id").withColumns(conditions)
+    answered = as_of_posting(asking, parents, spans, count_spans, count_copies, list(conditions))
     return answered.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
@@ -92,37 +82,29 @@ def assign_practices(tables: Tables) -> DataFrame:
     that began last does, with ties going to the smallest practice id. ``candidate_practices`` says how
     many practices those spans had.
     """
+    spans = tables["practice_providers"].where(F.col("practice_id").isNotNull())
     # Of the spans of a practice that begin on one day, the longest encloses all that the others do.
-    spans = (
-        tables["practice_providers"]
-        .where(F.col("practice_id").isNotNull())
-        .groupBy("parent_provider_id", "practice_id", "effective_date")
-        .agg(F.max("end_date").alias("end_date"))
-    )
+    longest = spans.groupBy(PARENT, "practice_id", "effective_date").agg(F.max("end_date").alias("end_date"))
 
-    def candidates(parent_days: DataFrame) -> DataFrame:
-        matches = effective_join(parent_days, spans, "parent_provider_id", "post_date", ("effective_date", "end_date"))
-        return matches.groupBy(*parent_days.columns, "practice_id").agg(F.max("effective_date").alias("began"))
+    def candidates(asked: DataFrame) -> DataFrame:
+        matches = effective_join(asked, longest, PARENT, "post_date", ("effective_date", "end_date"))
+        return matches.groupBy(*asked.columns, "practice_id").agg(F.max("effective_date").alias("began"))
 
-    def choose(provider_days: DataFrame) -> DataFrame:
-        linked = provider_days.join(_parents(tables["provider_links"]), "billing_provider_id")
+    def choose(answers: DataFrame, keys: Sequence[str]) -> DataFrame:
         preference = F.when(F.col("began").isNotNull(), F.struct(-F.unix_date("began"), "practice_id"))
-        return (
-            resolve_once(linked, ["parent_provider_id", "post_date"], candidates)
-            .groupBy(*provider_days.columns)
-            .agg(
-                F.min(preference)["practice_id"].alias("provider_practice"),
-                F.count_distinct("practice_id").alias("candidate_practices"),
-            )
+        return answers.groupBy(*keys).agg(
+            F.min(preference)["practice_id"].alias("provider_practice"),
+            F.count_distinct("practice_id").alias("candidate_practices"),
         )
 
-    transactions = resolve_once(tables["billing_transactions"], ["billing_provider_id", "post_date"], choose)
+    parents = provider_parents(tables["provider_links"])
+    transactions = as_of_posting(tables["billing_transactions"], parents, spans, candidates, choose)
     basis = (
         F.when(F.col("department_practice").isNotNull(), "department")
         .when(F.col("provider_practice").isNotNull(), "provider")
         .otherwise("none")
     )
-    return _with_department_practice(transactions, tables["lookups"]).select(
+    return lookup_join(transactions, _department_practices(tables["lookups"]), "department_id").select(
         "transaction_id",
         F.coalesce("department_practice", "provider_practice").alias("practice_id"),
         basis.alias("basis"),
@@ -133,19 +115,11 @@ def assign_practices(tables: Tables) -> DataFrame:
 
 def span_overlaps(practice_providers: DataFrame) -> DataFrame:
     """The runs of days on which a parent has several spans at once, so that its charges are multiplied."""
-    spans = practice_providers.where(F.col("parent_provider_id").isNotNull())
-    overlaps = overlapping_days(spans, ["parent_provider_id"], "effective_date", "end_date")
-    return overlaps.withColumnsRenamed(
+    spans = practice_providers.where(F.col(PARENT).isNotNull())
+    return overlapping_days(spans, [PARENT], "effective_date", "end_date").withColumnsRenamed(
         {"first_date": "overlap_start", "last_date": "overlap_end", "days": "overlap_days", "depth": "max_spans"}
     )
 
 
-def _parents(links: DataFrame) -> DataFrame:
-    """Each billing provider's parents, with the number of ``links`` that say so."""
-    pair = [F.col("child_provider_id").alias("billing_provider_id"), "parent_provider_id"]
-    return links.groupBy(*pair).agg(F.count("*").alias("links"))
-
-
-def _with_department_practice(df: DataFrame, lookups: DataFrame) -> DataFrame:
-    departments = dimension(lookups, "department", "department_id", department_practice="practice_id")
-    return lookup_join(df, departments, "department_id")
+def _department_practices(lookups: DataFrame) -> DataFrame:
+    return dimension(lookups, "department", "department_id", department_practice="practice_id")
