@@ -31,3 +31,8 @@ def or_zero(column: ColumnOrName) -> Column:
 def zero_or_null(column: ColumnOrName) -> Column:
     """Whether a count is 0 or missing."""
     return or_zero(column) == 0
+
+
+def row_hash(*names: str) -> Column:
+    """A 64-bit hash of the columns. Spark's hash skips nulls, so their positions are hashed as well."""
+    return F.xxhash64(*names, *map(F.isnull, names))

@@ -59,8 +59,10 @@ CENSUS_HISTORY = TableSpec(
 )
 
 
-def census_rows(tables: Tables, days: Sequence[date], run_time: datetime, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The history rows of some days, computed together; those of the last day are the active ones.
+def census_rows(
+    tables: Tables, days: Sequence[date], active_day: date | None, run_time: datetime, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The history rows of some days, computed together; only those of ``active_day`` are marked active.
 
     On each day a bed has a row for every occupant who was not discharged, or a single one if it stands
     empty, and a row for every occupant of the day before who was discharged. If nobody has taken the bed
@@ -82,8 +84,9 @@ def census_rows(tables: Tables, days: Sequence[date], run_time: datetime, site:
     leaving = departures(entries, tallies.where(F.col("discharges") == 1))
     staying = entries.distinct().join(tallies, VISIT_DAY, "left")
     emptied = leaving.where(~F.col("is_refilled")).select(*BED_DAY).distinct()
+    not_emptied = bed_days.join(emptied, BED_DAY, "left_anti")
     lines = union_all(
-        bed_days.join(emptied, BED_DAY, "left_anti").join(staying, BED_DAY, "left").withColumn("has_left", F.lit(False)),
+        not_emptied.join(staying, BED_DAY, "left").withColumn("has_left", F.lit(False)),
         bed_days.join(leaving, BED_DAY).withColumn("has_left", F.lit(True)),
     )
 
@@ -92,7 +95,7 @@ def census_rows(tables: Tables, days: Sequence[date], run_time: datetime, site:
             "data_source": F.lit(site.census_source),
             # The last tick of the evening before, on a clock that ticks about every three milliseconds.
             "census_midnight": day_start("census_date") - F.expr("INTERVAL 3 MILLISECONDS"),
-            "is_active": flag(F.col("census_date") == last),
+            "is_active": flag(F.col("census_date") == F.lit(active_day)),
             "updated_datetime": clock_literal(run_time),
         }
     )
@@ -142,7 +145,7 @@ def load_census(tables: Tables, warehouse: Warehouse, run_time: datetime, site:
     with reporting_failure(f"The census load for {today}"):
         version = warehouse.table(CENSUS_HISTORY).replace_where(
             ours & (F.col("census_date") == today),
-            census_rows(tables, [today], run_time, site),
+            census_rows(tables, [today], today, run_time, site),
             update=Update(ours & (F.col("census_date") == yesterday), {"is_active": F.lit(0)}),
             tag=run_tag(CENSUS_JOB, run_time),
         )
@@ -154,15 +157,48 @@ def load_census(tables: Tables, warehouse: Warehouse, run_time: datetime, site:
 
 def backfill_census(tables: Tables, warehouse: Warehouse, run_time: datetime, site: Site = DEFAULT_SITE) -> Version:
     """Rebuild, in one step, every calendar day from the bed feed's first to its last."""
-    history = warehouse.table(CENSUS_HISTORY)
     with reporting_failure("The census backfill"):
-        feed, day = tables["room_census"], F.col("calendar_date")
-        covered = day.between(earliest_day(feed, "census_datetime"), latest_day(feed, "census_datetime"))
-        days = [row.calendar_date for row in tables["calendar_days"].where(covered).select(day).collect()]
-        if not days:
-            log.warning("Census backfill: the bed feed covers no calendar day")
-            return history.version()
-        scope = (F.col("data_source") == site.census_source) & F.col("census_date").isin(days)
-        version = history.replace_where(scope, census_rows(tables, days, run_time, site))
-    log.info("Census of %s to %s: deleted %d rows, inserted %d", min(days), max(days), version.deleted, version.inserted)
+        days = _listed(_covered_days(tables))
+        return _replace_days(tables, warehouse, days, max(days, default=None), run_time, site)
+
+
+def reload_late_days(
+    tables: Tables, warehouse: Warehouse, run_time: datetime, lookback_days: int = 7, site: Site = DEFAULT_SITE
+) -> Version:
+    """Rebuild the past days whose movements were entered late, on the run day or in the days before it.
+
+    A day's census is taken that night, and so misses whatever is entered afterwards. Run this after the
+    daily load; it leaves the rebuilt days inactive, as that load leaves every past day.
+    """
+    today = run_time.date()
+    happened, recorded = to_day("event_datetime"), to_day("recorded_datetime")
+    is_news = (happened < recorded) & recorded.between(today - timedelta(days=lookback_days), today)
+    with reporting_failure(f"The reload of late census days on {today}"):
+        late = tables["adt_events"].where((F.col("data_source") == site.census_source) & is_news)
+        late_days = late.select(happened.alias("calendar_date")).distinct()
+        days = _listed(_covered_days(tables).join(late_days, "calendar_date"))
+        return _replace_days(tables, warehouse, days, None, run_time, site)
+
+
+def _covered_days(tables: Tables) -> DataFrame:
+    feed, day = tables["room_census"], F.col("calendar_date")
+    covered = day.between(earliest_day(feed, "census_datetime"), latest_day(feed, "census_datetime"))
+    return tables["calendar_days"].where(covered).select(day)
+
+
+def _listed(calendar: DataFrame) -> list[date]:
+    return sorted(row.calendar_date for row in calendar.collect())
+
+
+def _replace_days(
+    tables: Tables, warehouse: Warehouse, days: list[date], active_day: date | None, run_time: datetime, site: Site
+) -> Version:
+    history = warehouse.table(CENSUS_HISTORY)
+    if not days:
+        log.info("Census: no day to rebuild")
+        return history.version()
+    scope = (F.col("data_source") == site.census_source) & F.col("census_date").isin(days)
+    version = history.replace_where(scope, census_rows(tables, days, active_day, run_time, site))
+    log.info("Census of %d days, %s to %s: deleted %d rows", len(days), days[0], days[-1], version.deleted)
+    log.info("Census of %d days, %s to %s: inserted %d rows", len(days), days[0], days[-1], version.inserted)
     return version

@@ -6,39 +6,52 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.config import BACKFILL_RUN_TIME, NIGHTLY_RUN_TIME
+from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.census import beds, history, quality, reports
 from opsmetrics.sources.readers import Sources, read_table
 from opsmetrics.sources.warehouse import Warehouse
 
 
-def room_census_daily_load(spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME) -> DataFrame:
+def room_census_daily_load(
+    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Record the run day's occupancy of every bed, and return the census history."""
     warehouse = Warehouse.scratch(spark)
-    history.load_census(Sources(spark, folder), warehouse, run_time)
+    history.load_census(Sources(spark, folder), warehouse, run_time, site)
     return warehouse.table(history.CENSUS_HISTORY).read()
 
 
-def room_census_backfill(spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME) -> DataFrame:
+def room_census_backfill(
+    spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Rebuild the census for every day that the bed feed covers, and return the census history."""
     warehouse = Warehouse.scratch(spark)
-    history.backfill_census(Sources(spark, folder), warehouse, run_time)
+    history.backfill_census(Sources(spark, folder), warehouse, run_time, site)
     return warehouse.table(history.CENSUS_HISTORY).read()
 
 
-def empty_discharged_rooms(spark: SparkSession, folder: str) -> DataFrame:
+def room_census_late_reload(
+    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Rebuild the past days whose movements were entered late in the last week, and return the census history."""
+    warehouse = Warehouse.scratch(spark)
+    history.reload_late_days(Sources(spark, folder), warehouse, run_time, site=site)
+    return warehouse.table(history.CENSUS_HISTORY).read()
+
+
+def empty_discharged_rooms(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every day, the beds that a discharge left empty."""
-    return beds.emptied_beds(Sources(spark, folder))
+    return beds.emptied_beds(Sources(spark, folder), site)
 
 
-def census_occupancy_by_location(spark: SparkSession, folder: str) -> DataFrame:
+def census_occupancy_by_location(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Daily occupancy per location, against all beds and licensed beds."""
-    return reports.occupancy_by_location(Sources(spark, folder))
+    return reports.occupancy_by_location(Sources(spark, folder), site)
 
 
-def census_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+def census_day_over_day(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every bed against the day before: stayed, vacated, filled, replaced or empty."""
-    return reports.day_over_day(Sources(spark, folder))
+    return reports.day_over_day(Sources(spark, folder), site)
 
 
 def census_bed_stays(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,21 +64,21 @@ def census_patient_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.patient_days(Sources(spark, folder))
 
 
-def census_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def census_feed_conflicts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The bed feed's entries that the census would lose or double."""
-    return quality.feed_conflicts(Sources(spark, folder))
+    return quality.feed_conflicts(Sources(spark, folder), site)
 
 
-def census_missed_discharges(spark: SparkSession, folder: str) -> DataFrame:
+def census_missed_discharges(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The discharges that the census records no discharge row for, and why."""
-    return quality.missed_discharges(Sources(spark, folder))
+    return quality.missed_discharges(Sources(spark, folder), site)
 
 
-def discharge_bed_check(spark: SparkSession, folder: str) -> DataFrame:
+def discharge_bed_check(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whether each discharged visit was in its bed the day before: yes, no or unknown."""
-    return quality.discharge_beds(Sources(spark, folder))
+    return quality.discharge_beds(Sources(spark, folder), site)
 
 
-def census_adt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def census_adt_reconciliation(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each day's change in the census, balanced against that day's movements."""
-    return quality.movement_reconciliation(Sources(spark, folder))
+    return quality.movement_reconciliation(Sources(spark, folder), site)

@@ -1,0 +1,7 @@
+SELECT * REPLACE (0 AS is_active, TIMESTAMP '2024-06-11 23:50:00' AS updated_datetime)
+FROM $room_census_backfill
+WHERE census_date IN (
+    SELECT event_datetime::DATE FROM adt_events
+    WHERE data_source = 7 AND recorded_datetime::DATE > event_datetime::DATE
+      AND recorded_datetime::DATE BETWEEN DATE '2024-06-04' AND DATE '2024-06-11'
+)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.text import ci_in
@@ -12,19 +12,18 @@ from opsmetrics.operators.rows import names_that_hold
 IMAGING_FLAGS = {"ct": "is_ct_charge", "mri": "is_mri_charge", "ultrasound": "is_ultrasound_charge"}
 
 
+def is_active_charge(billing_type: str) -> Column:
+    """Whether a transaction is a charge that stands, of hospital (``HB``) or professional (``PB``) billing."""
+    return ci_in("billing_type", billing_type) & ci_in("transaction_type", "Charge") & ci_in("status", "Active")
+
+
 def professional_charges(transactions: DataFrame) -> DataFrame:
     """The active professional charges that have been posted."""
-    return _active_charges(transactions, "PB").where(F.col("post_date").isNotNull())
+    return transactions.where(is_active_charge("PB") & F.col("post_date").isNotNull())
 
 
 def imaging_charges(transactions: DataFrame) -> DataFrame:
     """The active hospital charges for imaging, with the array of ``activities`` that each is flagged for."""
     flagged = {activity: ci_in(column, "Yes") for activity, column in IMAGING_FLAGS.items()}
-    charges = _active_charges(transactions, "HB").where(F.greatest(*flagged.values()))
+    charges = transactions.where(is_active_charge("HB") & F.greatest(*flagged.values()))
     return charges.withColumn("activities", names_that_hold(flagged))
-
-
-def _active_charges(transactions: DataFrame, billing_type: str) -> DataFrame:
-    return transactions.where(
-        ci_in("billing_type", billing_type) & ci_in("transaction_type", "Charge") & ci_in("status", "Active")
-    )

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.config import NIGHTLY_RUN_TIME
+from opsmetrics.config import DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.denials import fact, predictions, quality, reports
 from opsmetrics.plans.loading import METRIC_VALUES
 from opsmetrics.sources.readers import Sources, read_table, read_tables
@@ -15,28 +15,32 @@ from opsmetrics.sources.warehouse import Warehouse
 MODEL_CUTOFF = date(2024, 1, 1)
 
 
-def denials_full_refresh(spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME) -> DataFrame:
+def denials_full_refresh(
+    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Rebuild the denial fact from the billing source, and return it."""
     warehouse = Warehouse.scratch(spark)
-    fact.refresh_denials(Sources(spark, folder), warehouse, run_time)
+    fact.refresh_denials(Sources(spark, folder), warehouse, run_time, site)
     return warehouse.table(fact.DENIAL_FACT).read()
 
 
-def denial_metric_load(spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME) -> DataFrame:
+def denial_metric_load(
+    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Publish monthly denied and recovered amounts as a metric, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    fact.load_denial_metric(Sources(spark, folder), warehouse, run_time)
+    fact.load_denial_metric(Sources(spark, folder), warehouse, run_time, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
-def denials_validation(spark: SparkSession, folder: str) -> DataFrame:
+def denials_validation(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Quarantine the source denials that break a rule, and return one row per broken rule."""
-    return quality.validate_denials(Sources(spark, folder, strict=True), Warehouse.scratch(spark))
+    return quality.validate_denials(Sources(spark, folder, strict=True), Warehouse.scratch(spark), site)
 
 
-def denial_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+def denial_key_orphans(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The denial keys that point to nothing in the warehouse."""
-    return quality.key_orphans(Sources(spark, folder))
+    return quality.key_orphans(Sources(spark, folder), site)
 
 
 def denial_rate_by_payer(spark: SparkSession, folder: str) -> DataFrame:

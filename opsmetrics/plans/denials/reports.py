@@ -22,8 +22,8 @@ from opsmetrics.plans.receivables.snapshots import open_items
 
 def charges_with_denials(transactions: DataFrame, denials: DataFrame) -> DataFrame:
     """The professional charges with ``was_denied``, which is true however many denials a charge has."""
-    denied = denials.select(F.col("charge_transaction_id").alias("transaction_id")).distinct()
-    marked = professional_charges(transactions).join(denied.withColumn("was_denied", F.lit(True)), "transaction_id", "left")
+    denied = denials.select(F.col("charge_transaction_id").alias("transaction_id"), F.lit(True).alias("was_denied"))
+    marked = professional_charges(transactions).join(denied.distinct(), "transaction_id", "left")
     return marked.withColumn("was_denied", is_true(F.col("was_denied")))
 
 
@@ -143,10 +143,11 @@ def receivables_exposure(ar_history: DataFrame, denials: DataFrame) -> DataFrame
     # so an open item meets at most one, however often the charge was denied.
     by_posting = Window.partitionBy("transaction_id").orderBy("posted")
     so_far = by_posting.rowsBetween(*ROWS_SO_FAR)
+    completed = F.col("denial_complete_date")
     phases = (
         denials.where(F.col("denial_post_date").isNotNull())
         .groupBy(F.col("charge_transaction_id").alias("transaction_id"), F.col("denial_post_date").alias("posted"))
-        .agg(F.max("denial_complete_date").alias("closed"), F.bool_or(F.isnull("denial_complete_date")).alias("pending"))
+        .agg(F.max(completed).alias("closed"), F.bool_or(completed.isNull()).alias("pending"))
         .select(
             "transaction_id",
             "posted",

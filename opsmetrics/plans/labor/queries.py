@@ -6,51 +6,62 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.plans.labor import forecast, reports, workload
 from opsmetrics.sources.readers import Sources, read_table
 
 
-def labor_stats_report(spark: SparkSession, folder: str) -> DataFrame:
+def labor_stats_report(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Expected staff hours per pay date from all nine activities."""
-    return reports.staffing_report(Sources(spark, folder))
+    return reports.staffing_report(Sources(spark, folder), site=site)
+
+
+def labor_stats_by_day(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The staffing report with every event counted on its day, whatever its time."""
+    return reports.staffing_report(Sources(spark, folder), midnight_only=(), site=site)
 
 
 def labor_case_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Surgical, recovery and sterile-supply hours per location and pay date."""
     tables = Sources(spark, folder)
-    hours = reports.expected_hours(workload.case_workload(tables), tables["lookups"])
-    return hours.withColumnRenamed("unit_id", "location_id")
+    work = workload.case_workload(tables)
+    return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "location_id")
 
 
-def labor_transfer_counts(spark: SparkSession, folder: str) -> DataFrame:
+def labor_transfer_counts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Ward and intensive-care hours from transfers in, per department and pay date."""
     tables = Sources(spark, folder)
-    hours = reports.expected_hours(workload.movement_workload(tables, ["transfer"]), tables["lookups"])
+    hours = reports.expected_hours(workload.movement_workload(tables, ["transfer"], site), tables["lookups"])
     return hours.withColumnRenamed("unit_id", "department_id").drop("activity")
 
 
-def labor_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
+def labor_arrival_counts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Emergency and endoscopy hours from admissions and transfers in, per department and pay date."""
     tables = Sources(spark, folder)
-    hours = reports.expected_hours(workload.movement_workload(tables, workload.ARRIVAL_ACTIVITIES), tables["lookups"])
-    return hours.withColumnRenamed("unit_id", "department_id")
+    work = workload.movement_workload(tables, workload.ARRIVAL_ACTIVITIES, site)
+    return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "department_id")
 
 
-def labor_imaging_units(spark: SparkSession, folder: str) -> DataFrame:
+def labor_imaging_units(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """CT, MRI and ultrasound hours from charged units, per department and pay date."""
     tables = Sources(spark, folder)
-    hours = reports.expected_hours(workload.imaging_workload(tables), tables["lookups"])
-    return hours.withColumnRenamed("unit_id", "department_id")
+    work = workload.imaging_workload(tables, site)
+    return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "department_id")
 
 
-def labor_midnight_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+def labor_midnight_match_audit(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """The activity that the staffing report loses by matching only midnight timestamps."""
-    return reports.midnight_match_losses(Sources(spark, folder))
+    return reports.midnight_match_losses(Sources(spark, folder), site)
+
+
+def labor_unbudgeted_work(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The work that earns no staff hours for want of a unit, a label or a target."""
+    return reports.unbudgeted_work(Sources(spark, folder), site)
 
 
-def labor_hours_trend(spark: SparkSession, folder: str) -> DataFrame:
+def labor_hours_trend(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Expected hours per label and pay date, with the change and a mean over six pay dates."""
-    return reports.hours_trend(Sources(spark, folder))
+    return reports.hours_trend(Sources(spark, folder), site)
 
 
 def imaging_demand_forecast(

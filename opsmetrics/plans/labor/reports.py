@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.config import DEFAULT_SITE, Site
-from opsmetrics.functions.amounts import TOTAL, ratio
+from opsmetrics.functions.amounts import TOTAL, ratio, total
 from opsmetrics.functions.columns import or_zero
 from opsmetrics.operators.aggregates import all_days
 from opsmetrics.operators.rows import union_all
@@ -24,7 +24,8 @@ MIDNIGHT_ONLY = ("recovery", "emergency", "gastro")
 def expected_hours(work: DataFrame, lookups: DataFrame) -> DataFrame:
     """A workload with ``label`` and ``stats_hours``. Sterile supply serves only the locations its rules name."""
     served = with_label(work, lookups).where((F.col("activity") != "sterile") | F.col("rule_id").isNotNull())
-    return with_hours(served.select("activity", "unit_id", "pay_date", "label", "target_events"), lookups, "target_events")
+    labelled = served.select("activity", "unit_id", "pay_date", "label", "target_events")
+    return with_hours(labelled, lookups, "target_events")
 
 
 def all_hours(tables: Tables, midnight_only: Sequence[str] = (), site: Site = DEFAULT_SITE) -> DataFrame:
@@ -71,9 +72,25 @@ def midnight_match_losses(tables: Tables, site: Site = DEFAULT_SITE) -> DataFram
     )
 
 
+def unbudgeted_work(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The work that earns no staff hours, per activity and unit, with the ``gap`` in the lookups behind it."""
+    gap = F.when(F.isnull("unit_id"), "no_unit").when(F.isnull("label"), "no_label").otherwise("no_target")
+    return (
+        all_hours(tables, site=site)
+        .where(F.isnull("stats_hours") & F.isnotnull("target_events"))
+        .groupBy("activity", "unit_id", "label", gap.alias("gap"))
+        .agg(
+            total("target_events").alias("target_events"),
+            F.min("pay_date").alias("first_pay_date"),
+            F.max("pay_date").alias("last_pay_date"),
+        )
+    )
+
+
 def hours_trend(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each label's hours on every pay date from its first to its last, with the change and a moving mean."""
     by_date = Window.partitionBy("label").orderBy("pay_date")
+    last_six = by_date.rowsBetween(-5, Window.currentRow)
     worked, resumed = F.col("worked"), F.col("resumed")
     # A pay date with work stands in for itself and for the idle ones up to the label's next.
     stands_for = F.filter("pay_dates", lambda day: (day == worked) | ((day > worked) & (day < resumed)))
@@ -96,5 +113,5 @@ def hours_trend(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
         .withColumn("stats_hours", or_zero(F.when(F.col("pay_date") == worked, F.col("hours"))).cast(HOURS))
         .select("label", "pay_date", "stats_hours", F.lag(hours).over(by_date).alias("previous_hours"))
         .withColumn("change_hours", change.cast(HOURS))
-        .withColumn("mean_hours_6", F.avg(hours).over(by_date.rowsBetween(-5, 0)).cast("double"))
+        .withColumn("mean_hours_6", ratio(F.sum(hours).over(last_six), F.count("*").over(last_six)))
     )

@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.plans.movements import events, flow, stays
 from opsmetrics.sources.readers import read_table, read_tables
 
 
-def adt_event_pivot(spark: SparkSession, folder: str) -> DataFrame:
+def adt_event_pivot(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per visit, day and place, with a count for each kind of event."""
-    return events.event_pivot(read_table(spark, folder, "adt_events"))
+    return events.event_pivot(read_table(spark, folder, "adt_events"), site)
 
 
 def adt_late_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsmetrics.functions.columns import row_hash
 from opsmetrics.operators.rows import union_all
 from opsmetrics.plans.loading import reporting_failure
 from opsmetrics.sources.readers import Tables
@@ -28,13 +29,14 @@ REMOTE_TABLES = {
     "reg_accounts": "admit_datetime",
     "room_census": "census_datetime",
 }
+LANDED_TABLES = {name: TableSpec(f"landed_{name}", schema) for name, schema in SOURCE_SCHEMAS.items()}
 
 
 def land_sources(tables: Tables, warehouse: Warehouse, names: Sequence[str] = tuple(REMOTE_TABLES)) -> Tables:
     """Copy the named tables, each entirely or not at all, and return ``tables`` with the copies in their place."""
     copies = {}
     for name in names:
-        target = warehouse.table(TableSpec(f"landed_{name}", SOURCE_SCHEMAS[name]))
+        target = warehouse.table(LANDED_TABLES[name])
         with reporting_failure(f"Landing {name}"):
             version = target.full_refresh(tables[name])
         log.info("Landed %d rows of %s", version.inserted, name)
@@ -48,17 +50,14 @@ def landing_report(tables: Tables) -> DataFrame:
     The fingerprint does not depend on the order of the rows, so a copy has that of its original, and a
     feed that has stalled keeps yesterday's.
     """
-    summaries = []
-    for name, freshness in REMOTE_TABLES.items():
-        names = SOURCE_SCHEMAS[name].names
-        # The hash skips nulls, so their positions are hashed as well.
-        row_hash = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
-        summaries.append(
-            tables[name].agg(
-                F.lit(name).alias("source_table"),
-                F.count("*").alias("row_count"),
-                F.max(freshness).cast("timestamp_ntz").alias("latest_activity"),
-                F.hex(F.xxhash64(F.sum(row_hash))).alias("fingerprint"),
-            )
+
+    def summary(name: str, freshness: str) -> DataFrame:
+        hashes = row_hash(*SOURCE_SCHEMAS[name].names).cast("decimal(20,0)")
+        return tables[name].agg(
+            F.lit(name).alias("source_table"),
+            F.count("*").alias("row_count"),
+            F.max(freshness).cast("timestamp_ntz").alias("latest_activity"),
+            F.hex(F.xxhash64(F.sum(hashes))).alias("fingerprint"),
         )
-    return union_all(*summaries)
+
+    return union_all(*[summary(name, freshness) for name, freshness in REMOTE_TABLES.items()])

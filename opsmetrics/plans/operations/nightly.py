@@ -81,8 +81,5 @@ def run_nightly(
 
 
 def _audit_rows(spark: SparkSession, day: date, job: str, steps: list[Step]) -> DataFrame:
-    rows = [
-        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for f, value in zip(LOAD_AUDIT.schema, (day, job, *step))])
-        for step in steps
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    rows = [F.struct(*map(F.lit, (day, job, *step))) for step in steps]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF(*LOAD_AUDIT.schema.names)

@@ -6,19 +6,21 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.config import NIGHTLY_RUN_TIME
+from opsmetrics.config import DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.denials.fact import DENIALS_JOB
-from opsmetrics.plans.operations import coverage, landing, nightly
+from opsmetrics.plans.operations import coverage, keys, landing, nightly
 from opsmetrics.sources.readers import Sources
 from opsmetrics.sources.warehouse import Warehouse
 
 
-def warehouse_nightly_run(spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME) -> DataFrame:
+def warehouse_nightly_run(
+    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Rehearse two nights, stopping the second after its denials and restarting it; return the audit table."""
     tables, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
-    nightly.run_nightly(tables, warehouse, run_time - timedelta(days=1))
-    nightly.run_nightly(tables, warehouse, run_time, stop_after=DENIALS_JOB)
-    nightly.run_nightly(tables, warehouse, run_time)
+    nightly.run_nightly(tables, warehouse, run_time - timedelta(days=1), site)
+    nightly.run_nightly(tables, warehouse, run_time, site, stop_after=DENIALS_JOB)
+    nightly.run_nightly(tables, warehouse, run_time, site)
     return warehouse.table(nightly.LOAD_AUDIT).read()
 
 
@@ -30,3 +32,8 @@ def remote_source_extract(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The activity whose day is missing from the calendar or from the pay periods."""
     return coverage.calendar_gaps(Sources(spark, folder))
+
+
+def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the source tables' keys are as complete and unique as the jobs assume."""
+    return keys.key_audit(Sources(spark, folder))

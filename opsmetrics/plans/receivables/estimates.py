@@ -47,12 +47,13 @@ def hot_provider_payers(ar_history: DataFrame, min_share: float = 0.0005) -> Dat
     pair = F.concat(F.length(provider).cast("string"), F.lit(":"), provider, payer)
     length = F.substring_index("item", ":", 1)
     ids = F.substr("item", F.length(length) + 2)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("pair"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         ar_history.where(provider.isNotNull() & payer.isNotNull())
         .select(pair.alias("pair"), (F.spark_partition_id() % MERGE_LANES).alias("lane"))
         .groupBy("lane")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         .groupBy(F.lit(True).alias("has_rows"))
         .agg(merged.alias("sketch"), F.sum("n").alias("total_rows"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)), "total_rows")

@@ -12,9 +12,9 @@ from opsmetrics.functions.amounts import TOTAL, total, total_or_zero
 from opsmetrics.functions.columns import is_true, or_zero
 from opsmetrics.functions.dates import month_start
 from opsmetrics.functions.text import composite_key
-from opsmetrics.operators.joins import day_join
-from opsmetrics.plans.providers.practices import with_total_copies
-from opsmetrics.plans.receivables.snapshots import all_items, open_items
+from opsmetrics.operators.joins import day_join, in_flag
+from opsmetrics.plans.providers.practices import with_practice_shares, with_total_copies
+from opsmetrics.plans.receivables.snapshots import all_items, latest_open_items, open_items
 from opsmetrics.sources.readers import Tables
 
 
@@ -22,9 +22,8 @@ def window_volumes(ar_history: DataFrame, calendar: DataFrame, lookbacks: Sequen
     """For every possible run day and look-back in months, the load's window and what it would read."""
     each_lookback = F.explode(F.lit(sorted(set(lookbacks)))).alias("lookback_months")
     months_back = F.col("lookback_months") + 1
-    snapshots = open_items(ar_history).groupBy("snapshot_date").agg(
-        F.count("*").alias("rows"), total("amount").alias("amount")
-    )
+    items = open_items(ar_history)
+    snapshots = items.groupBy("snapshot_date").agg(F.count("*").alias("rows"), total("amount").alias("amount"))
     # A snapshot is read by the runs of its own month and of each later month that reaches back to it.
     reach = (
         day_join(snapshots, "snapshot_date", calendar, "left_semi")
@@ -70,3 +69,30 @@ def reconcile(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
         )
         .withColumn("excess_amount", (F.col("loaded_amount") - F.col("positive_amount")).cast(TOTAL))
     )
+
+
+def unattributed_amounts(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
+    """What the metric books without a practice at the last snapshot, per provider and ``gap`` in the mappings."""
+    amounts = (
+        with_practice_shares(latest_open_items(tables["ar_history"]), tables, site)
+        .where(F.isnull("practice_id"))
+        .groupBy(
+            F.col("billing_provider_id").alias("provider_id"),
+            F.isnotnull("claimed_practice").alias("is_claimed"),
+            F.isnotnull("post_date").alias("is_posted"),
+        )
+        .agg(total(F.col("amount") * F.col("copies")).alias("amount"), F.min("post_date").alias("first_post_date"))
+    )
+    linked = tables["provider_links"].where(F.isnotnull("parent_provider_id"))
+    gap = (
+        F.when(F.col("is_claimed"), "unlisted_practice")
+        .when(F.isnull("provider_id"), "no_provider")
+        .when(~F.col("is_linked"), "no_link")
+        .when(~F.col("is_posted"), "no_post_date")
+        .otherwise("no_span")
+    )
+    return (
+        in_flag(amounts, linked.select(F.col("child_provider_id").alias("provider_id")), "is_linked")
+        .groupBy("provider_id", gap.alias("gap"))
+        .agg(total("amount").alias("amount"), F.min("first_post_date").alias("first_post_date"))
+    )

@@ -6,26 +6,32 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.config import BACKFILL_RUN_TIME, NIGHTLY_RUN_TIME
+from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.loading import METRIC_VALUES
-from opsmetrics.plans.receivables import aging_metric, estimates, load_checks, reports, rollover, segments
+from opsmetrics.plans.receivables import aging_metric, estimates, ledger, load_checks, reports, rollover, segments
 from opsmetrics.sources.readers import Sources, read_table, read_tables
 from opsmetrics.sources.warehouse import Warehouse
 
 
 def ar_aging_metric_load(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, lookback_months: int = 1
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = NIGHTLY_RUN_TIME,
+    lookback_months: int = 1,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Load one run's window of the aging metric, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    aging_metric.load_aging_metric(Sources(spark, folder), warehouse, run_time, lookback_months)
+    aging_metric.load_aging_metric(Sources(spark, folder), warehouse, run_time, lookback_months, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
-def ar_aging_metric_backfill(spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME) -> DataFrame:
+def ar_aging_metric_backfill(
+    spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Load the aging metric for the whole snapshot history, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    aging_metric.backfill_aging_metric(Sources(spark, folder), warehouse, run_time)
+    aging_metric.backfill_aging_metric(Sources(spark, folder), warehouse, run_time, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
@@ -34,9 +40,24 @@ def ar_load_windows(spark: SparkSession, folder: str) -> DataFrame:
     return load_checks.window_volumes(*read_tables(spark, folder, "ar_history", "calendar_days"))
 
 
-def ar_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def ar_load_reconciliation(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Source receivables against what the aging metric loads, per snapshot."""
-    return load_checks.reconcile(Sources(spark, folder))
+    return load_checks.reconcile(Sources(spark, folder), site)
+
+
+def ar_unattributed_amounts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The latest receivables that reach no practice, by provider and by the mapping that needs mending."""
+    return load_checks.unattributed_amounts(Sources(spark, folder), site)
+
+
+def ar_ledger_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest open balances that their charge in the billing ledger does not bear out."""
+    return ledger.ledger_mismatches(*read_tables(spark, folder, "ar_history", "billing_transactions"))
+
+
+def charge_posting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long professional charges take from service to posting, per month and department."""
+    return ledger.charge_lag(read_table(spark, folder, "billing_transactions"))
 
 
 def ar_aging_by_payer(spark: SparkSession, folder: str) -> DataFrame:

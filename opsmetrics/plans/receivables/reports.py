@@ -91,18 +91,18 @@ def days_outstanding(ar_history: DataFrame, transactions: DataFrame) -> DataFram
 
 def credit_balances(ar_history: DataFrame) -> DataFrame:
     """The refund worklist: charges in credit at the last snapshot, and since when without a break."""
+    latest = all_items(on_latest_day(ar_history, "ar_history_date"))
     in_credit = (
-        all_items(on_latest_day(ar_history, "ar_history_date"))
-        .groupBy("transaction_id", "snapshot_date")
+        latest.groupBy("transaction_id", "snapshot_date")
         .agg(F.min("payer_id").alias("payer_id"), total("amount").alias("credit_amount"))
         .where(F.col("credit_amount") < 0)
     )
     # Counting back from the last snapshot, a streak lasts while a charge's n-th credit is on the n-th day.
     credits_back = F.row_number().over(Window.partitionBy("transaction_id").orderBy(F.desc("snapshot_date")))
     snapshots_back = F.array_position(F.reverse(all_days(ar_history, "ar_history_date")), F.col("snapshot_date"))
-    suspects = on_latest_day(ar_history, "ar_history_date").where(F.col("ar_amount_active") < 0)
+    suspects = latest.where(F.col("amount") < 0).select("transaction_id").distinct()
     streaks = (
-        join_groups(all_items(ar_history), suspects.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
+        join_groups(all_items(ar_history), suspects, ["transaction_id"], "left_semi")
         .groupBy("transaction_id", "snapshot_date")
         .agg(F.sum("amount").alias("net"))
         .where(F.col("net") < 0)

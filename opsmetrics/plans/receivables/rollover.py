@@ -66,6 +66,7 @@ def runoff_projection(ar_history: DataFrame, months: int = 12) -> DataFrame:
     observed = _month_ends(ar_history)
     was_followed, is_present = F.col("was_followed"), F.col("is_present")
     followed_amount = F.sum(F.when(was_followed, F.col("opening")))
+    present_amount = F.sum(F.when(is_present, F.col("opening"))).cast("double")
     carry = [
         or_zero(ratio(F.sum(F.when(F.col("to_bucket") == label, F.col("closing"))), followed_amount))
         for label in BUCKET_LABELS
@@ -75,7 +76,7 @@ def runoff_projection(ar_history: DataFrame, months: int = 12) -> DataFrame:
         .withColumn("was_followed", F.array_contains(observed, F.col("month_end")))
         .withColumn("is_present", F.array_max(observed) == month_end("month_end", -1))
         .groupBy("payer_id", "from_bucket")
-        .agg(F.sum(F.when(is_present, F.col("opening"))).cast("double").alias("present"), F.array(*carry).alias("carry"))
+        .agg(present_amount.alias("present"), F.array(*carry).alias("carry"))
         .groupBy("payer_id")
         .agg(F.sort_array(F.collect_list(F.struct("from_bucket", "present", "carry"))).alias("buckets"))
         .where(F.exists("buckets", lambda bucket: bucket["present"].isNotNull()))

@@ -38,7 +38,8 @@ def aging_segments(ar_history: DataFrame, segments: int = 4, seed: int = 1) -> D
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segments, seed=seed, maxIter=100).fit(points)
+    # Spark's block solver fails when it finds fewer distinct centres than it was asked for.
+    model = KMeans(k=segments, seed=seed, maxIter=100, solver="row").fit(points)
     mean_bucket = [sum(index * share for index, share in enumerate(centre)) for centre in model.clusterCenters()]
     youngest_first = sorted(range(len(mean_bucket)), key=mean_bucket.__getitem__)
     segment = F.array_position(F.lit(youngest_first), F.col("prediction")) - 1

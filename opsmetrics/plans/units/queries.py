@@ -26,7 +26,9 @@ SPRING_COMPARISON = Selection(
 )
 
 
-def cumulative_units_any_filter(spark: SparkSession, folder: str, selection: Selection = SPRING_COMPARISON) -> DataFrame:
+def cumulative_units_any_filter(
+    spark: SparkSession, folder: str, selection: Selection = SPRING_COMPARISON
+) -> DataFrame:
     """The running total of units for any mix of filters, groupings, dates and grains."""
     return running_units(*read_tables(spark, folder, "billing_transactions", "calendar_days"), selection)
 

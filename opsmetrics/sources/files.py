@@ -20,11 +20,6 @@ class Files:
         system, path = self._locate(self._jvm.java.net.URI(uri))
         return system.getFileStatus(path).getLen()
 
-    def exists(self, location: str) -> bool:
-        """Whether there is such a file or folder."""
-        system, path = self._locate(location)
-        return system.exists(path)
-
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         system, path = self._locate(folder)

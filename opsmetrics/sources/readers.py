@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +83,19 @@ class JdbcSource:
         return _as_declared(spark.read.load(format="jdbc", dbtable=self.name, **options), table)
 
 
+def source_from_settings(settings: Mapping[str, Any]) -> Source:
+    """The source that parsed settings describe: a database with ``url``, files with ``path``, else a catalog table.
+
+    ``password_variable`` names the environment variable that holds a database's password.
+    """
+    settings = dict(settings)
+    if variable := settings.pop("password_variable", None):
+        settings["options"] = {**settings.get("options", {}), "password": os.environ[variable]}
+    if "url" in settings:
+        return JdbcSource(**settings)
+    return ParquetSource(**settings) if "path" in settings else CatalogSource(**settings)
+
+
 class Sources(Tables):
     """The source tables of one run: ``<folder>/<table>.parquet``, except for those named in ``elsewhere``.
 
@@ -119,11 +133,9 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A source table as a stream of the files that land in it. A long backlog is cut into several batches."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern; the braces make a pattern that fits a single file as well.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -157,3 +157,14 @@ SOURCE_SCHEMAS = {
         kind=TEXT, lookup_id=TEXT, code=TEXT, name=TEXT, practice_id=BIGINT, target_variable=DecimalType(9, 4)
     ),
 }
+
+# The columns that identify a row of a source table, where it has any. Joins rely on them not to multiply rows.
+SOURCE_KEYS = {
+    "billing_transactions": ("transaction_id",),
+    "denials_source": ("bdc_id",),
+    "adt_events": ("event_id",),
+    "reg_accounts": ("visit_id",),
+    "rooms": ("room_id",),
+    "calendar_days": ("calendar_date",),
+    "lookups": ("kind", "lookup_id"),
+}

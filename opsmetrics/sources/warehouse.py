@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,6 +113,14 @@ class Table:
         """The rows of a version, by default the current one. Later loads do not affect the result."""
         return self._scan(self.version(version).folders).select(*self.spec.schema.names)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and failed loads, of which the current version needs nothing.
+
+        No job deletes them. It is safe to do so while no load runs and nobody reads an older version.
+        """
+        in_use = {name.partition("/")[0] for name in self.version().folders}
+        return [f"{self._data}/{name}" for name in sorted(self._files.names_in(self._data)) if name not in in_use]
+
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add rows."""
         base, added = self.version(), self._stage(rows)
@@ -134,9 +142,8 @@ class Table:
         deleted = self._count(base.folders, scope)
         updated = self._count(base.folders, update.where & ~is_true(scope)) if update else {}
         changed = {**deleted, **updated}
-        with_survivors = {name: size for name, size in base.folders.items() if name in changed and deleted.get(name) != size}
         folders = {name: size for name, size in base.folders.items() if name not in changed}
-        if with_survivors:
+        if with_survivors := [name for name in changed if deleted.get(name, 0) < base.folders[name]]:
             survivors = delete_where(self._scan(with_survivors), scope).select(*self.spec.schema.names)
             folders |= self._stage(update_where(survivors, update.where, update.values) if update else survivors)
         added = self._stage(rows)
@@ -157,7 +164,7 @@ class Table:
         """
         base, added = self.version(), self._stage(rows)
         touched = {_partition_of(name) for name in added}
-        suspects = {name: size for name, size in base.folders.items() if rows_can_move or _partition_of(name) in touched}
+        suspects = [name for name in base.folders if rows_can_move or _partition_of(name) in touched]
         folders, replaced = dict(base.folders), {}
         if added and suspects:
             new_keys = self._scan(added).select(*keys)
@@ -169,7 +176,7 @@ class Table:
         updated = sum(replaced.values())
         return self._publish(base, folders | added, None, updated=updated, inserted=sum(added.values()) - updated)
 
-    def _scan(self, folders: Sequence[str] | Folders) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some folders, with the hidden columns that say where each is stored."""
         hidden = columns(load=TEXT, slice=TEXT) if self.spec.slice_by else columns(load=TEXT)
         schema = StructType([*self.spec.schema, *hidden])

@@ -103,7 +103,7 @@ def bed_board(warehouse: Warehouse, rooms: DataFrame) -> DataFrame:
 
 
 def start_admission_pairs(
-    events: DataFrame, warehouse: Warehouse, every: str | None = None, within_days: int = 30, block_days: int = 15
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, within_days: int = 30, block_days: int = 30
 ) -> StreamingQuery:
     """Store each admission, and a pair for every discharge of its visit that follows within the period.
 
@@ -143,7 +143,8 @@ def admission_pairs(warehouse: Warehouse) -> DataFrame:
     stored = read_appended(warehouse, ADMISSION_PAIRS)
     is_pair = F.col("discharge_event_id").isNotNull()
     matched = stored.where(is_pair).select("admit_event_id").distinct()
-    return union_all(stored.where(is_pair), stored.where(~is_pair).distinct().join(matched, "admit_event_id", "left_anti"))
+    unmatched = stored.where(~is_pair).distinct().join(matched, "admit_event_id", "left_anti")
+    return union_all(stored.where(is_pair), unmatched)
 
 
 def start_emergency_arrivals(

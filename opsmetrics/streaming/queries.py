@@ -2,70 +2,92 @@
 
 Each streams its table until it has caught up, and returns what is then stored. Given the warehouse of an
 earlier call as ``into``, it reads only the files that have arrived since; otherwise it starts a new one.
+Given an interval such as ``"1 minute"`` as ``every``, it goes on until it is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.sources.readers import read_table, read_tables, stream_table
 from opsmetrics.sources.warehouse import Warehouse
 from opsmetrics.streaming import billing, movements
 from opsmetrics.streaming.sinks import read_appended
 
 
-def stream_adt_visit_tallies(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_adt_visit_tallies(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Each visit's daily admission, leave and discharge counts, without redelivered events."""
-    warehouse = into or Warehouse.scratch(spark)
-    movements.start_visit_tallies(stream_table(spark, folder, "adt_events"), warehouse).awaitTermination()
+    warehouse, events = into or Warehouse.scratch(spark), stream_table(spark, folder, "adt_events")
+    movements.start_visit_tallies(events, warehouse, every, site).awaitTermination()
     return warehouse.table(movements.VISIT_TALLIES).read()
 
 
-def stream_bed_board(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_bed_board(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """The current state of every room."""
-    warehouse = into or Warehouse.scratch(spark)
-    movements.start_bed_states(stream_table(spark, folder, "adt_events"), warehouse).awaitTermination()
+    warehouse, events = into or Warehouse.scratch(spark), stream_table(spark, folder, "adt_events")
+    movements.start_bed_states(events, warehouse, every).awaitTermination()
     return movements.bed_board(warehouse, read_table(spark, folder, "rooms"))
 
 
-def stream_admit_discharge_pairs(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_admit_discharge_pairs(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Admissions paired with their discharges, and those still unmatched."""
-    warehouse = into or Warehouse.scratch(spark)
-    movements.start_admission_pairs(stream_table(spark, folder, "adt_events"), warehouse).awaitTermination()
+    warehouse, events = into or Warehouse.scratch(spark), stream_table(spark, folder, "adt_events")
+    movements.start_admission_pairs(events, warehouse, every).awaitTermination()
     return movements.admission_pairs(warehouse)
 
 
-def stream_emergency_arrivals(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_emergency_arrivals(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Emergency department arrivals in sliding four-hour windows."""
     warehouse, events = into or Warehouse.scratch(spark), stream_table(spark, folder, "adt_events")
-    movements.start_emergency_arrivals(events, read_table(spark, folder, "lookups"), warehouse).awaitTermination()
+    lookups = read_table(spark, folder, "lookups")
+    movements.start_emergency_arrivals(events, lookups, warehouse, every, site).awaitTermination()
     return warehouse.table(movements.EMERGENCY_ARRIVALS).read()
 
 
-def stream_imaging_hours(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_imaging_hours(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Expected imaging hours per activity, label and pay date."""
     warehouse, transactions = into or Warehouse.scratch(spark), stream_table(spark, folder, "billing_transactions")
     calendar, lookups = read_tables(spark, folder, "calendar_days", "lookups")
-    billing.start_imaging_hours(transactions, calendar, lookups, warehouse).awaitTermination()
+    billing.start_imaging_hours(transactions, calendar, lookups, warehouse, every, site).awaitTermination()
     return warehouse.table(billing.IMAGING_HOURS).read()
 
 
-def stream_denials_worklist(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_denials_worklist(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """The worklist of unresolved denials, each listed exactly once."""
     warehouse, denials = into or Warehouse.scratch(spark), stream_table(spark, folder, "denials_source")
-    billing.start_denial_worklist(denials, read_table(spark, folder, "lookups"), warehouse).awaitTermination()
+    lookups = read_table(spark, folder, "lookups")
+    billing.start_denial_worklist(denials, lookups, warehouse, every, site).awaitTermination()
     return read_appended(warehouse, billing.DENIAL_WORKLIST)
 
 
-def stream_ar_aging_totals(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_ar_aging_totals(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Aging totals per snapshot, source, payer and age bucket."""
     warehouse, ar_history = into or Warehouse.scratch(spark), stream_table(spark, folder, "ar_history")
-    billing.start_aging_totals(ar_history, read_table(spark, folder, "calendar_days"), warehouse).awaitTermination()
+    calendar = read_table(spark, folder, "calendar_days")
+    billing.start_aging_totals(ar_history, calendar, warehouse, every).awaitTermination()
     return warehouse.table(billing.AGING_TOTALS).read()
 
 
-def stream_cumulative_units(spark: SparkSession, folder: str, into: Warehouse | None = None) -> DataFrame:
+def stream_cumulative_units(
+    spark: SparkSession, folder: str, into: Warehouse | None = None, every: str | None = None
+) -> DataFrame:
     """Monthly units per department with their running total."""
     warehouse, transactions = into or Warehouse.scratch(spark), stream_table(spark, folder, "billing_transactions")
-    billing.start_monthly_units(transactions, read_table(spark, folder, "calendar_days"), warehouse).awaitTermination()
+    calendar = read_table(spark, folder, "calendar_days")
+    billing.start_monthly_units(transactions, calendar, warehouse, every).awaitTermination()
     return warehouse.table(billing.MONTHLY_UNITS).read()

@@ -62,6 +62,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # State that never expires must not live on the heap.
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows, for a progress figure, would cost a read before every write.
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
         # Every batch visits every state partition, and adaptive execution cannot merge them.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
