@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
-from pathlib import Path
+from typing import Any
 
 # The run times at which the ready-made queries replay a nightly load and a backfill.
 NIGHTLY_RUN_TIME = datetime(2024, 6, 11, 23, 50)
@@ -44,9 +44,8 @@ class Site:
     imaging_since: date = date(2023, 1, 1)
 
     @classmethod
-    def from_toml(cls, path: str | Path) -> Site:
-        """Read settings from a TOML file; those it leaves out keep their defaults."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    def from_settings(cls, settings: Mapping[str, Any]) -> Site:
+        """A site from parsed settings, such as a TOML table; those it leaves out keep their defaults."""
         return cls(**{key: tuple(value) if isinstance(value, list) else value for key, value in settings.items()})
 
 
