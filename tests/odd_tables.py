@@ -60,7 +60,8 @@ BILLING_DAYS = [
 WARD_DAYS = ["2024-03-09", "2024-03-10", "2024-05-12", *(f"2024-06-{day:02}" for day in (7, 8, 10, 10, 11, 11, 12))]
 # 02:30 does not exist on 2024-03-10 in zones that change to summer time on that day.
 TIMES = ["00:00", "00:00", "00:00:00.000001", "02:30", "02:30:59", "14:00", "23:59:59.997"]
-SUBTYPES = ["Admit", "ADMIT", "Discharge", "discharge", " Discharge", "Transfer In", "Transfer Out", "LOA Out", "loa in"]
+SUBTYPES = ["Admit", "ADMIT", "Discharge", "discharge", " Discharge", "Transfer In", "Transfer Out"]
+SUBTYPES += ["LOA Out", "loa in"]
 DAYS_MISSING_FROM_CALENDAR = {date(2024, 1, 2), date(2024, 4, 30), date(2024, 6, 7)}
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
@@ -27,14 +30,14 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def arrow_table(schema: StructType, records: Iterable[Mapping]) -> pa.Table:
+def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     """Records as a table. Missing columns are null; dates, timestamps and amounts may be given as text."""
 
     def parsed(name: str, value):
         parser = _PARSERS.get(type(schema[name].dataType))
         return parser(str(value)) if parser and value is not None else value
 
-    typed = [{name: parsed(name, value) for name, value in record.items()} for record in records]
+    typed = [{name: parsed(name, value) for name, value in row.items()} for row in rows]
     return pa.Table.from_pylist(typed, to_arrow_schema(schema))
 
 
@@ -44,11 +47,11 @@ def frame(spark: SparkSession, ddl: str, *rows: Sequence) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, [dict(zip(schema.names, row)) for row in rows]), schema)
 
 
-def write_sources(folder: Path, **records: Iterable[Mapping]) -> str:
+def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all source tables into a folder; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in {*SOURCE_SCHEMAS, *records}:
-        pq.write_table(arrow_table(SOURCE_SCHEMAS[name], records.get(name, [])), folder / f"{name}.parquet")
+    for name in {*SOURCE_SCHEMAS, *tables}:
+        pq.write_table(arrow_table(SOURCE_SCHEMAS[name], tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -58,6 +61,40 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows)
 
 
+def records(names: str, *rows: Sequence, **common) -> list[dict]:
+    """Records with the blank-separated ``names`` as columns, and the ``common`` values in each of them."""
+    return [{**common, **dict(zip(names.split(), row, strict=True))} for row in rows]
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """``df`` with one more row, which raises an error as soon as a task looks at any of its columns."""
+    faults = [F.raise_error("made-up fault").cast(field.dataType) for field in df.schema]
+    return df.union(df.sparkSession.range(1, numPartitions=1).select(*faults))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: str):
     """The result of DuckDB SQL over the source tables of a folder."""
     connection = duckdb.connect()
