@@ -1,12 +1,13 @@
 """Work on rows in order, within groups that may be too large for one task.
 
-A plain window sends each group to a single task. The operators here take a ``Timeline``, which cuts
-every group into blocks of neighbouring rows. Blocks are processed side by side, and only their
-outermost rows meet in one task to pass results from block to block.
+A plain window sends each group to a single task. The operators here use one only if all groups were
+measured to be small. Otherwise they sort the rows and cut them into blocks of neighbours.
+Blocks are processed side by side, and only their outermost rows meet to pass results from one to the next.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+# The largest group that is left to a single task.
+MAX_GROUP_ROWS = 20_000
+
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
@@ -27,63 +31,77 @@ class Timeline:
     Attributes:
         keys: the columns that make a group.
         order: the order of a group's rows; it must leave no ties.
-        block: a value shared by stretches of neighbouring rows, such as the hour of their timestamp.
-            It decides how the work is spread, never the result.
+        block_rows: the size of a block, or None to leave groups whole. It decides how the work is spread,
+            never the result.
     """
 
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
-    block: Column
+    block_rows: int | None
+
+    @classmethod
+    def sized_for(cls, source: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Timeline:
+        """A timeline that uses blocks only if ``source``, from which the rows will be made, has a large group.
 
-    def inside_blocks(self) -> WindowSpec:
-        """A window over the rows of one block."""
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        The square root of that group's size keeps both its blocks and the number of them small.
+        """
+        largest = source.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
+        return cls(keys, order, math.isqrt(largest) if largest > MAX_GROUP_ROWS else None)
 
-    def across_blocks(self, is_envoy: Column) -> WindowSpec:
-        """A window in which the envoys of all blocks of a group meet, while other rows stay in their block."""
-        return Window.partitionBy(*self.keys, is_envoy, F.when(~is_envoy, F.col("_block"))).orderBy(*self.order)
+    def window(self, *within: ColumnOrName) -> WindowSpec:
+        """An ordered window over the rows of a group that agree on ``within``."""
+        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
 
 def with_next(df: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """Add ``next``: a struct with the given columns of the group's following row; null on its last row."""
-    row = F.struct(*columns)
-    inside = timeline.inside_blocks()
-    across = timeline.across_blocks(F.col("_is_edge"))
+    following = F.lead(F.struct(*columns))
+    if timeline.block_rows is None:
+        return df.withColumn("next", following.over(timeline.window()))
+    inside, across = timeline.window("_block"), _across_blocks(timeline, F.col("_is_edge"))
     return (
-        df.withColumn("_block", timeline.block)
-        .withColumns({"next": F.lead(row).over(inside), "_number": F.row_number().over(inside)})
+        _in_blocks(df, timeline)
+        .withColumns({"next": following.over(inside), "_number": F.row_number().over(inside)})
         .withColumn("_is_edge", (F.col("_number") == 1) | F.col("next").isNull())
-        .withColumn("next", F.coalesce("next", F.lead(row).over(across)))
+        .withColumn("next", F.coalesce("next", following.over(across)))
         .drop("_block", "_number", "_is_edge")
     )
 
 
 def with_history(df: DataFrame, timeline: Timeline, value: Column | None = None) -> DataFrame:
-    """Add each row's ``position`` in its group (from 1) and the ``group_size``.
+    """Add each row's ``position`` in its group (from 1), the ``group_size``, and ``previous``.
 
-    With ``value``, also add ``previous``: the nearest non-null value among the group's earlier rows.
+    ``previous`` is the nearest non-null ``value`` among the group's earlier rows.
     """
-    inside = timeline.inside_blocks()
+    value = F.lit(value)
+
+    def history_in(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "position": F.row_number().over(window).cast("long"),
+            "group_size": F.count("*").over(window.rowsBetween(*ALL_ROWS)),
+            "previous": F.last(value, ignorenulls=True).over(window.rowsBetween(*EARLIER_ROWS)),
+        }
+
+    if timeline.block_rows is None:
+        return df.withColumns(history_in(timeline.window()))
+
+    # The last row of each block learns what the other blocks hold, and then tells its own block.
     is_last = F.col("_is_last")
-    across = timeline.across_blocks(is_last)
-    local = {"position": F.row_number().over(inside), "_is_last": F.lead(F.lit(False), 1, True).over(inside)}
-    carried = {
-        "_rows_before": F.sum("position").over(across.rowsBetween(*EARLIER_ROWS)),
+    inside, across = timeline.window("_block"), _across_blocks(timeline, is_last)
+    earlier_blocks = across.rowsBetween(*EARLIER_ROWS)
+    learned = {
+        "_rows_before": F.sum("position").over(earlier_blocks),
+        "_value_before": F.last(F.coalesce(value, "previous"), ignorenulls=True).over(earlier_blocks),
         "group_size": F.sum("position").over(across.rowsBetween(*ALL_ROWS)),
     }
-    final = {"position": F.col("position") + or_zero("_rows_before")}
-    if value is not None:
-        local["previous"] = F.last(value, ignorenulls=True).over(inside.rowsBetween(*EARLIER_ROWS))
-        block_value = F.coalesce(value, F.col("previous"))
-        carried["_value_before"] = F.last(block_value, ignorenulls=True).over(across.rowsBetween(*EARLIER_ROWS))
-        final["previous"] = F.coalesce("previous", "_value_before")
-    # The last row of each block learns what the earlier blocks hold, and then tells its own block.
     return (
-        df.withColumn("_block", timeline.block)
-        .withColumns(local)
-        .withColumns({name: F.when(is_last, column) for name, column in carried.items()})
-        .withColumns({name: F.last(name).over(inside.rowsBetween(*ALL_ROWS)) for name in carried})
-        .withColumns(final)
+        _in_blocks(df, timeline)
+        .withColumns(history_in(inside))
+        .withColumn("_is_last", F.col("position") == F.col("group_size"))
+        .withColumns({name: F.when(is_last, column) for name, column in learned.items()})
+        .withColumns({name: F.last(name).over(inside.rowsBetween(*ALL_ROWS)) for name in learned})
+        .withColumn("position", F.col("position") + or_zero("_rows_before"))
+        .withColumn("previous", F.coalesce("previous", "_value_before"))
         .drop("_block", "_is_last", "_rows_before", "_value_before")
     )
 
@@ -96,3 +114,14 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k:
     """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)
+
+
+def _in_blocks(df: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add ``_block``. A distributed sort cuts by range of key and order, so it spreads a large group too."""
+    in_order = df.orderBy(*timeline.keys, *timeline.order)
+    return in_order.withColumn("_block", F.floor(F.monotonically_increasing_id() / timeline.block_rows))
+
+
+def _across_blocks(timeline: Timeline, is_envoy: Column) -> WindowSpec:
+    """A window in which the envoys of all blocks of a group meet, while other rows stay in their block."""
+    return timeline.window(F.when(~is_envoy, F.col("_block")))

@@ -84,8 +84,9 @@ def day_over_day(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def bed_stays(room_census: DataFrame) -> DataFrame:
     """The unbroken runs of days that a visit spent in one bed, numbered per visit."""
-    stays = consecutive_days(_known_occupants(room_census), ["visit_id", "bed_name"], "census_date")
-    in_order = Timeline(["visit_id"], ["first_date", "bed_name"], F.col("first_date"))
+    entries = _known_occupants(room_census)
+    stays = consecutive_days(entries, ["visit_id", "bed_name"], "census_date")
+    in_order = Timeline.sized_for(entries, ["visit_id"], ["first_date", "bed_name"])
     return with_history(stays, in_order).select(
         "visit_id",
         "bed_name",

@@ -112,17 +112,10 @@ def backlog_aging(denials: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def repeat_chains(denials: DataFrame) -> DataFrame:
     """The denials of each charge in order of posting, each compared with the one before it."""
-    # Ids are unique, so a block holds at most 2 ** 16 denials even if one charge gets them all on one day.
-    chain = Timeline(
-        keys=["charge_transaction_id"],
-        order=[F.asc_nulls_last("denial_post_date"), "bdc_id"],
-        block=F.struct("denial_post_date", F.shiftright("bdc_id", 16)),
-    )
-    ordered = with_history(
-        denials.where(F.col("charge_transaction_id").isNotNull()),
-        chain,
-        F.struct("bdc_id", "denial_post_date", "reason_code_id"),
-    )
+    charge, denial = "charge_transaction_id", ["bdc_id", "denial_post_date", "reason_code_id"]
+    linked = denials.where(F.col(charge).isNotNull()).select(charge, *denial, "first_denial_flag")
+    chain = Timeline.sized_for(linked, [charge], [F.asc_nulls_last("denial_post_date"), "bdc_id"])
+    ordered = with_history(linked, chain, F.struct(*denial))
     is_first = F.col("position") == 1
     flag_agrees = F.when(is_first, ci_in("first_denial_flag", "Y")).otherwise(ci_in("first_denial_flag", "N"))
     return ordered.select(

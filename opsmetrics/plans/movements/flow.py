@@ -103,13 +103,13 @@ def bed_turnovers(events: DataFrame, rooms: DataFrame) -> DataFrame:
     moves = (
         dated_events(events)
         .where(F.col("room_id").isNotNull() & is_event(DISCHARGE, TRANSFER_OUT, *filling))
-        .select("room_id", "event_id", F.col("event_datetime").alias("at"), is_event(*filling).alias("fills"))
-        .distinct()
+        .select("room_id", F.col("event_datetime").alias("at"), is_event(*filling).alias("fills"))
     )
-    in_order = Timeline(["room_id"], ["at", "fills", "event_id"], hour_number("at"))
+    # In one instant a bed is vacated before it is filled, and several events of one kind act as one.
+    in_order = Timeline.sized_for(moves, ["room_id"], ["at", "fills"])
     gap = minutes_between("at", "next.at")
     per_room = (
-        with_next(moves, in_order, ["at", "fills"])
+        with_next(moves.distinct(), in_order, ["at", "fills"])
         .where(~F.col("fills") & F.col("next.fills"))
         .groupBy("room_id", month_start("at").alias("vacated_month"))
         .agg(

@@ -88,6 +88,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffled_into(spark: SparkSession, partitions: int):
+    """A block in which every shuffle really has this many partitions, however few the rows."""
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
+
+
 def plan_of(df: DataFrame) -> str:
     """The text of the physical plan."""
     with redirect_stdout(StringIO()) as text:

@@ -10,12 +10,23 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from opsmetrics.catalog import QUERIES
+from opsmetrics.operators import ordered
 from opsmetrics.operators.graph import connected_components, resolve_roots
 from opsmetrics.operators.intervals import consecutive_days, coverage, overlapping_days
 from opsmetrics.operators.ordered import Timeline, top_k, with_history, with_next
 from opsmetrics.operators.running import cumulative_total
-from tests.support import frame, rows_of
-
+from opsmetrics.specs import spec_sql
+from tests.odd_tables import odd_records
+from tests.support import assert_matches_sql, frame, rows_of, shuffled_into, write_sources
+
+ORDERED_QUERIES = [
+    "readmissions_30_day",
+    "leave_of_absence_intervals",
+    "bed_turnover_times",
+    "census_bed_stays",
+    "denial_repeat_chains",
+]
 KEYS = st.sampled_from([None, 1, 2])
 SMALL = st.none() | st.integers(0, 12)
 VALUED_ROWS = st.lists(st.tuples(KEYS, SMALL), min_size=8, max_size=30)
@@ -42,10 +53,11 @@ def span_frame(spark, spans):
     return frame(spark, "k int, a date, b date", *[(key, day(a), day(b)) for key, a, b in spans])
 
 
-@given(rows=VALUED_ROWS, block_size=st.sampled_from([1, 4, 100]))
-def test_neighbours_and_positions_do_not_depend_on_the_blocks(spark, rows, block_size):
+@pytest.mark.parametrize("block_rows", [None, 1, 4])
+@given(rows=VALUED_ROWS)
+def test_neighbours_and_positions_do_not_depend_on_the_blocks(spark, block_rows, rows):
     df = frame(spark, "n int, k int, v int", *[(n, *row) for n, row in enumerate(rows)])
-    timeline = Timeline(["k"], ["n"], F.floor(F.col("n") / block_size))
+    timeline = Timeline(["k"], ["n"], block_rows)
     expected = []
     for n, (key, _) in enumerate(rows):
         group = [other for other, row in enumerate(rows) if row[0] == key]
@@ -53,7 +65,16 @@ def test_neighbours_and_positions_do_not_depend_on_the_blocks(spark, rows, block
         following = min((other for other in group if other > n), default=None)
         expected.append((n, following, group.index(n) + 1, len(group), earlier[-1] if earlier else None))
     result = with_history(with_next(df, timeline, ["n"]), timeline, F.col("v"))
-    assert rows_of(result, "n", "next.n", "position", "group_size", "previous") == expected
+    with shuffled_into(spark, 3):
+        assert rows_of(result, "n", "next.n", "position", "group_size", "previous") == expected
+
+
+@pytest.mark.parametrize("name", ORDERED_QUERIES)
+def test_ordered_queries_match_their_sql_when_groups_are_cut(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", 0)
+    folder = write_sources(tmp_path, **odd_records(seed=2))
+    with shuffled_into(spark, 12):
+        assert assert_matches_sql(QUERIES[name](spark, folder), spec_sql(name), folder) > 0
 
 
 def test_top_k_keeps_the_first_rows_of_each_group(spark):

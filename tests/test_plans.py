@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from opsmetrics.catalog import QUERIES
 from opsmetrics.config import NIGHTLY_RUN_TIME
 from opsmetrics.operators import joins
-from opsmetrics.operators.ordered import Timeline, top_k, with_history, with_next
+from opsmetrics.operators.ordered import MAX_GROUP_ROWS, Timeline, top_k, with_history, with_next
 from opsmetrics.plans.census.history import census_rows
 from opsmetrics.plans.denials.fact import denial_fact_rows
 from opsmetrics.plans.labor.reports import staffing_report
 from opsmetrics.plans.receivables.aging_metric import aging_metric_rows, load_window
 from opsmetrics.sources.readers import Sources
-from tests.support import plan_of, rows_of, sample_folder, session_settings
+from tests.support import plan_of, rows_of, sample_folder, session_settings, shuffled_into
 
 RUN_DAY = date(2024, 6, 11)
-ROWS = 30_000
+ROWS = 3 * MAX_GROUP_ROWS
 
 PRODUCT = re.compile("CartesianProduct|NestedLoopJoin")
 GLOBAL_WINDOW = re.compile(r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specifiedwindowframe)")
@@ -44,7 +44,7 @@ def tables(spark) -> Sources:
 @pytest.fixture
 def one_hot_key(spark):
     """Rows of which half have the key 0, in a session that shuffles into sixteen partitions."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with shuffled_into(spark, 16):
         yield spark.range(ROWS, numPartitions=8).withColumn("k", F.col("id") * (F.col("id") % 2))
 
 
@@ -112,7 +112,8 @@ def test_the_daily_census_reads_only_its_own_days(tables):
 
 
 def test_a_hot_group_is_ordered_by_many_tasks(one_hot_key):
-    timeline = Timeline(["k"], ["id"], F.floor(F.col("id") / 100))
+    assert Timeline.sized_for(one_hot_key.where("k > 0"), ["k"], ["id"]).block_rows is None
+    timeline = Timeline.sized_for(one_hot_key, ["k"], ["id"])
     assert busiest_share(with_history(one_hot_key, timeline)) < 0.15
     assert busiest_share(with_next(one_hot_key, timeline, ["id"])) < 0.15
 
