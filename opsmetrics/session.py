@@ -28,6 +28,11 @@ def build_session(app_name: str = "opsmetrics", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors of the cluster share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="opsmetrics-"))
     return context.getCheckpointDir()

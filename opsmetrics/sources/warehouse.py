@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,7 +112,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later loads do not affect the result."""
-        return self._scan(self.version(version).folders).select(*self.spec.schema.names)
+        return self._rows(self.version(version).folders)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed loads, of which the current version needs nothing.
@@ -124,37 +125,31 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add rows."""
         base, added = self.version(), self._stage(rows)
-        return self._publish(base, {**base.folders, **added}, tag, inserted=sum(added.values()))
+        return self._publish(base, {**base.folders, **added}, tag, inserted=_size(added))
 
     def full_refresh(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Replace all rows."""
         base, added = self.version(), self._stage(rows)
-        return self._publish(base, added, tag, deleted=sum(base.folders.values()), inserted=sum(added.values()))
+        return self._publish(base, added, tag, deleted=_size(base.folders), inserted=_size(added))
 
     def replace_where(
         self, scope: Column, rows: DataFrame, update: Update | None = None, tag: str | None = None
     ) -> Version:
         """Delete the stored rows in ``scope``, apply ``update`` to the others, and add ``rows``.
 
-        The scope is cleared even where ``rows`` has nothing to put in its place.
+        The scope is cleared even where ``rows`` has nothing to put in its place. Conditions on the
+        ``partition_by`` columns alone are decided without looking at any stored file.
         """
         base = self.version()
         deleted = self._count(base.folders, scope)
         updated = self._count(base.folders, update.where & ~is_true(scope)) if update else {}
-        changed = {**deleted, **updated}
-        folders = {name: size for name, size in base.folders.items() if name not in changed}
-        if with_survivors := [name for name in changed if deleted.get(name, 0) < base.folders[name]]:
-            survivors = delete_where(self._scan(with_survivors), scope).select(*self.spec.schema.names)
+        folders = _without(base.folders, deleted | updated)
+        if with_survivors := [name for name in deleted | updated if deleted.get(name, 0) < base.folders[name]]:
+            survivors = delete_where(self._rows(with_survivors), scope)
             folders |= self._stage(update_where(survivors, update.where, update.values) if update else survivors)
         added = self._stage(rows)
-        return self._publish(
-            base,
-            folders | added,
-            tag,
-            deleted=sum(deleted.values()),
-            updated=sum(updated.values()),
-            inserted=sum(added.values()),
-        )
+        counts = {"deleted": _size(deleted), "updated": _size(updated), "inserted": _size(added)}
+        return self._publish(base, folders | added, tag, **counts)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], rows_can_move: bool = False) -> Version:
         """Overwrite the stored rows that have the keys of ``rows``, which must be unique, and add the rest.
@@ -165,16 +160,17 @@ class Table:
         base, added = self.version(), self._stage(rows)
         touched = {_partition_of(name) for name in added}
         suspects = [name for name in base.folders if rows_can_move or _partition_of(name) in touched]
-        folders, replaced = dict(base.folders), {}
+        replaced, survivors = {}, {}
         if added and suspects:
-            new_keys = self._scan(added).select(*keys)
+            new_keys = self._rows(added).select(*keys)
             replaced = self._rows_per_folder(join_groups(self._scan(suspects), new_keys, keys, "left_semi"))
-            folders = {name: size for name, size in folders.items() if name not in replaced}
-            if with_survivors := [name for name, size in replaced.items() if size < base.folders[name]]:
-                survivors = join_groups(self._scan(with_survivors), new_keys, keys, "left_anti")
-                folders |= self._stage(survivors.select(*self.spec.schema.names))
-        updated = sum(replaced.values())
-        return self._publish(base, folders | added, None, updated=updated, inserted=sum(added.values()) - updated)
+            if partly_replaced := [name for name, size in replaced.items() if size < base.folders[name]]:
+                survivors = self._stage(join_groups(self._rows(partly_replaced), new_keys, keys, "left_anti"))
+        folders = _without(base.folders, replaced) | survivors | added
+        return self._publish(base, folders, None, updated=_size(replaced), inserted=_size(added) - _size(replaced))
+
+    def _rows(self, folders: Collection[str]) -> DataFrame:
+        return self._scan(folders).select(*self.spec.schema.names)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         """The rows in some folders, with the hidden columns that say where each is stored."""
@@ -197,7 +193,22 @@ class Table:
         return self._rows_per_folder(self._scan([load]))
 
     def _count(self, folders: Folders, condition: Column) -> dict[str, int]:
-        return self._rows_per_folder(self._scan(folders).where(condition)) if folders else {}
+        """The rows that meet a condition, for each folder that has any."""
+        if not folders:
+            return {}
+        try:
+            matching = self._partition_values(folders).where(condition)
+        except AnalysisException:
+            # The condition needs more than the partition columns.
+            return self._rows_per_folder(self._scan(folders).where(condition))
+        return {row["_folder"]: folders[row["_folder"]] for row in matching.collect()}
+
+    def _partition_values(self, folders: Folders) -> DataFrame:
+        """Each ``_folder`` with the values of the partition columns that its name spells."""
+        names = F.explode(F.split(F.lit("\n".join(folders)), "\n")).alias("_folder")
+        spelt = F.str_to_map("_folder", F.lit("/"), F.lit("="))
+        values = {name: spelt[name].try_cast(self.spec.schema[name].dataType) for name in self.spec.partition_by}
+        return self._spark.range(1, numPartitions=1).select(names).withColumns(values)
 
     def _rows_per_folder(self, stored: DataFrame) -> dict[str, int]:
         counts = stored.groupBy("load", *self._partitions).count()
@@ -237,6 +248,14 @@ class Table:
         self._spark.sql(f"{'ALTER' if self._spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
+def _size(folders: Folders) -> int:
+    return sum(folders.values())
+
+
+def _without(folders: Folders, names: Collection[str]) -> dict[str, int]:
+    return {name: size for name, size in folders.items() if name not in names}
+
+
 def _partition_of(folder: str) -> str:
     """A partition folder without the load that wrote it."""
     return folder.partition("/")[2]

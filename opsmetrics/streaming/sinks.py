@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsmetrics.operators.rows import align_to
+from opsmetrics.session import is_single_machine
 from opsmetrics.sources.warehouse import TableSpec, Warehouse
 
 
@@ -64,9 +65,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the state's rows, for a progress figure, would cost a read before every write.
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        # Every batch visits every state partition, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_single_machine(spark):
+        # Every batch visits every state partition, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -53,6 +53,15 @@ def test_a_load_rewrites_only_the_partitions_that_it_changes(spark, table):
     assert [Path(name).name for name in before if name not in version.folders] == ["part=1"]
 
 
+def test_a_scope_of_partitions_is_replaced_without_reading_them(spark, warehouse, table):
+    # The damage is made up for the test: any attempt to read the partition would fail.
+    next(Path(warehouse.root).rglob("part=2")).joinpath("broken.parquet").write_text("not Parquet")
+    update = Update(F.col("part") <= 2, {"note": F.lit("updated")})
+    version = table.replace_where(F.col("part") == 2, frame(spark, COLUMNS, (3, 1, "new")), update)
+    assert (version.deleted, version.updated, version.inserted) == (1, 2, 1)
+    assert rows_of(table.read()) == [(None, 4, "old"), (1, 1, "updated"), (1, 2, "updated"), (3, 1, "new")]
+
+
 @given(rows=st.lists(st.tuples(*[st.none() | st.integers(-1, 2)] * 2), min_size=4, max_size=12))
 def test_replacing_a_scope_twice_equals_replacing_it_once(spark, rows):
     old = [(*row, "old") for row in rows]
