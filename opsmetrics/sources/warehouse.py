@@ -205,10 +205,10 @@ class Table:
 
     def _partition_values(self, folders: Folders) -> DataFrame:
         """Each ``_folder`` with the values of the partition columns that its name spells."""
-        names = F.explode(F.split(F.lit("\n".join(folders)), "\n")).alias("_folder")
+        names = self._spark.sql("SELECT explode(split(?, ' ')) AS _folder", [" ".join(folders)])
         spelt = F.str_to_map("_folder", F.lit("/"), F.lit("="))
         values = {name: spelt[name].try_cast(self.spec.schema[name].dataType) for name in self.spec.partition_by}
-        return self._spark.range(1, numPartitions=1).select(names).withColumns(values)
+        return names.withColumns(values)
 
     def _rows_per_folder(self, stored: DataFrame) -> dict[str, int]:
         counts = stored.groupBy("load", *self._partitions).count()
