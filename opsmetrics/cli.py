@@ -18,6 +18,7 @@ from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.config import Site
 from opsmetrics.plans.loading import LoadFailed
 from opsmetrics.plans.operations.landing import land_sources
+from opsmetrics.plans.units.running_units import Selection
 from opsmetrics.session import build_session
 from opsmetrics.sources.readers import JdbcSource, Sources, source_from_settings
 from opsmetrics.sources.warehouse import Warehouse
@@ -56,7 +57,7 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
-    options = _options_for(query, arguments, "into", "every", "cutoff")
+    options = _options_for(query, arguments, "into", "every", "cutoff", "selection")
     if "sources" in arguments.config:
         logging.warning("Queries read every table from %s; [sources] applies to loads only.", arguments.sources)
     spark = build_session(f"opsmetrics {arguments.name}")
@@ -93,6 +94,10 @@ def _read_toml(path: str) -> dict[str, Any]:
     return tomllib.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _read_selection(path: str) -> Selection:
+    return Selection(**_read_toml(path))
+
+
 def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("--sources", required=True, help="folder that holds <table>.parquet for each source table")
@@ -117,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     query.add_argument("--cutoff", type=date.fromisoformat, help="models: first day to score rather than learn from")
+    query.add_argument("--selection", type=_read_selection, help="running totals: TOML file with what to show")
     query.add_argument("--into", help="streams: warehouse folder that keeps the table and its checkpoint")
     query.add_argument("--every", help='streams: keep running, with a batch at an interval such as "1 minute"')
     query.set_defaults(command=_query)

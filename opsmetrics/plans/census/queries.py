@@ -39,6 +39,11 @@ def room_census_late_reload(
     return warehouse.table(history.CENSUS_HISTORY).read()
 
 
+def census_daily_summary(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Patients, admissions, leaves and discharges per day and location, from a rebuilt census history."""
+    return reports.daily_summary(room_census_backfill(spark, folder, site=site))
+
+
 def empty_discharged_rooms(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every day, the beds that a discharge left empty."""
     return beds.emptied_beds(Sources(spark, folder), site)

@@ -1,4 +1,4 @@
-"""Occupancy reports, straight from the bed feed."""
+"""Occupancy reports, from the census history and straight from the bed feed."""
 
 from __future__ import annotations
 
@@ -11,13 +11,41 @@ from opsmetrics.functions.columns import is_true, or_zero
 from opsmetrics.functions.dates import month_start
 from opsmetrics.operators.aggregates import latest_day
 from opsmetrics.operators.intervals import consecutive_days
-from opsmetrics.operators.joins import join_groups
+from opsmetrics.operators.joins import in_flag, join_groups
 from opsmetrics.operators.ordered import Timeline, with_history
-from opsmetrics.plans.census.beds import BED_DAY, census_beds, feed_days, occupants
+from opsmetrics.plans.census.beds import BED_DAY, census_beds, feed_days, occupants, seen_from_next_day
 from opsmetrics.plans.dimensions import with_care_names
 from opsmetrics.sources.readers import Tables
 
 
+def daily_summary(history: DataFrame) -> DataFrame:
+    """The census history per source, day and location, with the patients who kept their bed from the day before.
+
+    The history has rows for empty beds and can repeat a patient, so adding up its columns would overcount.
+    Here a patient counts once per bed and day, and occupants whose patient is unknown do not count.
+    """
+    place, holder = ["data_source", "census_date", "location_id"], ["room_id", "patient_id"]
+    facts = {
+        "patients": F.col("is_discharge") == 0,
+        "admitted": F.col("is_admit") > 0,
+        "on_leave": F.col("is_loa") == 1,
+        "discharged": F.col("is_discharge") == 1,
+    }
+    holders = history.groupBy(*place, *holder).agg(
+        *[F.bool_or(holds & F.isnotnull("patient_id")).alias(name) for name, holds in facts.items()]
+    )
+    day_before = seen_from_next_day(holders.where("patients")).select("data_source", "census_date", *holder)
+    return (
+        in_flag(holders, day_before, "had_bed")
+        .groupBy(*place)
+        .agg(
+            F.count_distinct("room_id").alias("beds"),
+            *[F.count_if(name).alias(name) for name in facts],
+            F.count_if(F.col("patients") & F.col("had_bed")).alias("in_same_bed"),
+        )
+    )
+
+
 def occupancy_by_location(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each location's occupied beds on every day of the feed, against all its beds and its licensed ones."""
     feed = tables["room_census"]

@@ -24,44 +24,46 @@ log = logging.getLogger(__name__)
 
 DENIALS_JOB = "denials"
 
+# The columns of the denial fact: name, type, the source column that fills it, and whether that is an id
+# of the billing system, which becomes a warehouse key.
+DENIAL_COLUMNS = (
+    ("denial_id", BIGINT, "bdc_id", False),
+    ("denial_transaction_id", TEXT, "payment_transaction_id", True),
+    ("denial_transaction_charge_id", TEXT, "charge_transaction_id", True),
+    ("charge_posting_date", DATE, "charge_post_date", False),
+    ("charge_service_date", DATE, "charge_service_date", False),
+    ("denial_procedure_id", TEXT, "charge_procedure_id", True),
+    ("denial_patient_id", TEXT, "patient_id", True),
+    ("denial_location_id", TEXT, "location_id", True),
+    ("denial_department_id", TEXT, "department_id", True),
+    ("denial_billing_provider_id", TEXT, "billing_provider_id", True),
+    ("denial_service_provider_id", TEXT, "service_provider_id", True),
+    ("denial_payer_id", TEXT, "payer_id", True),
+    ("denial_payer_plan_id", TEXT, "benefit_plan_id", True),
+    ("denial_procedure_code", TEXT, "charge_procedure_id", False),
+    ("denial_diagnosis_id", TEXT, "primary_diagnosis_id", False),
+    ("denial_invoice_number", TEXT, "invoice_number", False),
+    ("denial_reason_code", TEXT, "reason_code", False),
+    ("denial_reason_description", TEXT, "reason_name", False),
+    ("denial_category", TEXT, "denial_category", False),
+    ("denial_cause", TEXT, "denial_cause", False),
+    ("denial_root_cause", TEXT, "root_cause", False),
+    ("denial_reason_group", TEXT, "reason_code_group", False),
+    ("denial_resolution_category", TEXT, "resolution_category", False),
+    ("denial_status", TEXT, "denial_status", False),
+    ("denial_is_primary", TEXT, "primary_denial_flag", False),
+    ("denial_is_first", TEXT, "first_denial_flag", False),
+    ("denial_posting_date", DATE, "denial_post_date", False),
+    ("denial_completion_date", DATE, "denial_complete_date", False),
+    ("denial_days_to_close", INT, "days_to_close", False),
+    ("denial_amount", AMOUNT, "denied_amount", False),
+    ("denial_recovery_amount", AMOUNT, "recovery_amount", False),
+    ("denial_adjustment_amount", AMOUNT, "adjustment_amount", False),
+    ("denial_billing_amount", AMOUNT, "billed_amount", False),
+)
 DENIAL_FACT = TableSpec(
     "denials",
-    columns(
-        denial_id=BIGINT,
-        denial_transaction_id=TEXT,
-        denial_transaction_charge_id=TEXT,
-        charge_posting_date=DATE,
-        charge_service_date=DATE,
-        denial_procedure_id=TEXT,
-        denial_patient_id=TEXT,
-        denial_location_id=TEXT,
-        denial_department_id=TEXT,
-        denial_billing_provider_id=TEXT,
-        denial_service_provider_id=TEXT,
-        denial_payer_id=TEXT,
-        denial_payer_plan_id=TEXT,
-        denial_procedure_code=TEXT,
-        denial_diagnosis_id=TEXT,
-        denial_invoice_number=TEXT,
-        denial_reason_code=TEXT,
-        denial_reason_description=TEXT,
-        denial_category=TEXT,
-        denial_cause=TEXT,
-        denial_root_cause=TEXT,
-        denial_reason_group=TEXT,
-        denial_resolution_category=TEXT,
-        denial_status=TEXT,
-        denial_is_primary=TEXT,
-        denial_is_first=TEXT,
-        denial_posting_date=DATE,
-        denial_completion_date=DATE,
-        denial_days_to_close=INT,
-        denial_amount=AMOUNT,
-        denial_recovery_amount=AMOUNT,
-        denial_adjustment_amount=AMOUNT,
-        denial_billing_amount=AMOUNT,
-        denial_update_date=CLOCK,
-    ),
+    columns(**{name: data_type for name, data_type, _, _ in DENIAL_COLUMNS}, denial_update_date=CLOCK),
     # Denials close within months of being posted, so a merge leaves the older quarters alone.
     slice_by="trunc(denial_posting_date, 'quarter')",
 )
@@ -76,51 +78,15 @@ def with_reason(denials: DataFrame, lookups: DataFrame) -> DataFrame:
 def conformed_denials(denials: DataFrame, lookups: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Source denials, batch or stream, under the fact's column names and with warehouse keys."""
     key = partial(source_key, site.billing_source)
-    return with_reason(denials, lookups).select(
-        F.col("bdc_id").alias("denial_id"),
-        # What the denial points to elsewhere in the warehouse.
-        key("payment_transaction_id").alias("denial_transaction_id"),
-        key("charge_transaction_id").alias("denial_transaction_charge_id"),
-        key("charge_procedure_id").alias("denial_procedure_id"),
-        key("benefit_plan_id").alias("denial_payer_plan_id"),
-        *[
-            key(f"{entity}_id").alias(f"denial_{entity}_id")
-            for entity in ("patient", "location", "department", "billing_provider", "service_provider", "payer")
-        ],
-        # The claim.
-        F.col("charge_post_date").alias("charge_posting_date"),
-        "charge_service_date",
-        F.col("charge_procedure_id").alias("denial_procedure_code"),
-        F.col("primary_diagnosis_id").alias("denial_diagnosis_id"),
-        F.col("invoice_number").alias("denial_invoice_number"),
-        F.col("billed_amount").alias("denial_billing_amount"),
-        # The payer's refusal.
-        F.col("denial_post_date").alias("denial_posting_date"),
-        F.col("denied_amount").alias("denial_amount"),
-        F.col("reason_code").alias("denial_reason_code"),
-        F.col("reason_name").alias("denial_reason_description"),
-        F.col("reason_code_group").alias("denial_reason_group"),
-        "denial_category",
-        "denial_cause",
-        F.col("root_cause").alias("denial_root_cause"),
-        F.col("primary_denial_flag").alias("denial_is_primary"),
-        F.col("first_denial_flag").alias("denial_is_first"),
-        # How it ended.
-        "denial_status",
-        F.col("denial_complete_date").alias("denial_completion_date"),
-        *[
-            F.col(name).alias(f"denial_{name}")
-            for name in ("resolution_category", "days_to_close", "recovery_amount", "adjustment_amount")
-        ],
-    )
+    filled = [(key(source) if is_id else F.col(source)).alias(name) for name, _, source, is_id in DENIAL_COLUMNS]
+    return with_reason(denials, lookups).select(*filled)
 
 
 def denial_fact_rows(
     denials: DataFrame, lookups: DataFrame, run_time: datetime, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """The rows of the denial fact for some source denials, stamped with the run time."""
-    rows = conformed_denials(denials, lookups, site).withColumn("denial_update_date", clock_literal(run_time))
-    return rows.select(*DENIAL_FACT.schema.names)
+    return conformed_denials(denials, lookups, site).withColumn("denial_update_date", clock_literal(run_time))
 
 
 def refresh_denials(tables: Tables, warehouse: Warehouse, run_time: datetime, site: Site = DEFAULT_SITE) -> Version:

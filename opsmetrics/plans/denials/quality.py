@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -13,10 +15,13 @@ from opsmetrics.functions.text import source_key
 from opsmetrics.operators.joins import lookup_join
 from opsmetrics.operators.rows import names_that_hold, union_all
 from opsmetrics.plans.dimensions import dimension
+from opsmetrics.plans.loading import reporting_failure
 from opsmetrics.sources.readers import Tables
 from opsmetrics.sources.schemas import SOURCE_SCHEMAS, TEXT, check_schema, columns
 from opsmetrics.sources.warehouse import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = TableSpec("denials_accepted", SOURCE_SCHEMAS["denials_source"])
 QUARANTINE = TableSpec("denials_quarantine", StructType([*ACCEPTED.schema, *columns(failed_rules=ArrayType(TEXT))]))
 
@@ -42,13 +47,14 @@ def with_failed_rules(denials: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def validate_denials(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Split the source into the accepted and the quarantine table, and list each rule that a denial breaks."""
-    denials = tables["denials_source"]
-    check_schema("denials_source", denials.schema)
-    checked = with_failed_rules(denials.select(*ACCEPTED.schema.names), tables["lookups"])
-    rules_failed = F.size("failed_rules")
-    quarantine = warehouse.table(QUARANTINE)
-    quarantine.full_refresh(checked.where(rules_failed > 0))
-    warehouse.table(ACCEPTED).full_refresh(checked.where(rules_failed == 0).drop("failed_rules"))
+    quarantine, rules_failed = warehouse.table(QUARANTINE), F.size("failed_rules")
+    with reporting_failure("The denial validation"):
+        denials = tables["denials_source"]
+        check_schema("denials_source", denials.schema)
+        checked = with_failed_rules(denials.select(*ACCEPTED.schema.names), tables["lookups"])
+        set_aside = quarantine.full_refresh(checked.where(rules_failed > 0))
+        accepted = warehouse.table(ACCEPTED).full_refresh(checked.where(rules_failed == 0).drop("failed_rules"))
+    log.info("Denial validation: accepted %d rows, quarantined %d", accepted.inserted, set_aside.inserted)
     return quarantine.read().select(
         "bdc_id", F.explode("failed_rules").alias("failed_rule"), rules_failed.alias("rules_failed"), "denied_amount"
     )

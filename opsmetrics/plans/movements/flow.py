@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.amounts import ratio
-from opsmetrics.functions.dates import day_start, hour_number, minutes_between, month_start, to_day
+from opsmetrics.functions.dates import minutes_between, month_start, to_day
 from opsmetrics.operators.aggregates import all_days, earliest_day, latest_day
-from opsmetrics.operators.intervals import level_changes
-from opsmetrics.operators.ordered import ROWS_SO_FAR, Timeline, with_next
-from opsmetrics.operators.rows import union_all
+from opsmetrics.operators.intervals import level_changes, peak_levels
+from opsmetrics.operators.ordered import Timeline, with_next
 from opsmetrics.plans.dimensions import with_name, with_pay_date
 from opsmetrics.plans.movements.events import (
     ADMIT,
@@ -44,9 +43,7 @@ def transfer_flows(events: DataFrame, lookups: DataFrame) -> DataFrame:
 def daily_peaks(events: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each admitting location and day, the patients present at its start and at its busiest instant.
 
-    A visit is present from its first admission until its last discharge, or for good without one. The
-    head count is a running sum of arrivals and departures. It is taken inside each hour first and then
-    over the hours' totals, so that even the largest location never has its events sorted in one task.
+    A visit is present from its first admission until its last discharge, or for good without one.
     """
     used = visit_events(events)
     admission = F.when(is_event(ADMIT), F.struct("event_datetime", "event_id", "location_id"))
@@ -60,41 +57,8 @@ def daily_peaks(events: DataFrame, calendar: DataFrame) -> DataFrame:
     # A discharge before the admission cancels it on the spot, but its location is still reported.
     left_at = F.when(F.col("left_at") < F.col("came_at"), F.col("came_at")).otherwise(F.col("left_at"))
     changes = level_changes(visits, ["location_id"], F.col("came_at"), left_at)
-
-    # A change of 0 at every reported midnight gives each day its opening count, even a day without events.
     in_feed = F.col("calendar_date").between(earliest_day(used, "event_datetime"), latest_day(used, "event_datetime"))
-    midnights = (
-        changes.groupBy("location_id")
-        .agg((F.min("change") * 0).alias("change"))
-        .withColumn("day", F.explode(all_days(calendar.where(in_feed), "calendar_date")))
-        .select("location_id", day_start("day").alias("at"), "change", F.lit(True).alias("opens_day"))
-    )
-
-    within_hour = Window.partitionBy("location_id", "hour").orderBy("at")
-    over_hours = Window.partitionBy("location_id").orderBy("hour").rowsBetween(*ROWS_SO_FAR)
-    rise, before = F.col("rise"), F.col("before")
-    hours = (
-        union_all(changes, midnights)
-        .withColumn("hour", hour_number("at"))
-        .withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy("location_id", "hour")
-        .agg(
-            F.sum("change").alias("net"),
-            F.max(F.when(F.col("opens_day"), rise)).alias("opening_rise"),
-            F.max(rise).alias("rise"),
-            F.min_by("at", F.struct(-rise, "at")).alias("at"),
-        )
-        .withColumn("before", F.sum("net").over(over_hours) - F.col("net"))
-    )
-    return (
-        hours.groupBy("location_id", to_day("at").alias("calendar_date"))
-        .agg(
-            F.max(before + F.col("opening_rise")).alias("opening_count"),
-            F.max(before + rise).alias("peak_count"),
-            F.min_by("at", F.struct(-(before + rise), "at")).alias("peak_at"),
-        )
-        .where(F.col("opening_count").isNotNull())
-    )
+    return peak_levels(changes, ["location_id"], all_days(calendar.where(in_feed), "calendar_date"))
 
 
 def bed_turnovers(events: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ class Files:
         system, path = self._locate(self._jvm.java.net.URI(uri))
         return system.getFileStatus(path).getLen()
 
+    def qualified(self, location: str) -> str:
+        """The location with its file system and full path, so that it means the same to every process."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         system, path = self._locate(folder)

@@ -235,17 +235,21 @@ class Table:
 
     def _show_in_catalog(self, version: Version) -> None:
         """Point the view ``<database>.<name>`` at a version, which is a single change to the catalog."""
-        name = f"{self._warehouse.database}.{self.spec.name}"
+        database, root = self._warehouse.database, self._files.qualified(self._warehouse.root)
+        name = f"{database}.{self.spec.name}"
         typed = ", ".join(
             f"CAST({column.name if version.folders else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
             for column in self.spec.schema
         )
         in_force = ", ".join(f"'{folder}'" for folder in version.folders)
-        origin = f"FROM parquet.`{self._data}` WHERE {self._folder_of_row()} IN ({in_force})"
+        origin = f"FROM parquet.`{root}/{self.spec.name}/data` WHERE {self._folder_of_row()} IN ({in_force})"
         query = f"SELECT {typed} {origin if version.folders else 'WHERE false'}"
-        location = self._warehouse.root.replace("'", "\\'")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._warehouse.database} LOCATION '{location}'")
-        self._spark.sql(f"{'ALTER' if self._spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+        if self._spark.catalog.tableExists(name):
+            self._spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            location = root.replace("'", "\\'")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+            self._spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
 def _size(folders: Folders) -> int:

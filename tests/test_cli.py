@@ -71,3 +71,11 @@ def test_a_stream_keeps_its_checkpoint_where_it_is_told(spark, folder, tmp_path,
     assert main(["query", "stream_bed_board", "--sources", folder, "--into", str(tmp_path)]) == 0
     assert "occupied" in capsys.readouterr().out
     assert (tmp_path / "bed_states" / "checkpoint").is_dir()
+
+
+def test_a_running_total_takes_its_selection_from_a_file(spark, folder, tmp_path):
+    selection, output = tmp_path / "selection.toml", str(tmp_path / "totals")
+    selection.write_text("grains = ['month']\ndate_ranges = [[2024-01-30, 2024-02-02]]\nfilters.status = ['Active']")
+    options = ["--sources", folder, "--selection", str(selection), "--output", output]
+    assert main(["query", "cumulative_units_any_filter", *options]) == 0
+    assert rows_of(spark.read.parquet(output), "period_end") == [("2024-01-31",), ("2024-02-02",)]
