@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.config import DEFAULT_SITE, Site
-from opsmetrics.functions.columns import flag, zero_or_null
+from opsmetrics.functions.columns import flag, is_true, zero_or_null
 from opsmetrics.functions.dates import clock_literal, day_start, to_day
 from opsmetrics.functions.text import ci_in, composite_key
 from opsmetrics.operators.aggregates import earliest_day, latest_day
+from opsmetrics.operators.joins import join_groups
 from opsmetrics.operators.rows import align_to, union_all
-from opsmetrics.plans.census.beds import BED_DAY, VISIT_DAY, census_beds, departures, occupants, visit_tallies
+from opsmetrics.plans.census.beds import BED_DAY, VISIT_DAY, census_beds, occupants, visit_tallies
 from opsmetrics.plans.dimensions import with_care_names
 from opsmetrics.plans.loading import reporting_failure, run_tag
 from opsmetrics.sources.readers import Tables
@@ -79,15 +80,16 @@ def census_rows(
         .select(*VISIT_DAY, "admits", "loa_begins", "loa_returns", "discharges", "discharge_datetime")
         .distinct()
     )
-    bed_days = census_beds(tables["rooms"], site).withColumn("census_date", F.explode(F.lit(list(days))))
-
-    leaving = departures(entries, tallies.where(F.col("discharges") == 1))
-    staying = entries.distinct().join(tallies, VISIT_DAY, "left")
-    emptied = leaving.where(~F.col("is_refilled")).select(*BED_DAY).distinct()
-    not_emptied = bed_days.join(emptied, BED_DAY, "left_anti")
-    lines = union_all(
-        not_emptied.join(staying, BED_DAY, "left").withColumn("has_left", F.lit(False)),
-        bed_days.join(leaving, BED_DAY).withColumn("has_left", F.lit(True)),
+    visits = _visit_lines(entries, tallies).where(F.col("census_date").isin(list(days)))
+
+    # Beds without entries are found apart, since an outer join could not spread a bed that has very many.
+    beds = census_beds(tables["rooms"], site)
+    bed_days = beds.withColumn("census_date", F.explode(F.lit(list(days))))
+    vacant = bed_days.join(entries.select(*BED_DAY).distinct(), BED_DAY, "left_anti")
+    lines = (
+        join_groups(union_all(beds.join(visits, "bed_name"), vacant), _emptied_beds(visits), BED_DAY, "left")
+        .fillna(False, ["has_left", "is_emptied"])
+        .where(F.col("has_left") | ~F.col("is_emptied"))
     )
 
     rows = with_care_names(_with_accounts(lines, tables["reg_accounts"]), tables["lookups"]).withColumns(
@@ -102,11 +104,32 @@ def census_rows(
     return align_to(rows.drop("registration_type_id", "accommodation_id"), CENSUS_HISTORY.schema)
 
 
+def _visit_lines(entries: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Per bed and day, each occupant with its tallies, and each of the day before that ``has_left`` by a discharge."""
+    roles = F.array(
+        F.struct(F.col("census_date"), F.lit(False).alias("has_left")),
+        F.struct(F.date_add("census_date", 1).alias("census_date"), F.lit(True).alias("has_left")),
+    )
+    return (
+        entries.distinct()
+        .select("bed_name", "visit_id", F.inline(roles))
+        .join(tallies, VISIT_DAY, "left")
+        .where(~F.col("has_left") | (F.col("discharges") == 1))
+    )
+
+
+def _emptied_beds(visits: DataFrame) -> DataFrame:
+    """The beds and days with a leaver, and then either no occupant or one without a visit."""
+    has_left = F.col("has_left")
+    is_refilled = is_true(F.bool_and(F.when(~has_left, F.isnotnull("visit_id"))))
+    return visits.groupBy(*BED_DAY).agg((F.bool_or(has_left) & ~is_refilled).alias("is_emptied")).where("is_emptied")
+
+
 def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Bed lines with their accounts' details, each distinct one once. The wide columns are added this late
     so that the earlier joins do not have to move them."""
     has_left, has_account = F.col("has_left"), F.col("has_account").isNotNull()
-    suffix = F.when(has_left & F.col("is_refilled"), "|d").otherwise("")
+    suffix = F.when(has_left & ~F.col("is_emptied"), "|d").otherwise("")
     return (
         lines.join(accounts.withColumn("has_account", F.lit(True)), "visit_id", "left")
         .where(F.when(has_left, has_account).otherwise(~has_account | zero_or_null("discharges")))
@@ -128,7 +151,7 @@ def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
             flag(~has_left & ci_in("loa_status", "Y")).alias("is_loa"),
             flag(has_left).alias("is_discharge"),
             F.when(has_left, F.col("discharge_datetime")).alias("discharge_datetime"),
-            flag(~has_left | F.col("is_refilled")).alias("census_count"),
+            flag(~F.col("is_emptied")).alias("census_count"),
         )
         .distinct()
     )

@@ -88,7 +88,8 @@ def _steady_periods(parents: DataFrame, spans: DataFrame, keys: Sequence[str]) -
     The first has no start and the last no end. No span covers the first, so it serves undated charges too.
     """
     changes = F.array(F.lit(None), "effective_date", F.date_add("end_date", 1))
+    parent_starts = spans.select(PARENT, F.explode(changes).alias("post_date")).distinct()
+    starts = parents.join(parent_starts, PARENT, "left").select(*keys, "post_date")
     next_change = F.lead("post_date").over(Window.partitionBy(*keys).orderBy("post_date"))
-    starts = parents.join(spans, PARENT, "left").select(*keys, F.explode(changes).alias("post_date"))
     # A provider has few rows here, so one shuffle by provider can serve both the distinct and the window.
     return starts.repartition(*keys).distinct().withColumn("until", next_change)

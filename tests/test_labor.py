@@ -95,8 +95,8 @@ def test_the_trend_fills_idle_pay_dates_with_zero(sources):
         status="Active",
         is_ct_charge="yes",
     )
-    trend = reports.hours_trend(sources(billing_transactions=charges, lookups=LOOKUPS, calendar_days=calendar_records()))
-    assert rows_of(trend) == [
+    tables = sources(billing_transactions=charges, lookups=LOOKUPS, calendar_days=calendar_records())
+    assert rows_of(reports.hours_trend(tables)) == [
         ("CT", "2024-05-18", 6, None, None, 6.0),
         ("CT", "2024-06-01", 0, 6, -6, 3.0),
         ("CT", "2024-06-15", 3, 0, 3, 3.0),

@@ -43,7 +43,8 @@ SHARE_COLUMNS = ", ".join(
 MODELS = {
     "denial_risk_model": (
         "denial_probability BETWEEN 0 AND 1",
-        """SELECT transaction_id, EXISTS (FROM denials_source WHERE charge_transaction_id = transaction_id) AS was_denied
+        """SELECT transaction_id,
+                  EXISTS (FROM denials_source WHERE charge_transaction_id = transaction_id) AS was_denied
            FROM billing_transactions WHERE post_date >= DATE '2024-01-01'
            AND (lower(billing_type), lower(transaction_type), lower(status)) = ('pb', 'charge', 'active')""",
     ),

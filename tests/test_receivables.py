@@ -101,7 +101,7 @@ def test_planned_windows_are_those_that_the_load_uses(half_a_year):
 def test_a_credit_streak_is_broken_by_a_debit_or_an_absence(sources):
     days = ["2024-01-31", "2024-02-29", "2024-03-31"]
     nets = {1: [-1, -1, -1], 2: [-1, 5, -2], 3: [-1, None, -3], 4: [-1, -1, 0]}
-    balances = [(charge, day, "p", 0, net) for charge in nets for day, net in zip(days, nets[charge]) if net is not None]
+    balances = [(key, day, "p", 0, net) for key in nets for day, net in zip(days, nets[key]) if net is not None]
     worklist = reports.credit_balances(sources(ar_history=records(BALANCE, *balances))["ar_history"])
     assert rows_of(worklist, "transaction_id", "credit_amount", "snapshots_in_credit", "days_in_credit") == [
         (1, -1, 3, 60),

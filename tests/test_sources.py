@@ -67,7 +67,8 @@ def test_settings_choose_the_kind_of_source_and_keep_passwords_out_of_sight(monk
     monkeypatch.setenv("BILLING_PASSWORD", PASSWORD)
     assert source_from_settings({"path": "/data/links"}) == ParquetSource("/data/links")
     assert source_from_settings({"name": "maps.links"}) == CatalogSource("maps.links")
-    remote = source_from_settings({"url": URL, "name": "t", "split_column": "n", "password_variable": "BILLING_PASSWORD"})
+    table = {"url": URL, "name": "dbo.links", "split_column": "link_id"}
+    remote = source_from_settings({**table, "password_variable": "BILLING_PASSWORD"})
     assert remote.options == {"password": PASSWORD}
     assert PASSWORD not in repr(remote)
 

@@ -39,7 +39,8 @@ def test_the_total_runs_from_the_first_sale_in_the_calendar_to_the_last(totals):
 
 def test_hidden_days_still_count_and_filters_do_not_move_the_last_sale(totals):
     scattered = [(date(2024, 6, 3), date(2024, 6, 3)), (date(2024, 6, 5), date(2024, 6, 9))]
-    assert totals(filters={"status": ["active"]}, date_ranges=scattered) == [(3, None, 5), (5, None, 4), (6, None, None)]
+    active = totals(filters={"status": ["active"]}, date_ranges=scattered)
+    assert active == [(3, None, 5), (5, None, 4), (6, None, None)]
 
 
 def test_the_period_of_the_last_sale_shows_its_total_for_every_group(totals):
