@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsmetrics.functions.dates import day_start, hour_number, to_day
-from opsmetrics.operators.ordered import ROWS_SO_FAR
-from opsmetrics.operators.rows import union_all
+from opsmetrics.functions.columns import or_zero
+from opsmetrics.functions.dates import day_start, hour_number, is_midnight, to_day
+from opsmetrics.operators.ordered import EARLIER_ROWS, ROWS_SO_FAR
+from opsmetrics.operators.running import fill_days
 
 
 def level_changes(df: DataFrame, keys: Sequence[str], start: Column, stop: Column) -> DataFrame:
@@ -25,45 +26,54 @@ def level_changes(df: DataFrame, keys: Sequence[str], start: Column, stop: Colum
     return points.groupBy(*keys, "at").agg(F.sum("change").alias("change"))
 
 
-def peak_levels(changes: DataFrame, keys: Sequence[str], days: Column) -> DataFrame:
-    """From ``level_changes``, how many intervals of each group are open on each day of the array ``days``.
+def peak_levels(changes: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
+    """From ``level_changes``, how many intervals of each group are open on each ``calendar_date`` of ``days``.
 
-    Gives ``calendar_date``, ``opening_count`` at its start, ``peak_count``, and ``peak_at``, the first
-    instant with that count. The running sum is taken inside each hour first and then over the hours'
-    totals, so that even the largest group never has its changes sorted in one task.
+    Gives ``opening_count`` at the day's start, ``peak_count``, and ``peak_at``, the first instant with that
+    count. The running sum is taken inside each hour first and then over the hours' totals, so that even
+    the largest group never has its changes sorted in one task.
     """
-    # A change of 0 at every midnight gives each day its opening count, even a day without events. Deriving
-    # that 0 from the changes keeps Spark from pruning them, so both branches share their shuffles.
-    midnights = (
-        changes.groupBy(*keys)
-        .agg((F.min("change") * 0).alias("change"))
-        .withColumn("day", F.explode(days))
-        .select(*keys, day_start("day").alias("at"), "change", F.lit(True).alias("opens_day"))
-    )
-    within_hour = Window.partitionBy(*keys, "hour").orderBy("at")
-    over_hours = Window.partitionBy(*keys).orderBy("hour").rowsBetween(*ROWS_SO_FAR)
-    rise, before = F.col("rise"), F.col("before")
+    net, rise, level = F.col("net"), F.col("rise"), F.col("level")
+
+    def level_before(period: str) -> Column:
+        return or_zero(F.sum(net).over(Window.partitionBy(*keys).orderBy(period).rowsBetween(*EARLIER_ROWS)))
+
+    def first_instant_of_highest(height: Column) -> Column:
+        return F.min_by("at", F.struct(-height, "at")).alias("at")
+
     hours = (
-        union_all(changes, midnights)
-        .withColumn("hour", hour_number("at"))
-        .withColumn("rise", F.sum("change").over(within_hour))
+        changes.withColumn("hour", hour_number("at"))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy(*keys, "hour").orderBy("at")))
         .groupBy(*keys, "hour")
         .agg(
             F.sum("change").alias("net"),
-            F.max(F.when(F.col("opens_day"), rise)).alias("opening_rise"),
+            F.sum(F.when(is_midnight("at"), F.col("change"))).alias("at_midnight"),
             F.max(rise).alias("rise"),
-            F.min_by("at", F.struct(-rise, "at")).alias("at"),
+            first_instant_of_highest(rise),
         )
-        .withColumn("before", F.sum("net").over(over_hours) - F.col("net"))
     )
-    return (
-        hours.groupBy(*keys, to_day("at").alias("calendar_date"))
+    eventful_days = (
+        hours.withColumn("level", level_before("hour") + rise)
+        .groupBy(*keys, to_day("at").alias("calendar_date"))
         .agg(
-            F.max(before + F.col("opening_rise")).alias("opening_count"),
-            F.max(before + rise).alias("peak_count"),
-            F.min_by("at", F.struct(-(before + rise), "at")).alias("peak_at"),
+            F.sum(net).alias("net"),
+            F.sum("at_midnight").alias("at_midnight"),
+            F.max(level).alias("level"),
+            first_instant_of_highest(level),
+        )
+    )
+    opening = F.col("opening_count")
+    return (
+        fill_days(eventful_days, keys, days)
+        .withColumn("opening_count", level_before("calendar_date") + or_zero("at_midnight"))
+        .where("is_shown")
+        .select(
+            *keys,
+            "calendar_date",
+            opening,
+            F.greatest(opening, level).alias("peak_count"),
+            F.when(level > opening, F.col("at")).otherwise(day_start("calendar_date")).alias("peak_at"),
         )
-        .where(F.col("opening_count").isNotNull())
     )
 
 

@@ -11,11 +11,34 @@ from opsmetrics.functions.amounts import TOTAL, total
 from opsmetrics.functions.dates import to_day
 from opsmetrics.operators.aggregates import all_days, latest_day
 from opsmetrics.operators.joins import lookup_join
+from opsmetrics.operators.ordered import ROWS_SO_FAR
 from opsmetrics.operators.rows import union_all
 
 GRAINS = ("day", "week", "month", "quarter", "year", "all")
 
 
+def fill_days(per_day: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
+    """Give each group a row for every ``calendar_date`` of ``days``, and mark these rows ``is_shown``.
+
+    ``per_day`` has at most one row per group and ``calendar_date``. Its rows on other days stay, and the
+    rows that are added have no values. Without keys there is one group, even if ``per_day`` is empty.
+    """
+    values = [name for name in per_day.columns if name not in (*keys, "calendar_date")]
+    if keys:
+        # The first row of each group brings in the days, which spares a second pass to find the groups.
+        is_first = F.row_number().over(Window.partitionBy(*keys).orderBy("calendar_date")) == 1
+        own_and_shown = F.array_prepend(all_days(days, "calendar_date"), F.lit(None).cast("date"))
+        marked = per_day.withColumn("_is_first", is_first)
+        listed = marked.withColumn("_days", F.when(F.col("_is_first"), own_and_shown))
+        stacked = listed.withColumn("_day", F.explode_outer("_days"))
+    else:
+        stacked = union_all(per_day, days.select(F.col("calendar_date").alias("_day")))
+    is_added = F.isnotnull("_day")
+    return stacked.groupBy(*keys, F.coalesce("_day", "calendar_date").alias("calendar_date")).agg(
+        *[F.max(F.when(~is_added, F.col(name))).alias(name) for name in values], F.bool_or(is_added).alias("is_shown")
+    )
+
+
 def cumulative_total(
     fact: DataFrame,
     calendar: DataFrame,
@@ -50,24 +73,19 @@ def cumulative_total(
     per_day = chosen.groupBy(*by, to_day(moment).alias("calendar_date")).agg(F.sum(value).alias("_value"))
     per_day = lookup_join(per_day, calendar.select("calendar_date"), "calendar_date", "left_semi")
 
-    shown = (calendar if visible is None else calendar.where(visible)).select("calendar_date")
-    if by:
-        shown = per_day.select(*by).distinct().withColumn("calendar_date", F.explode(all_days(shown, "calendar_date")))
-
-    # A shown day and its fact total are peers in date order, so a range frame hands the one to the other.
-    by_date = Window.partitionBy(*by, "grain").orderBy("calendar_date")
-    same_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
-    days = (
-        union_all(per_day, shown.withColumn("_shown", F.lit(True)))
+    by_date = Window.partitionBy(*by, "grain").orderBy("calendar_date").rowsBetween(*ROWS_SO_FAR)
+    periods = (
+        fill_days(per_day, by, calendar if visible is None else calendar.where(visible))
         .withColumn("grain", F.explode(F.lit(list(dict.fromkeys(grains)))))
-        .withColumns({"_day_total": F.sum("_value").over(same_day), "_so_far": F.sum("_value").over(by_date)})
-        .where("_shown")
-    )
-    periods = days.groupBy(*by, "grain", _period_of_day().alias("_period")).agg(
-        F.min("calendar_date").alias("period_start"),
-        F.max("calendar_date").alias("period_end"),
-        total("_day_total").alias("period_total"),
-        F.max_by("_so_far", "calendar_date").cast(TOTAL).alias("running_total"),
+        .withColumn("_so_far", F.sum("_value").over(by_date))
+        .where("is_shown")
+        .groupBy(*by, "grain", _period_of_day().alias("_period"))
+        .agg(
+            F.min("calendar_date").alias("period_start"),
+            F.max("calendar_date").alias("period_end"),
+            total("_value").alias("period_total"),
+            F.max_by("_so_far", "calendar_date").cast(TOTAL).alias("running_total"),
+        )
     )
     has_begun = F.col("period_start") <= F.col("last_fact_date")
     return (

@@ -29,57 +29,60 @@ class Scorecard:
 
     Attributes:
         features: the expression behind each feature's name. Null is a value like any other.
-        points: one row per ``feature`` and ``value`` with its ``rows``, ``hits`` and ``points``, and the
-            overall ``base_points``.
+        base_rate: the overall rate of the outcome.
+        points: for each feature that tells anything, the ``_points`` that each ``_value`` earns.
     """
 
     features: Mapping[str, Column]
-    points: DataFrame
+    base_rate: float
+    points: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Mapping[str, Column], outcome: str) -> Scorecard:
-        """Learn from examples whose boolean column ``outcome`` is known."""
+        """Learn from examples whose boolean column ``outcome`` is known. Without any, all chances are one half."""
         values = [
-            F.struct(F.lit(name).alias("feature"), column.cast("string").alias("value"))
+            F.struct(F.lit(name).alias("feature"), column.cast("string").alias("_value"))
             for name, column in features.items()
         ]
         tallies = snapshot(
             examples.select(outcome, F.inline(F.array(*values)))
-            .groupBy("feature", "value")
+            .groupBy("feature", "_value")
             .agg(F.count("*").cast("double").alias("rows"), F.count_if(outcome).cast("double").alias("hits"))
         )
-        rows, hits, base = F.col("rows"), F.col("hits"), F.col("base_rate")
-        credibility = rows * F.col("spread") / (rows * F.col("spread") + base * (1 - base))
-        rate = base + credibility * (hits / rows - base)
-        # One row per feature, so the broadcast does not grow with the data.
-        points = tallies.join(F.broadcast(_spread_per_feature(tallies)), "feature").select(
-            *tallies.columns, (_log_odds(rate) - _log_odds(base)).alias("points"), _log_odds(base).alias("base_points")
-        )
-        return cls(features, points)
+        summaries = _spread_per_feature(tallies).collect()
+        base = summaries[0].base_rate if summaries else 0.5
+        points = {}
+        for summary in (summary for summary in summaries if summary.spread > 0):
+            # The overall rate counts as much as this many rows of a value's own.
+            prior_rows = base * (1 - base) / summary.spread
+            rate = (F.col("hits") + prior_rows * base) / (F.col("rows") + prior_rows)
+            earned = tallies.where(F.col("feature") == summary.feature).select(
+                "_value", (_log_odds(rate) - _log_odds(F.lit(base))).alias("_points")
+            )
+            points[summary.feature] = broadcast_if_few(earned, summary.values_seen)
+        return cls(features, base, points)
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the probability as ``name``. Unseen values earn no points; an empty model says one half."""
-        values_per_feature = dict(self.points.groupBy("feature").count().collect())
-        scored = df.withColumn("_score", or_zero(self.points.agg(F.max("base_points")).scalar()))
-        for feature, column in self.features.items():
-            earned = self.points.where(F.col("feature") == feature).select(
-                F.col("value").alias("_value"), F.col("points").alias("_points")
-            )
-            earned = broadcast_if_few(earned, values_per_feature.get(feature, 0))
-            scored = join_groups(scored.withColumn("_value", column.cast("string")), earned, ["_value"], "left")
-            scored = scored.withColumn("_score", F.col("_score") + or_zero("_points")).drop("_value", "_points")
+        """Add the probability as ``name``. Unseen values earn no points."""
+        scored = df.withColumn("_score", _log_odds(F.lit(self.base_rate)))
+        for feature, earned in self.points.items():
+            valued = scored.withColumn("_value", self.features[feature].cast("string"))
+            joined = join_groups(valued, earned, ["_value"], "left")
+            scored = joined.withColumn("_score", F.col("_score") + or_zero("_points")).drop("_value", "_points")
         return scored.withColumn(name, 1 / (1 + F.exp(-F.col("_score")))).drop("_score")
 
 
 def _spread_per_feature(tallies: DataFrame) -> DataFrame:
-    """The overall ``base_rate`` and the ``spread``: how much the values' rates vary beyond chance."""
+    """One row per feature with its ``spread``: how much the rates of its values vary beyond chance."""
     rows, hits = F.sum("rows"), F.sum("hits")
     # One imagined example of each kind keeps the rate away from 0 and 1.
     base_rate = (hits + 1) / (rows + 2)
     observed = F.sum(F.col("hits") ** 2 / F.col("rows")) - hits**2 / rows
     by_chance = (F.count("*") - 1) * base_rate * (1 - base_rate)
     spread = ratio(observed - by_chance, rows - F.sum(F.col("rows") ** 2) / rows)
-    return tallies.groupBy("feature").agg(base_rate.alias("base_rate"), F.greatest(spread, F.lit(0.0)).alias("spread"))
+    return tallies.groupBy("feature").agg(
+        F.count("*").alias("values_seen"), base_rate.alias("base_rate"), or_zero(spread).alias("spread")
+    )
 
 
 def _log_odds(rate: Column) -> Column:

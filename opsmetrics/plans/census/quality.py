@@ -24,7 +24,10 @@ from opsmetrics.sources.readers import Tables
 
 
 def feed_conflicts(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One row per distinct feed entry and problem that would make the census lose or double it."""
+    """One row per distinct feed entry and problem that would make the census lose or double it.
+
+    An entry is a day, a bed name and a visit. One without a day has only the problem ``no_date``.
+    """
     has_date, has_visit = F.col("census_date").isNotNull(), F.col("visit_id").isNotNull()
     entries = feed_entries(tables["room_census"]).groupBy(*BED_DAY, "visit_id").agg(F.count("*").alias("row_count"))
 
@@ -50,7 +53,11 @@ def feed_conflicts(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def missed_discharges(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The discharges from a bed for which the census history gets no discharge row, and the first reason why."""
+    """The discharges from a bed for which the census history gets no discharge row, and the first reason why.
+
+    The history records a discharge only if the visit lay in a listed bed the day before, has an account, and
+    was discharged exactly once in some place. Days whose eve the feed lacks cannot be judged.
+    """
     feed = tables["room_census"]
     discharges = (
         visit_tallies(tables["adt_events"].where(is_event(DISCHARGE)), site)
@@ -77,7 +84,10 @@ def missed_discharges(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def discharge_beds(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Whether each discharged visit lay in its bed the day before; null where a missing id leaves that open."""
+    """Whether each discharged visit lay in its bed the day before; null where a missing id leaves that open.
+
+    An empty bed is a clear no. Otherwise only a match is a yes, and a no needs every visit id to be known.
+    """
     discharges = (
         dated_events(tables["adt_events"])
         .where(is_event(DISCHARGE))

@@ -47,7 +47,11 @@ def daily_summary(history: DataFrame) -> DataFrame:
 
 
 def occupancy_by_location(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Each location's occupied beds on every day of the feed, against all its beds and its licensed ones."""
+    """Each location's occupied beds on every day of the feed, against all its beds and its licensed ones.
+
+    A bed is occupied if the feed lists any known visit in it. ``licensed_rate`` divides all occupied beds by
+    the licensed ones, so it exceeds 1 when unlicensed beds take the overflow.
+    """
     feed = tables["room_census"]
     bed_counts = [F.count("*").alias("beds"), F.count_if(F.col("is_licensed") == 1).alias("licensed_beds")]
     beds = census_beds(tables["rooms"], site)
@@ -73,7 +77,11 @@ def occupancy_by_location(tables: Tables, site: Site = DEFAULT_SITE) -> DataFram
 
 
 def day_over_day(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Every bed compared with the day before. Of several visits in one bed, the smallest id stands for all."""
+    """Every bed compared with the day before. Of several visits in one bed, the smallest id stands for all.
+
+    ``same_patient`` exposes a bed that seems replaced only because its patient was registered anew. Days that
+    do not follow a day of the feed are left out.
+    """
     feed = tables["room_census"]
     holders = (
         _known_occupants(feed)
@@ -111,7 +119,10 @@ def day_over_day(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def bed_stays(room_census: DataFrame) -> DataFrame:
-    """The unbroken runs of days that a visit spent in one bed, numbered per visit."""
+    """The unbroken runs of days that a visit spent in one bed, numbered per visit.
+
+    One missing day splits a stay. A stay ``is_current`` if it reaches the feed's last day.
+    """
     entries = _known_occupants(room_census)
     stays = consecutive_days(entries, ["visit_id", "bed_name"], "census_date")
     in_order = Timeline.sized_for(entries, ["visit_id"], ["first_date", "bed_name"])
@@ -127,7 +138,11 @@ def bed_stays(room_census: DataFrame) -> DataFrame:
 
 
 def patient_days(tables: Tables) -> DataFrame:
-    """Monthly patient days and the average daily census, by service line and level of care."""
+    """Monthly patient days and the average daily census, by service line and level of care.
+
+    A patient day is a visit listed in any bed on a day. The average is over the days of the month that the
+    feed covers, so a gap in the feed does not lower it.
+    """
     feed = tables["room_census"]
     # One bit per day of the month counts a visit's distinct days in a single aggregation.
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("census_date"))

@@ -61,7 +61,11 @@ def validate_denials(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def key_orphans(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The location, department, provider and charge keys of denials that point to nothing in the warehouse."""
+    """The location, department, provider and charge keys of denials that point to nothing in the warehouse.
+
+    Reports that join on such a key lose its denials. Each is listed with the denials and the money behind it
+    and the day it first came up; a missing id shows as the bare prefix.
+    """
     denials = tables["denials_source"]
     usage = [
         F.count("*").alias("denials"),

@@ -28,7 +28,10 @@ def charges_with_denials(transactions: DataFrame, denials: DataFrame) -> DataFra
 
 
 def rate_by_payer(transactions: DataFrame, denials: DataFrame) -> DataFrame:
-    """The share of professional charges that were denied, by count and by amount, per posting month and payer."""
+    """The share of professional charges that were denied, by count and by amount, per posting month and payer.
+
+    Month, payer and amount are the charge's own, whenever its denials came and however they ended.
+    """
     return (
         charges_with_denials(transactions, denials)
         .groupBy(month_start("post_date").alias("post_month"), "payer_id")
@@ -44,7 +47,11 @@ def rate_by_payer(transactions: DataFrame, denials: DataFrame) -> DataFrame:
 
 
 def reason_pareto(denials: DataFrame, lookups: DataFrame, vital_percent: int = 80) -> DataFrame:
-    """Each payer's denial reasons ranked by money; the vital ones are those it takes to reach the percentage."""
+    """Each payer's denial reasons ranked by money; the vital ones are those it takes to reach the percentage.
+
+    A reason is vital while those ranked above it hold less than ``vital_percent`` of the payer's positive
+    denied amounts. Reason ids with one code are merged, and those without a code are ``unknown``.
+    """
     reasons = (
         with_reason(denials.where(F.col("denied_amount") > 0), lookups)
         .groupBy("payer_id", F.coalesce("reason_code", F.lit("unknown")).alias("reason_code"))
@@ -64,7 +71,10 @@ def reason_pareto(denials: DataFrame, lookups: DataFrame, vital_percent: int = 8
 
 
 def recovery_summary(denials: DataFrame) -> DataFrame:
-    """Recovery, write-offs and the median time to close of completed denials, per quarter and category."""
+    """Recovery, write-offs and the median time to close of completed denials, per quarter and category.
+
+    A denial is completed if it has a completion date, whatever its status. Categories are in lower case.
+    """
     keys = ["completion_quarter", "category"]
     amounts = ["denied_amount", "recovery_amount", "adjustment_amount"]
     # The exact median is read off a histogram of day counts, so no group's rows are gathered.
@@ -89,7 +99,11 @@ def recovery_summary(denials: DataFrame) -> DataFrame:
 
 
 def backlog_aging(denials: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The denials that were open at each month end up to the last posting, per payer and age bucket."""
+    """The denials that were open at each month end up to the last posting, per payer and age bucket.
+
+    The source keeps only the present status, so the backlog is rebuilt from dates: a denial is open from the
+    day it is posted until the day before it is completed, and ages from its posting.
+    """
     month_ends = all_days(calendar.where(is_month_end("calendar_date")), "calendar_date")
     posted, gone_by = F.col("denial_post_date"), F.col("gone_by")
     open_at = F.filter("month_ends", lambda day: (day >= posted) & (gone_by.isNull() | (day < gone_by)))
@@ -111,7 +125,11 @@ def backlog_aging(denials: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def repeat_chains(denials: DataFrame) -> DataFrame:
-    """The denials of each charge in order of posting, each compared with the one before it."""
+    """The denials of each charge in order of posting, each compared with the one before it.
+
+    ``same_reason`` marks a resubmission that failed as the last one did, and ``flag_agrees`` whether the
+    source's first-denial flag fits the order found here. Undated denials come last.
+    """
     charge, denial = "charge_transaction_id", ["bdc_id", "denial_post_date", "reason_code_id"]
     linked = denials.where(F.col(charge).isNotNull()).select(charge, *denial, "first_denial_flag")
     chain = Timeline.sized_for(linked, [charge], [F.asc_nulls_last("denial_post_date"), "bdc_id"])
@@ -131,7 +149,11 @@ def repeat_chains(denials: DataFrame) -> DataFrame:
 
 
 def receivables_exposure(ar_history: DataFrame, denials: DataFrame) -> DataFrame:
-    """Each snapshot's receivables per payer, split by whether the charge then had an open, a closed or no denial."""
+    """Each snapshot's receivables per payer, split by whether the charge then had an open, a closed or no denial.
+
+    This shows how much of the aged money waits on an appeal. Only denials posted by the snapshot's day count,
+    and one that is still open outweighs any number of closed ones.
+    """
     # Each posting day starts a phase of its charge that lasts until the next one. Phases do not overlap,
     # so an open item meets at most one, however often the charge was denied.
     by_posting = Window.partitionBy("transaction_id").orderBy("posted")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.functions.amounts import TOTAL, ratio, total
 from opsmetrics.functions.columns import or_zero
-from opsmetrics.operators.aggregates import all_days
 from opsmetrics.operators.rows import union_all
+from opsmetrics.operators.running import fill_days
 from opsmetrics.plans.labor import workload
 from opsmetrics.plans.labor.labels import with_hours, with_label
 from opsmetrics.sources.readers import Tables
@@ -59,7 +59,10 @@ def staffing_report(
 
 
 def midnight_match_losses(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """How many events per pay date the staffing report loses by matching only midnight timestamps."""
+    """How many events per pay date the staffing report loses by matching only midnight timestamps.
+
+    Recovery cases are counted over all locations together, so a case in two of them counts once here.
+    """
     counts = union_all(
         workload.posted_cases(tables, by=[]).withColumn("activity", F.lit("recovery")),
         workload.movement_workload(tables, workload.ARRIVAL_ACTIVITIES, site),
@@ -73,7 +76,10 @@ def midnight_match_losses(tables: Tables, site: Site = DEFAULT_SITE) -> DataFram
 
 
 def unbudgeted_work(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The work that earns no staff hours, per activity and unit, with the ``gap`` in the lookups behind it."""
+    """The work that earns no staff hours, per activity and unit, with the ``gap`` in the lookups behind it.
+
+    The staffing report shows such work with empty hours, where it is easily overlooked.
+    """
     gap = F.when(F.isnull("unit_id"), "no_unit").when(F.isnull("label"), "no_label").otherwise("no_target")
     return (
         all_hours(tables, site=site)
@@ -88,30 +94,33 @@ def unbudgeted_work(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def hours_trend(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Each label's hours on every pay date from its first to its last, with the change and a moving mean."""
-    by_date = Window.partitionBy("label").orderBy("pay_date")
-    last_six = by_date.rowsBetween(-5, Window.currentRow)
-    worked, resumed = F.col("worked"), F.col("resumed")
-    # A pay date with work stands in for itself and for the idle ones up to the label's next.
-    stands_for = F.filter("pay_dates", lambda day: (day == worked) | ((day > worked) & (day < resumed)))
+    """Each label's hours on every pay date from its first to its last, with the change and a moving mean.
+
+    Events count on their day, whatever their time. A pay date without work has 0 hours, and the mean is over
+    up to six pay dates.
+    """
     hours = F.col("stats_hours")
+    worked = (
+        all_hours(tables, site=site)
+        .where(hours.isNotNull())
+        .groupBy("label", F.col("pay_date").alias("calendar_date"))
+        .agg(F.sum(hours).alias("stats_hours"))
+    )
+    pay_dates = tables["calendar_days"].select(F.col("pay_date").alias("calendar_date"))
+    of_label = Window.partitionBy("label")
+    by_date = of_label.orderBy("pay_date")
+    last_six = by_date.rowsBetween(-5, Window.currentRow)
+    worked_on = F.when(hours.isNotNull(), F.col("pay_date"))
+    is_staffed = F.col("pay_date").between(F.min(worked_on).over(of_label), F.max(worked_on).over(of_label))
     # One digit of headroom lets Spark subtract without giving up decimals.
     change = hours.cast("decimal(37,6)") - F.col("previous_hours").cast("decimal(37,6)")
     return (
-        all_hours(tables, site=site)
-        .where(hours.isNotNull())
-        .groupBy("label", "pay_date")
-        .agg(F.sum(hours).alias("hours"))
-        .select(
-            "label",
-            "hours",
-            F.col("pay_date").alias("worked"),
-            F.lead("pay_date").over(by_date).alias("resumed"),
-            all_days(tables["calendar_days"], "pay_date").alias("pay_dates"),
-        )
-        .withColumn("pay_date", F.explode(stands_for))
-        .withColumn("stats_hours", or_zero(F.when(F.col("pay_date") == worked, F.col("hours"))).cast(HOURS))
-        .select("label", "pay_date", "stats_hours", F.lag(hours).over(by_date).alias("previous_hours"))
+        fill_days(worked, ["label"], pay_dates)
+        .withColumnRenamed("calendar_date", "pay_date")
+        .withColumn("is_staffed", is_staffed)
+        .where("is_staffed")
+        .select("label", "pay_date", or_zero(hours).cast(HOURS).alias("stats_hours"))
+        .withColumn("previous_hours", F.lag(hours).over(by_date))
         .withColumn("change_hours", change.cast(HOURS))
         .withColumn("mean_hours_6", ratio(F.sum(hours).over(last_six), F.count("*").over(last_six)))
     )

@@ -57,7 +57,10 @@ def tally_columns() -> list[Column]:
 
 
 def event_pivot(events: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One tally per visit, day, location and room of the census source. Redelivered events count again."""
+    """One tally per visit, day, location and room of the census source. Redelivered events count again.
+
+    The columns are counts, not flags. The census history is built on these tallies.
+    """
     return (
         dated_events(events)
         .where(F.col("data_source") == site.census_source)
@@ -81,7 +84,10 @@ def event_pivot(events: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 
 def late_events(events: DataFrame) -> DataFrame:
-    """Per source and day, the events delivered twice, and those recorded after that day's census had run."""
+    """Per source and day, the events delivered twice, and those recorded after that day's census had run.
+
+    An event is late if it was recorded on a later day than it happened; its day then ``needs_reload``.
+    """
     days_late = F.greatest(days_between("event_date", "recorded_datetime"), F.lit(0))
     is_late = F.col("days_late") > 0
     return (

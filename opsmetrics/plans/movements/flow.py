@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opsmetrics.functions.amounts import ratio
 from opsmetrics.functions.dates import minutes_between, month_start, to_day
-from opsmetrics.operators.aggregates import all_days, earliest_day, latest_day
+from opsmetrics.operators.aggregates import earliest_day, latest_day
 from opsmetrics.operators.intervals import level_changes, peak_levels
 from opsmetrics.operators.ordered import Timeline, with_next
 from opsmetrics.plans.dimensions import with_name, with_pay_date
@@ -24,7 +24,10 @@ from opsmetrics.plans.movements.events import (
 
 
 def transfer_flows(events: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The monthly transfers from each department to each other, and their share of its outflow."""
+    """The monthly transfers from each department to each other, and their share of its outflow.
+
+    Each transfer is counted once, by its arrival. A missing department is shown as one of its own.
+    """
     origin = ["event_month", "transfer_from"]
     flows = (
         dated_events(events)
@@ -58,11 +61,15 @@ def daily_peaks(events: DataFrame, calendar: DataFrame) -> DataFrame:
     left_at = F.when(F.col("left_at") < F.col("came_at"), F.col("came_at")).otherwise(F.col("left_at"))
     changes = level_changes(visits, ["location_id"], F.col("came_at"), left_at)
     in_feed = F.col("calendar_date").between(earliest_day(used, "event_datetime"), latest_day(used, "event_datetime"))
-    return peak_levels(changes, ["location_id"], all_days(calendar.where(in_feed), "calendar_date"))
+    return peak_levels(changes, ["location_id"], calendar.where(in_feed))
 
 
 def bed_turnovers(events: DataFrame, rooms: DataFrame) -> DataFrame:
-    """How long beds stood empty between one patient leaving and the next coming, per location and month."""
+    """How long beds stood empty between one patient leaving and the next coming, per location and month.
+
+    A turnover is a discharge or transfer out whose room's very next movement is an admission or transfer in.
+    It belongs to the month in which the bed was vacated, and lasts whole minutes.
+    """
     filling = (ADMIT, TRANSFER_IN)
     moves = (
         dated_events(events)

@@ -13,7 +13,11 @@ from opsmetrics.sources.readers import Tables
 
 
 def calendar_gaps(tables: Tables) -> DataFrame:
-    """Per table and day, the rows that have no date, lie outside the calendar, or lie in no pay period."""
+    """Per table and day, the rows that have no date, lie outside the calendar, or lie in no pay period.
+
+    The staffing report drops all three kinds, and running totals the first two. Billing rows show their
+    units.
+    """
 
     def per_day(table: str, moment: str, *measures: Column) -> DataFrame:
         days = tables[table].groupBy(to_day(moment).alias("activity_date"))

@@ -36,7 +36,10 @@ def root_providers(links: DataFrame) -> DataFrame:
 
 
 def identity_clusters(links: DataFrame, ar_history: DataFrame) -> DataFrame:
-    """All ids that are linked in any way as one identity, with its size and its latest open receivables."""
+    """All ids that are linked in any way as one identity, with its size and its latest open receivables.
+
+    Links count in both directions and over any number of hops. An identity is named after its smallest id.
+    """
     edges = links.select(F.col("child_provider_id").alias("a"), F.col("parent_provider_id").alias("b"))
     members = (
         _all_providers(links)

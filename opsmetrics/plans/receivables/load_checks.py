@@ -19,7 +19,10 @@ from opsmetrics.sources.readers import Tables
 
 
 def window_volumes(ar_history: DataFrame, calendar: DataFrame, lookbacks: Sequence[int] = (1, 3, 12)) -> DataFrame:
-    """For every possible run day and look-back in months, the load's window and what it would read."""
+    """For every possible run day and look-back in months, the load's window and what it would read.
+
+    This sizes a reload before it is run. The window is that of ``aging_metric.load_window``.
+    """
     each_lookback = F.explode(F.lit(sorted(set(lookbacks)))).alias("lookback_months")
     months_back = F.col("lookback_months") + 1
     items = open_items(ar_history)
@@ -49,7 +52,11 @@ def window_volumes(ar_history: DataFrame, calendar: DataFrame, lookbacks: Sequen
 
 
 def reconcile(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
-    """For every snapshot, why the metric differs from the source: credits dropped and amounts multiplied."""
+    """For every snapshot, why the metric differs from the source: credits dropped and amounts multiplied.
+
+    ``dropped_rows`` have no positive amount. ``multiplied_rows`` match the provider mappings more than once,
+    and ``excess_amount`` is what their further copies add to the metric.
+    """
     amount, copies = F.col("amount"), F.col("copies")
     classes = (
         with_total_copies(all_items(tables["ar_history"]), tables, site)

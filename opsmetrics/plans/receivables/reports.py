@@ -10,14 +10,19 @@ from opsmetrics.functions.amounts import TOTAL, ratio, total, total_or_zero
 from opsmetrics.functions.columns import is_true, or_zero
 from opsmetrics.functions.dates import days_between, month_end
 from opsmetrics.operators.aggregates import all_days, on_latest_day
-from opsmetrics.operators.joins import join_groups
+from opsmetrics.operators.joins import broadcast_if_few, join_groups
 from opsmetrics.operators.ordered import top_k
 from opsmetrics.plans.charges import professional_charges
 from opsmetrics.plans.receivables.snapshots import all_items, latest_open_items, month_end_items, open_items
+from opsmetrics.session import snapshot
 
 
 def aging_by_payer(ar_history: DataFrame) -> DataFrame:
-    """The aging report: one row per snapshot and payer, one column per age bucket."""
+    """The aging report: one row per snapshot and payer, one column per age bucket.
+
+    Balances with a negative or missing age are in ``amount_unknown`` and in the total, but not in
+    ``mean_age``, which weighs ages by amount. ``transactions`` counts distinct charges.
+    """
     keys = ["snapshot_date", "payer_id"]
     items, age = open_items(ar_history), F.col("age")
     # Apart from the sums, the distinct count shuffles bare ids instead of ids with nine running sums each.
@@ -42,7 +47,11 @@ def aging_by_payer(ar_history: DataFrame) -> DataFrame:
 
 
 def aging_rollup(ar_history: DataFrame) -> DataFrame:
-    """Month-end receivables per age bucket for each department, each location and the whole organisation."""
+    """Month-end receivables per age bucket for each department, each location and the whole organisation.
+
+    ``rollup_level`` tells a subtotal from a group whose own id is null. Every level adds up to the same
+    amount; charges and providers are counted afresh at each, so theirs do not add up.
+    """
     period, place = ["month_end", "age_bucket"], ["location_id", "department_id"]
     items = month_end_items(ar_history).withColumn("age_bucket", bucketize("age", otherwise=UNKNOWN_AGE))
     levels = [[*period, *place], [*period, "location_id"], period]
@@ -67,7 +76,11 @@ def aging_rollup(ar_history: DataFrame) -> DataFrame:
 
 
 def days_outstanding(ar_history: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Days in receivables: each department's month-end balance over its daily charges of the last 90 days."""
+    """Days in receivables: each department's month-end balance over its daily charges of the last 90 days.
+
+    It says how many days of billing are still unpaid, which makes departments of any size comparable. Only
+    active professional charges count, by posting day; the ratio is null unless they sum above 0.
+    """
     days = 90
     keys = ["month_end", "department_id"]
     balances = month_end_items(ar_history).groupBy(*keys).agg(total("amount").alias("ar_amount"))
@@ -90,17 +103,21 @@ def days_outstanding(ar_history: DataFrame, transactions: DataFrame) -> DataFram
 
 
 def credit_balances(ar_history: DataFrame) -> DataFrame:
-    """The refund worklist: charges in credit at the last snapshot, and since when without a break."""
-    latest = all_items(on_latest_day(ar_history, "ar_history_date"))
-    in_credit = (
-        latest.groupBy("transaction_id", "snapshot_date")
+    """The refund worklist: charges in credit at the last snapshot, and since when without a break.
+
+    The aging metric leaves these out. A charge is in credit at a snapshot if its rows there net below 0, and
+    any snapshot at which it is not, or is absent, ends the streak.
+    """
+    in_credit = snapshot(
+        all_items(on_latest_day(ar_history, "ar_history_date"))
+        .groupBy("transaction_id", "snapshot_date")
         .agg(F.min("payer_id").alias("payer_id"), total("amount").alias("credit_amount"))
         .where(F.col("credit_amount") < 0)
     )
     # Counting back from the last snapshot, a streak lasts while a charge's n-th credit is on the n-th day.
     credits_back = F.row_number().over(Window.partitionBy("transaction_id").orderBy(F.desc("snapshot_date")))
     snapshots_back = F.array_position(F.reverse(all_days(ar_history, "ar_history_date")), F.col("snapshot_date"))
-    suspects = latest.where(F.col("amount") < 0).select("transaction_id").distinct()
+    suspects = broadcast_if_few(in_credit.select("transaction_id"), in_credit.count())
     streaks = (
         join_groups(all_items(ar_history), suspects, ["transaction_id"], "left_semi")
         .groupBy("transaction_id", "snapshot_date")
@@ -116,7 +133,11 @@ def credit_balances(ar_history: DataFrame) -> DataFrame:
 
 
 def top_aged_providers(ar_history: DataFrame, per_payer: int = 10) -> DataFrame:
-    """For each payer, the providers with the most overdue receivables at the last snapshot."""
+    """For each payer, the providers with the most overdue receivables at the last snapshot.
+
+    Equal amounts rank by provider id. ``payer_share`` is of all the payer's overdue money that has a
+    provider, not only of the providers listed.
+    """
     providers = (
         latest_open_items(ar_history)
         .where((F.col("age") > OVERDUE_AFTER_DAYS) & F.col("billing_provider_id").isNotNull())

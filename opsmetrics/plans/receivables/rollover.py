@@ -19,7 +19,11 @@ CLOSED = "closed"
 
 
 def roll_rates(ar_history: DataFrame) -> DataFrame:
-    """For each month end and age bucket, the share of the money that is in each bucket, or closed, a month on."""
+    """For each month end and age bucket, the share of the money that is in each bucket, or closed, a month on.
+
+    A balance is a charge's positive rows at a month end, in the bucket of their greatest age; it is closed
+    once it has none. Month ends that no snapshot follows a month later are left out.
+    """
     moves = _bucket_moves(ar_history, by=[]).where(F.array_contains(_month_ends(ar_history), F.col("month_end")))
     bucket_total = F.sum("opening").over(Window.partitionBy("month_end", "from_bucket"))
     return moves.withColumn("roll_rate", ratio("opening", bucket_total)).select(
@@ -33,7 +37,12 @@ def roll_rates(ar_history: DataFrame) -> DataFrame:
 
 
 def month_rollforward(ar_history: DataFrame) -> DataFrame:
-    """Each payer's way from its opening to its closing balance: new, moved in, changed, moved out, closed."""
+    """Each payer's way from its opening to its closing balance: new, moved in, changed, moved out, closed.
+
+    A balance that appears or vanishes has moved if another payer holds its charge on the other month end;
+    otherwise it is new or closed. Closing equals opening plus new, moved in and changed, less moved out and
+    closed. Only months with a snapshot at both ends are shown.
+    """
     opened, closes = F.col("opening").isNotNull(), F.col("closing").isNotNull()
     with_any_payer = Window.partitionBy("transaction_id", "month_end")
     existed, remains = F.col("existed"), F.col("remains")

@@ -58,7 +58,10 @@ DENIAL_WORKLIST = TableSpec(
 def start_aging_totals(
     ar_history: DataFrame, calendar: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each snapshot's open receivables per source, payer and age bucket, however late rows land."""
+    """Keep each snapshot's open receivables per source, payer and age bucket, however late rows land.
+
+    Rows that the source holds twice count twice, as in the batch load.
+    """
     keys = ["snapshot_date", "data_source", "payer_id", "age_bucket"]
     months = calendar.select("calendar_date", F.col("first_day_of_month").alias("metric_value_date"))
     totals = (
@@ -79,7 +82,10 @@ def start_imaging_hours(
     every: str | None = None,
     site: Site = DEFAULT_SITE,
 ) -> StreamingQuery:
-    """Keep the expected imaging hours per activity, label and pay date while charges post."""
+    """Keep the expected imaging hours per activity, label and pay date while charges post.
+
+    Departments that share a label are merged, and so are all that have none.
+    """
     keys = ["activity", "label", "pay_date"]
     totals = (
         with_label(imaging_work(transactions, calendar, site), lookups)

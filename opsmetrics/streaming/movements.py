@@ -150,7 +150,10 @@ def admission_pairs(warehouse: Warehouse) -> DataFrame:
 def start_emergency_arrivals(
     events: DataFrame, lookups: DataFrame, warehouse: Warehouse, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
-    """Keep each emergency department's arrivals in four-hour windows that start on every full hour."""
+    """Keep each emergency department's arrivals in four-hour windows that start on every full hour.
+
+    An arrival is an admission or a transfer in. It counts once in each of its four windows.
+    """
     departments = dimension(lookups.where(ci_like("name", site.emergency_pattern)), "department", "department_id")
     arrivals = feed.dated_events(events).where(F.col("event_type").isin(*feed.ARRIVAL_TYPES))
     windows = (

@@ -31,7 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             # A zone with daylight saving exposes any clock value that is mistaken for an instant.

@@ -7,7 +7,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from opsmetrics.plans.census import history, quality
+from opsmetrics.operators.rows import align_to
+from opsmetrics.plans.census import history, quality, reports
 from opsmetrics.plans.census.history import CENSUS_HISTORY
 from opsmetrics.plans.loading import LoadFailed
 from tests.odd_tables import calendar_records
@@ -128,3 +129,20 @@ def test_a_discharge_is_reported_missed_exactly_when_the_census_lacks_it(one_bed
     assert rows_of(quality.missed_discharges(tables), "reason") == reasons
     recorded = history.census_rows(tables, [TODAY], TODAY, night_of(11)).where("is_discharge = 1")
     assert recorded.isEmpty() == bool(reasons)
+
+
+def test_the_summary_counts_patients_rather_than_rows(spark):
+    columns = "census_date date, room_id string, patient_id string, is_admit int, is_loa int, is_discharge int"
+    rows = frame(
+        spark,
+        columns,
+        (YESTERDAY, "1", "stays", 1, 0, 0),
+        (YESTERDAY, "1", "stays", 0, 0, 0),
+        (YESTERDAY, "2", "moves", None, 0, 0),
+        (TODAY, "1", "stays", None, 1, 0),
+        (TODAY, "2", None, None, 0, 0),
+        (TODAY, "3", "moves", 0, 0, 0),
+        (TODAY, "3", "leaves", 0, 0, 1),
+    )
+    summary = reports.daily_summary(align_to(rows, CENSUS_HISTORY.schema)).drop("data_source", "location_id")
+    assert rows_of(summary) == [("2024-06-10", 2, 2, 1, 0, 0, 0), ("2024-06-11", 3, 2, 0, 1, 1, 1)]

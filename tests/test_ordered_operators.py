@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import groupby
 
 import pytest
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from opsmetrics.catalog import QUERIES
 from opsmetrics.operators import ordered
 from opsmetrics.operators.graph import connected_components, resolve_roots
-from opsmetrics.operators.intervals import consecutive_days, coverage, overlapping_days
+from opsmetrics.operators.intervals import consecutive_days, coverage, level_changes, overlapping_days, peak_levels
 from opsmetrics.operators.ordered import Timeline, top_k, with_history, with_next
-from opsmetrics.operators.running import cumulative_total
+from opsmetrics.operators.running import cumulative_total, fill_days
 from opsmetrics.specs import spec_sql
 from tests.odd_tables import odd_records
 from tests.support import assert_matches_sql, frame, rows_of, shuffled_into, write_sources
@@ -103,6 +103,34 @@ def test_overlaps_are_the_runs_of_days_covered_twice(spark, spans):
     assert (set(overlaps), len(overlaps)) == (expected, len(expected))
 
 
+@given(stays=st.lists(st.tuples(st.integers(-8, 40), st.none() | st.integers(0, 20)), min_size=5, max_size=25))
+def test_peaks_are_the_first_instants_with_the_most_open_intervals(spark, stays):
+    def instant(tick: int) -> datetime:
+        """Eight instants a day, in pairs that share an hour."""
+        return datetime.combine(day(tick // 8), time(hour=tick % 8 // 2, minute=tick % 2 * 30))
+
+    intervals = [(instant(start), None if length is None else instant(start + length)) for start, length in stays]
+    expected = []
+    for offset in (0, 1, 3, 9):
+        instants = [instant(8 * offset + tick) for tick in range(8)]
+        counts = [sum(a <= at < (b or datetime.max) for a, b in intervals) for at in instants]
+        expected.append((1, day(offset), counts[0], max(counts), instants[counts.index(max(counts))]))
+    df = frame(spark, "a timestamp_ntz, b timestamp_ntz", *intervals).withColumn("k", F.lit(1))
+    days = frame(spark, "calendar_date date", *[(row[1],) for row in expected])
+    assert sorted(peak_levels(level_changes(df, ["k"], F.col("a"), F.col("b")), ["k"], days).collect()) == expected
+
+
+def test_filling_days_adds_the_shown_ones_and_keeps_the_others(spark):
+    per_day = frame(spark, "k int, calendar_date date, v int", (None, "2024-01-01", 5), (1, "2024-01-02", 7))
+    days = frame(spark, "calendar_date date", ("2024-01-02",))
+    assert rows_of(fill_days(per_day, ["k"], days)) == [
+        (None, "2024-01-01", 5, False),
+        (None, "2024-01-02", None, True),
+        (1, "2024-01-02", 7, True),
+    ]
+    assert rows_of(fill_days(per_day.drop("k").limit(0), [], days)) == [("2024-01-02", None, True)]
+
+
 @given(offsets=st.lists(st.integers(0, 12), min_size=4, max_size=15))
 def test_a_missing_day_splits_a_run_and_a_repeated_one_does_not(spark, offsets):
     df = frame(spark, "k int, day date", *[(1, day(offset)) for offset in offsets])

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from opsmetrics.sources.files import Files
@@ -103,6 +104,18 @@ def test_a_failed_load_changes_nothing_and_needs_no_clean_up(spark, table, load)
     assert rows_of(table.read().where("note = 'new'")) == [(1, 1, "new")]
 
 
+def test_tasks_that_die_halfway_and_are_retried_store_each_row_once(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up fault")
+
+    rows = spark.range(1000, numPartitions=2).withColumn("part", F.col("id") % 3)
+    table = warehouse.table(TableSpec("unpartitioned", SPEC.schema))
+    assert table.append(rows.mapInArrow(die_on_first_attempt, rows.schema)).inserted == 1000
+    assert rows_of(table.read(), "id") == rows_of(rows, "id")
+
+
 def test_a_load_that_was_overtaken_does_not_undo_the_other(spark, warehouse, table, monkeypatch):
     started_from = table.version()
     warehouse.table(SPEC).append(frame(spark, COLUMNS, (7, 7, "first")))
