@@ -126,8 +126,10 @@ def _emptied_beds(visits: DataFrame) -> DataFrame:
 
 
 def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Bed lines with their accounts' details, each distinct one once. The wide columns are added this late
-    so that the earlier joins do not have to move them."""
+    """Bed lines with their accounts' details, each distinct one once.
+
+    The wide columns are added this late so that the earlier joins do not have to move them.
+    """
     has_left, has_account = F.col("has_left"), F.col("has_account").isNotNull()
     suffix = F.when(has_left & ~F.col("is_emptied"), "|d").otherwise("")
     return (

@@ -9,7 +9,9 @@ from __future__ import annotations
 import logging
 from collections import ChainMap
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,23 @@ LANDED_TABLES = {name: TableSpec(f"landed_{name}", schema) for name, schema in S
 
 
 def land_sources(tables: Tables, warehouse: Warehouse, names: Sequence[str] = tuple(REMOTE_TABLES)) -> Tables:
-    """Copy the named tables, each entirely or not at all, and return ``tables`` with the copies in their place."""
-    copies = {}
-    for name in names:
+    """Copy the named tables, each entirely or not at all, and return ``tables`` with the copies in their place.
+
+    They are copied at the same time. That keeps their states close together, and one table's few
+    connections would leave most of the cluster idle.
+    """
+
+    def land(name: str) -> DataFrame:
         target = warehouse.table(LANDED_TABLES[name])
         with reporting_failure(f"Landing {name}"):
             version = target.full_refresh(tables[name])
         log.info("Landed %d rows of %s", version.inserted, name)
-        copies[name] = target.read(version.number)
-    return ChainMap(copies, tables)
+        return target.read(version.number)
+
+    with ThreadPoolExecutor() as pool:
+        # Each thread gets a copy of its own of the caller's job group and other local properties.
+        copies = {name: pool.submit(inheritable_thread_target(warehouse.spark)(land), name) for name in names}
+    return ChainMap({name: copy.result() for name, copy in copies.items()}, tables)
 
 
 def landing_report(tables: Tables) -> DataFrame:

@@ -62,7 +62,7 @@ def run_nightly(
     """Run the loads that the audit table does not yet list for the run's day, up to ``stop_after`` if given.
 
     After a failure, call it again with the same run time: it resumes at the first unfinished load. A load
-    that was published just before the stop is recognised by its tag and only has its audit rows added.
+    that was published just before the stop is recognised by its tag, and only catalogued and audited.
     """
     if stop_after not in (None, *(job.name for job in _JOBS)):
         raise ValueError(f"There is no nightly load called {stop_after}.")
@@ -72,8 +72,11 @@ def run_nightly(
         if job.name in finished:
             log.info("Nightly run of %s: %s has already finished", day, job.name)
         else:
-            version = warehouse.table(job.target).version()
-            if version.tag != run_tag(job.name, run_time):
+            target = warehouse.table(job.target)
+            version = target.version()
+            if version.tag == run_tag(job.name, run_time):
+                target.show_in_catalog(version)
+            else:
                 version = job.load(tables, warehouse, run_time, site=site)
             audit.append(_audit_rows(warehouse.spark, day, job.name, job.steps(day, version)))
         if job.name == stop_after:

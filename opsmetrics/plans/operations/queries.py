@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmetrics.config import DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.denials.fact import DENIALS_JOB
 from opsmetrics.plans.operations import coverage, keys, landing, nightly
-from opsmetrics.sources.readers import Sources
+from opsmetrics.sources.readers import Source, Sources
 from opsmetrics.sources.warehouse import Warehouse
 
 
@@ -24,9 +25,13 @@ def warehouse_nightly_run(
     return warehouse.table(nightly.LOAD_AUDIT).read()
 
 
-def remote_source_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the denial, movement, account and bed tables, and return size, freshness and fingerprint of each copy."""
-    return landing.landing_report(landing.land_sources(Sources(spark, folder, strict=True), Warehouse.scratch(spark)))
+def remote_source_extract(spark: SparkSession, folder: str, servers: Mapping[str, Source] | None = None) -> DataFrame:
+    """Land the denial, movement, account and bed tables, and return size, freshness and fingerprint of each copy.
+
+    Those named in ``servers``, typically each with a ``JdbcSource``, are read from there instead of the folder.
+    """
+    remote = Sources(spark, folder, servers, strict=True)
+    return landing.landing_report(landing.land_sources(remote, Warehouse.scratch(spark)))
 
 
 def calendar_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:

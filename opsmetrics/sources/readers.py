@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +59,9 @@ class JdbcSource:
     Attributes:
         url: the JDBC address of the database.
         name: the table's name there.
-        split_column: a number, date or timestamp column, ideally indexed. Its range is cut into
-            ``connections`` slices that executors read side by side; rows where it is null are read too.
+        split_column: a number, date or timestamp column, ideally indexed. The server is asked for its
+            quantiles, and executors read the slices between them side by side. Unlike slices of equal
+            width, these stay even when a few rows carry a placeholder such as 1900-01-01.
         connections: the most connections opened at once.
         options: further options of Spark's JDBC reader, such as ``user`` and ``password``.
     """
@@ -70,17 +73,13 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        options = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        bounds = f"SELECT MIN({self.split_column}) AS low, MAX({self.split_column}) AS high FROM {self.name}"
-        low, high = spark.read.load(format="jdbc", query=bounds, **options).first()
-        if low is not None:
-            options |= {
-                "partitionColumn": self.split_column,
-                "lowerBound": str(low),
-                "upperBound": str(high),
-                "numPartitions": str(self.connections),
-            }
-        return _as_declared(spark.read.load(format="jdbc", dbtable=self.name, **options), table)
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        column = self.split_column
+        tiled = f"SELECT {column} AS split, NTILE({self.connections}) OVER (ORDER BY {column}) AS tile FROM {self.name}"
+        quantiles = f"(SELECT MIN(split) AS bound FROM ({tiled}) tiled WHERE tile > 1 GROUP BY tile) quantiles"
+        bounds = {row[0] for row in spark.read.jdbc(self.url, quantiles, properties=options).collect()}
+        slices = _slices(column, sorted(bounds - {None}))
+        return _as_declared(spark.read.jdbc(self.url, self.name, predicates=slices, properties=options), table)
 
 
 def source_from_settings(settings: Mapping[str, Any]) -> Source:
@@ -140,6 +139,22 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 
 
+def _slices(column: str, bounds: Sequence) -> list[str]:
+    """SQL conditions of which every row meets exactly one, cut at the ascending bounds."""
+    if not bounds:
+        return ["1 = 1"]
+    cuts = [_jdbc_literal(bound) for bound in bounds]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _jdbc_literal(value: object) -> str:
+    """A number, date or timestamp in the notation that JDBC translates for each database."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
+    return f"{{d '{value}'}}" if isinstance(value, date) else str(value)
+
+
 def _as_declared(df: DataFrame, table: str) -> DataFrame:
     schema = SOURCE_SCHEMAS[table]
     return align_to(df.select(*schema.names).toDF(*schema.names), schema)

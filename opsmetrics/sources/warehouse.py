@@ -169,6 +169,26 @@ class Table:
         folders = _without(base.folders, replaced) | survivors | added
         return self._publish(base, folders, None, updated=_size(replaced), inserted=_size(added) - _size(replaced))
 
+    def show_in_catalog(self, version: Version) -> None:
+        """Point the view ``<database>.<name>`` at a version, which is a single change to the catalog."""
+        if not self._warehouse.database:
+            return
+        database, root = self._warehouse.database, self._files.qualified(self._warehouse.root)
+        name = f"{database}.{self.spec.name}"
+        typed = ", ".join(
+            f"CAST({column.name if version.folders else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
+            for column in self.spec.schema
+        )
+        in_force = ", ".join(f"'{folder}'" for folder in version.folders)
+        origin = f"FROM parquet.`{root}/{self.spec.name}/data` WHERE {self._folder_of_row()} IN ({in_force})"
+        query = f"SELECT {typed} {origin if version.folders else 'WHERE false'}"
+        if self._spark.catalog.tableExists(name):
+            self._spark.sql(f"ALTER VIEW {name} AS {query}")
+        else:
+            location = root.replace("'", "\\'")
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+            self._spark.sql(f"CREATE VIEW {name} AS {query}")
+
     def _rows(self, folders: Collection[str]) -> DataFrame:
         return self._scan(folders).select(*self.spec.schema.names)
 
@@ -229,28 +249,9 @@ class Table:
         """Put a new version in force; ``FileExistsError`` if another load has moved on from ``base``."""
         version = Version(base.number + 1, folders, tag=tag, **row_counts)
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version), sort_keys=True))
-        if self._warehouse.database:
-            self._show_in_catalog(version)
+        self.show_in_catalog(version)
         return version
 
-    def _show_in_catalog(self, version: Version) -> None:
-        """Point the view ``<database>.<name>`` at a version, which is a single change to the catalog."""
-        database, root = self._warehouse.database, self._files.qualified(self._warehouse.root)
-        name = f"{database}.{self.spec.name}"
-        typed = ", ".join(
-            f"CAST({column.name if version.folders else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
-            for column in self.spec.schema
-        )
-        in_force = ", ".join(f"'{folder}'" for folder in version.folders)
-        origin = f"FROM parquet.`{root}/{self.spec.name}/data` WHERE {self._folder_of_row()} IN ({in_force})"
-        query = f"SELECT {typed} {origin if version.folders else 'WHERE false'}"
-        if self._spark.catalog.tableExists(name):
-            self._spark.sql(f"ALTER VIEW {name} AS {query}")
-        else:
-            location = root.replace("'", "\\'")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-            self._spark.sql(f"CREATE VIEW {name} AS {query}")
-
 
 def _size(folders: Folders) -> int:
     return sum(folders.values())

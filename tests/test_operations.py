@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -41,9 +42,10 @@ def test_a_restart_resumes_at_the_load_that_failed(tables, warehouse):
     assert rows_of(inserted, "job", "row_count") == stored
 
 
-def test_a_load_that_was_published_but_not_audited_is_not_repeated(tables, warehouse):
+def test_a_load_that_was_published_but_not_audited_is_not_repeated(spark, tables, warehouse):
     published = load_aging_metric(tables, warehouse, RUN_TIME)
-    run_nightly(tables, warehouse, RUN_TIME, stop_after="ar_aging")
+    run_nightly(tables, replace(warehouse, database="nightly"), RUN_TIME, stop_after="ar_aging")
+    assert spark.table("nightly.metric_values").count() == published.inserted
     assert loads_so_far(warehouse) == [1, 0, 0]
     assert rows_of(warehouse.table(LOAD_AUDIT).read()) == [
         ("2024-06-11", "ar_aging", "delete", "2024-04-01", 0),

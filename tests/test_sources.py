@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from opsmetrics.functions.dates import to_day
+from opsmetrics.operators.rows import union_all
 from opsmetrics.session import CHECKPOINT_DIR, scratch_folder, shared_folder, snapshot
 from opsmetrics.sources.readers import CatalogSource, JdbcSource, ParquetSource, Sources, source_from_settings
 from opsmetrics.sources.schemas import SchemaMismatch
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, records, rows_of
 
 LINKS = "child_provider_id string, parent_provider_id string"
 # The address and the password are made up for the tests; nothing connects to them.
 URL, PASSWORD = "jdbc:sqlserver://billing.example.org", "not-a-real-password"
 
 
-class RecordingReader:
-    """Stands in for Spark's reader: it answers with the given frames and keeps the options it was asked with."""
+class StandInReader:
+    """Stands in for Spark's JDBC reader, by running the SQL that a server would get against the session's views."""
 
-    def __init__(self, *answers):
-        self.answers, self.requests = list(answers), []
+    def __init__(self, spark):
+        self.spark, self.slices = spark, []
 
-    def load(self, **options):
-        self.requests.append(options)
-        return self.answers.pop(0)
+    def jdbc(self, url, table, predicates=("true",), properties=None):
+        assert (url, properties["user"]) == (URL, "etl")
+        conditions = [re.sub(r"\{(?:ts|d) ('.*?')\}", r"TIMESTAMP_NTZ \1", predicate) for predicate in predicates]
+        self.slices = [self.spark.sql(f"SELECT * FROM {table} WHERE {condition}") for condition in conditions]
+        return union_all(*self.slices)
+
+
+@pytest.fixture
+def read_remotely(spark):
+    """Reads movements as if from a server, checks that every row arrives once, and returns the slices' sizes."""
+
+    def read(events, split_column: str) -> list[int]:
+        events.createOrReplaceTempView("remote_events")
+        reader = StandInReader(spark)
+        source = JdbcSource(URL, "remote_events", split_column, connections=4, options={"user": "etl"})
+        assert rows_of(source.read(SimpleNamespace(read=reader), "adt_events")) == rows_of(events.drop("day"))
+        return [part.count() for part in reader.slices]
+
+    return read
 
 
 def test_strict_reading_stops_at_a_missing_or_retyped_column(spark, tmp_path):
@@ -49,18 +68,17 @@ def test_a_catalog_table_takes_the_declared_names_order_and_types(spark, tmp_pat
     assert (links.columns, rows_of(links)) == (["child_provider_id", "parent_provider_id"], [("a", "7")])
 
 
-def test_a_database_table_is_read_in_slices_of_its_measured_range(spark):
-    reader = RecordingReader(frame(spark, "low int, high int", (3, 900)), frame(spark, LINKS, ("a", "b")))
-    source = JdbcSource(URL, "dbo.links", "link_id", connections=4, options={"user": "etl"})
-    assert rows_of(source.read(SimpleNamespace(read=reader), "provider_links")) == [("a", "b")]
-    slices = {"partitionColumn": "link_id", "lowerBound": "3", "upperBound": "900", "numPartitions": "4"}
-    assert {"url": URL, "dbtable": "dbo.links", "user": "etl", **slices}.items() <= reader.requests[1].items()
+@pytest.mark.parametrize("split_column", ["event_id", "day", "event_datetime"])
+def test_a_database_table_is_read_in_even_slices_despite_outliers(sources, read_remotely, split_column):
+    usual = [(day, f"2024-03-{day:02} 02:30:00.997") for day in range(1, 31)]
+    tables = sources(adt_events=records("event_id event_datetime", (None, None), (-(10**15), "1900-01-01"), *usual))
+    events = tables["adt_events"].withColumn("day", to_day("event_datetime"))
+    assert read_remotely(events, split_column) == [8, 8, 8, 8]
 
 
-def test_a_database_table_without_a_range_is_read_whole(spark):
-    reader = RecordingReader(frame(spark, "low int, high int", (None, None)), frame(spark, LINKS))
-    JdbcSource(URL, "dbo.links", "link_id").read(SimpleNamespace(read=reader), "provider_links")
-    assert "partitionColumn" not in reader.requests[1]
+@pytest.mark.parametrize("ids", [[], [None] * 5, [7] * 5], ids=["empty", "all null", "all equal"])
+def test_a_database_table_that_cannot_be_sliced_still_arrives_whole(sources, read_remotely, ids):
+    assert max(read_remotely(sources(adt_events=records("event_id", *zip(ids)))["adt_events"], "event_id")) == len(ids)
 
 
 def test_settings_choose_the_kind_of_source_and_keep_passwords_out_of_sight(monkeypatch):
