@@ -12,7 +12,7 @@ from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.functions.dates import to_day
 from opsmetrics.functions.text import composite_key
 from opsmetrics.operators.aggregates import all_days
-from opsmetrics.operators.joins import in_flag
+from opsmetrics.operators.joins import join_groups
 from opsmetrics.plans.movements.events import DISCHARGE, event_pivot, is_event
 from opsmetrics.sources.readers import Tables
 
@@ -53,20 +53,11 @@ def visit_tallies(events: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return event_pivot(events.where(F.col("visit_id").isNotNull()), site).withColumnRenamed("event_date", "census_date")
 
 
-def departures(entries: DataFrame, discharges: DataFrame) -> DataFrame:
-    """Each discharge with every bed that its visit had the day before, and whether that bed ``is_refilled``.
-
-    A bed is refilled if the feed lists it on the day of the discharge, and never without a visit.
-    """
-    held = entries.groupBy(*BED_DAY).agg(F.bool_and(F.isnotnull("visit_id")).alias("is_held")).where("is_held")
-    left = seen_from_next_day(entries.distinct()).join(discharges, VISIT_DAY)
-    return in_flag(left, held.select(*BED_DAY), "is_refilled")
-
-
 def emptied_beds(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every day, the beds that a discharge left empty, with the visit that left.
 
     As in the census history, a discharge counts only if it is the visit's only one in its place that day.
+    The bed is the one it had the day before, and is empty unless the feed lists it and never without a visit.
     """
     discharges = (
         visit_tallies(tables["adt_events"].where(is_event(DISCHARGE)), site)
@@ -74,9 +65,12 @@ def emptied_beds(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
         .groupBy(*VISIT_DAY)
         .agg(F.max("discharge_datetime").alias("discharge_datetime"))
     )
+    entries = occupants(tables["room_census"])
+    held = entries.groupBy(*BED_DAY).agg(F.bool_and(F.isnotnull("visit_id")).alias("is_held")).where("is_held")
+    departures = join_groups(seen_from_next_day(entries), discharges, VISIT_DAY)
     return (
-        departures(occupants(tables["room_census"]), discharges)
-        .where(~F.col("is_refilled"))
+        join_groups(departures, held, BED_DAY, "left_anti")
+        .distinct()
         .join(census_beds(tables["rooms"], site), "bed_name")
         .select("census_date", "room_id", "visit_id", F.col("bed_name").alias("room_name"), "discharge_datetime")
     )

@@ -72,12 +72,13 @@ def as_of_posting(
 def _mapping_size(parents: DataFrame, spans: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
     """The most spans that one provider reaches, and a bound on the rows of all periods' answers."""
     reached = F.col("reached")
-    periods, practices = 2 * reached + 1, reached + 1
+    # The first and the last period have one answer each, and those between at most one per span.
+    most_answers = 2 + (2 * reached - 1) * reached
     return (
         parents.join(spans.groupBy(PARENT).count(), PARENT, "left")
         .groupBy(*keys)
         .agg(F.sum(F.coalesce("count", F.lit(1))).cast("double").alias("reached"))
-        .agg(or_zero(F.max(reached)), or_zero(F.sum(periods * practices)))
+        .agg(or_zero(F.max(reached)), or_zero(F.sum(most_answers)))
         .first()
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.aging import AGE_BUCKETS, OVERDUE_AFTER_DAYS, UNKNOWN_AGE, bucketize
@@ -53,26 +55,39 @@ def aging_rollup(ar_history: DataFrame) -> DataFrame:
     amount; charges and providers are counted afresh at each, so theirs do not add up.
     """
     period, place = ["month_end", "age_bucket"], ["location_id", "department_id"]
+    levels = {"department": [*period, *place], "location": [*period, "location_id"], "all": period}
     items = month_end_items(ar_history).withColumn("age_bucket", bucketize("age", otherwise=UNKNOWN_AGE))
-    levels = [[*period, *place], [*period, "location_id"], period]
-    level = (
-        F.when(F.grouping("location_id") == 1, "all")
-        .when(F.grouping("department_id") == 1, "location")
-        .otherwise("department")
-        .alias("rollup_level")
-    )
-    # Two distinct counts in one aggregation would triple the rows a second time, so each has its own.
-    transactions = items.groupingSets(levels, *period, *place).agg(
-        level, F.count_distinct("transaction_id").alias("transactions")
-    )
-    providers = (
-        items.groupBy(*period, *place, "billing_provider_id")
-        .agg(total("amount").alias("amount"))
-        .groupingSets(levels, *period, *place)
-        .agg(level, total("amount").alias("amount"), F.count_distinct("billing_provider_id").alias("providers"))
+
+    def per_department(name: str, counted: str) -> DataFrame:
+        """Counts that add up: each id is credited to only one department of its location, and one overall."""
+        places = Window.partitionBy(counted, *period).orderBy("location_id")
+        number = F.row_number().over(places)
+        credited = {"department": F.lit(True), "location": number == F.rank().over(places), "all": number == 1}
+        counts = [F.count_if(F.col(level) & F.isnotnull(counted)).alias(f"{name}_{level}") for level in levels]
+        return (
+            items.groupBy(*period, *place, counted)
+            .agg(F.sum("amount").alias("amount"))
+            .withColumns(credited)
+            .groupBy(*period, *place)
+            .agg(F.sum("amount").alias("amount"), *counts)
+        )
+
+    def at_this_level(value_at: Callable[[str], Column]) -> Column:
+        subtotal = F.when(F.grouping("location_id") == 1, value_at("all")).otherwise(value_at("location"))
+        return F.when(F.grouping("department_id") == 1, subtotal).otherwise(value_at("department"))
+
+    transactions = per_department("transactions", "transaction_id").drop("amount")
+    return (
+        join_groups(per_department("providers", "billing_provider_id"), transactions, levels["department"])
+        .groupingSets(list(levels.values()), *period, *place)
+        .agg(
+            at_this_level(F.lit).alias("rollup_level"),
+            total("amount").alias("amount"),
+            at_this_level(lambda level: F.sum(f"transactions_{level}")).alias("transactions"),
+            at_this_level(lambda level: F.sum(f"providers_{level}")).alias("providers"),
+        )
+        .select(*period, "rollup_level", *place, "amount", "transactions", "providers")
     )
-    keys = [*period, "rollup_level", *place]
-    return join_groups(providers, transactions, keys).select(*keys, "amount", "transactions", "providers")
 
 
 def days_outstanding(ar_history: DataFrame, transactions: DataFrame) -> DataFrame:
