@@ -212,6 +212,7 @@ def _covered_days(tables: Tables) -> DataFrame:
 
 
 def _listed(calendar: DataFrame) -> list[date]:
+    """The days of a part of the calendar, in order. Their number grows with time, not with the facts."""
     return sorted(row.calendar_date for row in calendar.collect())
 
 

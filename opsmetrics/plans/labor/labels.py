@@ -22,7 +22,11 @@ CASE_ACTIVITIES = ("surgical", "recovery", "sterile")
 
 
 def matching_rules(lookups: DataFrame) -> DataFrame:
-    """Every ``activity``, ``unit_id``, ``rule_id`` and ``label`` for which the rule fits the unit's name."""
+    """Every ``activity``, ``unit_id``, ``rule_id`` and ``label`` for which the rule fits the unit's name.
+
+    Patterns are tried only on the names in the lookups, whose number does not grow with the facts. Facts then
+    find their label by id.
+    """
     activity = F.substr("kind", F.lit(len(RULE_PREFIX) + 1))
     rules = lookups.where(F.col("kind").startswith(RULE_PREFIX)).select(
         activity.alias("activity"),

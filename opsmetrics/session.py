@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache holds, so repeated loads would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and one class loader lets all tasks share the generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
