@@ -1,7 +1,10 @@
--- The census rows that a run at 23:50 on each calendar day writes.
+-- The census rows that a run at 23:50 writes, on each calendar day and on each day of June 2024:
+-- a daily run does not need its day to be in the calendar.
 WITH entries AS $bed_entries, tallies AS $adt_event_pivot,
-bed_days AS (
-    SELECT *, unnest((SELECT list(calendar_date) FROM calendar_days)) AS today FROM rooms WHERE data_source = 7
+days AS (
+    SELECT calendar_date FROM calendar_days UNION SELECT DATE '2024-06-01' + range::INT FROM range(30)
+), bed_days AS (
+    SELECT *, unnest((SELECT list(calendar_date) FROM days)) AS today FROM rooms WHERE data_source = 7
 ), leavers AS (
     SELECT t.*, bed_name FROM tallies t JOIN entries e ON e.visit_id = t.visit_id AND e.census_date + 1 = t.event_date
     WHERE discharges = 1

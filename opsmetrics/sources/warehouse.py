@@ -197,7 +197,7 @@ class Table:
         hidden = columns(load=TEXT, slice=TEXT) if self.spec.slice_by else columns(load=TEXT)
         schema = StructType([*self.spec.schema, *hidden])
         if not folders:
-            return align_to(self._spark.range(0).select(), schema)
+            return align_to(self._spark.range(0).select(), schema).limit(0)
         paths = [f"{self._data}/{name}" for name in folders]
         return self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths)
 

@@ -1,12 +1,14 @@
-"""Every query against its plain-SQL statement: on the sample tables, on odd rows and on no rows at all."""
+"""Every query against its plain-SQL statement: on the sample tables, on odd rows, on few and on none at all."""
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from opsmetrics.catalog import QUERIES
 from opsmetrics.specs import SPEC_FILES, spec_sql
-from tests.odd_tables import odd_records
+from tests.odd_tables import calendar_records, odd_records
 from tests.support import assert_matches_sql, sample_folder, write_sources
 
 EXACT = [name for name in QUERIES if name in SPEC_FILES]
@@ -18,6 +20,15 @@ def odd_folder(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("odd"), **odd_records(seed=1))
 
 
+@pytest.fixture(scope="module")
+def sparse_folder(tmp_path_factory) -> str:
+    """Odd tables with most rows missing, so that groups are lone, days are skipped and ids lead nowhere."""
+    random = Random(0)
+    tables = {name: random.sample(rows, min(len(rows) // 2, 40)) for name, rows in odd_records(seed=9).items()}
+    tables["calendar_days"] = [day for day in calendar_records() if day["calendar_date"].day not in (10, 11)]
+    return write_sources(tmp_path_factory.mktemp("sparse"), **tables)
+
+
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
@@ -34,6 +45,11 @@ def test_matches_sql_on_odd_rows(spark, odd_folder, name):
     assert assert_matches_sql(QUERIES[name](spark, odd_folder), spec_sql(name), odd_folder) > 0
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_matches_sql_on_sparse_tables(spark, sparse_folder, name):
+    assert_matches_sql(QUERIES[name](spark, sparse_folder), spec_sql(name), sparse_folder)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_sql_on_empty_tables(spark, empty_folder, name):
     assert_matches_sql(QUERIES[name](spark, empty_folder), spec_sql(name), empty_folder)
