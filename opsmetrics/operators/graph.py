@@ -1,7 +1,7 @@
 """Roots and connected components of a graph that is held as a table of edges.
 
 Both need a number of passes that grows with the logarithm of the longest chain, and neither limits
-that length. Each pass is checkpointed to the shared folder, so plans stay short and a lost executor
+that length. Each pass is written to the shared folder, so plans stay short and a lost executor
 costs at most one pass.
 """
 
@@ -24,14 +24,8 @@ def resolve_roots(pointers: DataFrame) -> DataFrame:
     length. Walks that reach a root finish in order of depth, so once a pass finishes none, the
     remaining ones can only be circling.
     """
-    walking = snapshot(
-        pointers.select(
-            "node",
-            "parent",
-            F.col("parent").alias("reached"),
-            F.lit(1).cast("long").alias("steps"),
-            F.lit(False).alias("at_root"),
-        )
+    walking = pointers.select("node", "parent").withColumns(
+        {"reached": F.col("parent"), "steps": F.lit(1).cast("long"), "at_root": F.lit(False)}
     )
     finished: list[DataFrame] = []
     while True:

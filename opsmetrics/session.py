@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsmetrics.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -19,7 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars to its session, and one class loader lets all tasks share the generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -56,8 +57,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def snapshot(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage; the copy outlives any executor."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder. The copy outlives any executor, and goes with the application.
+
+    It is a written table because ``checkpoint()`` would keep the plan's size estimate. Every self-join
+    squares that number, and after some thirty passes of a loop merely multiplying it takes minutes.
+    """
+    spark = df.sparkSession
+    folder = f"{Files(spark).temporary_folder(shared_folder(spark))}/rows"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -25,6 +25,11 @@ class Files:
         system, path = self._locate(location)
         return system.makeQualified(path).toString()
 
+    def exists(self, location: str) -> bool:
+        """Whether there is such a file or folder."""
+        system, path = self._locate(location)
+        return system.exists(path)
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         system, path = self._locate(folder)
@@ -52,6 +57,13 @@ class Files:
             system.delete(draft, False)
             raise FileExistsError(location)
 
+    def temporary_folder(self, parent: str) -> str:
+        """Make a new folder inside ``parent``; that folder alone is removed when the application ends."""
+        system, path = self._locate(f"{parent}/opsmetrics-{uuid.uuid4().hex}")
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return path.toString()
+
     def _locate(self, location):
         path = self._path(location)
         return path.getFileSystem(self._configuration), path

@@ -93,8 +93,16 @@ def test_settings_choose_the_kind_of_source_and_keep_passwords_out_of_sight(monk
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get(CHECKPOINT_DIR))
-    assert "Range" not in plan_of(snapshot(spark.range(3)))
-    assert spark.conf.get(CHECKPOINT_DIR) in spark.sparkContext.getCheckpointDir()
+    copy = snapshot(spark.range(3))
+    assert "Range" not in plan_of(copy)
+    assert {spark.conf.get(CHECKPOINT_DIR) in path for path in copy.inputFiles()} == {True}
+    assert rows_of(copy) == [(0,), (1,), (2,)]
+
+
+def test_a_snapshot_is_planned_by_its_real_size(spark):
+    large = spark.range(10**8)
+    tiny = snapshot(large.where("id < 3").join(large.where("id < 2"), "id"))
+    assert "BroadcastHashJoin" in plan_of(large.join(tiny, "id"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
