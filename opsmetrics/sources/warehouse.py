@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -106,8 +107,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the current one. Version 0 is the empty table."""
         if number is None:
-            published = [name for name in self._files.names_in(self._versions) if name.endswith(".json")]
-            number = max((int(name.removesuffix(".json")) for name in published), default=0)
+            number = self._latest_number()
         return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -242,6 +242,17 @@ class Table:
         ]
         return f"concat_ws('/', {', '.join(levels)})"
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last, however many a stream has made."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def _version_file(self, number: int) -> str:
         return f"{self._versions}/{number:010d}.json"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -132,6 +133,14 @@ def test_a_reader_keeps_its_version_while_the_table_is_reloaded_from_it(table):
     assert rows_of(table.read().select("note").distinct()) == [("new",)]
 
 
+def test_the_current_version_is_found_among_any_number(warehouse):
+    versions = Path(warehouse.root, SPEC.name, "versions")
+    versions.mkdir(parents=True)
+    for number in range(1, 35):
+        (versions / f"{number:010d}.json").write_text(json.dumps({"number": number}))
+        assert warehouse.table(SPEC).version().number == number
+
+
 def test_replaced_folders_are_named_but_left_in_place(spark, table):
     table.replace_where(F.col("part") == 1, frame(spark, COLUMNS, (1, 1, "new")))
     assert table.unused_folders() == []
