@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsmetrics.operators.joins import join_groups
 from opsmetrics.operators.rows import union_all
 from opsmetrics.session import snapshot
 
@@ -33,7 +34,7 @@ def resolve_roots(pointers: DataFrame) -> DataFrame:
             F.col("node").alias("reached"), F.struct("reached", "steps", "at_root").alias("onward")
         )
         advanced = snapshot(
-            walking.join(onward, "reached", "left").select(
+            join_groups(walking, onward, ["reached"], "left").select(
                 "node",
                 "parent",
                 F.coalesce("onward.reached", "reached").alias("reached"),

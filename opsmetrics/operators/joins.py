@@ -82,10 +82,8 @@ def effective_join(
     side must be bounded per key: see ``resolve_once``.
     """
     start, end = between
-    matches = (F.col(on) == F.col("_span_key")) & F.col(at).between(F.col(start), F.col(end))
-    if also is not None:
-        matches &= also
-    return df.join(spans.withColumnRenamed(on, "_span_key"), matches, how).drop("_span_key")
+    encloses = F.col(at).between(F.col(start), F.col(end))
+    return join_groups(df, spans.where(F.isnotnull(on)), [on], how, encloses if also is None else encloses & also)
 
 
 def resolve_once(df: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from opsmetrics.functions.columns import is_true
 from opsmetrics.functions.dates import days_between, is_month_end, month_end, month_start
 from opsmetrics.functions.text import ci_in
 from opsmetrics.operators.aggregates import all_days, latest_day
-from opsmetrics.operators.joins import effective_join, join_groups
+from opsmetrics.operators.joins import join_groups
 from opsmetrics.operators.ordered import ALL_ROWS, ROWS_SO_FAR, Timeline, top_k, with_history
 from opsmetrics.plans.charges import professional_charges
 from opsmetrics.plans.denials.fact import with_reason
@@ -156,15 +156,15 @@ def receivables_exposure(ar_history: DataFrame, denials: DataFrame) -> DataFrame
     """
     # Each posting day starts a phase of its charge that lasts until the next one. Phases do not overlap,
     # so an open item meets at most one, however often the charge was denied.
-    by_posting = Window.partitionBy("transaction_id").orderBy("posted")
+    by_posting = Window.partitionBy("charge_transaction_id").orderBy("posted")
     so_far = by_posting.rowsBetween(*ROWS_SO_FAR)
     completed = F.col("denial_complete_date")
     phases = (
         denials.where(F.col("denial_post_date").isNotNull())
-        .groupBy(F.col("charge_transaction_id").alias("transaction_id"), F.col("denial_post_date").alias("posted"))
+        .groupBy("charge_transaction_id", F.col("denial_post_date").alias("posted"))
         .agg(F.max(completed).alias("closed"), F.bool_or(completed.isNull()).alias("pending"))
         .select(
-            "transaction_id",
+            "charge_transaction_id",
             "posted",
             F.coalesce(F.date_sub(F.lead("posted").over(by_posting), 1), F.lit(date.max)).alias("until"),
             F.max("closed").over(so_far).alias("last_closed"),
@@ -179,13 +179,14 @@ def receivables_exposure(ar_history: DataFrame, denials: DataFrame) -> DataFrame
             total(F.when(F.col("age") > OVERDUE_AFTER_DAYS, F.col("amount"))).alias("overdue"),
         )
     )
+    in_phase = F.col("snapshot_date").between(F.col("posted"), F.col("until"))
     state = (
         F.when(F.col("posted").isNull(), "none")
         .when(F.col("any_pending") | (F.col("last_closed") > F.col("snapshot_date")), "open")
         .otherwise("closed")
     )
     return (
-        effective_join(balances, phases, "transaction_id", "snapshot_date", ("posted", "until"))
+        balances.join(phases, (F.col("transaction_id") == F.col("charge_transaction_id")) & in_phase, "left")
         .groupBy("snapshot_date", "payer_id", state.alias("denial_state"))
         .agg(
             total("amount").alias("amount"),

@@ -74,8 +74,9 @@ def _mapping_size(parents: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     reached = F.col("reached")
     # The first and the last period have one answer each, and those between at most one per span.
     most_answers = 2 + (2 * reached - 1) * reached
+    per_parent = spans.where(F.isnotnull(PARENT)).groupBy(PARENT).count()
     return (
-        parents.join(spans.groupBy(PARENT).count(), PARENT, "left")
+        join_groups(parents, per_parent, [PARENT], "left")
         .groupBy(*keys)
         .agg(F.sum(F.coalesce("count", F.lit(1))).cast("double").alias("reached"))
         .agg(or_zero(F.max(reached)), or_zero(F.sum(most_answers)))
