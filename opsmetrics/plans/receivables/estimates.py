@@ -54,6 +54,7 @@ def hot_provider_payers(ar_history: DataFrame, min_share: float = 0.0005) -> Dat
         .select(pair.alias("pair"), (F.spark_partition_id() % MERGE_LANES).alias("lane"))
         .groupBy("lane")
         .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Grouping by a constant gives no row, rather than an unusable sketch, if there is no input.
         .groupBy(F.lit(True).alias("has_rows"))
         .agg(merged.alias("sketch"), F.sum("n").alias("total_rows"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)), "total_rows")

@@ -134,7 +134,8 @@ def credit_balances(ar_history: DataFrame) -> DataFrame:
     snapshots_back = F.array_position(F.reverse(all_days(ar_history, "ar_history_date")), F.col("snapshot_date"))
     suspects = broadcast_if_few(in_credit.select("transaction_id"), in_credit.count())
     streaks = (
-        join_groups(all_items(ar_history), suspects, ["transaction_id"], "left_semi")
+        all_items(ar_history)
+        .join(suspects, "transaction_id", "left_semi")
         .groupBy("transaction_id", "snapshot_date")
         .agg(F.sum("amount").alias("net"))
         .where(F.col("net") < 0)

@@ -2,7 +2,8 @@
 
 Each query whose result can be stated exactly has a DuckDB query in the ``sql`` folder beside its code.
 It reads the source tables under their own names and favours being obvious over being fast; the tests
-compare the Spark job with it.
+compare the Spark job with it. The other files there are shared steps, or state the exact values against
+which sketches and models are judged.
 """
 
 from __future__ import annotations

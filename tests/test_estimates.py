@@ -12,6 +12,7 @@ from opsmetrics.catalog import QUERIES
 from opsmetrics.plans.denials.reports import audit_sample
 from opsmetrics.plans.receivables.estimates import PERCENTILES, hot_provider_payers
 from opsmetrics.sources.readers import read_table
+from opsmetrics.specs import spec_sql
 from tests.odd_tables import odd_records
 from tests.support import frame, rows_of, run_sql, sample_folder, write_sources
 
@@ -35,15 +36,12 @@ def assert_finds_hot_pairs(found, exact: dict[tuple, int], share: float) -> None
 
 
 def test_percentiles_are_values_of_the_group_near_their_rank(spark, folder):
-    sql = """
-        SELECT ar_history_date::DATE, current_payer_id, list(ar_amount_active), list(service_date_age)
-        FROM ar_history WHERE ar_amount_active > 0 AND service_date_age >= 0 GROUP BY ALL
-    """
+    sql = spec_sql("balance_distributions")
     exact = {(day, payer): measures for day, payer, *measures in run_sql(sql, folder).fetchall()}
     estimated = QUERIES["approx_ar_percentiles"](spark, folder).collect()
     assert len(estimated) == len(exact)
     for row in estimated:
-        for measure, values in zip(("amount", "age"), map(sorted, exact[row.snapshot_date, row.payer_id])):
+        for measure, values in zip(("amount", "age"), exact[row.snapshot_date, row.payer_id]):
             assert row.row_count == len(values)
             for percentile in PERCENTILES:
                 estimate = row[f"{measure}_p{percentile}"]
@@ -53,13 +51,7 @@ def test_percentiles_are_values_of_the_group_near_their_rank(spark, folder):
 
 
 def test_distinct_visits_are_within_five_percent_at_every_level(spark, folder):
-    sql = """
-        SELECT ['department_pay_date', 'department', 'pay_date'][grouping(department_id, pay_date) + 1],
-               department_id, pay_date, count(*), count(DISTINCT visit_id)
-        FROM adt_events JOIN calendar_days ON calendar_date = event_datetime::DATE
-        WHERE visit_id IS NOT NULL AND pay_date IS NOT NULL
-        GROUP BY GROUPING SETS ((department_id, pay_date), department_id, pay_date)
-    """
+    sql = spec_sql("exact_distinct_visits")
     exact = {row[:3]: row[3:] for row in run_sql(sql, folder).fetchall()}
     estimated = QUERIES["approx_distinct_visits"](spark, folder).collect()
     assert len(estimated) == len(exact)
@@ -70,10 +62,7 @@ def test_distinct_visits_are_within_five_percent_at_every_level(spark, folder):
 
 
 def test_no_hot_pair_of_provider_and_payer_is_missed(spark, folder):
-    sql = """
-        SELECT billing_provider_id, current_payer_id, count(*) FROM ar_history
-        WHERE billing_provider_id IS NOT NULL AND current_payer_id IS NOT NULL GROUP BY ALL
-    """
+    sql = spec_sql("provider_payer_rows")
     exact = {row[:2]: row[2] for row in run_sql(sql, folder).fetchall()}
     assert_finds_hot_pairs(QUERIES["approx_hot_provider_payers"](spark, folder).collect(), exact, 0.0005)
 
@@ -85,7 +74,7 @@ def test_hot_pairs_survive_a_sketch_that_overflows_and_ids_that_run_together(spa
 
 
 def test_the_audit_sample_is_even_and_its_weights_add_up(spark, folder):
-    strata = dict(run_sql("SELECT payer_id, list_sort(list(bdc_id)) FROM denials_source GROUP BY 1", folder).fetchall())
+    strata = dict(run_sql(spec_sql("denial_strata"), folder).fetchall())
     sample = QUERIES["denial_audit_sample"](spark, folder).collect()
     assert len({row.bdc_id for row in sample}) == len(sample)
     assert Counter(row.payer_id for row in sample) == {payer: min(len(ids), 25) for payer, ids in strata.items()}

@@ -17,60 +17,22 @@ from opsmetrics.plans.labor.forecast import imaging_forecast
 from opsmetrics.plans.movements.stays import predicted_stays
 from opsmetrics.plans.receivables.segments import SHARES, aging_segments
 from opsmetrics.sources.readers import Sources
+from opsmetrics.specs import expand
 from tests.odd_tables import odd_records
 from tests.support import assert_matches_sql, frame, records, rows_of, run_sql, sample_folder, write_sources
 
 NEW_YEAR, MAY_DAY = date(2024, 1, 1), date(2024, 5, 1)
 
-STAYS = """(
-    SELECT visit_id, admit_datetime, max(event_datetime) AS left_at,
-           if(left_at >= admit_datetime, epoch(left_at - admit_datetime) / 86400, NULL) AS actual_days
-    FROM reg_accounts LEFT JOIN (FROM adt_events WHERE lower(event_subtype) = 'discharge') USING (visit_id)
-    WHERE accommodation_id IS NOT NULL GROUP BY visit_id, admit_datetime
-)"""
-IMAGING = """(
-    SELECT department_id, date_of_service::DATE AS service_date, units FROM billing_transactions
-    WHERE (lower(billing_type), lower(transaction_type), lower(status)) = ('hb', 'charge', 'active')
-      AND 'yes' IN (lower(is_ct_charge), lower(is_mri_charge), lower(is_ultrasound_charge)) AND department_id NOTNULL
-)"""
-TRAINING_DAYS = "service_date BETWEEN DATE '2023-01-01' AND DATE '2024-05-31'"
-SHARE_COLUMNS = ", ".join(
-    f"sum(if(service_date_age BETWEEN {bucket.low} AND {bucket.high or 2**31}, ar_amount_active, 0))"
-    f" / sum(ar_amount_active) AS {name}"
-    for name, bucket in SHARES.items()
-)
-# For each model, its estimate with the bounds that it must keep, and SQL for all its other columns.
+# For each model, the bounds of its estimate, which is its last column, and the SQL that states the others.
 MODELS = {
-    "denial_risk_model": (
-        "denial_probability BETWEEN 0 AND 1",
-        """SELECT transaction_id,
-                  EXISTS (FROM denials_source WHERE charge_transaction_id = transaction_id) AS was_denied
-           FROM billing_transactions WHERE post_date >= DATE '2024-01-01'
-           AND (lower(billing_type), lower(transaction_type), lower(status)) = ('pb', 'charge', 'active')""",
-    ),
-    "denial_recovery_model": (
-        "recovery_probability BETWEEN 0 AND 1",
-        """SELECT bdc_id, if(denial_complete_date IS NULL, NULL, coalesce(recovery_amount > 0, false)) AS was_recovered
-           FROM denials_source WHERE denial_post_date >= DATE '2024-01-01'""",
-    ),
-    "length_of_stay_model": (
-        "predicted_days BETWEEN 0 AND 1000",
-        f"SELECT visit_id, actual_days FROM {STAYS} WHERE admit_datetime >= DATE '2024-05-01'",
-    ),
+    "denial_risk_model": ("denial_probability BETWEEN 0 AND 1", "FROM $charges_to_score"),
+    "denial_recovery_model": ("recovery_probability BETWEEN 0 AND 1", "FROM $denials_to_score"),
+    "length_of_stay_model": ("predicted_days BETWEEN 0 AND 1000", "SELECT * EXCLUDE baseline FROM $stays_to_predict"),
     "imaging_demand_forecast": (
         "forecast_units BETWEEN 0 AND 1000",
-        f"""SELECT department_id, service_date, coalesce(sum(units), 0)::DECIMAL(28, 2) AS actual_units
-            FROM (SELECT DISTINCT department_id, DATE '2024-06-01' + unnest(range(30))::INT AS service_date
-                  FROM {IMAGING} WHERE {TRAINING_DAYS})
-            LEFT JOIN {IMAGING} USING (department_id, service_date) GROUP BY ALL""",
-    ),
-    "provider_aging_segments": (
-        "segment BETWEEN 0 AND 3",
-        f"""SELECT billing_provider_id AS provider_id, sum(ar_amount_active)::DECIMAL(28, 2) AS total_amount,
-                   {SHARE_COLUMNS}
-            FROM ar_history WHERE ar_history_date::DATE = (SELECT max(ar_history_date)::DATE FROM ar_history)
-            AND ar_amount_active > 0 AND service_date_age >= 0 AND billing_provider_id NOTNULL GROUP BY 1""",
+        "SELECT * EXCLUDE baseline FROM $imaging_days_to_forecast",
     ),
+    "provider_aging_segments": ("segment BETWEEN 0 AND 3", "FROM $aging_profiles"),
 }
 
 
@@ -85,6 +47,12 @@ def on_sample(spark):
     return lambda name: QUERIES[name](spark, sample_folder("sf0.1")).toPandas().dropna()
 
 
+def with_baseline(scored: pd.DataFrame, spec: str, key: str) -> pd.DataFrame:
+    """Add ``baseline``, the naive guess that the SQL of that name makes for each key."""
+    guesses = run_sql(expand(f"SELECT {key}, baseline FROM ${spec}"), sample_folder("sf0.1")).fetchall()
+    return scored.assign(baseline=scored[key].map(dict(guesses)))
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     hits = outcomes.astype(bool)
     return (scores.rank()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
@@ -100,7 +68,8 @@ def assert_same_estimates(first, second) -> None:
 def test_every_odd_row_gets_an_estimate_beside_its_exact_facts(spark, odd_folder, name):
     bounds, sql = MODELS[name]
     result = QUERIES[name](spark, odd_folder)
-    assert assert_matches_sql(result.where(bounds).drop(result.columns[-1]), sql, odd_folder) == result.count() > 0
+    facts = result.where(bounds).drop(result.columns[-1])
+    assert assert_matches_sql(facts, expand(sql), odd_folder) == result.count() > 0
 
 
 def test_denial_risk_ranks_denied_charges_first(on_sample):
@@ -115,20 +84,15 @@ def test_recovery_chance_ranks_recovered_denials_first(on_sample):
 
 
 def test_predicted_stays_beat_the_overall_median(on_sample):
-    scored = on_sample("length_of_stay_model")
-    sql = f"SELECT median(actual_days) FROM {STAYS} WHERE left_at < DATE '2024-05-01'"
-    [(median,)] = run_sql(sql, sample_folder("sf0.1")).fetchall()
-    error, baseline = ((scored.actual_days - guess).abs().mean() for guess in (scored.predicted_days, median))
-    assert error <= 0.95 * baseline
+    scored = with_baseline(on_sample("length_of_stay_model"), "stays_to_predict", "visit_id")
+    actual = scored.actual_days
+    assert (actual - scored.predicted_days).abs().mean() <= 0.95 * (actual - scored.baseline).abs().mean()
 
 
 def test_the_imaging_forecast_beats_each_departments_mean(on_sample):
-    forecast = on_sample("imaging_demand_forecast")
-    days = (date(2024, 6, 1) - date(2023, 1, 1)).days
-    sql = f"SELECT department_id, sum(units) / {days} FROM {IMAGING} WHERE {TRAINING_DAYS} GROUP BY 1"
-    means = forecast.department_id.map(dict(run_sql(sql, sample_folder("sf0.1")).fetchall()))
+    forecast = with_baseline(on_sample("imaging_demand_forecast"), "imaging_days_to_forecast", "department_id")
     actual = forecast.actual_units.astype(float)
-    assert ((actual - forecast.forecast_units) ** 2).mean() <= 0.85 * ((actual - means) ** 2).mean()
+    assert ((actual - forecast.forecast_units) ** 2).mean() <= 0.85 * ((actual - forecast.baseline) ** 2).mean()
 
 
 def test_segments_are_tight_and_ordered_by_age(on_sample):
