@@ -12,6 +12,7 @@ WITH worked AS (
     FROM grid LEFT JOIN worked USING (label, pay_date)
 )
 SELECT *, lag(stats_hours) OVER w AS previous_hours, stats_hours - previous_hours AS change_hours,
-       avg(stats_hours) OVER (w ROWS 5 PRECEDING) AS mean_hours_6
+       sum(stats_hours) OVER (w ROWS 5 PRECEDING)
+           / count(*) OVER (w ROWS 5 PRECEDING) AS mean_hours_6
 FROM filled
 WINDOW w AS (PARTITION BY label ORDER BY pay_date)

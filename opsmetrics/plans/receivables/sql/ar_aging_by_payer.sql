@@ -8,7 +8,7 @@ SELECT snapshot_date, payer_id,
        sum(ar_amount_active)::DECIMAL(28, 2) AS total_amount,
        count(DISTINCT transaction_id) AS transactions,
        sum(if(service_date_age > 90, ar_amount_active, 0)) / sum(ar_amount_active) AS share_over_90,
-       sum(ar_amount_active::DOUBLE * service_date_age) FILTER (service_date_age >= 0)
+       sum(ar_amount_active::DECIMAL(28, 2) * service_date_age) FILTER (service_date_age >= 0)
            / sum(ar_amount_active) FILTER (service_date_age >= 0) AS mean_age
 FROM $aged_items
 GROUP BY ALL

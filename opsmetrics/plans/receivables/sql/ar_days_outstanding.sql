@@ -10,4 +10,4 @@ WITH balances AS (
            ON c.department_id IS NOT DISTINCT FROM b.department_id AND c.post_date BETWEEN b.month_end - 89 AND b.month_end
     GROUP BY ALL
 )
-SELECT *, CASE WHEN charges_90_days > 0 THEN ar_amount::DOUBLE * 90 / charges_90_days END AS days_in_ar FROM charged
+SELECT *, CASE WHEN charges_90_days > 0 THEN ar_amount * 90 / charges_90_days END AS days_in_ar FROM charged
