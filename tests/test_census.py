@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsmetrics.operators.rows import align_to
-from opsmetrics.plans.census import history, quality, reports
+from opsmetrics.plans.census import beds, history, quality, reports
 from opsmetrics.plans.census.history import CENSUS_HISTORY
 from opsmetrics.plans.loading import LoadFailed
 from tests.odd_tables import calendar_records
@@ -66,6 +66,14 @@ def test_the_rows_of_a_bed(one_bed, yesterday, today, movements, expected):
     assert rows_of(rows, "census_id", "visit_id", "is_discharge", "census_count") == with_ids
 
 
+@pytest.mark.parametrize("case", CASES)
+def test_a_bed_is_emptied_by_a_single_discharge_that_nobody_follows(one_bed, case):
+    yesterday, today, movements, _ = CASES[case]
+    leavers = {"discharge empties the bed": ["a"], "entry without a visit": ["a"], "leaver without an account": ["x"]}
+    emptied = beds.emptied_beds(one_bed(yesterday * 2, today, *movements))
+    assert rows_of(emptied, "room_id", "visit_id") == [("R", visit) for visit in leavers.get(case, [])]
+
+
 def test_a_visit_seen_in_two_places_has_a_row_for_each_tally(one_bed):
     movements = [("a", "Admit", None), ("a", "LOA In", "R"), ("a", "LOA In", "R")]
     rows = history.census_rows(one_bed([], ["a"], *movements), [TODAY], TODAY, night_of(11))
@@ -139,10 +147,11 @@ def test_the_summary_counts_patients_rather_than_rows(spark):
         (YESTERDAY, "1", "stays", 1, 0, 0),
         (YESTERDAY, "1", "stays", 0, 0, 0),
         (YESTERDAY, "2", "moves", None, 0, 0),
+        (YESTERDAY, "3", "moves", 0, 0, 1),
         (TODAY, "1", "stays", None, 1, 0),
         (TODAY, "2", None, None, 0, 0),
         (TODAY, "3", "moves", 0, 0, 0),
         (TODAY, "3", "leaves", 0, 0, 1),
     )
     summary = reports.daily_summary(align_to(rows, CENSUS_HISTORY.schema)).drop("data_source", "location_id")
-    assert rows_of(summary) == [("2024-06-10", 2, 2, 1, 0, 0, 0), ("2024-06-11", 3, 2, 0, 1, 1, 1)]
+    assert rows_of(summary) == [("2024-06-10", 3, 2, 1, 0, 1, 0), ("2024-06-11", 3, 2, 0, 1, 1, 1)]

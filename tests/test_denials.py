@@ -114,3 +114,22 @@ def test_a_charge_is_under_an_open_denial_until_its_last_one_closes(sources):
     exposure = reports.receivables_exposure(tables["ar_history"], tables["denials_source"])
     expected = [(day, state, 5) for day, state in zip(days, ["none", "open", "open", "closed"])]
     assert rows_of(exposure, "snapshot_date", "denial_state", "amount") == expected
+
+
+def test_the_backlog_holds_a_denial_from_its_posting_until_its_completion(sources):
+    denials = records(
+        DATED,
+        (1, "2024-01-31", "2024-02-29"),
+        (2, "2023-12-31", "2024-03-01"),
+        (3, "2024-02-29", None),
+        (4, "2024-01-10", "2024-01-09"),
+    )
+    tables = sources(denials_source=denials, calendar_days=calendar_records())
+    backlog = reports.backlog_aging(tables["denials_source"], tables["calendar_days"])
+    assert rows_of(backlog, "month_end", "age_bucket", "open_denials", "oldest_age") == [
+        ("2023-12-31", "0-30", 1, 0),
+        ("2024-01-31", "0-30", 1, 0),
+        ("2024-01-31", "31-60", 1, 31),
+        ("2024-02-29", "0-30", 1, 0),
+        ("2024-02-29", "31-60", 1, 60),
+    ]

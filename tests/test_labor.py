@@ -64,6 +64,10 @@ def test_work_without_hours_is_traced_to_its_gap(cases):
     assert rows_of(unbudgeted, "activity", "gap") == [("recovery", "no_label"), ("surgical", "no_target")]
 
 
+def test_the_trend_leaves_out_labels_without_a_target(cases):
+    assert rows_of(reports.hours_trend(cases), "label", "stats_hours") == [("Surgery", Decimal("13.8"))]
+
+
 def test_transfers_into_emergency_or_unknown_departments_are_pooled(sources):
     events = records(
         "event_id visit_id department_id event_type",

@@ -9,6 +9,7 @@ import pytest
 from opsmetrics.catalog import QUERIES
 from opsmetrics.config import Site
 from opsmetrics.plans.providers import mappings
+from opsmetrics.plans.providers.identities import identity_clusters, root_providers
 from opsmetrics.plans.providers.practices import assign_practices, with_practice_shares
 from opsmetrics.specs import spec_sql
 from tests.odd_tables import odd_records
@@ -119,3 +120,19 @@ def test_a_parent_with_very_many_spans_loses_none_of_them(spark, tmp_path, name)
     tables["provider_links"] += records(LINK, ("5~1", "crowded"), ("5~7002", "crowded"))
     folder = write_sources(tmp_path, **tables)
     assert_matches_sql(QUERIES[name](spark, folder), spec_sql(name), folder)
+
+
+def test_roots_follow_the_smallest_other_parent_while_identities_follow_every_link(sources):
+    links = records(LINK, ("a", "a"), ("a", "c"), ("a", "b"), ("b", "b"), ("x", "y"), ("y", "x"), ("z", None))
+    owed = records("billing_provider_id ar_amount_active", ("a", 1), ("c", 2), ("c", -9), ar_history_date="2024-06-30")
+    tables = sources(provider_links=links, ar_history=owed)
+    assert rows_of(root_providers(tables["provider_links"])) == [
+        ("a", "b", "b", 1, False),
+        ("b", None, "b", 0, False),
+        ("c", None, "c", 0, False),
+        ("x", "y", None, None, True),
+        ("y", "x", None, None, True),
+        ("z", None, "z", 0, False),
+    ]
+    clusters = identity_clusters(tables["provider_links"], tables["ar_history"]).drop("provider_id").distinct()
+    assert rows_of(clusters) == [("a", 3, 3), ("x", 2, 0), ("z", 1, 0)]

@@ -100,13 +100,14 @@ def test_planned_windows_are_those_that_the_load_uses(half_a_year):
 
 def test_a_credit_streak_is_broken_by_a_debit_or_an_absence(sources):
     days = ["2024-01-31", "2024-02-29", "2024-03-31"]
-    nets = {1: [-1, -1, -1], 2: [-1, 5, -2], 3: [-1, None, -3], 4: [-1, -1, 0]}
+    nets = {1: [-1, -1, -1], 2: [-1, 5, -2], 3: [-1, None, -3], 4: [-1, -1, 0], 5: [-1, 0, -5]}
     balances = [(key, day, "p", 0, net) for key in nets for day, net in zip(days, nets[key]) if net is not None]
     worklist = reports.credit_balances(sources(ar_history=records(BALANCE, *balances))["ar_history"])
     assert rows_of(worklist, "transaction_id", "credit_amount", "snapshots_in_credit", "days_in_credit") == [
         (1, -1, 3, 60),
         (2, -2, 1, 0),
         (3, -3, 1, 0),
+        (5, -5, 1, 0),
     ]
 
 
@@ -138,6 +139,54 @@ def test_the_runoff_carries_each_payer_forward_at_its_own_rates(two_month_ends):
     assert rows_of(projection.where("projected_amount != 0")) == [("a", 1, "31-60", 80.0)]
 
 
+def test_a_payer_that_owes_nothing_now_has_no_runoff(sources):
+    balances = records(BALANCE, (1, "2024-01-31", "gone", 10, 5), (2, "2024-02-29", "here", 10, 5))
+    projection = rollover.runoff_projection(sources(ar_history=balances)["ar_history"])
+    assert rows_of(projection.select("payer_id").distinct()) == [("here",)]
+
+
+def test_top_providers_tie_by_id_and_share_in_the_whole_payer(sources):
+    balances = records(
+        "billing_provider_id service_date_age ar_amount_active",
+        ("c", 91, 25),
+        ("b", 91, 25),
+        ("d", 200, 50),
+        ("a", 90, 900),
+        (None, 200, 900),
+        ar_history_date="2024-06-30",
+    )
+    leaders = reports.top_aged_providers(sources(ar_history=balances)["ar_history"], per_payer=2)
+    assert rows_of(leaders, "provider_rank", "provider_id", "payer_share") == [(1, "d", 0.5), (2, "b", 0.25)]
+
+
+def test_amounts_without_a_practice_name_the_mapping_to_mend(sources):
+    posted = [(provider, "2024-06-01") for provider in (None, "unlinked", "orphan", "lapsed", "stray", "sound")]
+    tables = sources(
+        ar_history=records(
+            "billing_provider_id post_date", *posted, ("sound", None), ar_history_date="2024-06-30", ar_amount_active=1
+        ),
+        provider_links=records(
+            "child_provider_id parent_provider_id", ("orphan", None), ("lapsed", "L"), ("stray", "X"), ("sound", "S")
+        ),
+        practice_providers=records(
+            "parent_provider_id practice_id end_date",
+            ("L", 1, "2024-05-31"),
+            ("X", 99, "2099-12-31"),
+            ("S", 1, "2099-12-31"),
+            effective_date="2024-01-01",
+        ),
+        lookups=records("kind lookup_id practice_id", ("practice", "1", 1)),
+    )
+    assert rows_of(load_checks.unattributed_amounts(tables), "provider_id", "gap") == [
+        (None, "no_provider"),
+        ("lapsed", "no_span"),
+        ("orphan", "no_link"),
+        ("sound", "no_post_date"),
+        ("stray", "unlisted_practice"),
+        ("unlinked", "no_link"),
+    ]
+
+
 def test_charge_lag_counts_from_the_day_of_service(sources):
     charges = records(
         "date_of_service amount",

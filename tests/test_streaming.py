@@ -78,7 +78,7 @@ def test_an_admission_stops_being_unmatched_when_its_discharge_arrives(spark, tm
         return rows_of(pairs, "admit_event_id", "discharge_event_id")
 
     admission = (1, "Admit", "2024-03-01 12:00")
-    assert pairs_after(admission, (2, "Discharge", "2024-03-31 12:00:01")) == [(1, None)]
+    assert pairs_after(admission, admission, (2, "Discharge", "2024-03-31 12:00:01")) == [(1, None)]
     assert pairs_after(admission, (3, "Discharge", "2024-03-31 12:00")) == [(1, 3)]
 
 
