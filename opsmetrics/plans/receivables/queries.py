@@ -65,6 +65,13 @@ def ar_aging_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     return reports.aging_by_payer(read_table(spark, folder, "ar_history"))
 
 
+def ar_aging_by_practice(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The aging metric per snapshot and practice, with one column per age bucket."""
+    tables = Sources(spark, folder)
+    metric = aging_metric.aging_metric_rows(tables, BACKFILL_RUN_TIME, site=site)
+    return reports.aging_by_practice(metric, tables["lookups"], site)
+
+
 def ar_aging_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end receivables per age bucket, with subtotals from department up to the organisation."""
     return reports.aging_rollup(read_table(spark, folder, "ar_history"))
