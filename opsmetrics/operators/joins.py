@@ -66,6 +66,17 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str], salts: int = 1024) -> DataFrame:
+    """An inner ``join_groups`` that spreads a hot key of ``crowded`` even if its rows are few in bytes.
+
+    Adaptive execution judges a join by its input, and so overlooks a key whose result is far larger. Rows of
+    ``other`` are copied only to the salts that their key really has, so ordinary keys cost no copies.
+    """
+    salted = crowded.withColumn("_salt", F.pmod(F.xxhash64(*crowded.columns), salts))
+    copies = join_groups(other, salted.select(*keys, "_salt").distinct(), keys)
+    return join_groups(copies, salted, [*keys, "_salt"]).drop("_salt")
+
+
 def effective_join(
     df: DataFrame,
     spans: DataFrame,

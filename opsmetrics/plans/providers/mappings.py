@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import is_true, or_zero
-from opsmetrics.operators.joins import broadcast_if_few, join_groups, resolve_once
+from opsmetrics.operators.joins import broadcast_if_few, join_groups, resolve_once, salted_join
 
 PROVIDER, PARENT = "billing_provider_id", "parent_provider_id"
 
@@ -56,7 +56,7 @@ def as_of_posting(
     if most_spans > MAX_SPANS_PER_PROVIDER:
 
         def answer_days(days: DataFrame) -> DataFrame:
-            linked = join_groups(days, parents, keys)
+            linked = salted_join(parents, days, keys)
             return combine(resolve_once(linked, [PARENT, "post_date", *conditions], ask_parent), days.columns)
 
         return resolve_once(charges, [*keys, "post_date"], answer_days)

@@ -128,5 +128,10 @@ def test_a_hot_key_is_joined_to_its_own_total_by_many_tasks(spark, one_hot_key):
         assert busiest_share(joins.join_groups(one_hot_key, one_hot_key.groupBy("k").count(), ["k"], "left")) < 0.15
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, one_hot_key):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert busiest_share(joins.salted_join(one_hot_key, one_hot_key.groupBy("k").count(), ["k"])) < 0.15
+
+
 def test_top_k_is_cut_before_the_shuffle(one_hot_key):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(top_k(one_hot_key, ["k"], ["id"], 10, "rank")))
