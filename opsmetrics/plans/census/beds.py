@@ -57,7 +57,7 @@ def emptied_beds(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every day, the beds that a discharge left empty, with the visit that left.
 
     As in the census history, a discharge counts only if it is the visit's only one in its place that day.
-    The bed is the one it had the day before, and is empty unless the feed lists it and never without a visit.
+    The bed is the one it had the day before. It is empty if it then has no entry, or one without a visit.
     """
     discharges = (
         visit_tallies(tables["adt_events"].where(is_event(DISCHARGE)), site)
@@ -67,10 +67,9 @@ def emptied_beds(tables: Tables, site: Site = DEFAULT_SITE) -> DataFrame:
     )
     entries = occupants(tables["room_census"])
     held = entries.groupBy(*BED_DAY).agg(F.bool_and(F.isnotnull("visit_id")).alias("is_held")).where("is_held")
-    departures = join_groups(seen_from_next_day(entries), discharges, VISIT_DAY)
+    departures = join_groups(seen_from_next_day(entries.distinct()), discharges, VISIT_DAY)
     return (
         join_groups(departures, held, BED_DAY, "left_anti")
-        .distinct()
         .join(census_beds(tables["rooms"], site), "bed_name")
         .select("census_date", "room_id", "visit_id", F.col("bed_name").alias("room_name"), "discharge_datetime")
     )
