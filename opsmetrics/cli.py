@@ -1,6 +1,6 @@
 """Run the warehouse's loads, reports and streams.
 
-The master and all other Spark settings come from spark-submit or spark-defaults.conf.
+Apart from a few recommended ones, Spark's settings come from spark-submit or spark-defaults.conf.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import Any
 from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.config import Site
 from opsmetrics.plans.loading import LoadFailed
-from opsmetrics.plans.operations.landing import land_sources
+from opsmetrics.plans.operations.landing import LandedSource
 from opsmetrics.plans.units.running_units import Selection
 from opsmetrics.session import build_session
 from opsmetrics.sources.readers import JdbcSource, Sources, source_from_settings
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments.command(arguments)
     except LoadFailed:
-        logging.exception("The load can be run again; no clean-up is needed.")
+        logging.exception("No clean-up is needed. Run again with --run-time %s", arguments.run_time.isoformat())
         return 1
     return 0
 
@@ -47,12 +47,13 @@ def _list(_: argparse.Namespace) -> None:
 def _load(arguments: argparse.Namespace) -> None:
     load = LOADS[arguments.name]
     options = _options_for(load, arguments, "lookback_months", "lookback_days", "loaded_through")
-    places = {table: source_from_settings(place) for table, place in arguments.config.get("sources", {}).items()}
     spark = build_session(f"opsmetrics {arguments.name}")
     warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
-    on_servers = [table for table, place in places.items() if isinstance(place, JdbcSource)]
-    tables = land_sources(Sources(spark, arguments.sources, places, strict=True), warehouse, on_servers)
-    load(tables, warehouse, **options)
+    places = {}
+    for table, settings in arguments.config.get("sources", {}).items():
+        source = source_from_settings(settings)
+        places[table] = LandedSource(source, warehouse) if isinstance(source, JdbcSource) else source
+    load(Sources(spark, arguments.sources, places, strict=True), warehouse, **options)
 
 
 def _query(arguments: argparse.Namespace) -> None:

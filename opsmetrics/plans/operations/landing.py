@@ -10,15 +10,16 @@ import logging
 from collections import ChainMap
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import row_hash
 from opsmetrics.operators.rows import union_all
 from opsmetrics.plans.loading import reporting_failure
-from opsmetrics.sources.readers import Tables
+from opsmetrics.sources.readers import Source, Tables
 from opsmetrics.sources.schemas import SOURCE_SCHEMAS
 from opsmetrics.sources.warehouse import TableSpec, Warehouse
 
@@ -34,6 +35,17 @@ REMOTE_TABLES = {
 LANDED_TABLES = {name: TableSpec(f"landed_{name}", schema) for name, schema in SOURCE_SCHEMAS.items()}
 
 
+@dataclass(frozen=True)
+class LandedSource:
+    """A source that is landed when a run first needs it, and read from that copy."""
+
+    origin: Source
+    warehouse: Warehouse
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return _landed_copy(self.origin.read(spark, table), table, self.warehouse)
+
+
 def land_sources(tables: Tables, warehouse: Warehouse, names: Sequence[str] = tuple(REMOTE_TABLES)) -> Tables:
     """Copy the named tables, each entirely or not at all, and return ``tables`` with the copies in their place.
 
@@ -42,11 +54,7 @@ def land_sources(tables: Tables, warehouse: Warehouse, names: Sequence[str] = tu
     """
 
     def land(name: str) -> DataFrame:
-        target = warehouse.table(LANDED_TABLES[name])
-        with reporting_failure(f"Landing {name}"):
-            version = target.full_refresh(tables[name])
-        log.info("Landed %d rows of %s", version.inserted, name)
-        return target.read(version.number)
+        return _landed_copy(tables[name], name, warehouse)
 
     with ThreadPoolExecutor() as pool:
         # Each thread gets a copy of its own of the caller's job group and other local properties.
@@ -71,3 +79,11 @@ def landing_report(tables: Tables) -> DataFrame:
         )
 
     return union_all(*[summary(name, freshness) for name, freshness in REMOTE_TABLES.items()])
+
+
+def _landed_copy(rows: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
+    target = warehouse.table(LANDED_TABLES[table])
+    with reporting_failure(f"Landing {table}"):
+        version = target.full_refresh(rows)
+    log.info("Landed %d rows of %s", version.inserted, table)
+    return target.read(version.number)

@@ -105,6 +105,8 @@ class Sources(Tables):
     def __init__(
         self, spark: SparkSession, folder: str, elsewhere: Mapping[str, Source] | None = None, strict: bool = False
     ):
+        if unknown := set(elsewhere or ()) - SOURCE_SCHEMAS.keys():
+            raise ValueError(f"There are no source tables called {', '.join(sorted(unknown))}.")
         self._spark = spark
         self._places = {name: ParquetSource(f"{folder}/{name}.parquet", strict) for name in SOURCE_SCHEMAS}
         self._places.update(elsewhere or {})

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from opsmetrics.catalog import LOADS, QUERIES
 from opsmetrics.cli import main
 from opsmetrics.plans.denials.fact import DENIAL_FACT
 from opsmetrics.plans.loading import METRIC_VALUES
+from opsmetrics.sources.readers import JdbcSource, read_table
 from tests.odd_tables import odd_records
 from tests.support import frame, rows_of, write_sources
 
@@ -44,10 +47,21 @@ def test_a_load_takes_site_and_sources_from_the_configuration(spark, load, tmp_p
     assert rows_of(spark.table("finance.denials"), "denial_payer_id") == [("3~9",)]
 
 
+def test_a_load_lands_only_the_database_tables_that_it_needs(load, folder, warehouse, tmp_path, monkeypatch):
+    # The server is made up for the test; its tables are read from files instead.
+    monkeypatch.setattr(JdbcSource, "read", lambda _, spark, table: read_table(spark, folder, table))
+    server = "{ url = 'jdbc:example://nowhere', name = 'remote', split_column = 'id' }"
+    config = tmp_path / "site.toml"
+    config.write_text(f"sources.denials_source = {server}\nsources.adt_events = {server}")
+    assert load("denials", "--config", str(config)) == 0
+    assert sorted(path.name for path in Path(warehouse.root).iterdir()) == ["denials", "landed_denials_source"]
+
+
 def test_a_failed_load_ends_with_status_one(spark, warehouse, tmp_path, caplog):
     frame(spark, "bdc_id string", ("1",)).write.parquet(str(tmp_path / "denials_source.parquet"))
     assert main(["load", "denials", "--sources", str(tmp_path), "--warehouse", warehouse.root]) == 1
     assert "bdc_id is string, declared as bigint" in caplog.text
+    assert "Run again with --run-time 2" in caplog.text
 
 
 def test_options_must_fit_the_load(load):

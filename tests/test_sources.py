@@ -52,6 +52,11 @@ def test_strict_reading_stops_at_a_missing_or_retyped_column(spark, tmp_path):
         Sources(spark, str(tmp_path), strict=True)["provider_links"]
 
 
+def test_a_misspelt_table_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="romos"):
+        Sources(spark, str(tmp_path), {"romos": CatalogSource("facilities.rooms")})
+
+
 def test_a_run_sees_one_state_of_a_table_while_files_arrive(spark, tmp_path):
     writer = frame(spark, LINKS, ("a", "b")).write.mode("append")
     writer.parquet(str(tmp_path / "provider_links.parquet"))
