@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from opsmetrics.catalog import LOADS, QUERIES
+from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.cli import main
 from opsmetrics.plans.denials.fact import DENIAL_FACT
 from opsmetrics.plans.loading import METRIC_VALUES
@@ -17,7 +17,7 @@ from tests.support import frame, rows_of, write_sources
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    return write_sources(tmp_path_factory.mktemp("odd"), **odd_records(seed=8))
+    return write_sources(tmp_path_factory.mktemp("odd") / "raw tables", **odd_records(seed=8))
 
 
 @pytest.fixture
@@ -33,6 +33,12 @@ def test_list_describes_every_load_and_query(capsys):
     assert [name for name, _ in listed] == [*LOADS, *QUERIES]
 
 
+@pytest.mark.parametrize("name", LOADS)
+def test_every_load_fills_a_table(load, warehouse, name):
+    assert load(name, *(["--loaded-through", "2024-03-31"] if name == "denials-merge" else [])) == 0
+    assert any(warehouse.table(spec).version().inserted for spec in TARGET_TABLES)
+
+
 def test_a_load_takes_its_run_time_and_look_back(load, warehouse):
     assert load("aging", "--lookback-months", "0") == 0
     months = warehouse.table(METRIC_VALUES).read().select("metric_value_date").distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from urllib.parse import unquote
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_a_load_that_was_published_but_not_audited_is_not_repeated(spark, tables
 def test_landed_copies_equal_their_sources(tables, warehouse):
     landed = land_sources(tables, warehouse)
     for name in REMOTE_TABLES:
-        assert all(warehouse.root in path for path in landed[name].inputFiles())
+        assert all(warehouse.root in unquote(path) for path in landed[name].inputFiles())
         assert (landed[name].dtypes, rows_of(landed[name])) == (tables[name].dtypes, rows_of(tables[name]))
     assert landed["rooms"] is tables["rooms"]
     assert rows_of(landing_report(landed)) == rows_of(landing_report(tables))
