@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.plans.receivables.snapshots import open_items
+from opsmetrics.sources.schemas import AMOUNT
 
 PERCENTILES = (50, 90, 99)
 # Sketches are merged in this many tasks first, so that no single task has to merge one per input split.
@@ -20,15 +21,26 @@ def balance_percentiles(ar_history: DataFrame, rank_error: float = 0.001) -> Dat
     Each is a value of the group whose rank is off by at most ``rank_error`` of the group's size.
     """
     quantiles = [percentile / 100 for percentile in PERCENTILES]
-    measures = ("amount", "age")
-    sketches = [F.percentile_approx(name, quantiles, math.ceil(1 / rank_error)).alias(name) for name in measures]
+    accuracy = math.ceil(1 / rank_error)
+
+    def amount_at(index: int) -> Column:
+        # The sketch holds doubles, which round an outlier of more than 15 digits, possibly out of range.
+        estimate, largest = F.col("amounts")[index], F.col("largest")
+        return F.when(estimate == largest.cast("double"), largest).otherwise(estimate.cast(AMOUNT))
+
     return (
         open_items(ar_history)
         .where(F.col("age") >= 0)
         .groupBy("snapshot_date", "payer_id")
-        .agg(F.count("*").alias("row_count"), *sketches)
-        .withColumns({f"{name}_p{p}": F.col(name)[i] for name in measures for i, p in enumerate(PERCENTILES)})
-        .drop(*measures)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max("amount").alias("largest"),
+            F.percentile_approx(F.col("amount").cast("double"), quantiles, accuracy).alias("amounts"),
+            F.percentile_approx("age", quantiles, accuracy).alias("ages"),
+        )
+        .withColumns({f"amount_p{p}": amount_at(index) for index, p in enumerate(PERCENTILES)})
+        .withColumns({f"age_p{p}": F.col("ages")[index] for index, p in enumerate(PERCENTILES)})
+        .drop("largest", "amounts", "ages")
     )
 
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from opsmetrics.catalog import QUERIES
 from opsmetrics.plans.denials.reports import audit_sample
-from opsmetrics.plans.receivables.estimates import PERCENTILES, hot_provider_payers
+from opsmetrics.plans.receivables.estimates import PERCENTILES, balance_percentiles, hot_provider_payers
 from opsmetrics.sources.readers import read_table
 from opsmetrics.specs import spec_sql
 from tests.odd_tables import odd_records
-from tests.support import frame, rows_of, run_sql, sample_folder, write_sources
+from tests.support import frame, records, rows_of, run_sql, sample_folder, write_sources
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -50,6 +51,13 @@ def test_percentiles_are_values_of_the_group_near_their_rank(spark, folder):
                 assert bisect_right(values, estimate) >= (percentile / 100 - 0.005) * len(values)
 
 
+@pytest.mark.parametrize("huge", ["9999999999999999.99", "1234567890123456.78"])
+def test_a_largest_amount_with_more_digits_than_a_double_comes_back_exactly(sources, huge):
+    balances = records("ar_amount_active", ("0.07",), (huge,), ar_history_date="2024-06-30", service_date_age=1)
+    percentiles = balance_percentiles(sources(ar_history=balances)["ar_history"])
+    assert rows_of(percentiles, "amount_p50", "amount_p99") == [(Decimal("0.07"), Decimal(huge))]
+
+
 def test_distinct_visits_are_within_five_percent_at_every_level(spark, folder):
     sql = spec_sql("exact_distinct_visits")
     exact = {row[:3]: row[3:] for row in run_sql(sql, folder).fetchall()}
