@@ -44,13 +44,13 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        """Make a small text file appear all at once; ``FileExistsError`` if the name is taken."""
+    def create(self, location: str, content: bytes) -> None:
+        """Make a small file appear all at once; ``FileExistsError`` if the name is taken."""
         system, path = self._locate(location)
         draft = self._path(path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):

@@ -259,7 +259,7 @@ class Table:
     def _publish(self, base: Version, folders: Folders, tag: str | None, **row_counts: int) -> Version:
         """Put a new version in force; ``FileExistsError`` if another load has moved on from ``base``."""
         version = Version(base.number + 1, folders, tag=tag, **row_counts)
-        self._files.create_text(self._version_file(version.number), json.dumps(asdict(version), sort_keys=True))
+        self._files.create(self._version_file(version.number), json.dumps(asdict(version), sort_keys=True).encode())
         self.show_in_catalog(version)
         return version
 

@@ -169,7 +169,7 @@ def test_the_catalog_name_always_shows_the_current_version(spark, tmp_path):
 
 def test_a_text_file_is_created_only_once(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "folder" / "note.json")
-    files.create_text(path, "é")
+    files.create(path, "é".encode())
     with pytest.raises(FileExistsError):
-        files.create_text(path, "other")
+        files.create(path, b"other")
     assert (files.read_text(path), files.names_in(str(tmp_path / "folder"))) == ("é", ["note.json"])
