@@ -141,10 +141,11 @@ def _verdicts(index: HashIndex) -> DataFrame:
         F.max(F.struct("head_id", "page")).alias("best"), F.sum("copies").alias("group_size")
     )
     links = heads.join(texts, ["key", "content"]).select("key", "page", "link", "best", "group_size")
+    is_best = F.col("is_head") & (F.col("page") == F.col("best.page"))
     overflowing = (
         index.entries.where(F.col("pages") > 1)
         .join(links, ["key", "page", "link"])
-        .withColumns({"keep_id": F.col("best.head_id"), "kept": F.col("is_head") & (F.col("page") == F.col("best.page"))})
+        .withColumns({"keep_id": F.col("best.head_id"), "kept": is_best})
     )
     settled = index.entries.where(F.col("pages") == 1).withColumns(
         {"keep_id": F.col("head_id"), "group_size": F.col("copies"), "kept": F.col("is_head")}

@@ -49,7 +49,8 @@ class RoundRobin:
         """The tokens that each queue (column) has given after so many rounds (row): its credit less its deficit."""
         totals, credits = self._dry_points()
         earned = np.interp(rounds * self.window, totals, credits)[:, None] * self.weights
-        return np.where((rounds * self.window >= totals[-1])[:, None], self.sizes, np.minimum(earned, self.sizes)).astype(np.int64)
+        earned[rounds * self.window >= totals[-1]] = np.inf
+        return np.minimum(earned, self.sizes).astype(np.int64)
 
     def round_of(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The round that serves the token at a position of a queue, give or take one for rounding."""
@@ -159,7 +160,8 @@ def _cut_pieces(docs: pa.RecordBatch, schedule: RoundRobin) -> Columns:
     turn_starts, turn_ends, from_others = schedule.turns(queues[doc], ranges(first_rounds, round_counts))
     # From here on, places count in the stream of all served tokens.
     origins = positions[doc] + from_others
-    starts, ends = np.maximum(turn_starts + from_others, origins), np.minimum(turn_ends + from_others, origins + sizes[doc])
+    starts = np.maximum(turn_starts + from_others, origins)
+    ends = np.minimum(turn_ends + from_others, origins + sizes[doc])
 
     window = schedule.window
     sequence_counts = np.where(starts < ends, (ends - 1) // window - starts // window + 1, 0)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.llm import exact_dedup, packing, simhash, warc
+from opsmetrics.llm import exact_dedup, neighbours, packing, pieces, quality, simhash, suffix_dedup, toxicity, warc
 from opsmetrics.llm.corpus import read_corpus_table
+from opsmetrics.llm.pii.candidates import KINDS
+from opsmetrics.llm.pii.examples import synthetic_examples
+from opsmetrics.llm.pii.model import fit_detector
+from opsmetrics.llm.pii.redaction import find_pii
 from opsmetrics.session import shared_folder
 from opsmetrics.sources.files import Files
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -20,6 +26,38 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and toxic spans. A third of the ids is ``held_out``: their labels are never read."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = toxicity.fit_toxicity(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's base spans of personal data, counted by kind and as a digest, and all of its spans as text."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["is_base"])
+    found = find_pii(read_corpus_table(spark, folder, "documents"), fit_detector(synthetic_examples(spark)))
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight against those labelled good, and whether resampling keeps it."""
+    docs, labels = (read_corpus_table(spark, folder, table) for table in ("documents", "labels"))
+    resampler, size = quality.resampler_for_labels(docs, labels)
+    return resampler.report(size)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id that stays for its text, and the number of its copies."""
     return exact_dedup.find_copies(read_corpus_table(spark, folder, "documents"))
@@ -30,6 +68,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.find_near_copies(read_corpus_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when repeats of 200 bytes or more are removed, and a digest of what is left."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, folder, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page in the shared folder, and describe the records as they are read back through the index."""
     archive = Files(spark).temporary_folder(shared_folder(spark))
@@ -43,12 +92,26 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     docs = read_corpus_table(spark, folder, "documents")
     return with_checksums(packing.pack(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))).drop("ids")
 
 
+def dropout_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids under a merge dropout of 0.1, and a digest of what they decode to."""
+    docs = read_corpus_table(spark, folder, "documents")
+    encoded = pieces.encode(docs, tokenizer_path(PIECE_TOKENIZER, tokenizer_dir), dropout=0.1, verify=True)
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), digest, "lossless")
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

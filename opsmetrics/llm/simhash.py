@@ -100,15 +100,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, grids: Gri
         return map_tasks(points.select("fingerprint").distinct(), place, "cell long, fingerprint long, resides boolean")
 
     sample = fingerprints.where(F.pmod(F.hash("fingerprint"), CROWD_SAMPLING) == 0)
-    crowds = placed(sample).groupBy("cell").agg(F.ceil(F.count("*") * 2 * CROWD_SAMPLING / grids.tile_points).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
+    # A crowded cell is cut into parts of half a tile, and every two parts make a tile.
+    halves = F.ceil(F.count("*") * CROWD_SAMPLING * 2 / grids.tile_points)
+    crowds = placed(sample).groupBy("cell").agg(halves.alias("parts"))
+    parts, point = F.coalesce("parts", F.lit(1)), F.struct("fingerprint", "resides")
     own_part = F.pmod(F.xxhash64("fingerprint"), parts)
     tiles = (
         placed(fingerprints)
         .join(crowds.where(F.col("parts") > 2), "cell", "left")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .groupBy("cell", F.least(own_part, "other_part"), F.greatest(own_part, "other_part"))
-        .agg(F.collect_list(F.struct("fingerprint", "resides")).alias("points"), F.bool_or("resides").alias("inhabited"))
+        .agg(F.collect_list(point).alias("points"), F.bool_or("resides").alias("inhabited"))
         .where(F.col("inhabited") & (F.size("points") > 1))
     )
     return map_tasks(tiles.select("points"), partial(_link_tiles, max_distance=max_distance), "a long, b long")

@@ -63,7 +63,9 @@ def map_slices(
     return map_tasks(df, lambda batches: map(work, slices(batches, sized_by, max_bytes)), ddl)
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterable[Columns]], ddl: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterable[Columns]], ddl: str
+) -> DataFrame:
     """Pass each group to ``work`` as one table. The caller sees to it that groups are bounded."""
     ship_package(df.sparkSession)
     schema = arrow_schema(ddl)

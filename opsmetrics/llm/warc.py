@@ -30,7 +30,9 @@ from opsmetrics.llm.corpus import shuffle_partitions, text_bytes, with_group_min
 from opsmetrics.llm.tasks import Columns, map_groups, map_tasks
 from opsmetrics.sources.files import Files
 
-INDEX_SCHEMA = "page_id long, url string, record_type string, payload_digest string, file string, offset long, length long"
+INDEX_SCHEMA = (
+    "page_id long, url string, record_type string, payload_digest string, file string, offset long, length long"
+)
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string,"
     " payload binary"
@@ -53,7 +55,7 @@ def write_archive(
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new archive, and return its index.
 
     Among equal payloads of at least ``min_revisit_bytes``, the smallest page id is the ``response`` and the others
-    ``revisit`` it. A file is closed soon after it has ``file_bytes``. ``captured_at`` dates the records, by default now.
+    ``revisit`` it. Files grow to about ``file_bytes``. ``captured_at`` dates the records, by default now.
 
     A null page has an empty payload, and a long one is stored whole. A null URL becomes ``about:blank`` in the record,
     and blanks and control characters are percent-encoded there; the index keeps the URL as given. A null id revisits
@@ -118,7 +120,8 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int
                 for page in pages.to_pylist():
                     kind = "response" if page["refers_to"] is None else "revisit"
                     member = gzip.compress(_format_record(page, kind, date), compresslevel=1, mtime=0)
-                    entries.append((page["page_id"], page["url"], kind, page["payload_digest"], name, file.tell(), len(member)))
+                    place = name, file.tell(), len(member)
+                    entries.append((page["page_id"], page["url"], kind, page["payload_digest"], *place))
                     file.write(member)
                 yield map(list, zip(*entries))
                 if file.tell() >= file_bytes:
