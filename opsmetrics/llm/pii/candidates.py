@@ -80,7 +80,7 @@ GENERATORS = (
     Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _valid_ip),
     Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9]){12,}+", _valid_card),
     Generator("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _valid_phone),
-    # Spelt-out addresses, IPv6, four groups of four among other digits, and numbers without a country code.
+    # Spelt-out addresses, IPv6, four groups of four among other digits, and phone numbers in local notations.
     Generator(
         "email",
         r"[\[(][Aa][Tt][\])]",
@@ -88,7 +88,12 @@ GENERATORS = (
     ),
     Generator("ip", ":[0-9A-Fa-f]{0,4}:", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}+[0-9a-f]{1,4}+(?![\w:])"),
     Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ ./-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
-    Generator("phone", "[0-9]", r"(?<![\w+])\(?[0-9][ ()./0-9-]{5,18}[0-9](?!\w)"),
+    Generator(
+        "phone",
+        "[0-9]",
+        r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?"
+        r"(?:0[0-9](?:[ .][0-9]{2}){4}|(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)?[0-9]{3}[ .-]?[0-9]{3,5})(?!\w)",
+    ),
 )
 
 

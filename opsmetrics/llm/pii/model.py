@@ -68,10 +68,11 @@ def _labelled_candidates(annotated: DataFrame) -> DataFrame:
     candidate, kind_name = F.col("candidate"), F.lit(list(KINDS))[F.col("candidate.kind")]
     start, end = in_code_points(candidate["start"]), in_code_points(candidate["end"])
     is_span = F.exists("spans", lambda s: (s["kind"] == kind_name) & (s["start"] == start) & (s["end"] == end))
-    is_within = F.exists("spans", lambda s: (s["start"] <= start) & (s["end"] >= end))
+    around = F.filter("spans", lambda s: (s["start"] <= start) & (s["end"] >= end))
+    is_part = F.exists(around, lambda s: s["end"] - s["start"] > end - start)
     return (
         texts.withColumn("candidate", F.explode_outer("candidates"))
-        .where(~candidate["is_base"] & (is_span | ~is_true(is_within)))
+        .where(~candidate["is_base"] & (is_span | ~is_true(is_part)))
         .groupBy(
             (F.pmod(F.xxhash64("text"), CALIBRATION_FOLD) == 0).alias("held_out"),
             candidate["kind"].alias("kind"),
