@@ -37,7 +37,7 @@ class Chains:
 
 @dataclass(frozen=True)
 class ChainCrf:
-    """The ``weights`` that ``features`` give to tag 1, and ``transitions[previous, next]``. Tag 0 precedes a chain."""
+    """Tag 1 scores the ``weights`` of its ``features`` and ``transitions[previous tag]``. Tag 0 precedes a chain."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -58,27 +58,27 @@ def fit_crf(chains: Chains, tags: np.ndarray, penalty: float = 0.1, min_tagged_s
     """
     features = _select_features(chains, tags, min_tagged_share)
     if not len(features):
-        return ChainCrf(features, np.zeros(0), np.array([[0.0, -30.0]] * 2))
+        return ChainCrf(features, np.zeros(0), np.full(2, -30.0))
     numbers = _feature_numbers(features, chains)
     telling = (numbers >= 0).any(axis=1)[chains.words] | tags | chains.opens
     kept = np.flatnonzero(np.convolve(telling, np.ones(2 * CONTEXT_TOKENS + 1, bool))[CONTEXT_TOKENS:-CONTEXT_TOKENS])
     counts = np.diff(kept, append=len(tags))
     numbers, opens, tags = numbers[chains.words[kept]], chains.opens[kept], tags[kept]
-    observed = np.bincount(2 * (np.roll(tags, 1) & ~opens) + tags, counts, 4)
+    observed = np.bincount((np.roll(tags, 1) & ~opens)[tags], minlength=2)
     token, column = np.nonzero(numbers >= 0)
     feature = numbers[token, column]
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         scores = np.bincount(token, parameters[feature], len(kept))
-        steps = step_matrices(scores, opens, parameters[-4:].reshape(2, 2))
+        steps = step_matrices(scores, opens, parameters[-2:])
         forward, backward = forward_backward(steps)
         before = np.where(opens, [[1.0], [0.0]], np.roll(forward, 1, axis=1))
         pairs = before[:, None] * steps * backward
-        pairs *= counts / pairs.sum(axis=(0, 1))
-        of_weights = np.bincount(feature, (tags - pairs[:, 1].sum(axis=0))[token], len(features))
-        return np.append(of_weights, observed - pairs.sum(axis=2).ravel()) - penalty * parameters
+        expected = pairs[:, 1] * (counts / pairs.sum(axis=(0, 1)))
+        of_weights = np.bincount(feature, (tags - expected.sum(axis=0))[token], len(features))
+        return np.append(of_weights, observed - expected.sum(axis=1)) - penalty * parameters
 
-    parameters, last_signs = np.zeros((2, len(features) + 4))
+    parameters, last_signs = np.zeros((2, len(features) + 2))
     strides = np.full(len(parameters), 0.1)
     for _ in range(TRAINING_STEPS):
         signs = np.sign(gradient(parameters))
@@ -86,14 +86,14 @@ def fit_crf(chains: Chains, tags: np.ndarray, penalty: float = 0.1, min_tagged_s
         strides = np.minimum(strides * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1.0)
         last_signs = np.where(agreement < 0, 0, signs)
         parameters += strides * last_signs
-    return ChainCrf(features, parameters[:-4], parameters[-4:].reshape(2, 2))
+    return ChainCrf(features, parameters[:-2], parameters[-2:])
 
 
 def step_matrices(scores: np.ndarray, opens: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The potentials ``[previous tag, tag, token]``. A sequence's first token does not see the tag before it."""
-    steps = np.repeat(np.exp(transitions)[:, :, None], len(scores), axis=2)
-    steps[:, 1] *= np.exp(scores)
-    steps[1][:, opens] = steps[0][:, opens]
+    steps = np.ones((2, 2, len(scores)))
+    steps[:, 1] = np.exp(transitions)[:, None] * np.exp(scores)
+    steps[1, 1, opens] = steps[0, 1, opens]
     return steps
 
 
