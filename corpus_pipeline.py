@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.llm import exact_dedup, packing, quality, simhash
-from opsmetrics.llm.corpus import read_corpus_table
+from opsmetrics.llm.corpus import read_corpus_table, unused_name
 from opsmetrics.llm.pii.examples import synthetic_examples
 from opsmetrics.llm.pii.model import fit_detector
 from opsmetrics.llm.pii.redaction import redact
 from opsmetrics.llm.queries import WORD_TOKENIZER, tokenizer_path, with_checksums
+from opsmetrics.operators.rows import update_where
 from opsmetrics.session import snapshot
 
 
@@ -36,8 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and set ``n_chars`` to the length of the text. Every row stays."""
-    return redact(docs, fit_detector(synthetic_examples(spark))).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks, and measure ``n_chars`` anew where a text changes. Every row stays."""
+    before = unused_name(docs, "hash_before")
+    redacted = redact(docs.withColumn(before, F.xxhash64("text")), fit_detector(synthetic_examples(spark)))
+    return update_where(redacted, F.xxhash64("text") != F.col(before), {"n_chars": F.length("text")}).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
