@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import ColumnOrName, is_true, or_zero
 from opsmetrics.functions.dates import to_day
+from opsmetrics.operators.rows import union_all
 from opsmetrics.sources.files import Files
 
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 BROADCAST_MAX_FILES = 64
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows that do not come from files are sized as they lie in memory, where an id or a name takes up to TEXT_BYTES.
+BROADCAST_MAX_MEMORY = 64 * 1024 * 1024
+TEXT_BYTES = 32
 
 
 def broadcast_if_small(dimension: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
@@ -26,16 +29,13 @@ def broadcast_if_small(dimension: DataFrame, max_bytes: int = BROADCAST_MAX_BYTE
     A larger one, or one that does not come from files, is returned as it is and joined by shuffle.
     The dimension may be filtered and aggregated, but should not have many more rows than its files.
     """
-    paths = dimension.inputFiles()
-    if not 0 < len(paths) <= BROADCAST_MAX_FILES:
-        return dimension
-    files = Files(dimension.sparkSession)
-    return F.broadcast(dimension) if sum(map(files.size_of_uri, paths)) <= max_bytes else dimension
+    return F.broadcast(dimension) if _files_fit(dimension, max_bytes) else dimension
 
 
 def broadcast_if_few(df: DataFrame, rows: float) -> DataFrame:
-    """Mark narrow rows for broadcast if ``rows``, their measured number or a bound on it, allows."""
-    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+    """Mark rows of ids and numbers for broadcast if ``rows``, their measured number, times their width allows."""
+    width = 8 + sum(TEXT_BYTES if data_type == "string" else 8 for _, data_type in df.dtypes)
+    return F.broadcast(df) if rows * width <= BROADCAST_MAX_MEMORY else df
 
 
 def lookup_join(df: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -77,6 +77,29 @@ def salted_join(crowded: DataFrame, other: DataFrame, keys: Sequence[str], salts
     return join_groups(copies, salted, [*keys, "_salt"]).drop("_salt")
 
 
+def spread_lookup(
+    df: DataFrame, stored: DataFrame, key: str, further_keys: Sequence[str] = (), also: Column | None = None
+) -> DataFrame:
+    """A left ``join_groups`` to a table in files, where ``key`` may be hot, or null and so without a match.
+
+    A small table is broadcast. Otherwise rows with a null key go around the shuffle, and each key that would fill
+    more than half a task is salted by its share of the rows. No task dominates, even without adaptive execution.
+    """
+    keys, matchable = [key, *further_keys], stored.where(F.isnotnull(key))
+    if _files_fit(stored, BROADCAST_MAX_BYTES):
+        return join_groups(df, F.broadcast(matchable), keys, "left", also)
+
+    known, half_tasks = df.where(F.isnotnull(key)), 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = known.groupBy(key).count()
+    salts = sizes.select(key, F.ceil(F.col("count") * half_tasks / sizes.agg(F.sum("count")).scalar()).alias("_salts"))
+    # Fewer than ``half_tasks`` keys can have so large a share.
+    hot, own_salts = F.broadcast(salts.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
+    salted = known.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*df.columns), own_salts))
+    copied = matchable.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    joined = join_groups(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], "left", also)
+    return union_all(df.where(F.isnull(key)), joined.drop("_salt"))
+
+
 def effective_join(
     df: DataFrame,
     spans: DataFrame,
@@ -136,3 +159,8 @@ def null_aware_in(
         .withColumns({name: verdict, size: or_zero(size)})
         .drop("_matched", "_has_null")
     )
+
+
+def _files_fit(df: DataFrame, max_bytes: int) -> bool:
+    paths = df.inputFiles()
+    return 0 < len(paths) <= BROADCAST_MAX_FILES and sum(map(Files(df.sparkSession).size_of_uri, paths)) <= max_bytes

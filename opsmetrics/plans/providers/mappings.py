@@ -14,12 +14,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsmetrics.functions.columns import is_true, or_zero
-from opsmetrics.operators.joins import broadcast_if_few, join_groups, resolve_once, salted_join
+from opsmetrics.functions.columns import is_true
+from opsmetrics.operators.joins import join_groups, lookup_join, resolve_once, salted_join, spread_lookup
+from opsmetrics.operators.rows import union_all
+from opsmetrics.session import snapshot
 
 PROVIDER, PARENT = "billing_provider_id", "parent_provider_id"
 
-# A provider whose links lead to more spans than this has too many periods to search for every charge.
+# A provider whose links lead to more spans than this is crowded: it has too many periods to search for every charge.
 MAX_SPANS_PER_PROVIDER = 128
 
 
@@ -39,9 +41,9 @@ def as_of_posting(
 ) -> DataFrame:
     """Left-join to each charge the answer for its billing provider and ``post_date``.
 
-    An answer changes only when one of the provider's spans begins or ends. So it is normally worked out
-    once per such period, from the mappings alone, and broadcast if their measured size allows. If some
-    provider reaches very many spans, it is worked out once per day that has charges, for each hop apart.
+    An answer changes only when one of the provider's spans begins or ends. So it is worked out once per
+    such period, from the mappings alone. For a crowded provider, and for that one only, the periods are
+    the single days on which it has charges. All answers go into one table, which the charges meet once.
 
     Args:
         charges: rows with a billing provider, a ``post_date`` and the ``conditions``.
@@ -51,36 +53,31 @@ def as_of_posting(
         combine: given the parents' answers and some key columns, aggregates them into the provider's.
         conditions: further columns of a charge on which its answer depends.
     """
-    keys = [PROVIDER, *conditions]
-    most_spans, most_answers = _mapping_size(parents, spans, keys)
-    if most_spans > MAX_SPANS_PER_PROVIDER:
-
-        def answer_days(days: DataFrame) -> DataFrame:
-            linked = salted_join(parents, days, keys)
-            return combine(resolve_once(linked, [PARENT, "post_date", *conditions], ask_parent), days.columns)
-
-        return resolve_once(charges, [*keys, "post_date"], answer_days)
+    keys, day = [PROVIDER, *conditions], F.col("post_date")
+    crowded = snapshot(_crowded_providers(parents, spans))
+    periods = _steady_periods(lookup_join(parents, crowded, PROVIDER, "left_anti"), spans, keys)
+    days = lookup_join(charges, crowded, PROVIDER, "left_semi").select(*keys, day, day.alias("own_day")).distinct()
+    asked = union_all(
+        ask_parent(join_groups(periods, parents, keys)),
+        resolve_once(salted_join(parents, days, keys), [PARENT, "post_date", *conditions], ask_parent),
+    )
+    answers = snapshot(combine(asked, [*periods.columns, "own_day"]).withColumnRenamed("post_date", "since"))
 
-    periods = _steady_periods(parents, spans, keys)
-    answers = combine(ask_parent(join_groups(periods, parents, keys)), periods.columns)
-    answers = broadcast_if_few(answers.withColumnRenamed("post_date", "since"), most_answers)
-    day, since = F.col("post_date"), F.col("since")
-    in_period = (since.isNull() | (day >= since)) & ~is_true(day >= F.col("until"))
-    return join_groups(charges, answers, keys, "left", also=in_period).drop("since", "until")
+    asking = lookup_join(charges, crowded, PROVIDER).withColumn("own_day", F.when(F.col("is_crowded"), day))
+    in_period = (F.isnull("since") | (day >= F.col("since"))) & ~is_true(day >= F.col("until"))
+    answered = spread_lookup(asking.drop("is_crowded"), answers, PROVIDER, [*conditions, "own_day"], also=in_period)
+    return answered.drop("own_day", "since", "until")
 
 
-def _mapping_size(parents: DataFrame, spans: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
-    """The most spans that one provider reaches, and a bound on the rows of all periods' answers."""
-    reached = F.col("reached")
-    # The first and the last period have one answer each, and those between at most one per span.
-    most_answers = 2 + (2 * reached - 1) * reached
+def _crowded_providers(parents: DataFrame, spans: DataFrame) -> DataFrame:
     per_parent = spans.where(F.isnotnull(PARENT)).groupBy(PARENT).count()
     return (
-        join_groups(parents, per_parent, [PARENT], "left")
-        .groupBy(*keys)
-        .agg(F.sum(F.coalesce("count", F.lit(1))).cast("double").alias("reached"))
-        .agg(or_zero(F.max(reached)), or_zero(F.sum(most_answers)))
-        .first()
+        join_groups(parents, per_parent, [PARENT])
+        .groupBy(PROVIDER, PARENT)
+        .agg(F.max("count").alias("spans"))
+        .groupBy(PROVIDER)
+        .agg((F.sum("spans") > MAX_SPANS_PER_PROVIDER).alias("is_crowded"))
+        .where("is_crowded")
     )
 
 

@@ -11,6 +11,7 @@ from opsmetrics.config import Site
 from opsmetrics.plans.providers import mappings
 from opsmetrics.plans.providers.identities import identity_clusters, root_providers
 from opsmetrics.plans.providers.practices import assign_practices, with_practice_shares
+from opsmetrics.session import snapshot
 from opsmetrics.specs import spec_sql
 from tests.odd_tables import odd_records
 from tests.support import assert_matches_sql, records, rows_of, write_sources
@@ -122,6 +123,25 @@ def test_a_parent_with_very_many_spans_loses_none_of_them(spark, tmp_path, name)
     assert_matches_sql(QUERIES[name](spark, folder), spec_sql(name), folder)
 
 
+def test_a_provider_with_ten_thousand_spans_does_not_change_how_the_others_are_looked_up(sources, monkeypatch):
+    days = [date(2000, 1, 1) + timedelta(days=offset) for offset in range(10_000)]
+    spans = [("a", "P", 1, "2024-01-01", "2024-01-31"), *(("b", "Q", day.day, day, day) for day in days)]
+    tables = sources(
+        provider_links=records(LINK, ("a", "P"), ("b", "Q")),
+        practice_providers=records(SPAN, *spans),
+        billing_transactions=records(CHARGE, (1, "a", None, "2024-01-09"), (2, "b", None, "2024-01-09")),
+    )
+    stored = []
+    monkeypatch.setattr(mappings, "snapshot", lambda df: stored.append(snapshot(df)) or stored[-1])
+    assert rows_of(assign_practices(tables), "transaction_id", "practice_id") == [(1, 1), (2, 9)]
+    assert rows_of(stored[-1], "billing_provider_id", "own_day", "until") == [
+        ("a", None, None),
+        ("a", None, "2024-01-01"),
+        ("a", None, "2024-02-01"),
+        ("b", "2024-01-09", None),
+    ]
+
+
 def test_roots_follow_the_smallest_other_parent_while_identities_follow_every_link(sources):
     links = records(LINK, ("a", "a"), ("a", "c"), ("a", "b"), ("b", "b"), ("x", "y"), ("y", "x"), ("z", None))
     owed = records("billing_provider_id ar_amount_active", ("a", 1), ("c", 2), ("c", -9), ar_history_date="2024-06-30")
