@@ -1,13 +1,12 @@
 """Work on rows in order, within groups that may be too large for one task.
 
-A plain window sends each group to a single task. The operators here use one only if all groups were
-measured to be small. Otherwise they sort the rows and cut them into blocks of neighbours.
+A plain window sends each group to a single task. The operators here use one for the small groups. In
+the same lazy plan, the rows of the large groups alone are sorted and cut into blocks of neighbours.
 Blocks are processed side by side, and only their outermost rows meet to pass results from one to the next.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import ColumnOrName, or_zero
+from opsmetrics.operators.joins import join_groups
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# The largest group that is left to a single task.
+# A group with more rows than this is cut into blocks.
 MAX_GROUP_ROWS = 20_000
+# Bounds the list of such groups, which is broadcast. Any further ones stay whole; each holds a tiny share of the rows.
+MAX_CUT_GROUPS = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,24 +31,15 @@ class Timeline:
     """The rows of each group in a total order.
 
     Attributes:
+        source: the table from which the rows are made. Its group sizes decide how the work is spread,
+            never the result.
         keys: the columns that make a group.
         order: the order of a group's rows; it must leave no ties.
-        block_rows: the size of a block, or None to leave groups whole. It decides how the work is spread,
-            never the result.
     """
 
+    source: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
-    block_rows: int | None
-
-    @classmethod
-    def sized_for(cls, source: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Timeline:
-        """A timeline that uses blocks only if ``source``, from which the rows will be made, has a large group.
-
-        The square root of that group's size keeps both its blocks and the number of them small.
-        """
-        largest = source.groupBy(*keys).count().agg(or_zero(F.max("count"))).first()[0]
-        return cls(keys, order, math.isqrt(largest) if largest > MAX_GROUP_ROWS else None)
 
     def window(self, *within: ColumnOrName) -> WindowSpec:
         """An ordered window over the rows of a group that agree on ``within``."""
@@ -56,12 +49,10 @@ class Timeline:
 def with_next(df: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """Add ``next``: a struct with the given columns of the group's following row; null on its last row."""
     following = F.lead(F.struct(*columns))
-    if timeline.block_rows is None:
-        return df.withColumn("next", following.over(timeline.window()))
     inside, across = timeline.window("_block"), _across_blocks(timeline, F.col("_is_edge"))
-    return (
-        _in_blocks(df, timeline)
-        .withColumns({"next": following.over(inside), "_number": F.row_number().over(inside)})
+    whole, in_blocks = _cut_large_groups(df, timeline)
+    return whole.withColumn("next", following.over(timeline.window())).unionByName(
+        in_blocks.withColumns({"next": following.over(inside), "_number": F.row_number().over(inside)})
         .withColumn("_is_edge", (F.col("_number") == 1) | F.col("next").isNull())
         .withColumn("next", F.coalesce("next", following.over(across)))
         .drop("_block", "_number", "_is_edge")
@@ -82,9 +73,6 @@ def with_history(df: DataFrame, timeline: Timeline, value: Column | None = None)
             "previous": F.last(value, ignorenulls=True).over(window.rowsBetween(*EARLIER_ROWS)),
         }
 
-    if timeline.block_rows is None:
-        return df.withColumns(history_in(timeline.window()))
-
     # The last row of each block learns what the other blocks hold, and then tells its own block.
     is_last = F.col("_is_last")
     inside, across = timeline.window("_block"), _across_blocks(timeline, is_last)
@@ -94,9 +82,9 @@ def with_history(df: DataFrame, timeline: Timeline, value: Column | None = None)
         "_value_before": F.last(F.coalesce(value, "previous"), ignorenulls=True).over(earlier_blocks),
         "group_size": F.sum("position").over(across.rowsBetween(*ALL_ROWS)),
     }
-    return (
-        _in_blocks(df, timeline)
-        .withColumns(history_in(inside))
+    whole, in_blocks = _cut_large_groups(df, timeline)
+    return whole.withColumns(history_in(timeline.window())).unionByName(
+        in_blocks.withColumns(history_in(inside))
         .withColumn("_is_last", F.col("position") == F.col("group_size"))
         .withColumns({name: F.when(is_last, column) for name, column in learned.items()})
         .withColumns({name: F.last(name).over(inside.rowsBetween(*ALL_ROWS)) for name in learned})
@@ -116,10 +104,18 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k:
     return numbered.where(F.col(rank) <= k)
 
 
-def _in_blocks(df: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``_block``. A distributed sort cuts by range of key and order, so it spreads a large group too."""
-    in_order = df.orderBy(*timeline.keys, *timeline.order)
-    return in_order.withColumn("_block", F.floor(F.monotonically_increasing_id() / timeline.block_rows))
+def _cut_large_groups(df: DataFrame, timeline: Timeline) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that stay whole, and those of the large groups with their ``_block``.
+
+    A distributed sort cuts by range of key and order, so it spreads a large group. Blocks as long as the square
+    root of the group keep both their size and their number small. Without large groups, Spark drops that branch.
+    """
+    keys = timeline.keys
+    sizes = timeline.source.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MAX_GROUP_ROWS)
+    large = F.broadcast(sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_CUT_GROUPS))
+    block = F.floor(F.monotonically_increasing_id() / F.floor(F.sqrt("_rows")))
+    in_blocks = join_groups(df, large, keys).orderBy(*keys, *timeline.order).withColumn("_block", block)
+    return join_groups(df, large, keys, "left_anti"), in_blocks.drop("_rows")
 
 
 def _across_blocks(timeline: Timeline, is_envoy: Column) -> WindowSpec:

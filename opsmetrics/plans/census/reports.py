@@ -125,7 +125,7 @@ def bed_stays(room_census: DataFrame) -> DataFrame:
     """
     entries = _known_occupants(room_census)
     stays = consecutive_days(entries, ["visit_id", "bed_name"], "census_date")
-    in_order = Timeline.sized_for(entries, ["visit_id"], ["first_date", "bed_name"])
+    in_order = Timeline(entries, ["visit_id"], ["first_date", "bed_name"])
     return with_history(stays, in_order).select(
         "visit_id",
         "bed_name",

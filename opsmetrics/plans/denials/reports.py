@@ -132,7 +132,7 @@ def repeat_chains(denials: DataFrame) -> DataFrame:
     """
     charge, denial = "charge_transaction_id", ["bdc_id", "denial_post_date", "reason_code_id"]
     linked = denials.where(F.col(charge).isNotNull()).select(charge, *denial, "first_denial_flag")
-    chain = Timeline.sized_for(linked, [charge], [F.asc_nulls_last("denial_post_date"), "bdc_id"])
+    chain = Timeline(linked, [charge], [F.asc_nulls_last("denial_post_date"), "bdc_id"])
     ordered = with_history(linked, chain, F.struct(*denial))
     is_first = F.col("position") == 1
     flag_agrees = F.when(is_first, ci_in("first_denial_flag", "Y")).otherwise(ci_in("first_denial_flag", "N"))

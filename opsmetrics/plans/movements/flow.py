@@ -77,7 +77,7 @@ def bed_turnovers(events: DataFrame, rooms: DataFrame) -> DataFrame:
         .select("room_id", F.col("event_datetime").alias("at"), is_event(*filling).alias("fills"))
     )
     # In one instant a bed is vacated before it is filled, and several events of one kind act as one.
-    in_order = Timeline.sized_for(moves, ["room_id"], ["at", "fills"])
+    in_order = Timeline(moves, ["room_id"], ["at", "fills"])
     gap = minutes_between("at", "next.at")
     per_room = (
         with_next(moves.distinct(), in_order, ["at", "fills"])

@@ -71,7 +71,7 @@ def readmissions(accounts: DataFrame, events: DataFrame, within_days: int = 30)
         F.struct(F.col("discharged_at").alias("at"), F.lit(True).alias("is_discharge")),
     )
     is_discharge = F.col("is_discharge")
-    backwards = Timeline.sized_for(known, ["patient_id"], [F.desc("at"), F.desc("is_discharge"), F.desc("visit_id")])
+    backwards = Timeline(known, ["patient_id"], [F.desc("at"), F.desc("is_discharge"), F.desc("visit_id")])
     timeline = with_history(
         visits.select("visit_id", "patient_id", F.inline(moments)).where(F.col("at").isNotNull()),
         backwards,
@@ -108,7 +108,7 @@ def leave_intervals(events: DataFrame) -> DataFrame:
         .select("event_id", "visit_id", "event_datetime", label_map("event_subtype", endings).alias("ending"))
         .distinct()
     )
-    in_order = Timeline.sized_for(relevant, ["visit_id"], ["event_datetime", "event_id"])
+    in_order = Timeline(relevant, ["visit_id"], ["event_datetime", "event_id"])
     return (
         with_next(marks, in_order, ["event_datetime", "ending"])
         .where(F.col("ending") == endings[LEAVE_OUT])

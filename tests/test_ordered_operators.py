@@ -53,11 +53,12 @@ def span_frame(spark, spans):
     return frame(spark, "k int, a date, b date", *[(key, day(a), day(b)) for key, a, b in spans])
 
 
-@pytest.mark.parametrize("block_rows", [None, 1, 4])
+@pytest.mark.parametrize("max_group_rows", [1000, 0, 4])
 @given(rows=VALUED_ROWS)
-def test_neighbours_and_positions_do_not_depend_on_the_blocks(spark, block_rows, rows):
+def test_neighbours_and_positions_do_not_depend_on_the_blocks(spark, monkeypatch, max_group_rows, rows):
+    monkeypatch.setattr(ordered, "MAX_GROUP_ROWS", max_group_rows)
     df = frame(spark, "n int, k int, v int", *[(n, *row) for n, row in enumerate(rows)])
-    timeline = Timeline(["k"], ["n"], block_rows)
+    timeline = Timeline(df, ["k"], ["n"])
     expected = []
     for n, (key, _) in enumerate(rows):
         group = [other for other, row in enumerate(rows) if row[0] == key]
