@@ -7,13 +7,16 @@ into a daylight-saving gap. The helpers here give the same answer in every zone.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import ColumnOrName, as_column
 
+# What the source systems store where a date is unknown.
+PLACEHOLDER_DATE = date(1900, 1, 1)
+
 
 def clock_literal(moment: datetime) -> Column:
     """The clock reading of ``moment`` as a constant."""
@@ -35,6 +38,12 @@ def day_start(column: ColumnOrName) -> Column:
     return to_day(column).cast("timestamp_ntz")
 
 
+def whole_seconds(column: ColumnOrName) -> Column:
+    """A timestamp without its fraction of a second."""
+    seconds_of_day = (as_column(column) - day_start(column)).cast("long")
+    return day_start(column) + seconds_of_day.cast("interval second")
+
+
 def is_midnight(column: ColumnOrName) -> Column:
     """Whether a timestamp is exactly the start of its day."""
     return as_column(column) == day_start(column)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.functions.aging import bucketize
 from opsmetrics.functions.amounts import total
-from opsmetrics.functions.dates import clock_text
+from opsmetrics.functions.dates import clock_text, whole_seconds
 from opsmetrics.operators.joins import day_join
 from opsmetrics.plans.loading import as_metric, replace_metric, reporting_failure, run_tag
 from opsmetrics.plans.providers.practices import with_practice_shares
@@ -53,7 +53,7 @@ def aging_metric_rows(
     """The metric rows of the snapshots in the window, or of all that are in the calendar.
 
     Rows are dated by the snapshot's month. ``report_group1`` is the age bucket, and ``report_group3``
-    the snapshot's time, which keeps the snapshots of a month apart. An amount counts once for every way
+    the snapshot's time in whole seconds, which keeps those of a month apart. An amount counts once for every way
     in which the provider mappings match it; ``load_checks.reconcile`` measures the effect.
     """
     items = open_items(tables["ar_history"])
@@ -62,7 +62,7 @@ def aging_metric_rows(
     values = (
         with_practice_shares(items, tables, site)
         .groupBy(
-            "ar_history_date",
+            whole_seconds("ar_history_date").alias("ar_history_date"),
             "data_source",
             "location_id",
             "department_id",

@@ -21,12 +21,11 @@ def balance_percentiles(ar_history: DataFrame, rank_error: float = 0.001) -> Dat
     Each is a value of the group whose rank is off by at most ``rank_error`` of the group's size.
     """
     quantiles = [percentile / 100 for percentile in PERCENTILES]
-    accuracy = math.ceil(1 / rank_error)
+    # Doubles would round large amounts, so whole cents are sketched. A KLL sketch of size k errs by under 4 / k.
+    cents = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), math.ceil(4 / rank_error))
 
     def amount_at(index: int) -> Column:
-        # The sketch holds doubles, which round an outlier of more than 15 digits, possibly out of range.
-        estimate, largest = F.col("amounts")[index], F.col("largest")
-        return F.when(estimate == largest.cast("double"), largest).otherwise(estimate.cast(AMOUNT))
+        return (F.col("cents")[index].cast("decimal(18,0)") / 100).cast(AMOUNT)
 
     return (
         open_items(ar_history)
@@ -34,13 +33,12 @@ def balance_percentiles(ar_history: DataFrame, rank_error: float = 0.001) -> Dat
         .groupBy("snapshot_date", "payer_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.max("amount").alias("largest"),
-            F.percentile_approx(F.col("amount").cast("double"), quantiles, accuracy).alias("amounts"),
-            F.percentile_approx("age", quantiles, accuracy).alias("ages"),
+            F.kll_sketch_get_quantile_bigint(cents, F.lit(quantiles)).alias("cents"),
+            F.percentile_approx("age", quantiles, math.ceil(1 / rank_error)).alias("ages"),
         )
         .withColumns({f"amount_p{p}": amount_at(index) for index, p in enumerate(PERCENTILES)})
         .withColumns({f"age_p{p}": F.col("ages")[index] for index, p in enumerate(PERCENTILES)})
-        .drop("largest", "amounts", "ages")
+        .drop("cents", "ages")
     )
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.amounts import ratio, total, total_or_zero
 from opsmetrics.functions.columns import is_true, or_zero
-from opsmetrics.functions.dates import days_between, month_start
+from opsmetrics.functions.dates import PLACEHOLDER_DATE, days_between, month_start, to_day
 from opsmetrics.operators.rows import names_that_hold
 from opsmetrics.plans.charges import is_active_charge, professional_charges
 from opsmetrics.plans.receivables.snapshots import latest_open_items
@@ -18,22 +18,29 @@ def charge_lag(transactions: DataFrame, late_after_days: int = 30) -> DataFrame:
 
     Receivables age from the day of service, so a late charge enters them in an old bucket. The percentiles
     are exact, and are read off a histogram of day counts. Charges posted before their service are left out.
+    Those with a missing or placeholder date of service count as ``undated_charges``, and nowhere else.
     """
     keys = ["post_month", "department_id"]
     lag, charges = F.col("lag"), F.col("posted")
     is_late = lag > late_after_days
+    served_on = F.when(to_day("date_of_service") > PLACEHOLDER_DATE, F.col("date_of_service"))
+
+    def count_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, charges)))
+
     return (
         professional_charges(transactions)
-        .withColumns({"post_month": month_start("post_date"), "lag": days_between("date_of_service", "post_date")})
-        .where(lag >= 0)
+        .withColumns({"post_month": month_start("post_date"), "lag": days_between(served_on, "post_date")})
+        .where(~is_true(lag < 0))
         .groupBy(*keys, "lag")
         .agg(F.count("*").alias("posted"), total("amount").alias("amount"))
         .groupBy(*keys)
         .agg(
-            F.sum(charges).alias("charges"),
+            count_where(lag.isNotNull()).alias("charges"),
+            count_where(lag.isNull()).alias("undated_charges"),
             F.percentile(lag, 0.5, charges).alias("lag_p50"),
             F.percentile(lag, 0.9, charges).alias("lag_p90"),
-            or_zero(F.sum(F.when(is_late, charges))).alias("late_charges"),
+            count_where(is_late).alias("late_charges"),
             total_or_zero("amount", where=is_late).alias("late_amount"),
         )
         .withColumn("late_share", ratio("late_charges", "charges"))

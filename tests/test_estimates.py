@@ -58,6 +58,13 @@ def test_a_largest_amount_with_more_digits_than_a_double_comes_back_exactly(sour
     assert rows_of(percentiles, "amount_p50", "amount_p99") == [(Decimal("0.07"), Decimal(huge))]
 
 
+def test_a_median_of_more_than_fifteen_digits_is_exact(sources):
+    amounts = ["0.07", "1234567890123456.71", "9999999999999999.99"]
+    balances = records("ar_amount_active", *zip(amounts), ar_history_date="2024-05-31", service_date_age=1)
+    percentiles = balance_percentiles(sources(ar_history=balances)["ar_history"])
+    assert rows_of(percentiles, "amount_p50") == [(Decimal(amounts[1]),)]
+
+
 def test_distinct_visits_are_within_five_percent_at_every_level(spark, folder):
     sql = spec_sql("exact_distinct_visits")
     exact = {row[:3]: row[3:] for row in run_sql(sql, folder).fetchall()}

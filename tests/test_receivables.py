@@ -195,10 +195,21 @@ def test_charge_lag_counts_from_the_day_of_service(sources):
         ("2024-02-29 08:00", 4),
         ("2024-04-01 00:00", 8),
         (None, 16),
+        ("1900-01-01 00:00", 32),
         post_date="2024-03-31",
         billing_type="PB",
         transaction_type="Charge",
         status="Active",
     )
     lag = ledger.charge_lag(sources(billing_transactions=charges)["billing_transactions"])
-    assert rows_of(lag, "charges", "lag_p50", "late_charges", "late_amount") == [(3, 30.0, 1, 4)]
+    assert rows_of(lag, "charges", "undated_charges", "late_charges", "late_amount") == [(3, 2, 1, 4)]
+    assert rows_of(lag, "lag_p50", "lag_p90") == [(30.0, pytest.approx(30.8))]
+
+
+def test_snapshots_within_one_second_share_their_metric_row(sources, warehouse):
+    times = [("2024-05-31 23:45:00", 10), ("2024-05-31 23:45:00.003", 20), ("2024-05-31 23:45:01.999", 40)]
+    tables = sources(ar_history=records("ar_history_date ar_amount_active", *times), calendar_days=calendar_records())
+    for load in (load_aging_metric, backfill_aging_metric, load_aging_metric):
+        load(tables, warehouse, JUNE_RUN)
+        stored = rows_of(warehouse.read(METRIC_VALUES), "report_group3", "metric_value")
+        assert stored == [("2024-05-31 23:45:00", 30), ("2024-05-31 23:45:01", 40)]
