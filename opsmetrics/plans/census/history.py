@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.config import DEFAULT_SITE, Site
@@ -59,11 +59,15 @@ CENSUS_HISTORY = TableSpec(
     sort_by=("room_id", "visit_id"),
 )
 
+_BED_COLUMNS = ("location_id", "room_id", "is_licensed")
+# A bed is held if it has occupants who all have a visit. Otherwise it is emptied if someone left, or else nameless.
+_HELD, _EMPTIED, _NAMELESS = range(3)
+
 
 def census_rows(
-    tables: Tables, days: Sequence[date], active_day: date | None, run_time: datetime, site: Site = DEFAULT_SITE
+    tables: Tables, days: Sequence[date], active_days: Sequence[date], run_time: datetime, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """The history rows of some days, computed together; only those of ``active_day`` are marked active.
+    """The history rows of some days, computed together; only those of ``active_days`` are marked active.
 
     On each day a bed has a row for every occupant who was not discharged, or a single one if it stands
     empty, and a row for every occupant of the day before who was discharged. If nobody has taken the bed
@@ -81,23 +85,26 @@ def census_rows(
         .distinct()
     )
     visits = _visit_lines(entries, tallies).where(F.col("census_date").isin(list(days)))
+    beds, states, state = census_beds(tables["rooms"], site), _bed_states(visits), F.col("state")
 
-    # Beds without entries are found apart, since an outer join could not spread a bed that has very many.
-    beds = census_beds(tables["rooms"], site)
+    # Rows without a visit can match no account and never repeat, so they are made apart, in their final shape.
     bed_days = beds.withColumn("census_date", F.explode(F.lit(list(days))))
-    vacant = bed_days.join(entries.select(*BED_DAY).distinct(), BED_DAY, "left_anti")
-    lines = (
-        join_groups(union_all(beds.join(visits, "bed_name"), vacant), _emptied_beds(visits), BED_DAY, "left")
-        .fillna(False, ["has_left", "is_emptied"])
-        .where(F.col("has_left") | ~F.col("is_emptied"))
+    anonymous = (
+        bed_days.join(states, BED_DAY, "left")
+        .where(state.isNull() | (state == _NAMELESS))
+        .select(composite_key("room_id", "census_date").alias("census_id"), "census_date", *_BED_COLUMNS)
+        .withColumns({"is_loa": F.lit(0), "is_discharge": F.lit(0), "census_count": F.lit(1)})
     )
+    named = beds.join(visits.where(F.isnotnull("visit_id")), "bed_name")
+    lines = join_groups(named, states.where(state != _HELD), BED_DAY, "left")
 
-    rows = with_care_names(_with_accounts(lines, tables["reg_accounts"]), tables["lookups"]).withColumns(
+    rows = union_all(with_care_names(_with_accounts(lines, tables["reg_accounts"]), tables["lookups"]), anonymous)
+    rows = rows.withColumns(
         {
             "data_source": F.lit(site.census_source),
             # The last tick of the evening before, on a clock that ticks about every three milliseconds.
             "census_midnight": day_start("census_date") - F.expr("INTERVAL 3 MILLISECONDS"),
-            "is_active": flag(F.col("census_date") == F.lit(active_day)),
+            "is_active": flag(F.col("census_date").isin(list(active_days))),
             "updated_datetime": clock_literal(run_time),
         }
     )
@@ -118,29 +125,32 @@ def _visit_lines(entries: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _emptied_beds(visits: DataFrame) -> DataFrame:
-    """The beds and days with a leaver, and then either no occupant or one without a visit."""
+def _bed_states(visits: DataFrame) -> DataFrame:
+    """The ``state`` of each bed and day that has an occupant or a leaver."""
     has_left = F.col("has_left")
     is_refilled = is_true(F.bool_and(F.when(~has_left, F.isnotnull("visit_id"))))
-    return visits.groupBy(*BED_DAY).agg((F.bool_or(has_left) & ~is_refilled).alias("is_emptied")).where("is_emptied")
+    state = F.when(is_refilled, _HELD).when(F.bool_or(has_left), _EMPTIED).otherwise(_NAMELESS)
+    return visits.groupBy(*BED_DAY).agg(state.alias("state"))
 
 
 def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Bed lines with their accounts' details, each distinct one once.
+    """Lines that name a visit, with their accounts' details, each distinct one once.
 
     The wide columns are added this late so that the earlier joins do not have to move them.
     """
     has_left, has_account = F.col("has_left"), F.col("has_account").isNotNull()
-    suffix = F.when(has_left & ~F.col("is_emptied"), "|d").otherwise("")
+    is_emptied = F.col("state").eqNullSafe(_EMPTIED)
+    suffix = F.when(has_left & ~is_emptied, "|d").otherwise("")
+    # An occupant without an account would only repeat the anonymous row that a nameless bed already has.
+    stays_listed = F.when(has_account, zero_or_null("discharges")).otherwise(~F.col("state").eqNullSafe(_NAMELESS))
     return (
-        lines.join(accounts.withColumn("has_account", F.lit(True)), "visit_id", "left")
-        .where(F.when(has_left, has_account).otherwise(~has_account | zero_or_null("discharges")))
+        lines.where(has_left | ~is_emptied)
+        .join(accounts.withColumn("has_account", F.lit(True)), "visit_id", "left")
+        .where(F.when(has_left, has_account).otherwise(stays_listed))
         .select(
             F.concat(composite_key("room_id", "census_date"), suffix).alias("census_id"),
             "census_date",
-            "location_id",
-            "room_id",
-            "is_licensed",
+            *_BED_COLUMNS,
             F.when(has_account, F.col("visit_id")).alias("visit_id"),
             "patient_id",
             "account_number",
@@ -153,7 +163,7 @@ def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
             flag(~has_left & ci_in("loa_status", "Y")).alias("is_loa"),
             flag(has_left).alias("is_discharge"),
             F.when(has_left, F.col("discharge_datetime")).alias("discharge_datetime"),
-            flag(~F.col("is_emptied")).alias("census_count"),
+            flag(~is_emptied).alias("census_count"),
         )
         .distinct()
     )
@@ -170,7 +180,7 @@ def load_census(tables: Tables, warehouse: Warehouse, run_time: datetime, site:
     with reporting_failure(f"The census load for {today}"):
         version = warehouse.table(CENSUS_HISTORY).replace_where(
             ours & (F.col("census_date") == today),
-            census_rows(tables, [today], today, run_time, site),
+            census_rows(tables, [today], [today], run_time, site),
             update=Update(ours & (F.col("census_date") == yesterday), {"is_active": F.lit(0)}),
             tag=run_tag(CENSUS_JOB, run_time),
         )
@@ -184,25 +194,31 @@ def backfill_census(tables: Tables, warehouse: Warehouse, run_time: datetime, si
     """Rebuild, in one step, every calendar day from the bed feed's first to its last."""
     with reporting_failure("The census backfill"):
         days = _listed(_covered_days(tables))
-        return _replace_days(tables, warehouse, days, max(days, default=None), run_time, site)
+        return _replace_days(tables, warehouse, days, days[-1:], run_time, site)
 
 
 def reload_late_days(
     tables: Tables, warehouse: Warehouse, run_time: datetime, lookback_days: int = 7, site: Site = DEFAULT_SITE
 ) -> Version:
-    """Rebuild the past days whose movements were entered late, on the run day or in the days before it.
+    """Rebuild the stored days whose movements were entered late, in the ``lookback_days`` up to the run day.
 
-    A day's census is taken that night, and so misses whatever is entered afterwards. Run this after the
-    daily load; it leaves the rebuilt days inactive, as that load leaves every past day.
+    A day's census is taken that night, and so misses whatever is entered afterwards. A rebuilt day keeps
+    its ``is_active``. Days that were never loaded are not filled, and all other days are left untouched.
     """
-    today = run_time.date()
-    happened, recorded = to_day("event_datetime"), to_day("recorded_datetime")
-    is_news = (happened < recorded) & recorded.between(today - timedelta(days=lookback_days), today)
+    today, ours = run_time.date(), F.col("data_source") == site.census_source
     with reporting_failure(f"The reload of late census days on {today}"):
-        late = tables["adt_events"].where((F.col("data_source") == site.census_source) & is_news)
-        late_days = late.select(happened.alias("calendar_date")).distinct()
+        late = tables["adt_events"].where(ours & entered_late(today, lookback_days))
+        late_days = late.select(to_day("event_datetime").alias("calendar_date")).distinct()
         days = _listed(_covered_days(tables).join(late_days, "calendar_date"))
-        return _replace_days(tables, warehouse, days, None, run_time, site)
+        stored = warehouse.table(CENSUS_HISTORY).read().where(ours & F.col("census_date").isin(days))
+        flags = dict(stored.groupBy("census_date").agg(F.max("is_active")).collect())
+        return _replace_days(tables, warehouse, sorted(flags), [day for day in flags if flags[day]], run_time, site)
+
+
+def entered_late(today: date, lookback_days: int) -> Column:
+    """Whether a movement was entered after its own day, on one of the ``lookback_days`` that end with today."""
+    recorded = to_day("recorded_datetime")
+    return (to_day("event_datetime") < recorded) & recorded.between(today - timedelta(days=lookback_days - 1), today)
 
 
 def _covered_days(tables: Tables) -> DataFrame:
@@ -217,14 +233,14 @@ def _listed(calendar: DataFrame) -> list[date]:
 
 
 def _replace_days(
-    tables: Tables, warehouse: Warehouse, days: list[date], active_day: date | None, run_time: datetime, site: Site
+    tables: Tables, warehouse: Warehouse, days: list[date], active_days: list[date], run_time: datetime, site: Site
 ) -> Version:
     history = warehouse.table(CENSUS_HISTORY)
     if not days:
         log.info("Census: no day to rebuild")
         return history.version()
     scope = (F.col("data_source") == site.census_source) & F.col("census_date").isin(days)
-    version = history.replace_where(scope, census_rows(tables, days, active_day, run_time, site))
+    version = history.replace_where(scope, census_rows(tables, days, active_days, run_time, site))
     log.info("Census of %d days, %s to %s: deleted %d rows", len(days), days[0], days[-1], version.deleted)
     log.info("Census of %d days, %s to %s: inserted %d rows", len(days), days[0], days[-1], version.inserted)
     return version

@@ -61,7 +61,7 @@ CASES = {
 
 @pytest.mark.parametrize(("yesterday", "today", "movements", "expected"), CASES.values(), ids=CASES)
 def test_the_rows_of_a_bed(one_bed, yesterday, today, movements, expected):
-    rows = history.census_rows(one_bed(yesterday, today, *movements), [TODAY], TODAY, night_of(11))
+    rows = history.census_rows(one_bed(yesterday, today, *movements), [TODAY], [TODAY], night_of(11))
     with_ids = [(f"R|2024-06-11{suffix}", *values) for suffix, *values in expected]
     assert rows_of(rows, "census_id", "visit_id", "is_discharge", "census_count") == with_ids
 
@@ -76,7 +76,7 @@ def test_a_bed_is_emptied_by_a_single_discharge_that_nobody_follows(one_bed, cas
 
 def test_a_visit_seen_in_two_places_has_a_row_for_each_tally(one_bed):
     movements = [("a", "Admit", None), ("a", "LOA In", "R"), ("a", "LOA In", "R")]
-    rows = history.census_rows(one_bed([], ["a"], *movements), [TODAY], TODAY, night_of(11))
+    rows = history.census_rows(one_bed([], ["a"], *movements), [TODAY], [TODAY], night_of(11))
     assert rows_of(rows, "is_admit", "is_loa_begin", "is_loa", "is_loa_return", "census_midnight") == [
         (0, 0, 1, 2, "2024-06-10 23:59:59.997000"),
         (1, 0, 1, 0, "2024-06-10 23:59:59.997000"),
@@ -115,7 +115,7 @@ def test_a_discharge_that_is_entered_late_reaches_its_own_day(one_bed, warehouse
     tables = one_bed(["a"], ["b"], LEAVES, recorded="2024-06-14 09:00")
     before = warehouse.table(CENSUS_HISTORY).version()
     assert history.reload_late_days(tables, warehouse, night_of(13)) == before
-    history.reload_late_days(tables, warehouse, night_of(14), lookback_days=0)
+    history.reload_late_days(tables, warehouse, night_of(14), lookback_days=1)
     assert rows_of(warehouse.table(CENSUS_HISTORY).read().select("census_id", F.day("updated_datetime"))) == [
         ("R|2024-06-10", 10),
         ("R|2024-06-11", 14),
@@ -123,6 +123,25 @@ def test_a_discharge_that_is_entered_late_reaches_its_own_day(one_bed, warehouse
     ]
 
 
+@pytest.mark.parametrize(("loaded", "is_active"), [((8, 11), 1), ((8, 11, 12), 0)])
+def test_a_reloaded_day_keeps_its_flag_and_other_days_are_untouched(one_bed, warehouse, loaded, is_active):
+    for day in loaded:
+        history.load_census(one_bed(["a"], ["b"]), warehouse, night_of(day))
+    table, is_today = warehouse.table(CENSUS_HISTORY), F.col("census_date") == TODAY
+    others = rows_of(table.read().where(~is_today))
+    late = one_bed(["a"], ["b"], LEAVES, recorded="2024-06-14 09:00")
+    version = history.reload_late_days(late, warehouse, night_of(20))
+    assert (version.deleted, version.inserted) == (1, 2)
+    assert rows_of(table.read().where(is_today), "is_discharge", "is_active") == [(0, is_active), (1, is_active)]
+    assert rows_of(table.read().where(~is_today)) == others
+    assert history.reload_late_days(late, warehouse, night_of(21)) == version
+
+
+def test_a_late_movement_does_not_fill_a_day_that_was_never_loaded(one_bed, warehouse):
+    late = one_bed(["a"], ["b"], LEAVES, recorded="2024-06-14 09:00")
+    assert history.load_census(late, warehouse, night_of(10)) == history.reload_late_days(late, warehouse, night_of(14))
+
+
 @pytest.mark.parametrize(
     ("yesterday", "movements", "reasons"),
     [
@@ -135,7 +154,7 @@ def test_a_discharge_that_is_entered_late_reaches_its_own_day(one_bed, warehouse
 def test_a_discharge_is_reported_missed_exactly_when_the_census_lacks_it(one_bed, yesterday, movements, reasons):
     tables = one_bed(yesterday, [], *movements)
     assert rows_of(quality.missed_discharges(tables), "reason") == reasons
-    recorded = history.census_rows(tables, [TODAY], TODAY, night_of(11)).where("is_discharge = 1")
+    recorded = history.census_rows(tables, [TODAY], [TODAY], night_of(11)).where("is_discharge = 1")
     assert recorded.isEmpty() == bool(reasons)
 
 

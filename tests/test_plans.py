@@ -6,18 +6,21 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from opsmetrics.catalog import QUERIES
 from opsmetrics.config import NIGHTLY_RUN_TIME
 from opsmetrics.operators import joins
 from opsmetrics.operators.ordered import MAX_GROUP_ROWS, Timeline, top_k, with_history, with_next
-from opsmetrics.plans.census.history import census_rows
+from opsmetrics.plans.census import history
 from opsmetrics.plans.denials.fact import denial_fact_rows
 from opsmetrics.plans.labor.reports import staffing_report
+from opsmetrics.plans.providers.practices import with_practice_shares
 from opsmetrics.plans.receivables.aging_metric import aging_metric_rows, load_window
 from opsmetrics.sources.readers import Sources
 from tests.support import plan_of, rows_of, sample_folder, session_settings, shuffled_into
+from tests.test_ordered_operators import ORDERED_QUERIES
 
 RUN_DAY = date(2024, 6, 11)
 ROWS = 3 * MAX_GROUP_ROWS
@@ -25,7 +28,7 @@ ROWS = 3 * MAX_GROUP_ROWS
 PRODUCT = re.compile("CartesianProduct|NestedLoopJoin")
 GLOBAL_WINDOW = re.compile(r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specifiedwindowframe)")
 MOVED_AMOUNTS = re.compile(r"Exchange\nInput[^\n]* amount#")
-BROADCAST_PROVIDERS = re.compile(r"BroadcastExchange\nInput[^\n]*provider")
+BROADCAST_ANSWERS = re.compile(r"BroadcastExchange\nInput[^\n]*copies")
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +51,19 @@ def one_hot_key(spark):
         yield spark.range(ROWS, numPartitions=8).withColumn("k", F.col("id") * (F.col("id") % 2))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all the frames that are written during a test."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, df) -> None:
+        plans.append(plan_of(df))
+        start_writing(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 def scans_of(df, table: str) -> list[str]:
     """The plan's descriptions of its scans of a source table."""
     return [node for node in plan_of(df).split("\n\n") if f"/{table}.parquet" in node]
@@ -67,9 +83,21 @@ def test_products_and_global_windows_are_recognised(spark):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith(("stream_", "warehouse_"))])
-def test_no_result_needs_a_product_a_global_window_or_python(spark, name):
-    plan = plan_of(QUERIES[name](spark, sample_folder("sf0.001")))
-    assert not (PRODUCT.search(plan) or GLOBAL_WINDOW.search(plan) or re.search("EvalPython|InPandas", plan))
+def test_nothing_returned_or_written_needs_a_product_a_global_window_or_python(spark, written_plans, name):
+    result = plan_of(QUERIES[name](spark, sample_folder("sf0.001")))
+    assert written_plans or not name.endswith(("_load", "_backfill", "_refresh"))
+    for plan in (*written_plans, result):
+        assert not (PRODUCT.search(plan) or GLOBAL_WINDOW.search(plan) or re.search("EvalPython|InPandas", plan))
+
+
+@pytest.mark.parametrize("name", ORDERED_QUERIES)
+def test_building_an_ordered_query_starts_no_job(spark, name):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    QUERIES[name](spark, sample_folder("sf0.001"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.range(1).count()
+    assert jobs(name) == []
 
 
 def test_the_aging_load_reads_its_window_once_and_joins_it_in_place(tables):
@@ -83,13 +111,31 @@ def test_the_aging_load_reads_its_window_once_and_joins_it_in_place(tables):
 
 def test_mappings_that_are_too_large_to_broadcast_give_the_same_metric(tables, monkeypatch):
     broadcast = aging_metric_rows(tables, NIGHTLY_RUN_TIME)
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
     shuffled = aging_metric_rows(tables, NIGHTLY_RUN_TIME)
-    assert BROADCAST_PROVIDERS.search(plan_of(broadcast))
-    assert MOVED_AMOUNTS.search(plan_of(shuffled)) and not BROADCAST_PROVIDERS.search(plan_of(shuffled))
+    assert BROADCAST_ANSWERS.search(plan_of(broadcast))
+    assert MOVED_AMOUNTS.search(plan_of(shuffled)) and not BROADCAST_ANSWERS.search(plan_of(shuffled))
     assert rows_of(shuffled) == rows_of(broadcast)
 
 
+@pytest.mark.parametrize("hot_provider", ["5~7000", None])
+def test_a_hot_or_missing_provider_fills_no_task_without_broadcast_or_adaptive_execution(
+    spark, tables, one_hot_key, monkeypatch, hot_provider
+):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 0)
+    provider = F.when(F.col("k") == 0, F.lit(hot_provider)).otherwise(F.col("k").cast("string"))
+    columns = {"billing_provider_id": provider, "department_id": F.lit("5~1"), "post_date": F.lit(RUN_DAY)}
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert busiest_share(with_practice_shares(one_hot_key.withColumns(columns), tables)) < 0.15
+
+
+def test_no_census_line_without_a_visit_meets_the_accounts(tables, monkeypatch):
+    joined, with_accounts = [], history._with_accounts
+    monkeypatch.setattr(history, "_with_accounts", lambda *frames: joined.append(frames[0]) or with_accounts(*frames))
+    rows = history.census_rows(tables, [RUN_DAY], [RUN_DAY], NIGHTLY_RUN_TIME)
+    assert joined[0].where("visit_id IS NULL").isEmpty() and not rows.where("visit_id IS NULL").isEmpty()
+
+
 def test_the_denial_fact_needs_no_shuffle(tables):
     rows = denial_fact_rows(tables["denials_source"], tables["lookups"], NIGHTLY_RUN_TIME)
     assert not re.search(r"\bExchange\b", plan_of(rows))
@@ -101,7 +147,7 @@ def test_the_staffing_report_reads_each_fact_once(tables, table):
 
 
 def test_the_daily_census_reads_only_its_own_days(tables):
-    rows = census_rows(tables, [RUN_DAY], RUN_DAY, NIGHTLY_RUN_TIME)
+    rows = history.census_rows(tables, [RUN_DAY], [RUN_DAY], NIGHTLY_RUN_TIME)
     pushed = {
         "room_census": "GreaterThanOrEqual(census_datetime,2024-06-10T00:00)",
         "adt_events": "GreaterThanOrEqual(event_datetime,2024-06-11T00:00)",
@@ -112,8 +158,7 @@ def test_the_daily_census_reads_only_its_own_days(tables):
 
 
 def test_a_hot_group_is_ordered_by_many_tasks(one_hot_key):
-    assert Timeline.sized_for(one_hot_key.where("k > 0"), ["k"], ["id"]).block_rows is None
-    timeline = Timeline.sized_for(one_hot_key, ["k"], ["id"])
+    timeline = Timeline(one_hot_key, ["k"], ["id"])
     assert busiest_share(with_history(one_hot_key, timeline)) < 0.15
     assert busiest_share(with_next(one_hot_key, timeline, ["id"])) < 0.15
 
