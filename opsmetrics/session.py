@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmetrics.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds jars to its session, and one class loader lets all tasks share the generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
+    # State that never expires must not live on the heap.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, for a progress figure, would cost a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +36,9 @@ VISIT_TALLIES = TableSpec(
     slice_by="trunc(event_date, 'week')",
 )
 BED_STATES = TableSpec(
-    "bed_states", columns(room_id=TEXT, bed_state=TEXT, visit_id=TEXT, last_event_id=BIGINT, state_since=CLOCK)
+    "bed_states",
+    columns(room_id=TEXT, bed_state=TEXT, visit_id=TEXT, last_event_id=BIGINT, state_since=CLOCK),
+    slice_by="pmod(hash(room_id), 16)",
 )
 ADMISSION_PAIRS = TableSpec(
     "admission_pairs",
@@ -48,6 +54,7 @@ ADMISSION_PAIRS = TableSpec(
 EMERGENCY_ARRIVALS = TableSpec(
     "emergency_arrivals",
     columns(department_id=TEXT, window_start=CLOCK, window_end=CLOCK, arrivals=BIGINT, admissions=BIGINT),
+    slice_by="trunc(CAST(window_start AS DATE), 'month')",
 )
 
 # The state in which each kind of event leaves its bed.
@@ -61,6 +68,19 @@ STATE_AFTER = {
 }
 
 
+def first_deliveries(events: DataFrame, event_id: str) -> DataFrame:
+    """Each event of a stream once, however far apart its deliveries are.
+
+    Spark's stateful deduplication shuffles every copy to one task, so copies are first thinned where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[event_id]), batch[event_id]))
+
+    return events.mapInArrow(thin, events.schema).dropDuplicates([event_id])
+
+
 def start_visit_tallies(
     events: DataFrame, warehouse: Warehouse, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
@@ -70,7 +90,7 @@ def start_visit_tallies(
         feed.visit_events(events)
         .where(F.col("data_source") == site.census_source)
         .select("event_id", *keys, "event_datetime", "event_subtype")
-        .dropDuplicates(["event_id"])
+        .transform(first_deliveries, "event_id")
         .groupBy(*keys)
         .agg(F.count("*").alias("events"), *feed.tally_columns())
     )
@@ -103,33 +123,38 @@ def bed_board(warehouse: Warehouse, rooms: DataFrame) -> DataFrame:
 
 
 def start_admission_pairs(
-    events: DataFrame, warehouse: Warehouse, every: str | None = None, within_days: int = 30, block_days: int = 30
+    events: DataFrame, warehouse: Warehouse, every: str | None = None, within_days: int = 30, salts: int = 4
 ) -> StreamingQuery:
     """Store each admission, and a pair for every discharge of its visit that follows within the period.
 
-    Either event may arrive first. They meet on the visit and on the block of ``block_days`` days that
-    the discharge falls into; shorter blocks spread a visit with very many events over more tasks, at the
-    price of keeping each admission once per block that it reaches.
+    Either event may arrive first. They meet on the visit, on the block of days that the discharge falls
+    into, and in a square grid: an admission's id picks a row of it and a discharge's id a column. A visit
+    with very many events thus runs in ``salts`` squared tasks per block, for ``salts`` copies in the state.
     """
 
     def block_of(moment: Column) -> Column:
-        return F.floor(F.unix_date(to_day(moment)) / block_days)
+        return F.floor(F.unix_date(to_day(moment)) / (within_days + 1))
 
     def side(subtype: str, event_id: str, moment: str) -> DataFrame:
         chosen = feed.visit_events(events).where(feed.is_event(subtype))
-        return chosen.select("visit_id", F.col("event_id").alias(event_id), F.col("event_datetime").alias(moment))
+        named = chosen.select("visit_id", F.col("event_id").alias(event_id), F.col("event_datetime").alias(moment))
+        return first_deliveries(named, event_id)
+
+    def in_grid(df: DataFrame, event_id: str, own: str, every_other: str) -> DataFrame:
+        placed = df.withColumn(own, F.pmod(F.hash(event_id), salts))
+        return placed.withColumn(every_other, F.explode(F.lit(list(range(salts)))))
 
     admitted, discharged = F.col("admitted_at"), F.col("discharged_at")
     deadline = admitted + F.make_dt_interval(F.lit(within_days))
     admissions = side(feed.ADMIT, "admit_event_id", "admitted_at")
-    discharges = side(feed.DISCHARGE, "discharge_event_id", "discharged_at").dropDuplicates(["discharge_event_id"])
+    discharges = side(feed.DISCHARGE, "discharge_event_id", "discharged_at").withColumn("block", block_of(discharged))
     pairs = (
-        admissions.dropDuplicates(["admit_event_id"])
+        in_grid(admissions, "admit_event_id", "row", "column")
         .withColumn("block", F.explode(F.sequence(block_of(admitted), block_of(deadline))))
-        .join(discharges.withColumn("block", block_of(discharged)), ["visit_id", "block"])
+        .join(in_grid(discharges, "discharge_event_id", "column", "row"), ["visit_id", "block", "row", "column"])
         .where(discharged.between(admitted, deadline))
         .withColumn("stay_minutes", minutes_between(admitted, discharged))
-        .drop("block")
+        .drop("block", "row", "column")
     )
     return append_to(union_all(pairs, admissions), warehouse, ADMISSION_PAIRS, every)
 
@@ -143,7 +168,7 @@ def admission_pairs(warehouse: Warehouse) -> DataFrame:
     stored = read_appended(warehouse, ADMISSION_PAIRS)
     is_pair = F.col("discharge_event_id").isNotNull()
     matched = stored.where(is_pair).select("admit_event_id").distinct()
-    unmatched = stored.where(~is_pair).distinct().join(matched, "admit_event_id", "left_anti")
+    unmatched = stored.where(~is_pair).join(matched, "admit_event_id", "left_anti")
     return union_all(stored.where(is_pair), unmatched)
 
 
@@ -159,7 +184,7 @@ def start_emergency_arrivals(
     windows = (
         lookup_join(arrivals, departments, "department_id", "inner")
         .select("event_id", "department_id", "event_datetime", "event_type")
-        .dropDuplicates(["event_id"])
+        .transform(first_deliveries, "event_id")
         .groupBy("department_id", F.window("event_datetime", "4 hours", "1 hour"))
         .agg(F.count("*").alias("arrivals"), F.count_if(F.col("event_type") == feed.ADMIT_TYPE).alias("admissions"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})

@@ -14,8 +14,9 @@ from opsmetrics.sources.schemas import SOURCE_SCHEMAS
 from opsmetrics.sources.warehouse import Table
 from opsmetrics.specs import spec_sql
 from opsmetrics.streaming import movements
+from opsmetrics.streaming.sinks import read_appended
 from tests.odd_tables import odd_records
-from tests.support import arrow_table, assert_matches_sql, records, rows_of
+from tests.support import arrow_table, assert_matches_sql, records, rows_of, shuffled_into
 
 STREAMED_TABLES = {
     "stream_adt_visit_tallies": "adt_events",
@@ -80,6 +81,34 @@ def test_an_admission_stops_being_unmatched_when_its_discharge_arrives(spark, tm
     admission = (1, "Admit", "2024-03-01 12:00")
     assert pairs_after(admission, admission, (2, "Discharge", "2024-03-31 12:00:01")) == [(1, None)]
     assert pairs_after(admission, (3, "Discharge", "2024-03-31 12:00")) == [(1, 3)]
+    assert rows_of(read_appended(warehouse, movements.ADMISSION_PAIRS), "discharge_event_id") == [(None,), (3,)]
+
+
+def test_the_pairs_of_one_visit_on_one_day_come_from_many_tasks(spark, tmp_path, warehouse):
+    events = [(n, "Admit" if n < 40 else "Discharge", "2024-03-01 12:00") for n in range(80)]
+    deliver(tmp_path, "adt_events", records(EVENT, *events, visit_id="V"))
+    with shuffled_into(spark, 8):
+        pairs = QUERIES["stream_admit_discharge_pairs"](spark, str(tmp_path), into=warehouse)
+    stored = read_appended(warehouse, movements.ADMISSION_PAIRS)
+    assert pairs.count() == 40 * 40
+    assert max(row["count"] for row in stored.groupBy("_metadata.file_name").count().collect()) < 40 * 40 / 3
+
+
+def test_copies_of_an_event_are_thinned_before_the_shuffle(spark, monkeypatch):
+    copies = spark.range(6000, numPartitions=2).selectExpr("id % 3 AS event_id")
+    monkeypatch.setattr(type(copies), "dropDuplicates", lambda thinned, keys: thinned)
+    assert rows_of(movements.first_deliveries(copies, "event_id")) == [(0,), (0,), (1,), (1,), (2,), (2,)]
+
+
+def test_a_batch_that_changes_one_room_rewrites_one_slice(spark, tmp_path, warehouse):
+    def folders_after(*rooms: int, event_datetime: str) -> set[str]:
+        events = [(room, f"R{room}", "Admit", event_datetime) for room in rooms]
+        deliver(tmp_path, "adt_events", records("event_id room_id event_subtype event_datetime", *events))
+        movements.start_bed_states(stream_table(spark, str(tmp_path), "adt_events"), warehouse).awaitTermination()
+        return set(warehouse.table(movements.BED_STATES).version().folders)
+
+    before = folders_after(*range(200), event_datetime="2024-06-10 10:00")
+    assert len(before) == 16 and len(before - folders_after(7, event_datetime="2024-06-11 10:00")) == 1
 
 
 def test_a_running_board_ignores_an_older_event_that_arrives_late(spark, tmp_path, warehouse):
