@@ -18,6 +18,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,6 +92,10 @@ class Warehouse:
         """The table with this layout; it is empty until its first load."""
         return Table(self, spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A table's current rows, under its name in the catalog if the warehouse has a database."""
+        return self.spark.table(f"{self.database}.{spec.name}") if self.database else self.table(spec).read()
+
 
 class Table:
     """A partitioned Parquet table. A load rewrites only the partitions in which it changes some rows."""
@@ -114,13 +119,18 @@ class Table:
         """The rows of a version, by default the current one. Later loads do not affect the result."""
         return self._rows(self.version(version).folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed loads, of which the current version needs nothing.
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders of failed loads and of replaced loads and partitions, which the last versions do not need.
 
         No job deletes them. It is safe to do so while no load runs and nobody reads an older version.
         """
-        in_use = {name.partition("/")[0] for name in self.version().folders}
-        return [f"{self._data}/{name}" for name in sorted(self._files.names_in(self._data)) if name not in in_use]
+        if keep_versions < 1:
+            raise ValueError("The current version has to be kept.")
+        numbers = range(self._latest_number(), 0, -1)[:keep_versions]
+        in_force = {PurePosixPath(name) for number in numbers for name in self.version(number).folders}
+        above = {PurePosixPath(), *(parent for folder in in_force for parent in folder.parents)}
+        found = {parent / name for parent in above for name in self._files.names_in(f"{self._data}/{parent}")}
+        return [f"{self._data}/{folder}" for folder in sorted(found - above - in_force) if "=" in folder.name]
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add rows."""
@@ -185,8 +195,7 @@ class Table:
         if self._spark.catalog.tableExists(name):
             self._spark.sql(f"ALTER VIEW {name} AS {query}")
         else:
-            location = root.replace("'", "\\'")
-            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+            create_database(self._spark, database, root)
             self._spark.sql(f"CREATE VIEW {name} AS {query}")
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
@@ -209,6 +218,9 @@ class Table:
             rows = rows.withColumn("slice", F.expr(self.spec.slice_by))
         if self.spec.sort_by:
             rows = rows.orderBy(*self._partitions, *self.spec.sort_by)
+        elif self._partitions:
+            # The number of files then follows a partition's size rather than the number of tasks.
+            rows = rows.hint("rebalance", *self._partitions)
         rows.write.partitionBy(*self._partitions).parquet(f"{self._data}/{load}")
         return self._rows_per_folder(self._scan([load]))
 
@@ -264,6 +276,17 @@ class Table:
         return version
 
 
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Add a database with its own folder to the catalog, unless it is there."""
+    location = Files(spark).qualified(folder).replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def scratch_database() -> str:
+    """A name that no database has yet."""
+    return f"opsmetrics_{uuid.uuid4().hex}"
+
+
 def _size(folders: Folders) -> int:
     return sum(folders.values())
 

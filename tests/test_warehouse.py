@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,11 +144,25 @@ def test_the_current_version_is_found_among_any_number(warehouse):
 
 def test_replaced_folders_are_named_but_left_in_place(spark, table):
     table.replace_where(F.col("part") == 1, frame(spark, COLUMNS, (1, 1, "new")))
-    assert table.unused_folders() == []
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=1"]
     table.full_refresh(frame(spark, COLUMNS, (1, 1, "newer")))
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
+def test_no_folder_of_a_kept_version_is_named_unused(spark, table):
+    table.replace_where(F.col("part") == 1, frame(spark, COLUMNS, (1, 1, "new")))
+    table.full_refresh(frame(spark, COLUMNS, (1, 1, "newer")))
+    [unused] = table.unused_folders(keep_versions=2)
+    assert [any(unused in unquote(file) for file in table.read(n).inputFiles()) for n in (1, 2, 3)] == [1, 0, 0]
+    assert table.unused_folders(keep_versions=3) == []
+
+
+def test_a_small_partition_is_one_file_however_many_tasks_hold_its_rows(spark, warehouse):
+    table = warehouse.table(SPEC)
+    table.append(spark.range(400, numPartitions=8).selectExpr("id", "id % 2 AS part"))
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_sorted_tables_are_stored_in_order_across_their_files(spark, warehouse):
     table = warehouse.table(TableSpec("sorted", SPEC.schema, slice_by="id DIV 1000", sort_by=["id"]))
     table.append(spark.range(500).select((F.col("id") * 37 % 500).alias("id")))
