@@ -14,6 +14,8 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.config import Site
 from opsmetrics.plans.loading import LoadFailed
@@ -49,22 +51,21 @@ def _load(arguments: argparse.Namespace) -> None:
     options = _options_for(load, arguments, "lookback_months", "lookback_days", "loaded_through")
     spark = build_session(f"opsmetrics {arguments.name}")
     warehouse = Warehouse(spark, arguments.warehouse, arguments.database)
-    places = {}
-    for table, settings in arguments.config.get("sources", {}).items():
-        source = source_from_settings(settings)
-        places[table] = LandedSource(source, warehouse) if isinstance(source, JdbcSource) else source
-    load(Sources(spark, arguments.sources, places, strict=True), warehouse, **options)
+    load(_configured_sources(spark, arguments, warehouse), warehouse, **options)
 
 
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
-    options = _options_for(query, arguments, "into", "every", "cutoff", "selection")
-    if "sources" in arguments.config:
-        logging.warning("Queries read every table from %s; [sources] applies to loads only.", arguments.sources)
+    options = _options_for(query, arguments, "warehouse", "into", "every", "cutoff", "selection")
+    is_stream = "every" in inspect.signature(query).parameters
+    if is_stream and "sources" in arguments.config:
+        logging.warning("Streams watch the files in %s; [sources] does not apply to them.", arguments.sources)
     spark = build_session(f"opsmetrics {arguments.name}")
     if arguments.into:
         options["into"] = Warehouse(spark, arguments.into)
-    result = query(spark, arguments.sources, **options)
+    if arguments.warehouse:
+        options["warehouse"] = Warehouse(spark, arguments.warehouse, arguments.database)
+    result = query(spark, arguments.sources if is_stream else _configured_sources(spark, arguments), **options)
     if arguments.output:
         result.write.save(arguments.output, format=arguments.format, header=True)
     else:
@@ -74,10 +75,22 @@ def _query(arguments: argparse.Namespace) -> None:
 def _unused(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.warehouse)
     for spec in TARGET_TABLES:
-        for folder in warehouse.table(spec).unused_folders():
+        for folder in warehouse.table(spec).unused_folders(arguments.keep_versions):
             print(folder)
 
 
+def _configured_sources(
+    spark: SparkSession, arguments: argparse.Namespace, landing: Warehouse | None = None
+) -> Sources:
+    """The source tables. Those of a database are copied once, into ``landing`` or else a scratch warehouse."""
+    places = {}
+    for table, settings in arguments.config.get("sources", {}).items():
+        source = source_from_settings(settings)
+        is_remote = isinstance(source, JdbcSource)
+        places[table] = LandedSource(source, landing or Warehouse.scratch(spark)) if is_remote else source
+    return Sources(spark, arguments.sources, places, strict=True)
+
+
 def _options_for(job: Callable, arguments: argparse.Namespace, *names: str) -> dict[str, Any]:
     """A job's keyword arguments: the site and the run time if it takes them, and the named options that were given."""
     signature = inspect.signature(job)
@@ -114,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True, help="folder of the target tables")
     load.add_argument("--database", help="catalog database in which to show the target tables")
     load.add_argument("--lookback-months", type=int, help="aging: whole months to reload before the last one")
-    load.add_argument("--lookback-days", type=int, help="census-late: days of entries to look through")
+    load.add_argument("--lookback-days", type=int, help="census-late: days of entries, up to the run day")
     load.add_argument("--loaded-through", type=date.fromisoformat, help="denials-merge: last day already loaded")
     load.set_defaults(command=_load)
 
@@ -122,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    query.add_argument("--warehouse", help="reports on stored tables: the folder that the loads maintain")
+    query.add_argument("--database", help="catalog database in which the loads show that warehouse")
     query.add_argument("--cutoff", type=date.fromisoformat, help="models: first day to score rather than learn from")
     query.add_argument("--selection", type=_read_selection, help="running totals: TOML file with what to show")
     query.add_argument("--into", help="streams: warehouse folder that keeps the table and its checkpoint")
@@ -130,5 +145,6 @@ def _parser() -> argparse.ArgumentParser:
 
     unused = commands.add_parser("unused", help="name the folders of replaced and failed loads")
     unused.add_argument("--warehouse", required=True, help="folder of the target tables")
+    unused.add_argument("--keep-versions", type=int, default=1, help="how many of the last versions stay readable")
     unused.set_defaults(command=_unused)
     return parser

@@ -23,6 +23,7 @@ class Site:
             department of a charge has to say which practice is meant.
         billing_source: code of the system that sends denials; it prefixes their ids.
         census_source: code of the system whose beds the census covers.
+        hospital_names: the hospitals; a unit belongs to the first that its own name contains.
         staffed_hospitals: discharge locations whose patient movements count towards staffing.
         emergency_pattern: names of the departments whose arrivals are emergency work.
         transfer_excluded_pattern: names of the departments whose transfers are not ward work.
@@ -36,6 +37,7 @@ class Site:
     multi_practice_providers: tuple[str, ...] = ("1~7001", "5~7002", "1~7003", "5~7004")
     billing_source: int = 5
     census_source: int = 7
+    hospital_names: tuple[str, ...] = ("ALDER", "BIRCH", "CEDAR", "DUNE")
     staffed_hospitals: tuple[str, ...] = ("5~100", "5~200", "5~300")
     emergency_pattern: str = "%emergency"
     transfer_excluded_pattern: str = "%emergency%"

@@ -39,6 +39,7 @@ AGE_BUCKETS = (Bucket(0, 30), Bucket(31, 60), Bucket(61, 90), Bucket(91, 120), B
 UNKNOWN_AGE = "unknown"
 # A balance is overdue once it is older than this many days.
 OVERDUE_AFTER_DAYS = 90
+OVERDUE_BUCKETS = tuple(bucket.label for bucket in AGE_BUCKETS if bucket.low > OVERDUE_AFTER_DAYS)
 
 
 def bucketize(column: ColumnOrName, buckets: Sequence[Bucket] = AGE_BUCKETS, otherwise: str | None = None) -> Column:

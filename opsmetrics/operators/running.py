@@ -14,7 +14,8 @@ from opsmetrics.operators.joins import lookup_join
 from opsmetrics.operators.ordered import ROWS_SO_FAR
 from opsmetrics.operators.rows import union_all
 
-GRAINS = ("day", "week", "month", "quarter", "year", "all")
+CALENDAR_PERIODS = ("week", "month", "quarter", "year")
+GRAINS = ("day", *CALENDAR_PERIODS, "pay_date", "all")
 
 
 def fill_days(per_day: DataFrame, keys: Sequence[str], days: DataFrame) -> DataFrame:
@@ -74,18 +75,19 @@ def cumulative_total(
     per_day = lookup_join(per_day, calendar.select("calendar_date"), "calendar_date", "left_semi")
 
     by_date = Window.partitionBy(*by, "grain").orderBy("calendar_date").rowsBetween(*ROWS_SO_FAR)
-    periods = (
+    shown = (
         fill_days(per_day, by, calendar if visible is None else calendar.where(visible))
         .withColumn("grain", F.explode(F.lit(list(dict.fromkeys(grains)))))
         .withColumn("_so_far", F.sum("_value").over(by_date))
         .where("is_shown")
-        .groupBy(*by, "grain", _period_of_day().alias("_period"))
-        .agg(
-            F.min("calendar_date").alias("period_start"),
-            F.max("calendar_date").alias("period_end"),
-            total("_value").alias("period_total"),
-            F.max_by("_so_far", "calendar_date").cast(TOTAL).alias("running_total"),
-        )
+    )
+    if "pay_date" in grains:
+        shown = lookup_join(shown, calendar.select("calendar_date", "pay_date"), "calendar_date")
+    periods = shown.groupBy(*by, "grain", period_of_day(F.col("grain"), grains).alias("_period")).agg(
+        F.min("calendar_date").alias("period_start"),
+        F.max("calendar_date").alias("period_end"),
+        total("_value").alias("period_total"),
+        F.max_by("_so_far", "calendar_date").cast(TOTAL).alias("running_total"),
     )
     has_begun = F.col("period_start") <= F.col("last_fact_date")
     return (
@@ -95,7 +97,11 @@ def cumulative_total(
     )
 
 
-def _period_of_day() -> Column:
-    """A date shared by all days of one period of the row's grain; null for the single period of "all"."""
-    truncated = [F.when(F.col("grain") == grain, F.trunc("calendar_date", grain)) for grain in GRAINS[1:-1]]
-    return F.coalesce(F.when(F.col("grain") == "day", F.col("calendar_date")), *truncated)
+def period_of_day(grain: Column, among: Sequence[str] = GRAINS) -> Column:
+    """A date shared by all days of one period of a calendar row's grain.
+
+    It is null for the single period of "all", and for the period of all the days that have no pay date.
+    """
+    dates = {name: F.trunc("calendar_date", name) for name in CALENDAR_PERIODS}
+    dates |= {"day": F.col("calendar_date"), "pay_date": F.col("pay_date"), "all": F.lit(None).cast("date")}
+    return F.coalesce(*[F.when(grain == name, dates[name]) for name in among])

@@ -1,4 +1,4 @@
-"""The bed census queries, over a folder of source tables. Loads write to a new scratch warehouse."""
+"""The bed census queries, over the source tables. Loads write to a new scratch warehouse."""
 
 from __future__ import annotations
 
@@ -8,82 +8,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.census import beds, history, quality, reports
-from opsmetrics.sources.readers import Sources, read_table
+from opsmetrics.sources.readers import FolderOrTables, open_tables, read_table
 from opsmetrics.sources.warehouse import Warehouse
 
 
 def room_census_daily_load(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Record the run day's occupancy of every bed, and return the census history."""
     warehouse = Warehouse.scratch(spark)
-    history.load_census(Sources(spark, folder), warehouse, run_time, site)
+    history.load_census(open_tables(spark, sources), warehouse, run_time, site)
     return warehouse.table(history.CENSUS_HISTORY).read()
 
 
 def room_census_backfill(
-    spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Rebuild the census for every day that the bed feed covers, and return the census history."""
     warehouse = Warehouse.scratch(spark)
-    history.backfill_census(Sources(spark, folder), warehouse, run_time, site)
+    history.backfill_census(open_tables(spark, sources), warehouse, run_time, site)
     return warehouse.table(history.CENSUS_HISTORY).read()
 
 
-def room_census_late_reload(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+def census_daily_summary(
+    spark: SparkSession, sources: FolderOrTables, warehouse: Warehouse | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Rebuild the past days whose movements were entered late in the last week, and return the census history."""
-    warehouse = Warehouse.scratch(spark)
-    history.reload_late_days(Sources(spark, folder), warehouse, run_time, site=site)
-    return warehouse.table(history.CENSUS_HISTORY).read()
-
+    """Patients, admissions, leaves and discharges per day and location, from the census history.
 
-def census_daily_summary(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Patients, admissions, leaves and discharges per day and location, from a rebuilt census history."""
-    return reports.daily_summary(room_census_backfill(spark, folder, site=site))
+    That is the one stored in ``warehouse``; without a warehouse it is rebuilt first.
+    """
+    rows = warehouse.read(history.CENSUS_HISTORY) if warehouse else room_census_backfill(spark, sources, site=site)
+    return reports.daily_summary(rows)
 
 
-def empty_discharged_rooms(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def empty_discharged_rooms(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """For every day, the beds that a discharge left empty."""
-    return beds.emptied_beds(Sources(spark, folder), site)
+    return beds.emptied_beds(open_tables(spark, sources), site)
 
 
-def census_occupancy_by_location(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def census_occupancy_by_location(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Daily occupancy per location, against all beds and licensed beds."""
-    return reports.occupancy_by_location(Sources(spark, folder), site)
+    return reports.occupancy_by_location(open_tables(spark, sources), site)
 
 
-def census_day_over_day(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def census_day_over_day(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every bed against the day before: stayed, vacated, filled, replaced or empty."""
-    return reports.day_over_day(Sources(spark, folder), site)
+    return reports.day_over_day(open_tables(spark, sources), site)
 
 
-def census_bed_stays(spark: SparkSession, folder: str) -> DataFrame:
+def census_bed_stays(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Daily census rows compressed into unbroken stays of a visit in a bed."""
-    return reports.bed_stays(read_table(spark, folder, "room_census"))
+    return reports.bed_stays(read_table(spark, sources, "room_census"))
 
 
-def census_patient_days(spark: SparkSession, folder: str) -> DataFrame:
+def census_patient_days(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Monthly patient days and average daily census by service line and level of care."""
-    return reports.patient_days(Sources(spark, folder))
+    return reports.patient_days(open_tables(spark, sources))
 
 
-def census_feed_conflicts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def census_feed_conflicts(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The bed feed's entries that the census would lose or double."""
-    return quality.feed_conflicts(Sources(spark, folder), site)
+    return quality.feed_conflicts(open_tables(spark, sources), site)
 
 
-def census_missed_discharges(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def census_missed_discharges(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The discharges that the census records no discharge row for, and why."""
-    return quality.missed_discharges(Sources(spark, folder), site)
+    return quality.missed_discharges(open_tables(spark, sources), site)
 
 
-def discharge_bed_check(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def discharge_bed_check(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Whether each discharged visit was in its bed the day before: yes, no or unknown."""
-    return quality.discharge_beds(Sources(spark, folder), site)
+    return quality.discharge_beds(open_tables(spark, sources), site)
 
 
-def census_adt_reconciliation(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def census_adt_reconciliation(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each day's change in the census, balanced against that day's movements."""
-    return quality.movement_reconciliation(Sources(spark, folder), site)
+    return quality.movement_reconciliation(open_tables(spark, sources), site)

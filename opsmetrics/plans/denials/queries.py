@@ -1,4 +1,4 @@
-"""The denial queries, over a folder of source tables. Loads write to a new scratch warehouse."""
+"""The denial queries, over the source tables. Loads write to a new scratch warehouse."""
 
 from __future__ import annotations
 
@@ -9,80 +9,80 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmetrics.config import DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.denials import fact, predictions, quality, reports
 from opsmetrics.plans.loading import METRIC_VALUES
-from opsmetrics.sources.readers import Sources, read_table, read_tables
+from opsmetrics.sources.readers import FolderOrTables, open_tables, read_table, read_tables
 from opsmetrics.sources.warehouse import Warehouse
 
 MODEL_CUTOFF = date(2024, 1, 1)
 
 
 def denials_full_refresh(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Rebuild the denial fact from the billing source, and return it."""
     warehouse = Warehouse.scratch(spark)
-    fact.refresh_denials(Sources(spark, folder), warehouse, run_time, site)
+    fact.refresh_denials(open_tables(spark, sources), warehouse, run_time, site)
     return warehouse.table(fact.DENIAL_FACT).read()
 
 
 def denial_metric_load(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Publish monthly denied and recovered amounts as a metric, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    fact.load_denial_metric(Sources(spark, folder), warehouse, run_time, site)
+    fact.load_denial_metric(open_tables(spark, sources), warehouse, run_time, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
-def denials_validation(spark: SparkSession, folder: str) -> DataFrame:
+def denials_validation(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Quarantine the source denials that break a rule, and return one row per broken rule."""
-    return quality.validate_denials(Sources(spark, folder, strict=True), Warehouse.scratch(spark))
+    return quality.validate_denials(open_tables(spark, sources, strict=True), Warehouse.scratch(spark))
 
 
-def denial_key_orphans(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def denial_key_orphans(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The denial keys that point to nothing in the warehouse."""
-    return quality.key_orphans(Sources(spark, folder), site)
+    return quality.key_orphans(open_tables(spark, sources), site)
 
 
-def denial_rate_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+def denial_rate_by_payer(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The share of professional charges denied, per payer and posting month."""
-    return reports.rate_by_payer(*read_tables(spark, folder, "billing_transactions", "denials_source"))
+    return reports.rate_by_payer(*read_tables(spark, sources, "billing_transactions", "denials_source"))
 
 
-def denial_reason_pareto(spark: SparkSession, folder: str) -> DataFrame:
+def denial_reason_pareto(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Each payer's denial reasons by money, marking those behind the first 80 percent."""
-    return reports.reason_pareto(*read_tables(spark, folder, "denials_source", "lookups"))
+    return reports.reason_pareto(*read_tables(spark, sources, "denials_source", "lookups"))
 
 
-def denial_recovery_summary(spark: SparkSession, folder: str) -> DataFrame:
+def denial_recovery_summary(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Recovery, write-offs and time to close, per category and quarter."""
-    return reports.recovery_summary(read_table(spark, folder, "denials_source"))
+    return reports.recovery_summary(read_table(spark, sources, "denials_source"))
 
 
-def denial_backlog_aging(spark: SparkSession, folder: str) -> DataFrame:
+def denial_backlog_aging(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The backlog of open denials at every month end, by payer and age."""
-    return reports.backlog_aging(*read_tables(spark, folder, "denials_source", "calendar_days"))
+    return reports.backlog_aging(*read_tables(spark, sources, "denials_source", "calendar_days"))
 
 
-def denial_repeat_chains(spark: SparkSession, folder: str) -> DataFrame:
+def denial_repeat_chains(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The denials of each charge in order, exposing repeated failures and wrong first-denial flags."""
-    return reports.repeat_chains(read_table(spark, folder, "denials_source"))
+    return reports.repeat_chains(read_table(spark, sources, "denials_source"))
 
 
-def denied_ar_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def denied_ar_exposure(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Every receivables snapshot split by the state of the charges' denials."""
-    return reports.receivables_exposure(*read_tables(spark, folder, "ar_history", "denials_source"))
+    return reports.receivables_exposure(*read_tables(spark, sources, "ar_history", "denials_source"))
 
 
-def denial_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+def denial_audit_sample(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """A repeatable, weighted sample of 25 denials per payer for manual audit."""
-    return reports.audit_sample(read_table(spark, folder, "denials_source"))
+    return reports.audit_sample(read_table(spark, sources, "denials_source"))
 
 
-def denial_risk_model(spark: SparkSession, folder: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
+def denial_risk_model(spark: SparkSession, sources: FolderOrTables, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each new professional charge's chance of being denied."""
-    return predictions.denial_risk(*read_tables(spark, folder, "billing_transactions", "denials_source"), cutoff)
+    return predictions.denial_risk(*read_tables(spark, sources, "billing_transactions", "denials_source"), cutoff)
 
 
-def denial_recovery_model(spark: SparkSession, folder: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
+def denial_recovery_model(spark: SparkSession, sources: FolderOrTables, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each new denial's chance of ending in a recovery."""
-    return predictions.recovery_chance(read_table(spark, folder, "denials_source"), cutoff)
+    return predictions.recovery_chance(read_table(spark, sources, "denials_source"), cutoff)

@@ -14,6 +14,11 @@ def dimension(lookups: DataFrame, kind: str, key: str, **columns: str) -> DataFr
     return lookups.where(F.col("kind") == kind).select(F.col("lookup_id").alias(key), *picked)
 
 
+def practice_names(lookups: DataFrame) -> DataFrame:
+    """Each listed ``practice_id`` once, with its ``practice_name``; the first by code point if it is listed twice."""
+    return lookups.where(F.col("kind") == "practice").groupBy("practice_id").agg(F.min("name").alias("practice_name"))
+
+
 def with_name(df: DataFrame, lookups: DataFrame, kind: str, key: str, name: str) -> DataFrame:
     """Add the name that the id in ``key`` has among the lookups of one kind; null if it has none."""
     return lookup_join(df, dimension(lookups, kind, key, **{name: "name"}), key)

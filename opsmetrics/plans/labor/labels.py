@@ -7,10 +7,11 @@ target: the staff hours that one event takes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.amounts import TOTAL
+from opsmetrics.functions.columns import ColumnOrName, as_column
 from opsmetrics.functions.text import ci_like
 from opsmetrics.operators.joins import lookup_join
 from opsmetrics.plans.dimensions import dimension
@@ -21,6 +22,11 @@ RULE_PREFIX = "label_"
 CASE_ACTIVITIES = ("surgical", "recovery", "sterile")
 
 
+def unit_kind(activity: ColumnOrName) -> Column:
+    """The kind of lookup in which an activity's units are found."""
+    return F.when(as_column(activity).isin(*CASE_ACTIVITIES), "location").otherwise("department")
+
+
 def matching_rules(lookups: DataFrame) -> DataFrame:
     """Every ``activity``, ``unit_id``, ``rule_id`` and ``label`` for which the rule fits the unit's name.
 
@@ -30,7 +36,7 @@ def matching_rules(lookups: DataFrame) -> DataFrame:
     activity = F.substr("kind", F.lit(len(RULE_PREFIX) + 1))
     rules = lookups.where(F.col("kind").startswith(RULE_PREFIX)).select(
         activity.alias("activity"),
-        F.when(activity.isin(*CASE_ACTIVITIES), "location").otherwise("department").alias("kind"),
+        unit_kind(activity).alias("kind"),
         F.col("lookup_id").alias("rule_id"),
         F.col("code").alias("pattern"),
         F.col("name").alias("label"),

@@ -1,4 +1,4 @@
-"""The staffing queries, over a folder of source tables."""
+"""The staffing queries, over the source tables."""
 
 from __future__ import annotations
 
@@ -6,66 +6,88 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.config import DEFAULT_SITE, Site
-from opsmetrics.plans.labor import forecast, reports, workload
-from opsmetrics.sources.readers import Sources, read_table
+from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, Site
+from opsmetrics.plans.census.history import CENSUS_HISTORY, backfill_census
+from opsmetrics.plans.labor import forecast, productivity, reports, workload
+from opsmetrics.sources.readers import FolderOrTables, open_tables, read_table, register_sources
+from opsmetrics.sources.warehouse import Warehouse, scratch_database
 
 
-def labor_stats_report(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_stats_report(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Expected staff hours per pay date from all nine activities."""
-    return reports.staffing_report(Sources(spark, folder), site=site)
+    return reports.staffing_report(open_tables(spark, sources), site=site)
 
 
-def labor_stats_by_day(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_stats_by_day(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The staffing report with every event counted on its day, whatever its time."""
-    return reports.staffing_report(Sources(spark, folder), midnight_only=(), site=site)
+    return reports.staffing_report(open_tables(spark, sources), midnight_only=(), site=site)
 
 
-def labor_case_counts(spark: SparkSession, folder: str) -> DataFrame:
+def labor_case_counts(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Surgical, recovery and sterile-supply hours per location and pay date."""
-    tables = Sources(spark, folder)
+    tables = open_tables(spark, sources)
     work = workload.case_workload(tables)
     return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "location_id")
 
 
-def labor_transfer_counts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_transfer_counts(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Ward and intensive-care hours from transfers in, per department and pay date."""
-    tables = Sources(spark, folder)
+    tables = open_tables(spark, sources)
     hours = reports.expected_hours(workload.movement_workload(tables, ["transfer"], site), tables["lookups"])
     return hours.withColumnRenamed("unit_id", "department_id").drop("activity")
 
 
-def labor_arrival_counts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_arrival_counts(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Emergency and endoscopy hours from admissions and transfers in, per department and pay date."""
-    tables = Sources(spark, folder)
+    tables = open_tables(spark, sources)
     work = workload.movement_workload(tables, workload.ARRIVAL_ACTIVITIES, site)
     return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "department_id")
 
 
-def labor_imaging_units(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_imaging_units(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """CT, MRI and ultrasound hours from charged units, per department and pay date."""
-    tables = Sources(spark, folder)
+    tables = open_tables(spark, sources)
     work = workload.imaging_workload(tables, site)
     return reports.expected_hours(work, tables["lookups"]).withColumnRenamed("unit_id", "department_id")
 
 
-def labor_midnight_match_audit(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_midnight_match_audit(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The activity that the staffing report loses by matching only midnight timestamps."""
-    return reports.midnight_match_losses(Sources(spark, folder), site)
+    return reports.midnight_match_losses(open_tables(spark, sources), site)
 
 
-def labor_unbudgeted_work(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_unbudgeted_work(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The work that earns no staff hours for want of a unit, a label or a target."""
-    return reports.unbudgeted_work(Sources(spark, folder), site)
+    return reports.unbudgeted_work(open_tables(spark, sources), site)
 
 
-def labor_hours_trend(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def labor_hours_trend(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Expected hours per label and pay date, with the change and a mean over six pay dates."""
-    return reports.hours_trend(Sources(spark, folder), site)
+    return reports.hours_trend(open_tables(spark, sources), site)
+
+
+def labor_hours_per_patient_day(
+    spark: SparkSession, sources: FolderOrTables, warehouse: Warehouse | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Expected staff hours per patient day, for each hospital and pay date.
+
+    Patient days come from the census history in ``warehouse``, which is left as it is; without a warehouse, the
+    history is first loaded into a scratch one. The staffing tables of a plain folder are read through the catalog.
+    """
+    tables, database = sources, scratch_database()
+    if isinstance(sources, str):
+        tables = register_sources(spark, sources, database, productivity.STAFFING_TABLES)
+    if not warehouse:
+        warehouse = Warehouse.scratch(spark, database)
+        backfill_census(tables, warehouse, BACKFILL_RUN_TIME, site)
+    return productivity.hours_per_patient_day(tables, warehouse.read(CENSUS_HISTORY), site)
 
 
 def imaging_demand_forecast(
-    spark: SparkSession, folder: str, train_from: date = date(2023, 1, 1), train_through: date = date(2024, 5, 31)
+    spark: SparkSession,
+    sources: FolderOrTables,
+    train_from: date = date(2023, 1, 1),
+    train_through: date = date(2024, 5, 31),
 ) -> DataFrame:
     """Daily imaging units per department, forecast for the thirty days after training."""
-    return forecast.imaging_forecast(read_table(spark, folder, "billing_transactions"), train_from, train_through)
+    return forecast.imaging_forecast(read_table(spark, sources, "billing_transactions"), train_from, train_through)

@@ -1,4 +1,4 @@
-"""The patient movement queries, over a folder of source tables."""
+"""The patient movement queries, over the source tables."""
 
 from __future__ import annotations
 
@@ -8,54 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.plans.movements import events, flow, stays
-from opsmetrics.sources.readers import read_table, read_tables
+from opsmetrics.sources.readers import FolderOrTables, read_table, read_tables
 
 
-def adt_event_pivot(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def adt_event_pivot(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per visit, day and place, with a count for each kind of event."""
-    return events.event_pivot(read_table(spark, folder, "adt_events"), site)
+    return events.event_pivot(read_table(spark, sources, "adt_events"), site)
 
 
-def adt_late_events(spark: SparkSession, folder: str) -> DataFrame:
+def adt_late_events(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The days whose movements were recorded late or delivered twice."""
-    return events.late_events(read_table(spark, folder, "adt_events"))
+    return events.late_events(read_table(spark, sources, "adt_events"))
 
 
-def visit_length_of_stay(spark: SparkSession, folder: str) -> DataFrame:
+def visit_length_of_stay(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Length of stay and transfers for every registered visit."""
-    return stays.length_of_stay(*read_tables(spark, folder, "reg_accounts", "adt_events", "lookups"))
+    return stays.length_of_stay(*read_tables(spark, sources, "reg_accounts", "adt_events", "lookups"))
 
 
-def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
+def readmissions_30_day(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Discharged inpatients, flagged if they were admitted again within 30 days."""
-    return stays.readmissions(*read_tables(spark, folder, "reg_accounts", "adt_events"))
+    return stays.readmissions(*read_tables(spark, sources, "reg_accounts", "adt_events"))
 
 
-def leave_of_absence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def leave_of_absence_intervals(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Leaves of absence from their start to whatever ended them."""
-    return stays.leave_intervals(read_table(spark, folder, "adt_events"))
+    return stays.leave_intervals(read_table(spark, sources, "adt_events"))
 
 
-def length_of_stay_model(spark: SparkSession, folder: str, cutoff: date = date(2024, 5, 1)) -> DataFrame:
+def length_of_stay_model(spark: SparkSession, sources: FolderOrTables, cutoff: date = date(2024, 5, 1)) -> DataFrame:
     """Each new inpatient's length of stay as predicted at admission."""
-    return stays.predicted_stays(*read_tables(spark, folder, "reg_accounts", "adt_events"), cutoff)
+    return stays.predicted_stays(*read_tables(spark, sources, "reg_accounts", "adt_events"), cutoff)
 
 
-def department_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
+def department_transfer_flows(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Where each department's transfers go, per month."""
-    return flow.transfer_flows(*read_tables(spark, folder, "adt_events", "lookups"))
+    return flow.transfer_flows(*read_tables(spark, sources, "adt_events", "lookups"))
 
 
-def daily_peak_in_house(spark: SparkSession, folder: str) -> DataFrame:
+def daily_peak_in_house(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The most patients present at once, per admitting location and day."""
-    return flow.daily_peaks(*read_tables(spark, folder, "adt_events", "calendar_days"))
+    return flow.daily_peaks(*read_tables(spark, sources, "adt_events", "calendar_days"))
 
 
-def bed_turnover_times(spark: SparkSession, folder: str) -> DataFrame:
+def bed_turnover_times(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """How long beds stand empty between patients, per location and month."""
-    return flow.bed_turnovers(*read_tables(spark, folder, "adt_events", "rooms"))
+    return flow.bed_turnovers(*read_tables(spark, sources, "adt_events", "rooms"))
 
 
-def approx_distinct_visits(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_visits(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Estimated distinct visits per department and pay date, with totals over each."""
-    return flow.distinct_visit_estimates(*read_tables(spark, folder, "adt_events", "calendar_days"))
+    return flow.distinct_visit_estimates(*read_tables(spark, sources, "adt_events", "calendar_days"))

@@ -1,8 +1,7 @@
-"""The queries on running the warehouse, over a folder of source tables. Loads write to a new scratch warehouse."""
+"""The queries on running the warehouse, over the source tables. Loads write to a new scratch warehouse."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,35 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmetrics.config import DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.denials.fact import DENIALS_JOB
 from opsmetrics.plans.operations import coverage, keys, landing, nightly
-from opsmetrics.sources.readers import Source, Sources
+from opsmetrics.sources.readers import FolderOrTables, open_tables
 from opsmetrics.sources.warehouse import Warehouse
 
 
 def warehouse_nightly_run(
-    spark: SparkSession, folder: str, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = NIGHTLY_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Rehearse two nights, stopping the second after its denials and restarting it; return the audit table."""
-    tables, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
+    tables, warehouse = open_tables(spark, sources), Warehouse.scratch(spark)
     nightly.run_nightly(tables, warehouse, run_time - timedelta(days=1), site)
     nightly.run_nightly(tables, warehouse, run_time, site, stop_after=DENIALS_JOB)
     nightly.run_nightly(tables, warehouse, run_time, site)
     return warehouse.table(nightly.LOAD_AUDIT).read()
 
 
-def remote_source_extract(spark: SparkSession, folder: str, servers: Mapping[str, Source] | None = None) -> DataFrame:
+def remote_source_extract(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Land the denial, movement, account and bed tables, and return size, freshness and fingerprint of each copy.
 
-    Those named in ``servers``, typically each with a ``JdbcSource``, are read from there instead of the folder.
+    Typically ``sources`` names a ``JdbcSource`` for each of them.
     """
-    remote = Sources(spark, folder, servers, strict=True)
+    remote = open_tables(spark, sources, strict=True)
     return landing.landing_report(landing.land_sources(remote, Warehouse.scratch(spark)))
 
 
-def calendar_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_coverage_audit(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The activity whose day is missing from the calendar or from the pay periods."""
-    return coverage.calendar_gaps(Sources(spark, folder))
+    return coverage.calendar_gaps(open_tables(spark, sources))
 
 
-def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def source_key_audit(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Whether the source tables' keys are as complete and unique as the jobs assume."""
-    return keys.key_audit(Sources(spark, folder))
+    return keys.key_audit(open_tables(spark, sources))

@@ -76,7 +76,13 @@ def _with_copies(charges: DataFrame, tables: Tables, site: Site, split_by: Seque
 
 
 def assign_practices(tables: Tables) -> DataFrame:
-    """Exactly one practice for every billing transaction, so that totals by practice add up.
+    """Exactly one practice for every billing transaction, so that totals by practice add up."""
+    assigned = with_assigned_practice(tables)
+    return assigned.select("transaction_id", "practice_id", "basis", "candidate_practices", "amount")
+
+
+def with_assigned_practice(tables: Tables) -> DataFrame:
+    """The billing transactions, each with its one ``practice_id`` and the ``basis`` for it.
 
     The department's practice decides. Failing that, of the provider's spans around ``post_date`` the one
     that began last does, with ties going to the smallest practice id. ``candidate_practices`` says how
@@ -105,11 +111,10 @@ def assign_practices(tables: Tables) -> DataFrame:
         .otherwise("none")
     )
     return lookup_join(transactions, _department_practices(tables["lookups"]), "department_id").select(
-        "transaction_id",
+        *tables["billing_transactions"].columns,
         F.coalesce("department_practice", "provider_practice").alias("practice_id"),
         basis.alias("basis"),
         or_zero("candidate_practices").alias("candidate_practices"),
-        "amount",
     )
 
 

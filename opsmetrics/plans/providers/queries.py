@@ -1,28 +1,49 @@
-"""The provider queries, over a folder of source tables."""
+"""The provider queries, over the source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.plans.providers import identities, practices
-from opsmetrics.sources.readers import Sources, read_table, read_tables
+from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, Site
+from opsmetrics.plans.denials.fact import DENIAL_FACT, refresh_denials
+from opsmetrics.plans.loading import METRIC_VALUES
+from opsmetrics.plans.providers import identities, practices, revenue
+from opsmetrics.plans.receivables.aging_metric import backfill_aging_metric
+from opsmetrics.sources.readers import FolderOrTables, open_tables, read_table, read_tables
+from opsmetrics.sources.warehouse import Warehouse, scratch_database
 
 
-def transaction_practice_assignment(spark: SparkSession, folder: str) -> DataFrame:
+def transaction_practice_assignment(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """One practice for every billing transaction, as of its posting date."""
-    return practices.assign_practices(Sources(spark, folder))
+    return practices.assign_practices(open_tables(spark, sources))
 
 
-def practice_span_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+def practice_span_overlaps(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The date ranges in which a parent provider has several practice spans at once."""
-    return practices.span_overlaps(read_table(spark, folder, "practice_providers"))
+    return practices.span_overlaps(read_table(spark, sources, "practice_providers"))
 
 
-def provider_root_resolution(spark: SparkSession, folder: str) -> DataFrame:
+def provider_root_resolution(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Every provider id's top parent, and whether its links run into a loop."""
-    return identities.root_providers(read_table(spark, folder, "provider_links"))
+    return identities.root_providers(read_table(spark, sources, "provider_links"))
 
 
-def provider_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def provider_identity_clusters(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Linked provider ids grouped into identities, with each identity's open receivables."""
-    return identities.identity_clusters(*read_tables(spark, folder, "provider_links", "ar_history"))
+    return identities.identity_clusters(*read_tables(spark, sources, "provider_links", "ar_history"))
+
+
+def practice_revenue_scorecard(
+    spark: SparkSession, sources: FolderOrTables, warehouse: Warehouse | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Each practice's charges, payments, denials and closing receivables per month.
+
+    Receivables and denials come from the tables in ``warehouse``, which is left as it is; without a warehouse,
+    both are first loaded into a scratch one.
+    """
+    tables = open_tables(spark, sources)
+    if not warehouse:
+        warehouse = Warehouse.scratch(spark, scratch_database())
+        backfill_aging_metric(tables, warehouse, BACKFILL_RUN_TIME, site)
+        refresh_denials(tables, warehouse, BACKFILL_RUN_TIME, site)
+    return revenue.revenue_scorecard(tables, warehouse.read(METRIC_VALUES), warehouse.read(DENIAL_FACT), site)

@@ -1,4 +1,4 @@
-"""The receivables queries, over a folder of source tables. Loads write to a new scratch warehouse."""
+"""The receivables queries, over the source tables. Loads write to a new scratch warehouse."""
 
 from __future__ import annotations
 
@@ -9,114 +9,122 @@ from pyspark.sql import DataFrame, SparkSession
 from opsmetrics.config import BACKFILL_RUN_TIME, DEFAULT_SITE, NIGHTLY_RUN_TIME, Site
 from opsmetrics.plans.loading import METRIC_VALUES
 from opsmetrics.plans.receivables import aging_metric, estimates, ledger, load_checks, reports, rollover, segments
-from opsmetrics.sources.readers import Sources, read_table, read_tables
+from opsmetrics.sources.readers import FolderOrTables, open_tables, read_table, read_tables
 from opsmetrics.sources.warehouse import Warehouse
 
 
 def ar_aging_metric_load(
     spark: SparkSession,
-    folder: str,
+    sources: FolderOrTables,
     run_time: datetime = NIGHTLY_RUN_TIME,
     lookback_months: int = 1,
     site: Site = DEFAULT_SITE,
 ) -> DataFrame:
     """Load one run's window of the aging metric, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    aging_metric.load_aging_metric(Sources(spark, folder), warehouse, run_time, lookback_months, site)
+    aging_metric.load_aging_metric(open_tables(spark, sources), warehouse, run_time, lookback_months, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
 def ar_aging_metric_backfill(
-    spark: SparkSession, folder: str, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
+    spark: SparkSession, sources: FolderOrTables, run_time: datetime = BACKFILL_RUN_TIME, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Load the aging metric for the whole snapshot history, and return the metric table."""
     warehouse = Warehouse.scratch(spark)
-    aging_metric.backfill_aging_metric(Sources(spark, folder), warehouse, run_time, site)
+    aging_metric.backfill_aging_metric(open_tables(spark, sources), warehouse, run_time, site)
     return warehouse.table(METRIC_VALUES).read()
 
 
-def ar_load_windows(spark: SparkSession, folder: str) -> DataFrame:
+def ar_load_windows(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The window and source volume of an aging load, for every run day and look-back."""
-    return load_checks.window_volumes(*read_tables(spark, folder, "ar_history", "calendar_days"))
+    return load_checks.window_volumes(*read_tables(spark, sources, "ar_history", "calendar_days"))
 
 
-def ar_load_reconciliation(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def ar_load_reconciliation(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """Source receivables against what the aging metric loads, per snapshot."""
-    return load_checks.reconcile(Sources(spark, folder), site)
+    return load_checks.reconcile(open_tables(spark, sources), site)
 
 
-def ar_unattributed_amounts(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
+def ar_unattributed_amounts(spark: SparkSession, sources: FolderOrTables, site: Site = DEFAULT_SITE) -> DataFrame:
     """The latest receivables that reach no practice, by provider and by the mapping that needs mending."""
-    return load_checks.unattributed_amounts(Sources(spark, folder), site)
+    return load_checks.unattributed_amounts(open_tables(spark, sources), site)
 
 
-def ar_ledger_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+def ar_ledger_mismatches(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The latest open balances that their charge in the billing ledger does not bear out."""
-    return ledger.ledger_mismatches(*read_tables(spark, folder, "ar_history", "billing_transactions"))
+    return ledger.ledger_mismatches(*read_tables(spark, sources, "ar_history", "billing_transactions"))
 
 
-def charge_posting_lag(spark: SparkSession, folder: str) -> DataFrame:
+def charge_posting_lag(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """How long professional charges take from service to posting, per month and department."""
-    return ledger.charge_lag(read_table(spark, folder, "billing_transactions"))
+    return ledger.charge_lag(read_table(spark, sources, "billing_transactions"))
 
 
-def ar_aging_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+def ar_aging_by_payer(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Open receivables per snapshot and payer, with one column per age bucket."""
-    return reports.aging_by_payer(read_table(spark, folder, "ar_history"))
+    return reports.aging_by_payer(read_table(spark, sources, "ar_history"))
 
 
-def ar_aging_by_practice(spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The aging metric per snapshot and practice, with one column per age bucket."""
-    tables = Sources(spark, folder)
-    metric = aging_metric.aging_metric_rows(tables, BACKFILL_RUN_TIME, site=site)
+def ar_aging_by_practice(
+    spark: SparkSession, sources: FolderOrTables, warehouse: Warehouse | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """The aging metric per snapshot and practice, with one column per age bucket.
+
+    The metric is the one stored in ``warehouse``; without a warehouse it is computed first.
+    """
+    tables = open_tables(spark, sources)
+    if warehouse:
+        metric = warehouse.read(METRIC_VALUES)
+    else:
+        metric = aging_metric.aging_metric_rows(tables, BACKFILL_RUN_TIME, site=site)
     return reports.aging_by_practice(metric, tables["lookups"], site)
 
 
-def ar_aging_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def ar_aging_rollup(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Month-end receivables per age bucket, with subtotals from department up to the organisation."""
-    return reports.aging_rollup(read_table(spark, folder, "ar_history"))
+    return reports.aging_rollup(read_table(spark, sources, "ar_history"))
 
 
-def ar_days_outstanding(spark: SparkSession, folder: str) -> DataFrame:
+def ar_days_outstanding(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Days in receivables per department and month end."""
-    return reports.days_outstanding(*read_tables(spark, folder, "ar_history", "billing_transactions"))
+    return reports.days_outstanding(*read_tables(spark, sources, "ar_history", "billing_transactions"))
 
 
-def ar_credit_balances(spark: SparkSession, folder: str) -> DataFrame:
+def ar_credit_balances(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The credit balances awaiting a refund, and how long each has stood."""
-    return reports.credit_balances(read_table(spark, folder, "ar_history"))
+    return reports.credit_balances(read_table(spark, sources, "ar_history"))
 
 
-def ar_top_aged_providers(spark: SparkSession, folder: str) -> DataFrame:
+def ar_top_aged_providers(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Each payer's ten billing providers with the most receivables older than 90 days."""
-    return reports.top_aged_providers(read_table(spark, folder, "ar_history"))
+    return reports.top_aged_providers(read_table(spark, sources, "ar_history"))
 
 
-def ar_bucket_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+def ar_bucket_roll_rates(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """How much of each age bucket closes or rolls into another by the next month end."""
-    return rollover.roll_rates(read_table(spark, folder, "ar_history"))
+    return rollover.roll_rates(read_table(spark, sources, "ar_history"))
 
 
-def ar_month_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+def ar_month_rollforward(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Each payer's monthly change in receivables, split by cause."""
-    return rollover.month_rollforward(read_table(spark, folder, "ar_history"))
+    return rollover.month_rollforward(read_table(spark, sources, "ar_history"))
 
 
-def ar_runoff_projection(spark: SparkSession, folder: str) -> DataFrame:
+def ar_runoff_projection(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """How each payer's present receivables will age and drain over twelve months."""
-    return rollover.runoff_projection(read_table(spark, folder, "ar_history"))
+    return rollover.runoff_projection(read_table(spark, sources, "ar_history"))
 
 
-def approx_ar_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_ar_percentiles(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Estimated percentiles of balance size and age per snapshot and payer."""
-    return estimates.balance_percentiles(read_table(spark, folder, "ar_history"))
+    return estimates.balance_percentiles(read_table(spark, sources, "ar_history"))
 
 
-def approx_hot_provider_payers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hot_provider_payers(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The pairs of provider and payer that dominate the history, with estimated row counts."""
-    return estimates.hot_provider_payers(read_table(spark, folder, "ar_history"))
+    return estimates.hot_provider_payers(read_table(spark, sources, "ar_history"))
 
 
-def provider_aging_segments(spark: SparkSession, folder: str) -> DataFrame:
+def provider_aging_segments(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """Billing providers in four segments, by how their receivables spread over the age buckets."""
-    return segments.aging_segments(read_table(spark, folder, "ar_history"))
+    return segments.aging_segments(read_table(spark, sources, "ar_history"))

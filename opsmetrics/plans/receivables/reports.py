@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.config import DEFAULT_SITE, Site
-from opsmetrics.functions.aging import AGE_BUCKETS, OVERDUE_AFTER_DAYS, UNKNOWN_AGE, bucketize
+from opsmetrics.functions.aging import AGE_BUCKETS, OVERDUE_AFTER_DAYS, OVERDUE_BUCKETS, UNKNOWN_AGE, bucketize
 from opsmetrics.functions.amounts import TOTAL, ratio, total, total_or_zero
 from opsmetrics.functions.columns import is_true, or_zero
 from opsmetrics.functions.dates import days_between, month_end, to_day
@@ -16,6 +16,7 @@ from opsmetrics.operators.aggregates import all_days, on_latest_day
 from opsmetrics.operators.joins import broadcast_if_few, join_groups, lookup_join
 from opsmetrics.operators.ordered import top_k
 from opsmetrics.plans.charges import professional_charges
+from opsmetrics.plans.dimensions import practice_names
 from opsmetrics.plans.receivables.snapshots import all_items, latest_open_items, month_end_items, open_items
 from opsmetrics.session import snapshot
 
@@ -55,8 +56,7 @@ def aging_by_practice(metric_values: DataFrame, lookups: DataFrame, site: Site =
     Amounts are the metric's, so those that the provider mappings multiply are multiplied here too. What
     reaches no listed practice is shown under a null one.
     """
-    bucket = F.col("report_group1")
-    overdue = [each.label for each in AGE_BUCKETS if each.low > OVERDUE_AFTER_DAYS]
+    bucket, overdue = F.col("report_group1"), list(OVERDUE_BUCKETS)
     amounts = {
         **{f"amount_{each.suffix}": total_or_zero("metric_value", where=bucket == each.label) for each in AGE_BUCKETS},
         "amount_unknown": total_or_zero("metric_value", where=bucket.isNull()),
@@ -68,8 +68,7 @@ def aging_by_practice(metric_values: DataFrame, lookups: DataFrame, site: Site =
         .groupBy(to_day("report_group3").alias("snapshot_date"), "practice_id")
         .agg(*[column.alias(name) for name, column in amounts.items()])
     )
-    names = lookups.where(F.col("kind") == "practice").groupBy("practice_id").agg(F.min("name").alias("practice_name"))
-    named = lookup_join(practices, names, "practice_id")
+    named = lookup_join(practices, practice_names(lookups), "practice_id")
     return named.select("snapshot_date", "practice_id", "practice_name", *amounts)
 
 

@@ -1,4 +1,4 @@
-"""The running-total queries, over a folder of source tables."""
+"""The running-total queries, over the source tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.plans.units.running_units import Selection, running_units
-from opsmetrics.sources.readers import read_tables
+from opsmetrics.plans.units.saved import running_units_of_all, saved_selections
+from opsmetrics.sources.readers import FolderOrTables, open_tables
 
 ACTIVE_CHARGES = {"transaction_type": ["Charge"], "status": ["Active"]}
 
@@ -27,27 +28,36 @@ SPRING_COMPARISON = Selection(
 
 
 def cumulative_units_any_filter(
-    spark: SparkSession, folder: str, selection: Selection = SPRING_COMPARISON
+    spark: SparkSession, sources: FolderOrTables, selection: Selection = SPRING_COMPARISON
 ) -> DataFrame:
     """The running total of units for any mix of filters, groupings, dates and grains."""
-    return running_units(*read_tables(spark, folder, "billing_transactions", "calendar_days"), selection)
+    return running_units(open_tables(spark, sources), selection)
 
 
-def cumulative_units_daily(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_units_saved_selections(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
+    """The running totals of every selection that dashboard users have saved."""
+    tables = open_tables(spark, sources)
+    return running_units_of_all(tables, saved_selections(tables["report_selections"]))
+
+
+def cumulative_units_daily(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The running total of all units on every calendar day, blank after the last sale."""
-    totals = cumulative_units_any_filter(spark, folder, Selection())
+    totals = cumulative_units_any_filter(spark, sources, Selection())
     return totals.select(F.col("period_start").alias("calendar_date"), "units_total", "units_cumulative")
 
 
-def cumulative_units_by_period(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_units_by_period(spark: SparkSession, sources: FolderOrTables) -> DataFrame:
     """The running total of all units per month, quarter and year, and overall."""
-    return cumulative_units_any_filter(spark, folder, Selection(grains=("month", "quarter", "year", "all")))
+    return cumulative_units_any_filter(spark, sources, Selection(grains=("month", "quarter", "year", "all")))
 
 
 def cumulative_units_by_department(
-    spark: SparkSession, folder: str, first_day: date = date(2024, 3, 15), last_day: date = date(2024, 9, 30)
+    spark: SparkSession,
+    sources: FolderOrTables,
+    first_day: date = date(2024, 3, 15),
+    last_day: date = date(2024, 9, 30),
 ) -> DataFrame:
     """Each department's running total of active charges, shown for a range of days."""
     selection = Selection(ACTIVE_CHARGES, group_by=["department_id"], date_ranges=[(first_day, last_day)])
-    totals = cumulative_units_any_filter(spark, folder, selection)
+    totals = cumulative_units_any_filter(spark, sources, selection)
     return totals.select("department_id", F.col("period_start").alias("calendar_date"), "units_cumulative")

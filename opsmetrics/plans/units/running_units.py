@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -11,11 +11,17 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsmetrics.functions.text import ci_in
+from opsmetrics.operators.joins import lookup_join
 from opsmetrics.operators.running import cumulative_total
 from opsmetrics.plans.charges import IMAGING_FLAGS
+from opsmetrics.plans.dimensions import dimension, practice_names
+from opsmetrics.sources.readers import Tables
 
 # Source systems vary the case of these columns, so they are filtered and grouped in lower case.
 CASELESS_COLUMNS = ("billing_type", "transaction_type", "status", *IMAGING_FLAGS.values())
+# What the lookups say about a transaction's department.
+DIMENSION_ATTRIBUTES = ("department_name", "practice_name")
 
 
 @dataclass(frozen=True)
@@ -23,11 +29,13 @@ class Selection:
     """What a user has picked.
 
     Attributes:
-        filters: for any columns of the billing transactions, the values to keep; ``None`` keeps blanks.
-        group_by: columns of the billing transactions that each get a running total of their own.
+        filters: for any attributes, the values to keep; ``None`` keeps blanks. The attributes are the columns of
+            the billing transactions, ``department_name`` and ``practice_name``.
+        group_by: attributes whose values each get a running total of their own.
         date_ranges: first and last days to show, in any number of separate ranges; all days if empty.
         weekdays: the days of the week to show, Monday being 0; all if empty.
-        grains: any of day, week, month, quarter, year and all.
+        grains: any of day, week, month, quarter, year, pay_date and all.
+        dates: single days to show; all days if ``None``. A day must pass this, the ranges and the weekdays.
     """
 
     filters: Mapping[str, Sequence[object]] = field(default_factory=dict)
@@ -35,40 +43,57 @@ class Selection:
     date_ranges: Sequence[tuple[date, date]] = ()
     weekdays: Sequence[int] = ()
     grains: Sequence[str] = ("day",)
+    dates: Sequence[date] | None = None
 
+    def keeps(self) -> Column:
+        """Whether a transaction, with its attributes, passes the filters."""
+        return reduce(and_, [_is_among(name, values) for name, values in self.filters.items()], F.lit(True))
 
-def running_units(transactions: DataFrame, calendar: DataFrame, selection: Selection) -> DataFrame:
+    def shows(self) -> Column:
+        """Whether a row of the calendar is shown."""
+        day = F.col("calendar_date")
+        shown = F.lit(True) if self.dates is None else day.isin(list(self.dates))
+        if self.date_ranges:
+            shown &= reduce(or_, [day.between(first, last) for first, last in self.date_ranges])
+        if self.weekdays:
+            shown &= F.weekday(day).isin(list(self.weekdays))
+        return shown
+
+
+def running_units(tables: Tables, selection: Selection) -> DataFrame:
     """``units_total`` and ``units_cumulative`` for each group and period of the selection.
 
     A transaction's units count on its day of service. Dates only choose what is shown: the running total
     always starts with the calendar. It is null for periods that start after ``last_sale_date``, the last
     day of service of any transaction, whatever the filters.
     """
-    sales = transactions.withColumns({name: F.lower(name) for name in CASELESS_COLUMNS})
     totals = cumulative_total(
-        sales,
-        calendar,
+        with_attributes(tables["billing_transactions"], tables["lookups"], {*selection.filters, *selection.group_by}),
+        tables["calendar_days"],
         "date_of_service",
         "units",
         by=selection.group_by,
         grains=selection.grains,
-        where=reduce(and_, [_is_among(name, values) for name, values in selection.filters.items()], F.lit(True)),
-        visible=_is_shown(selection),
+        where=selection.keeps(),
+        visible=selection.shows(),
     )
     return totals.withColumnsRenamed(
         {"period_total": "units_total", "running_total": "units_cumulative", "last_fact_date": "last_sale_date"}
     )
 
 
-def _is_among(name: str, values: Sequence[object]) -> Column:
-    known = [str(value).lower() if name in CASELESS_COLUMNS else value for value in values if value is not None]
-    return F.col(name).isin(known) | (F.col(name).isNull() & F.lit(None in values))
+def with_attributes(transactions: DataFrame, lookups: DataFrame, needed: Collection[str]) -> DataFrame:
+    """The transactions with caseless columns in lower case and, if any is ``needed``, the dimension attributes."""
+    sales = transactions.withColumns({name: F.lower(name) for name in CASELESS_COLUMNS})
+    if not any(name in needed for name in DIMENSION_ATTRIBUTES):
+        return sales
+    departments = dimension(lookups, "department", "department_id", department_name="name", practice_id="practice_id")
+    named = lookup_join(departments, practice_names(lookups), "practice_id")
+    return lookup_join(sales, named.select("department_id", *DIMENSION_ATTRIBUTES), "department_id")
 
 
-def _is_shown(selection: Selection) -> Column:
-    day, shown = F.col("calendar_date"), F.lit(True)
-    if selection.date_ranges:
-        shown &= reduce(or_, [day.between(first, last) for first, last in selection.date_ranges])
-    if selection.weekdays:
-        shown &= F.weekday(day).isin(list(selection.weekdays))
-    return shown
+def _is_among(name: str, values: Sequence[object]) -> Column:
+    known = [value for value in values if value is not None]
+    is_caseless = name in (*CASELESS_COLUMNS, *DIMENSION_ATTRIBUTES)
+    is_known = ci_in(name, *map(str, known)) if is_caseless else F.col(name).isin(known)
+    return is_known | (F.col(name).isNull() & F.lit(None in values))

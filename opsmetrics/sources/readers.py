@@ -12,10 +12,15 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from opsmetrics.operators.rows import align_to
+from opsmetrics.session import scratch_folder
+from opsmetrics.sources.files import Files
 from opsmetrics.sources.schemas import SOURCE_SCHEMAS, check_schema
+from opsmetrics.sources.warehouse import create_database
 
 # Source tables by name. Jobs take any such mapping: a ``Sources`` or a plain dictionary.
 Tables = Mapping[str, DataFrame]
+# What the ready-made queries take: such a mapping, or a folder that holds ``<table>.parquet`` for each table.
+FolderOrTables = str | Tables
 
 
 class Source(Protocol):
@@ -56,14 +61,18 @@ class CatalogSource:
 class JdbcSource:
     """A table or view on a database server. Filters and the choice of columns are pushed down to it.
 
+    Each slice is a query of its own, so a table that changes meanwhile is not read in one state: a row whose
+    ``split_column`` is edited can be missed or come twice. Name a snapshot or a quiet replica where that matters.
+
     Attributes:
         url: the JDBC address of the database.
         name: the table's name there.
-        split_column: a number, date or timestamp column, ideally indexed. The server is asked for its
-            quantiles, and executors read the slices between them side by side. Unlike slices of equal
-            width, these stay even when a few rows carry a placeholder such as 1900-01-01.
+        split_column: a number, date or timestamp column, ideally indexed, at whose values the table is
+            cut into slices that executors read side by side.
         connections: the most connections opened at once.
         options: further options of Spark's JDBC reader, such as ``user`` and ``password``.
+        bounds: the values at which to cut. Without them the server sorts the whole column for its quantiles.
+            Unlike slices of equal width, those stay even when a few rows carry a placeholder such as 1900-01-01.
     """
 
     url: str = field(repr=False)
@@ -71,15 +80,19 @@ class JdbcSource:
     split_column: str
     connections: int = 16
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    bounds: Sequence = ()
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        slices = _slices(self.split_column, sorted(set(self.bounds) or self._quantiles(spark, options)))
+        rows = spark.read.jdbc(self.url, self.name, predicates=slices, properties=options)
+        return _as_declared(rows.coalesce(self.connections), table)
+
+    def _quantiles(self, spark: SparkSession, options: dict[str, str]) -> set:
         column = self.split_column
         tiled = f"SELECT {column} AS split, NTILE({self.connections}) OVER (ORDER BY {column}) AS tile FROM {self.name}"
         quantiles = f"(SELECT MIN(split) AS bound FROM ({tiled}) tiled WHERE tile > 1 GROUP BY tile) quantiles"
-        bounds = {row[0] for row in spark.read.jdbc(self.url, quantiles, properties=options).collect()}
-        slices = _slices(column, sorted(bounds - {None}))
-        return _as_declared(spark.read.jdbc(self.url, self.name, predicates=slices, properties=options), table)
+        return {row[0] for row in spark.read.jdbc(self.url, quantiles, properties=options).collect()} - {None}
 
 
 def source_from_settings(settings: Mapping[str, Any]) -> Source:
@@ -124,14 +137,31 @@ class Sources(Tables):
         return len(self._places)
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One source table of a folder."""
-    return Sources(spark, folder)[table]
+def open_tables(spark: SparkSession, sources: FolderOrTables, strict: bool = False) -> Tables:
+    """The source tables of a folder, or those that are given."""
+    return sources if isinstance(sources, Mapping) else Sources(spark, sources, strict=strict)
+
+
+def read_table(spark: SparkSession, sources: FolderOrTables, table: str) -> DataFrame:
+    """One source table."""
+    return open_tables(spark, sources)[table]
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Several source tables of a folder, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
+def read_tables(spark: SparkSession, sources: FolderOrTables, *tables: str) -> list[DataFrame]:
+    """Several source tables, in the order asked for."""
+    return [read_table(spark, sources, table) for table in tables]
+
+
+def register_sources(spark: SparkSession, folder: str, database: str, tables: Sequence[str]) -> Sources:
+    """Enter some tables of a folder in the catalog as ``<database>.<table>``, and read them by those names.
+
+    They are external tables: no data is copied, and dropping them leaves the files alone.
+    """
+    create_database(spark, database, scratch_folder(spark))
+    for table in tables:
+        path = Files(spark).qualified(f"{folder}/{table}.parquet")
+        spark.catalog.createTable(f"{database}.{table}", path, "parquet", SOURCE_SCHEMAS[table])
+    return Sources(spark, folder, {table: CatalogSource(f"{database}.{table}") for table in tables})
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:

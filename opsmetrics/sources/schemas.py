@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -156,6 +157,14 @@ SOURCE_SCHEMAS = {
     "lookups": columns(
         kind=TEXT, lookup_id=TEXT, code=TEXT, name=TEXT, practice_id=BIGINT, target_variable=DecimalType(9, 4)
     ),
+    # What dashboard users picked for the running total of units, one row per saved selection.
+    "report_selections": columns(
+        selection_id=BIGINT,
+        grain=TEXT,
+        group_by=ArrayType(TEXT),
+        filters=ArrayType(columns(attribute=TEXT, value=TEXT)),
+        picked_dates=ArrayType(DATE),
+    ),
 }
 
 # The columns that identify a row of a source table, where it has any. Joins rely on them not to multiply rows.

@@ -213,6 +213,7 @@ def odd_records(seed: int) -> dict[str, list[dict]]:
         "rooms": keyed("room_id", room_ids, rooms),
         "calendar_days": [day for day in calendar_records() if day["calendar_date"] not in DAYS_MISSING_FROM_CALENDAR],
         "lookups": _lookups(),
+        "report_selections": _selections(),
     }
 
 
@@ -226,6 +227,23 @@ def calendar_records(first: date = date(2022, 12, 20), last: date = date(2024, 8
     return records
 
 
+def _selections() -> list[dict]:
+    days = [date(2024, 3, 15), None, date(1900, 1, 1), date(2024, 1, 1), date(2024, 8, 1), date(2024, 3, 15)]
+    payers = [("payer_id", "5~501"), ("payer_id", None), ("payer_id", "5~É"), ("region", "north"), (None, None)]
+    rows = [
+        ("all", None, None, None),
+        ("pay_date", ["department_name"], [("status", "ACTIVE")], None),
+        ("month", ["payer_id", "region", None, "payer_id"], payers, days),
+        (None, ["status", "practice_name"], [("department_name", "alder emergency"), ("practice_name", None)], days),
+        ("year", [], [("billing_type", "nothing has this")], None),
+        ("quarter", ["billing_provider_id"], [], []),
+    ]
+    return [
+        {"selection_id": number, "grain": grain, "group_by": group_by, "filters": filters, "picked_dates": picked}
+        for number, (grain, group_by, filters, picked) in enumerate(rows)
+    ]
+
+
 def _lookups() -> list[dict]:
     # Rule "10" comes before rule "9". A rule can match and still give no label.
     rules = {"10": ("%alder%", "North"), "9": ("%_ OR", "Theatre"), "a": ("cedar_pain", None), "b": (None, "Never")}

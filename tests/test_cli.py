@@ -10,7 +10,7 @@ from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.cli import main
 from opsmetrics.plans.denials.fact import DENIAL_FACT
 from opsmetrics.plans.loading import METRIC_VALUES
-from opsmetrics.sources.readers import JdbcSource, read_table
+from opsmetrics.sources.readers import JdbcSource, Sources, read_table
 from tests.odd_tables import odd_records
 from tests.support import frame, rows_of, write_sources
 
@@ -87,6 +87,27 @@ def test_a_query_writes_its_result(spark, folder, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == rows_of(QUERIES["ar_aging_by_payer"](spark, folder))
 
 
+def test_a_report_reads_the_sources_of_the_configuration(spark, folder, tmp_path):
+    cases = read_table(spark, folder, "visit_cases").where("location_id = '5~100'")
+    cases.createOrReplaceTempView("alder_cases")
+    config, output = tmp_path / "site.toml", str(tmp_path / "report")
+    config.write_text("sources.visit_cases.name = 'alder_cases'")
+    assert main(["query", "labor_stats_report", "--sources", folder, "--config", str(config), "--output", output]) == 0
+    report, narrowed = QUERIES["labor_stats_report"], {**Sources(spark, folder), "visit_cases": cases}
+    assert rows_of(spark.read.parquet(output)) == rows_of(report(spark, narrowed)) != rows_of(report(spark, folder))
+
+
+@pytest.mark.parametrize(
+    ("name", "day", "first_day"),
+    [("census_daily_summary", "census_date", "2024-06-11"), ("ar_aging_by_practice", "snapshot_date", "2024-04-01")],
+)
+def test_a_report_reads_what_the_loads_have_stored(spark, load, folder, warehouse, tmp_path, name, day, first_day):
+    assert load("census" if name.startswith("census") else "aging") == 0
+    output = str(tmp_path / "report")
+    assert main(["query", name, "--sources", folder, "--warehouse", warehouse.root, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), day)[0] == (first_day,)
+
+
 def test_a_stream_keeps_its_checkpoint_where_it_is_told(spark, folder, tmp_path, capsys):
     assert main(["query", "stream_bed_board", "--sources", folder, "--into", str(tmp_path)]) == 0
     assert "occupied" in capsys.readouterr().out

@@ -36,10 +36,10 @@ class StandInReader:
 def read_remotely(spark):
     """Reads movements as if from a server, checks that every row arrives once, and returns the slices' sizes."""
 
-    def read(events, split_column: str) -> list[int]:
+    def read(events, split_column: str, **settings) -> list[int]:
         events.createOrReplaceTempView("remote_events")
         reader = StandInReader(spark)
-        source = JdbcSource(URL, "remote_events", split_column, connections=4, options={"user": "etl"})
+        source = JdbcSource(URL, "remote_events", split_column, connections=4, options={"user": "etl"}, **settings)
         assert rows_of(source.read(SimpleNamespace(read=reader), "adt_events")) == rows_of(events.drop("day"))
         return [part.count() for part in reader.slices]
 
@@ -86,6 +86,12 @@ def test_a_database_table_that_cannot_be_sliced_still_arrives_whole(sources, rea
     assert max(read_remotely(sources(adt_events=records("event_id", *zip(ids)))["adt_events"], "event_id")) == len(ids)
 
 
+def test_supplied_bounds_spare_the_server_its_sort(sources, read_remotely, monkeypatch):
+    monkeypatch.delattr(JdbcSource, "_quantiles")
+    events = sources(adt_events=records("event_id", *zip([None, *range(10)])))["adt_events"]
+    assert read_remotely(events, "event_id", bounds=[8, 2]) == [3, 6, 2]
+
+
 def test_settings_choose_the_kind_of_source_and_keep_passwords_out_of_sight(monkeypatch):
     monkeypatch.setenv("BILLING_PASSWORD", PASSWORD)
     assert source_from_settings({"path": "/data/links"}) == ParquetSource("/data/links")

@@ -27,7 +27,7 @@ def totals(sources):
 
     def select(**choices) -> list[tuple]:
         selection = Selection(**choices)
-        result = running_units(tables["billing_transactions"], tables["calendar_days"], selection)
+        result = running_units(tables, selection)
         return rows_of(result.select(*selection.group_by, F.day("period_start"), "units_total", "units_cumulative"))
 
     return select
@@ -46,3 +46,49 @@ def test_hidden_days_still_count_and_filters_do_not_move_the_last_sale(totals):
 def test_the_period_of_the_last_sale_shows_its_total_for_every_group(totals):
     by_status = totals(filters={"status": ["Active", None]}, group_by=["status"], grains=["week"])
     assert by_status == [(None, 1, None, None), (None, 3, 20, 20), ("active", 1, 5, 5), ("active", 3, -1, 4)]
+
+
+@pytest.fixture
+def by_pay_period(sources):
+    """The groups, first day, units and running total of each pay period from May 19 to July 13."""
+    sales = records(
+        "date_of_service department_id units",
+        ("2024-05-20 10:00", "heart", 1),
+        ("2024-06-01 23:59", "lung", 2),
+        ("2024-06-02 00:00", "heart", 4),
+        ("2024-06-16 10:00", "unknown", 8),
+    )
+    lookups = records(
+        "kind lookup_id name practice_id",
+        ("department", "heart", "Heart Clinic", 7),
+        ("department", "lung", "Lung Clinic", 7),
+        ("practice", "a", "Chest", 7),
+        ("practice", "b", "Chest, listed again", 7),
+    )
+    calendar = calendar_records(date(2024, 5, 19), date(2024, 7, 13))
+    tables = sources(billing_transactions=sales, lookups=lookups, calendar_days=calendar)
+
+    def select(**choices) -> list[tuple]:
+        selection = Selection(grains=["pay_date"], **choices)
+        result = running_units(tables, selection)
+        return rows_of(result, *selection.group_by, "period_start", "units_total", "units_cumulative")
+
+    return select
+
+
+def test_a_filter_on_a_department_name_does_not_move_the_last_sale(by_pay_period):
+    assert by_pay_period(filters={"department_name": ["HEART CLINIC"]}) == [
+        ("2024-05-19", 1, 1),
+        ("2024-06-02", 4, 5),
+        ("2024-06-16", None, 5),
+        ("2024-06-30", None, None),
+    ]
+
+
+def test_a_practice_gathers_its_departments_once_on_the_picked_days(by_pay_period):
+    assert by_pay_period(group_by=["practice_name"], dates=[date(2024, 6, 1), date(2024, 6, 16)]) == [
+        (None, "2024-06-01", None, None),
+        (None, "2024-06-16", 8, 8),
+        ("Chest", "2024-06-01", 2, 3),
+        ("Chest", "2024-06-16", None, 7),
+    ]
