@@ -48,7 +48,8 @@ def fit_detector(
     if training.isEmpty():
         return Detector("0D", (math.inf,) * len(KINDS))
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, weightCol="count", seed=0)
-    model = booster.fit(training.select(array_to_vector("features").alias("features"), "label", "count"))
+    # Every level of every tree is a job with a task per partition, and the patterns are few.
+    model = booster.fit(training.select(array_to_vector("features").alias("features"), "label", "count").repartition(1))
     terms = (
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(model.trees, model.treeWeights)
