@@ -84,19 +84,19 @@ def census_rows(
         .select(*VISIT_DAY, "admits", "loa_begins", "loa_returns", "discharges", "discharge_datetime")
         .distinct()
     )
-    visits = _visit_lines(entries, tallies).where(F.col("census_date").isin(list(days)))
-    beds, states, state = census_beds(tables["rooms"], site), _bed_states(visits), F.col("state")
+    visits = _visit_lines(entries.where(F.isnotnull("visit_id")), tallies).where(F.col("census_date").isin(list(days)))
+    nameless = entries.where(F.isnull("visit_id")).withColumn("has_left", F.lit(False))
+    beds, states, state = census_beds(tables["rooms"], site), _bed_states(union_all(visits, nameless)), F.col("state")
 
-    # Rows without a visit can match no account and never repeat, so they are made apart, in their final shape.
+    # Rows without a visit can match nothing and never repeat, so they are made apart, in their final shape.
     bed_days = beds.withColumn("census_date", F.explode(F.lit(list(days))))
     anonymous = (
-        bed_days.join(states, BED_DAY, "left")
+        join_groups(bed_days, states, BED_DAY, "left")
         .where(state.isNull() | (state == _NAMELESS))
         .select(composite_key("room_id", "census_date").alias("census_id"), "census_date", *_BED_COLUMNS)
         .withColumns({"is_loa": F.lit(0), "is_discharge": F.lit(0), "census_count": F.lit(1)})
     )
-    named = beds.join(visits.where(F.isnotnull("visit_id")), "bed_name")
-    lines = join_groups(named, states.where(state != _HELD), BED_DAY, "left")
+    lines = join_groups(beds.join(visits, "bed_name"), states.where(state != _HELD), BED_DAY, "left")
 
     rows = union_all(with_care_names(_with_accounts(lines, tables["reg_accounts"]), tables["lookups"]), anonymous)
     rows = rows.withColumns(
