@@ -114,8 +114,10 @@ def _cut_large_groups(df: DataFrame, timeline: Timeline) -> tuple[DataFrame, Dat
     sizes = timeline.source.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > MAX_GROUP_ROWS)
     large = F.broadcast(sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_CUT_GROUPS))
     block = F.floor(F.monotonically_increasing_id() / F.floor(F.sqrt("_rows")))
-    in_blocks = join_groups(df, large, keys).orderBy(*keys, *timeline.order).withColumn("_block", block)
-    return join_groups(df, large, keys, "left_anti"), in_blocks.drop("_rows")
+    # Spark pushes semi and anti joins towards the scans, so neither branch works on the rows of the other.
+    whole, cut = (join_groups(df, large, keys, how) for how in ("left_anti", "left_semi"))
+    in_order = join_groups(cut, large, keys).orderBy(*keys, *timeline.order)
+    return whole, in_order.withColumn("_block", block).drop("_rows")
 
 
 def _across_blocks(timeline: Timeline, is_envoy: Column) -> WindowSpec:
