@@ -71,14 +71,14 @@ def labor_hours_per_patient_day(
 ) -> DataFrame:
     """Expected staff hours per patient day, for each hospital and pay date.
 
-    Patient days come from the census history in ``warehouse``, which is left as it is; without a warehouse, the
-    history is first loaded into a scratch one. The staffing tables of a plain folder are read through the catalog.
+    Patient days come from the census history in ``warehouse``, which is left as it is. Without a warehouse, the
+    history is first loaded into a scratch database, from which the staffing tables of a folder are then read too.
     """
-    tables, database = sources, scratch_database()
-    if isinstance(sources, str):
-        tables = register_sources(spark, sources, database, productivity.STAFFING_TABLES)
+    tables = open_tables(spark, sources)
     if not warehouse:
-        warehouse = Warehouse.scratch(spark, database)
+        warehouse = Warehouse.scratch(spark, scratch_database())
+        if isinstance(sources, str):
+            tables = register_sources(spark, sources, warehouse.database, productivity.STAFFING_TABLES)
         backfill_census(tables, warehouse, BACKFILL_RUN_TIME, site)
     return productivity.hours_per_patient_day(tables, warehouse.read(CENSUS_HISTORY), site)
 

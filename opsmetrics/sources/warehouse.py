@@ -93,8 +93,10 @@ class Warehouse:
         return Table(self, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table's current rows, under its name in the catalog if the warehouse has a database."""
-        return self.spark.table(f"{self.database}.{spec.name}") if self.database else self.table(spec).read()
+        """A table's current rows, as ``<database>.<name>`` if a load has shown it in the catalog."""
+        name = f"{self.database}.{spec.name}"
+        is_shown = self.database and self.spark.catalog.tableExists(name)
+        return self.spark.table(name) if is_shown else self.table(spec).read()
 
 
 class Table:
