@@ -6,6 +6,7 @@ import gzip
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from opsmetrics.llm import queries, warc
@@ -75,6 +76,20 @@ def test_the_index_tiles_plain_gzip_files_and_a_selection_reads_only_its_records
         warc.read_records(index, str(folder)).collect()
 
 
+def test_the_files_of_a_failed_attempt_are_not_part_of_the_archive(spark, folder, monkeypatch):
+    def fail_once(batches, **settings):
+        yield from warc._write_files(batches, **settings)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up fault")
+
+    # Tasks import the module anew, so there the name still stands for the real writer.
+    monkeypatch.setattr(warc, "_write_files", fail_once)
+    records = round_trip(spark, folder, (1, "u", "one"), (2, "u", "two"))
+    assert rows_of(records, "page_id", "payload") == [(1, b"one"), (2, b"two")]
+    indexed = warc.read_index(spark, str(folder)).select("file").distinct().count()
+    assert len(list((folder / "records").iterdir())) == 2 * indexed
+
+
 def test_close_ranges_share_a_read():
     assert warc.coalesce_ranges([(31, 5), (0, 10), (15, 10)], max_gap_bytes=5) == [[(0, 10), (15, 10)], [(31, 5)]]
 
