@@ -8,6 +8,7 @@ import pytest
 
 from opsmetrics.catalog import LOADS, QUERIES, TARGET_TABLES
 from opsmetrics.cli import main
+from opsmetrics.plans.census.history import CENSUS_HISTORY
 from opsmetrics.plans.denials.fact import DENIAL_FACT
 from opsmetrics.plans.loading import METRIC_VALUES
 from opsmetrics.sources.readers import JdbcSource, Sources, read_table
@@ -33,12 +34,18 @@ def test_list_describes_every_load_and_query(capsys):
     assert [name for name, _ in listed] == [*LOADS, *QUERIES]
 
 
-@pytest.mark.parametrize("name", LOADS)
+@pytest.mark.parametrize("name", [name for name in LOADS if name != "census-late"])
 def test_every_load_fills_a_table(load, warehouse, name):
     assert load(name, *(["--loaded-through", "2024-03-31"] if name == "denials-merge" else [])) == 0
     assert any(warehouse.table(spec).version().inserted for spec in TARGET_TABLES)
 
 
+def test_the_late_reload_replaces_some_rows_of_a_stored_history(load, warehouse):
+    assert load("census-backfill") == load("census-late") == 0
+    first, second = (warehouse.table(CENSUS_HISTORY).version(number) for number in (1, 2))
+    assert 0 < second.deleted == second.inserted < first.inserted
+
+
 def test_a_load_takes_its_run_time_and_look_back(load, warehouse):
     assert load("aging", "--lookback-months", "0") == 0
     months = warehouse.table(METRIC_VALUES).read().select("metric_value_date").distinct()
