@@ -56,11 +56,12 @@ def as_of_posting(
     keys, day = [PROVIDER, *conditions], F.col("post_date")
     crowded = snapshot(_crowded_providers(parents, spans))
     periods = _steady_periods(lookup_join(parents, crowded, PROVIDER, "left_anti"), spans, keys)
-    days = lookup_join(charges, crowded, PROVIDER, "left_semi").select(*keys, day, day.alias("own_day")).distinct()
-    asked = union_all(
-        ask_parent(join_groups(periods, parents, keys)),
-        resolve_once(salted_join(parents, days, keys), [PARENT, "post_date", *conditions], ask_parent),
-    )
+    asked = ask_parent(join_groups(periods, parents, keys)).withColumn("own_day", F.lit(None).cast("date"))
+    # This only spares Spark the planning of an empty branch. The other providers are answered alike either way.
+    if not crowded.isEmpty():
+        days = lookup_join(charges, crowded, PROVIDER, "left_semi").select(*keys, day, day.alias("own_day"))
+        linked = salted_join(parents, days.distinct(), keys)
+        asked = union_all(asked, resolve_once(linked, [PARENT, "post_date", *conditions], ask_parent))
     answers = snapshot(combine(asked, [*periods.columns, "own_day"]).withColumnRenamed("post_date", "since"))
 
     asking = lookup_join(charges, crowded, PROVIDER).withColumn("own_day", F.when(F.col("is_crowded"), day))
