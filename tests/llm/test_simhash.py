@@ -46,7 +46,8 @@ def expected_components(rows) -> list[tuple]:
 
 def test_odd_rows_match_brute_force(spark):
     rows = [*ODD_ROWS, (20, "One"), (21, "oNE\x0b"), (22, "one two"), (23, "É a b"), (24, "é a b"), (25, "a b c d")]
-    rows += [(30, prose(1, 900)), (31, prose(1, 902)), (None, prose(1, 901))]
+    # Only the row without an id links the other two.
+    rows += [(30, prose(1, 900)), (31, prose(1, 960)), (None, prose(1, 935))]
     expected = expected_components(rows)
     assert rows_of(simhash.find_near_copies(documents(spark, rows))) == expected
     assert len({fingerprint for _, fingerprint, component in expected if component == 30}) > 1
