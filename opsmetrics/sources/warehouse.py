@@ -191,8 +191,10 @@ class Table:
             f"CAST({column.name if version.folders else 'NULL'} AS {column.dataType.simpleString()}) AS {column.name}"
             for column in self.spec.schema
         )
-        in_force = ", ".join(f"'{folder}'" for folder in version.folders)
-        origin = f"FROM parquet.`{root}/{self.spec.name}/data` WHERE {self._folder_of_row()} IN ({in_force})"
+        # Naming the loads spares every reader the listing of those that were replaced or never published.
+        data, loads = f"{root}/{self.spec.name}/data", sorted({folder.partition("/")[0] for folder in version.folders})
+        files = f"parquet.`{data}/{{{','.join(loads)}}}` WITH ('basePath' = {_quoted(data)})"
+        origin = f"FROM {files} WHERE {self._folder_of_row()} IN ({', '.join(map(_quoted, version.folders))})"
         query = f"SELECT {typed} {origin if version.folders else 'WHERE false'}"
         if self._spark.catalog.tableExists(name):
             self._spark.sql(f"ALTER VIEW {name} AS {query}")
@@ -280,8 +282,7 @@ class Table:
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Add a database with its own folder to the catalog, unless it is there."""
-    location = Files(spark).qualified(folder).replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(Files(spark).qualified(folder))}")
 
 
 def scratch_database() -> str:
@@ -289,6 +290,10 @@ def scratch_database() -> str:
     return f"opsmetrics_{uuid.uuid4().hex}"
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
+
+
 def _size(folders: Folders) -> int:
     return sum(folders.values())
 

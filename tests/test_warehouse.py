@@ -182,6 +182,16 @@ def test_the_catalog_name_always_shows_the_current_version(spark, tmp_path):
     assert spark.table("reporting.notes").isEmpty()
 
 
+def test_the_catalog_name_lists_no_file_of_a_replaced_load(spark, warehouse):
+    table = Warehouse(spark, warehouse.root, "refreshed").table(SPEC)
+    table.append(frame(spark, COLUMNS, *STORED))
+    table.full_refresh(frame(spark, COLUMNS, (1, 8, "new")))
+    table.append(frame(spark, COLUMNS, (None, 9, "new")))
+    shown = spark.table("refreshed.notes")
+    assert rows_of(shown) == [(None, 9, "new"), (1, 8, "new")]
+    assert sorted(shown.inputFiles()) == sorted(table.read().inputFiles())
+
+
 def test_a_text_file_is_created_only_once(spark, tmp_path):
     files, path = Files(spark), str(tmp_path / "folder" / "note.json")
     files.create(path, "é".encode())
