@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,10 @@ SHINGLES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 20
 # Crowded cells are spotted among one in so many points. That decides how cells are tiled, never what is found.
 CROWD_SAMPLING = 16
+# The unrelated points that a point may meet by chance, on average.
+MAX_STRANGERS = 5_000
+# The chances that two unrelated segments have the same bit count, and that the second has one bit more.
+_SAME_COUNT, _ONE_MORE = 3 / 8, 1 / 4
 # The lower bit of every segment.
 _LOW_BITS = np.uint64(0x5555555555555555)
 
@@ -44,8 +49,8 @@ _LOW_BITS = np.uint64(0x5555555555555555)
 class Grids:
     """The grids of the range join: the axes form ``groups`` groups, and each choice of ``spanned`` of them is a grid.
 
-    The layout changes the cost, never the links. With the default, a point makes about 26 rows, and 7 in a million
-    unrelated pairs meet. For billions of texts, ``Grids(12, 9)`` makes 220 rows and lets 2 in 100 million meet.
+    The layout changes the cost, never the links. In ``Grids(2, 1)`` a point makes about 26 rows, and 7 in a million
+    unrelated pairs meet. Ten billion points get ``Grids(8, 5)``, with 56 rows and under 2 in ten million.
     ``tile_points`` is about the most points that one comparison takes from a cell.
     """
 
@@ -53,6 +58,30 @@ class Grids:
     spanned: int = 1
     tile_points: int = 1024
 
+    @classmethod
+    def for_points(cls, points: int, max_distance: int) -> Grids:
+        """Disjoint grids or, if a point would meet too many strangers there, the smallest layout that avoids it."""
+
+        def burden(grids: Grids) -> tuple[float, float]:
+            rows, meetings = grids.load(max_distance)
+            return max(meetings * points, MAX_STRANGERS), 0 if grids == plain else rows
+
+        plain = cls(groups=max_distance // 2 + 1)
+        layouts = (cls(groups, spanned) for groups in range(1, SEGMENTS + 1) for spanned in range(1, groups + 1))
+        return min((grids for grids in layouts if grids.reach(max_distance) <= 1), key=burden, default=plain)
+
+    def load(self, max_distance: int) -> tuple[float, float]:
+        """The rows that a random point makes, and the cells in which two unrelated points meet, on average."""
+        narrow, wide_groups = divmod(SEGMENTS, self.groups)
+        visits, rows, meetings = self.reach(max_distance) == 1, 0.0, 0.0
+        for wide in range(self.spanned + 1):
+            count = comb(wide_groups, wide) * comb(self.groups - wide_groups, self.spanned - wide)
+            axes = self.spanned * narrow + wide
+            # A point has no cell above it along the quarter of its axes on which both bits are set.
+            rows += count * (1 + visits * axes * 3 / 4)
+            meetings += count * _SAME_COUNT ** (axes - 1) * (_SAME_COUNT + visits * axes * 2 * _ONE_MORE)
+        return rows, meetings
+
     def axes(self) -> list[np.ndarray]:
         """The axes of each grid."""
         groups = np.array_split(np.arange(SEGMENTS), self.groups)
@@ -90,8 +119,11 @@ def drop_near_copies(
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, grids: Grids | None = None) -> DataFrame:
-    """Edges ``a``-``b`` that connect the values of ``fingerprint`` (a long) just as all pairs in range would."""
-    grids = grids or Grids(groups=max_distance // 2 + 1)
+    """Edges ``a``-``b`` that connect the values of ``fingerprint`` (a long) just as all pairs in range would.
+
+    Unless ``grids`` are given, they grow finer with the number of rows, so that chance meetings never dominate.
+    """
+    grids = grids or Grids.for_points(fingerprints.count(), max_distance)
     if grids.reach(max_distance) > 1:
         raise ValueError(f"{grids} cannot find all pairs at a distance of {max_distance}; use more groups.")
     place = partial(_place, axes=grids.axes(), visit=grids.reach(max_distance) == 1)

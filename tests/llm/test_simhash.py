@@ -59,7 +59,9 @@ def test_the_query_matches_brute_force(spark):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "grids"), [(3, None), (3, Grids(tile_points=16)), (3, Grids(5, 2)), (1, None), (6, None)], ids=str
+    ("max_distance", "grids"),
+    [(3, None), (3, Grids(tile_points=16)), (3, Grids(5, 2)), (3, Grids.for_points(10**10, 3)), (1, None), (6, None)],
+    ids=str,
 )
 def test_the_grids_lose_no_link_in_scattered_pairs_or_in_a_crowd(spark, max_distance, grids):
     random = Random(0)
@@ -75,6 +77,22 @@ def test_the_grids_lose_no_link_in_scattered_pairs_or_in_a_crowd(spark, max_dist
     assert groups_of(prints, edges) == linked_groups(prints, max_distance)
 
 
+@pytest.mark.parametrize("grids", [Grids(4, 1), Grids(5, 2), Grids(3, 1)], ids=str)
+def test_the_expected_load_is_that_of_random_points(grids):
+    points = np.random.default_rng(0).binomial(2, 0.5, (1500, simhash.SEGMENTS)).astype(np.int8)
+    reach, pairs = grids.reach(3), np.triu_indices(len(points), 1)
+    rows = sum(1 + reach * (points[:, axes] < 2).sum(axis=1).mean() for axes in grids.axes())
+    steps = np.abs(points[pairs[0]] - points[pairs[1]])
+    meetings = sum((steps[:, axes].sum(axis=1) <= reach).mean() for axes in grids.axes())
+    assert grids.load(3) == pytest.approx((rows, meetings), rel=0.25)
+
+
+@pytest.mark.parametrize("points", [0, 10**4, 10**6, 10**8, 10**10, 10**11])
+def test_a_point_meets_few_strangers_however_large_the_corpus(points):
+    rows, meetings = Grids.for_points(points, 3).load(3)
+    assert rows <= 120 and meetings * points <= simhash.MAX_STRANGERS
+
+
 def test_grids_that_could_miss_a_pair_are_refused(spark):
     with pytest.raises(ValueError, match="more groups"):
         simhash.link_fingerprints(frame(spark, "fingerprint long"), 4, Grids())
