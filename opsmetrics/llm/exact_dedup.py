@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsmetrics.llm.corpus import doc_id, keep_rows, row_key, shuffle_partitions, text_bytes
+from opsmetrics.llm.corpus import doc_id, shuffle_partitions, text_bytes
 from opsmetrics.operators.joins import broadcast_if_few
+from opsmetrics.operators.ordered import top_k
 from opsmetrics.session import snapshot
 
 MIN_BUCKET_BYTES = 32 * 1024
@@ -58,9 +59,20 @@ def find_copies(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all of their columns."""
-    return keep_rows(docs, _verdicts(build_index(docs)).where("kept").select("row"))
+def drop_copies(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int = 62) -> DataFrame:
+    """The rows that ``find_copies`` keeps, with all of their columns.
+
+    Whole rows go to the owners, which pass on the head of each chain link. No text has to be fetched by a second join.
+    """
+
+    def heads(rows: DataFrame, *within: str) -> DataFrame:
+        compared = rows.withColumn("content", text_bytes("document.text"))
+        return top_k(compared, [*within, "key", "content"], [F.desc("doc_id")], 1, "place").drop("content", "place")
+
+    _, _, routed = _route(docs, bucket_bytes, key_bits)
+    settled = heads(routed.where(F.col("pages") == 1), "bucket", "page")
+    overflowing = heads(heads(routed.where(F.col("pages") > 1), "bucket", "page"))
+    return settled.unionByName(overflowing).select("document.*")
 
 
 def build_index(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int = 62) -> HashIndex:
@@ -69,9 +81,16 @@ def build_index(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int
     ``bucket_bytes`` is a bucket's room for distinct texts; by default every task of a shuffle gets a few buckets.
     Fewer ``key_bits`` make longer chains. Neither changes which texts are found equal.
     """
-    keyed = docs.select(doc_id(), row_key().alias("row"), text_bytes().alias("content"))
-    keyed = keyed.withColumn("key", F.shiftrightunsigned("row.text_hash", 64 - key_bits))
-    size = F.length("content").cast("long") + ENTRY_BYTES
+    depth, directory, routed = _route(docs.select("doc_id", "text"), bucket_bytes, key_bits)
+    contents = routed.withColumn("content", text_bytes("document.text")).drop("document")
+    return HashIndex(depth, directory, snapshot(_chain(contents)))
+
+
+def _route(docs: DataFrame, bucket_bytes: int | None, key_bits: int) -> tuple[int, DataFrame, DataFrame]:
+    """The directory's depth, the directory, and each row as a ``document`` in the task that owns its page."""
+    key = F.shiftrightunsigned(F.xxhash64(text_bytes()), 64 - key_bits)
+    keyed = docs.select(doc_id(), key.alias("key"), F.struct("*").alias("document"))
+    size = F.length(text_bytes("document.text")).cast("long") + ENTRY_BYTES
     keys = snapshot(keyed.groupBy("key").agg(F.max(size).alias("bytes"), F.sum(size).alias("bytes_with_copies")))
     total, total_with_copies = (n or 0 for n in keys.agg(F.sum("bytes"), F.sum("bytes_with_copies")).first())
     even_share = total // (BUCKETS_PER_OWNER * shuffle_partitions(docs))
@@ -85,7 +104,7 @@ def build_index(docs: DataFrame, bucket_bytes: int | None = None, key_bits: int
         .withColumn("page", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.col("pages")))
         .repartition(owners, "bucket", "page")
     )
-    return HashIndex(depth, directory, snapshot(_chain(routed)))
+    return depth, directory, routed
 
 
 def _grow_directory(keys: DataFrame, key_bits: int, capacity: int, fewest_buckets: int) -> tuple[int, DataFrame]:

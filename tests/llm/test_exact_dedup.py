@@ -20,6 +20,7 @@ ROWS = [
     *((100 + n, prose(0 if n % 3 == 0 else n % 200, 20)) for n in range(300)),
     *enumerate(["é", "é", "É", "é "], 900),
 ]
+INDEX_SETTINGS = [{}, {"bucket_bytes": 2_000}, {"bucket_bytes": 2_000, "key_bits": 3}]
 
 
 def expected_copies(rows) -> list[tuple]:
@@ -34,7 +35,7 @@ def expected_copies(rows) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("settings", [{}, {"bucket_bytes": 2_000}, {"bucket_bytes": 2_000, "key_bits": 3}], ids=str)
+@pytest.mark.parametrize("settings", INDEX_SETTINGS, ids=str)
 def test_copies_are_those_of_a_dictionary_however_keys_collide(spark, settings):
     assert rows_of(exact_dedup.find_copies(documents(spark, ROWS), **settings)) == expected_copies(ROWS)
 
@@ -60,6 +61,19 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     assert rows_of(kept, "doc_id", "row") == [(doc_id, "extra") for doc_id in (None, -8, 2, 3, 4, 5, 5)]
 
 
+@pytest.mark.parametrize("settings", INDEX_SETTINGS[1:], ids=str)
+def test_dropping_keeps_the_heads_across_overflow_pages_and_collisions(spark, settings):
+    kept = exact_dedup.drop_copies(documents(spark, ROWS), **settings)
+    expected = [(doc_id, digest) for doc_id, _, _, is_kept, digest in expected_copies(ROWS) if is_kept]
+    assert rows_of(kept.select("doc_id", F.sha2("text", 256))) == in_order(expected)
+
+
+def test_dropping_leaves_a_null_text_null_and_an_empty_table_empty(spark):
+    docs = documents(spark, [(1, ""), (2, None)]).withColumns({name: F.lit(7) for name in ("document", "content")})
+    assert rows_of(exact_dedup.drop_copies(docs), "doc_id", "text", "document", "content") == [(2, None, 7, 7)]
+    assert exact_dedup.drop_copies(documents(spark, [])).isEmpty()
+
+
 def test_no_step_runs_python_and_an_empty_table_has_no_copies(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(exact_dedup, "snapshot", lambda df: plans.append(plan_of(df)) or snapshot(df))
