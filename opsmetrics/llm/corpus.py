@@ -42,7 +42,8 @@ def unused_name(df: DataFrame, name: str) -> str:
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` in the only column of ``keys``. Texts are shuffled once."""
     key = unused_name(docs, "row")
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # Stored keys have nullable fields. Left to the join, that cast would cost a second shuffle.
+    once = docs.withColumn(key, row_key().cast(keys.schema[0].dataType)).dropDuplicates([key])
     return once.join(keys.toDF(key), key, "left_semi").drop(key)
 
 

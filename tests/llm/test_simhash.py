@@ -11,9 +11,11 @@ import pytest
 from xxhash import xxh64
 
 from opsmetrics.llm import queries, simhash
+from opsmetrics.llm.corpus import keep_rows, read_corpus_table, row_key
 from opsmetrics.llm.simhash import Grids
+from opsmetrics.session import snapshot
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, sample_rows
-from tests.support import frame, rows_of, sample_folder
+from tests.support import frame, plan_of, rows_of, sample_folder
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -105,5 +107,13 @@ def test_dropping_keeps_the_smallest_id_of_each_group(spark):
     assert rows_of(kept, "doc_id", "fingerprint") == [(doc_id, "extra") for doc_id in (None, -8, 1, 4, 5, 5, 30)]
 
 
+def test_fetching_the_kept_rows_shuffles_texts_and_keys_once_each(spark):
+    docs = read_corpus_table(spark, sample_folder("sf0.001"), "documents")
+    keys = snapshot(docs.union(docs).select(row_key().alias("row")))
+    kept = keep_rows(docs, keys.hint("merge"))
+    assert plan_of(kept).count("hashpartitioning") == 2
+    assert rows_of(kept) == rows_of(docs)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert simhash.find_near_copies(documents(spark, [])).isEmpty()
