@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -15,15 +15,15 @@ from tokenizers import Tokenizer
 
 from opsmetrics.llm.arrays import binary_array
 from opsmetrics.llm.corpus import doc_id, text_bytes, valid_text
-from opsmetrics.llm.tasks import SLICE_BYTES, Columns, map_tasks, slices
+from opsmetrics.llm.tasks import SLICE_BYTES, Columns, map_slices
 
 TOKENIZED_SCHEMA = "doc_id long, source string, text_hash long, doc_tokens long, ids binary"
-# A task forgets the words that it has encoded once it knows this many.
+# An encoder forgets the words that it has encoded once it knows this many.
 MAX_KNOWN_WORDS = 750_000
 WORDS_PER_CALL = 256
 
-# Latin letters, then any ASCII punctuation. The dotted capital I is left out: its lower case is not a single letter.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
+# Latin letters. The dotted capital I is left out: its lower case is not a single letter.
+_LETTERS = "".join(filter(str.isalpha, map(chr, chain(range(0x80), range(0xC0, 0x250))))).replace("İ", "")
 # Shows whether a tokenizer ignores case and white space, and parts words from their punctuation.
 _PROBE = " It's 12 o'clock,  Señor!\n\tThe END... (naïve) İzmir 東京. the end \r\n"
 
@@ -32,19 +32,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Each document's ``ids`` followed by ``end_id``, with their number ``doc_tokens``, ``source`` and a ``text_hash``.
 
     The ids are little-endian integers of two bytes, or of four if the vocabulary needs them. No special tokens are
-    added. The file is read where the job is submitted, and sent to the executors once.
+    added. The file is read where the job is submitted, and sent to the executors once; the tasks that follow each other
+    in a Python worker share its encoder, and so the words that it knows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Tokenizer.from_file(tokenizer_file).to_str(), end_id))
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(definition.value, end_id)
-        for rows in slices(batches, "text", 4 * SLICE_BYTES):
-            ids = encoder.encode(rows["text"])
-            counts = pc.binary_length(ids).to_numpy() // encoder.id_type.itemsize
-            yield rows["doc_id"], rows["source"], rows["text_hash"], counts, ids
+    def encode_slice(rows: pa.RecordBatch) -> Columns:
+        ids = encoder.value.encode(rows["text"])
+        counts = pc.binary_length(ids).to_numpy() // encoder.value.id_type.itemsize
+        return rows["doc_id"], rows["source"], rows["text_hash"], counts, ids
 
     columns = doc_id(), F.col("source").cast("string"), F.xxhash64(text_bytes()).alias("text_hash")
-    return map_tasks(docs.select(*columns, valid_text().alias("text")), encode_partition, TOKENIZED_SCHEMA)
+    texts = docs.select(*columns, valid_text().alias("text"))
+    return map_slices(texts, encode_slice, TOKENIZED_SCHEMA, "text", 4 * SLICE_BYTES)
 
 
 class Encoder:
@@ -55,53 +55,69 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
+        self._arguments = definition, end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self._end = self._packed([end_id])
-        self._known: dict[str, bytes] = {}
+        self._stems, self._tails = _KnownWords(self._encode_stems), _KnownWords(self._encode)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self.by_word = bool(suffix) and self._encode_by_word(pa.array([_PROBE])).to_pylist() == self._encode([_PROBE])
+        self.by_word = bool(suffix) and self._encode_by_word(pa.array([_PROBE])).equals(self._encode([_PROBE]))
+
+    def __reduce__(self) -> tuple:
+        return Encoder, self._arguments
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per text."""
-        ids = self._encode_by_word(texts) if self.by_word else pa.array(self._encode(texts.to_pylist()), pa.binary())
+        ids = self._encode_by_word(texts) if self.by_word else self._encode(texts.to_pylist())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [self._packed(self._ids(text)) for text in texts]
+    def _encode(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._packed(self._ids(text)) for text in texts], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        """A plain word is a stem of letters and a tail of ASCII punctuation. Any other word is all tail."""
         words = pc.ascii_split_whitespace(texts)
         numbered = pc.dictionary_encode(words.flatten())
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(numbered.indices)
+        distinct = numbered.dictionary
+        stems, tails = pc.ascii_rtrim(distinct, string.punctuation), pc.utf8_ltrim(distinct, _LETTERS)
+        is_plain = pc.equal(pc.binary_join_element_wise(stems, tails, ""), distinct)
+        stems, tails = pc.if_else(is_plain, pc.utf8_lower(stems), ""), pc.if_else(is_plain, tails, distinct)
+        parts = self._stems.ids(stems), self._tails.ids(tails)
+        ids = pc.binary_join_element_wise(*parts, b"").take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Plain ones share their stem's ids, and many stems go through the tokenizer as one text."""
-        known = self._known
-        matches = map(_PLAIN_WORD.fullmatch, words)
-        parts = [(plain[1].lower(), plain[2]) if plain else ("", word) for word, plain in zip(words, matches)]
-        tails = list({"", *(tail for _, tail in parts if tail not in known)})
-        known.update(zip(tails, self._encode(tails)))
-
-        stems = list({stem for stem, _ in parts if stem not in known})
+    def _encode_stems(self, stems: list[str]) -> pa.Array:
+        """Many stems go through the tokenizer as one text, whose ids are cut at the word ends."""
         lines = (" ".join(stems[first : first + WORDS_PER_CALL]) for first in range(0, len(stems), WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), self.id_type)
         stem_ids = binary_array(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
-        known.update(zip(stems, stem_ids.to_pylist() if len(stem_ids) == len(stems) else self._encode(stems)))
-        known.update(zip(words, [known[stem] + known[tail] for stem, tail in parts]))
+        return stem_ids.cast(pa.binary()) if len(stem_ids) == len(stems) else self._encode(stems)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
+
+
+class _KnownWords:
+    """The packed ids of words, for which ``encode`` is asked only when they are new."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        self._encode = encode
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > MAX_KNOWN_WORDS:
+            self._words, self._ids = self._words[:1], self._ids[:1]
+        known = len(self._words)
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        new_ids = self._encode(numbered.dictionary[known:].to_pylist())
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(numbered.indices[known:])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from opsmetrics.llm import packing, queries
+from opsmetrics.llm import packing, queries, tokenizing
 from opsmetrics.llm.tokenizing import Encoder
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, sample_rows
 from tests.support import rows_of, sample_folder, shuffled_into
@@ -63,6 +64,14 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_a_shipped_encoder_gives_the_same_ids_after_forgetting_its_words(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 20)
+    encoder, tokenizer = pickle.loads(pickle.dumps(encoders[0])), encoders[1]
+    every_letter = " ".join(f"{letter} a{letter}b, {letter}{letter}!" for letter in map(chr, range(0x250)))
+    for text in (prose(1, 15), prose(1, 60), prose(1, 90), every_letter, ""):
+        assert np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u2").tolist() == plain_ids(tokenizer, text)
+
+
 def test_the_schedule_is_that_of_counters_carried_from_round_to_round():
     sizes, window = [7001, 1999, 13, 1], 64
     deficits, served, expected = [Fraction(0)] * 4, [0] * 4, []
