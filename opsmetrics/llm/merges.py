@@ -14,10 +14,14 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
+from opsmetrics.llm.arrays import runs_within
+
 # The symbol at a place that was merged into an earlier one.
 ABSORBED = -1
 # Longer runs are merged one by one through a heap; side by side they would take quadratic time.
 MAX_SIDE_BY_SIDE_LENGTH = 128
+# Runs are merged in blocks, so that the agenda of a very long text stays small.
+SYMBOLS_AT_ONCE = 1 << 17
 _NO_CANDIDATE = np.iinfo(np.int64).max
 _MASK = (1 << 64) - 1
 
@@ -41,6 +45,12 @@ class MergeRules:
 
     def merge(self, symbols: np.ndarray, run_bounds: np.ndarray, keys: np.ndarray, dropout: float) -> None:
         """Work off the agenda of every run of ``symbols``, in place. Each place has a key; no merge leaves a run."""
+        for runs in runs_within(np.diff(run_bounds), SYMBOLS_AT_ONCE):
+            bounds = run_bounds[runs.start : runs.stop + 1]
+            block = slice(bounds[0], bounds[-1])
+            self._merge_block(symbols[block], bounds - bounds[0], keys[block], dropout)
+
+    def _merge_block(self, symbols: np.ndarray, run_bounds: np.ndarray, keys: np.ndarray, dropout: float) -> None:
         runs = np.column_stack([run_bounds[:-1], run_bounds[1:]])
         is_long = np.diff(run_bounds) > MAX_SIDE_BY_SIDE_LENGTH
         has_next = np.ones(len(symbols), bool)

@@ -65,6 +65,13 @@ def test_dropout_matches_a_plain_agenda_in_short_and_long_runs(vocabulary, model
     assert encoded(vocabulary, texts, dropout, 77) == [plain_agenda(model, vocabulary, t, dropout, 77) for t in texts]
 
 
+def test_the_size_of_the_blocks_changes_no_id(vocabulary, monkeypatch):
+    texts, keys = pa.array([prose(1, 400), "", "ab" * 300 + prose(2, 50)]), np.arange(3)
+    in_one_block = vocabulary.encode(texts, keys, 0.3)
+    monkeypatch.setattr("opsmetrics.llm.merges.SYMBOLS_AT_ONCE", 50)
+    assert vocabulary.encode(texts, keys, 0.3) == in_one_block
+
+
 def test_candidates_are_skipped_at_the_given_rate():
     assert is_skipped(np.arange(100_000, dtype=np.uint64), np.full(100_000, 9, np.uint64), 0.1).mean() == pytest.approx(
         0.1, abs=0.005
