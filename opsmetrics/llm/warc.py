@@ -3,6 +3,7 @@
 Writing yields an index with each record's file, offset, length, URL and payload digest. Reading takes any
 selection of index rows, sorts it by position, and fetches neighbouring records with one byte-range read. Every
 record is a gzip member of its own, so the files also suit any tool that reads ``.warc.gz`` from the start.
+The files of a crawler are indexed where they lie, in one pass, and then read in the same way.
 
 The index decides what belongs to the archive. Each task attempt writes files under new names, and Spark commits the
 index rows of successful attempts only, so a lost executor leaves at worst a file that nothing points to.
@@ -12,13 +13,11 @@ Tasks reach the files through Arrow, which knows mounted folders, HDFS and the c
 from __future__ import annotations
 
 import gzip
-import hashlib
-import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from opsmetrics.llm.corpus import shuffle_partitions, text_bytes, with_group_minimum
 from opsmetrics.llm.tasks import Columns, map_groups, map_tasks
+from opsmetrics.llm.warc_records import format_record, gzip_members, parse_record
 from opsmetrics.sources.files import Files
 
 INDEX_SCHEMA = (
@@ -37,12 +37,11 @@ RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string,"
     " payload binary"
 )
-# The profile by which the WARC 1.1 standard marks a revisit of an equal payload.
-REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # One task reads the records that start in a stretch of this length, which also bounds a single read.
 STRETCH_BYTES = 4 * 1024 * 1024
 PAGES_AT_ONCE = 256
-_BLANK_LINE = b"\r\n\r\n"
+# The file systems that Hadoop and Arrow know by different names.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def write_archive(
@@ -76,6 +75,18 @@ def write_archive(
     return read_index(spark, folder)
 
 
+def index_crawl(spark: SparkSession, crawl_folder: str, folder: str) -> DataFrame:
+    """Index the ``.warc.gz`` files in and below ``crawl_folder`` as a new archive in ``folder``, and return the index.
+
+    The files are neither copied nor changed; ``file`` is their full location. Records of every type are listed, with
+    a null for what they do not state, such as a page id. One task streams through a file, a record at a time. A file
+    that is cut short, or compressed as a whole, fails the job. Without files or records the index is empty.
+    """
+    files = spark.read.load(crawl_folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    map_tasks(files.select("path"), _index_files, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the archive in ``folder``. Filter or join it to select records."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -104,12 +115,13 @@ def coalesce_ranges(ranges: list[tuple[int, int]], max_gap_bytes: int) -> list[l
     return reads
 
 
-def _records_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/records", safe="/:@"))
+def _locate(location: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = location.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[Columns]:
-    system, path = _records_folder(folder)
+    system, path = _locate(f"{folder}/records")
     pending = (batch.slice(row, PAGES_AT_ONCE) for batch in batches for row in range(0, len(batch), PAGES_AT_ONCE))
     for first in pending:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -119,7 +131,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int
                 entries = []
                 for page in pages.to_pylist():
                     kind = "response" if page["refers_to"] is None else "revisit"
-                    member = gzip.compress(_format_record(page, kind, date), compresslevel=1, mtime=0)
+                    member = gzip.compress(format_record(page, kind, date), compresslevel=1, mtime=0)
                     place = name, file.tell(), len(member)
                     entries.append((page["page_id"], page["url"], kind, page["payload_digest"], *place))
                     file.write(member)
@@ -128,60 +140,27 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int
                     break
 
 
+def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pending = (entry for batch in batches for path in batch["path"].to_pylist() for entry in _index_entries(path))
+    while entries := list(islice(pending, PAGES_AT_ONCE)):
+        yield map(list, zip(*entries))
+
+
+def _index_entries(location: str) -> Iterator[tuple]:
+    system, path = _locate(location)
+    with system.open_input_stream(path, compression=None, buffer_size=STRETCH_BYTES) as file:
+        for offset, length, content in gzip_members(file):
+            record = parse_record(content)
+            yield record.page_id, record.url, record.record_type, record.payload_digest, location, offset, length
+
+
 def _read_stretch(entries: pa.Table, folder: str, max_gap_bytes: int) -> Iterator[Columns]:
-    system, path = _records_folder(folder)
+    name = entries["file"][0].as_py()
+    system, path = _locate(name if "/" in name else f"{folder}/records/{name}")
     ranges = list(zip(entries["offset"].to_pylist(), entries["length"].to_pylist()))
-    with system.open_input_file(f"{path}/{entries['file'][0].as_py()}") as file:
+    with system.open_input_file(path) as file:
         for read in coalesce_ranges(ranges, max_gap_bytes):
             start, end = read[0][0], sum(read[-1])
             fetched = file.read_at(end - start, start)
             members = (fetched[offset - start : offset - start + length] for offset, length in read)
-            yield map(list, zip(*(_parse_record(gzip.decompress(member)) for member in members)))
-
-
-def _record_id(page_id: int | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}').urn}>"
-
-
-def _format_record(page: dict, kind: str, date: str) -> bytes:
-    digest, revisit = page["payload_digest"], kind == "revisit"
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": page["payload_bytes"]}
-    block = _format_head("HTTP/1.1 200 OK", http) + (page["payload"] or b"")
-    fields = {
-        "WARC-Type": kind,
-        "WARC-Record-ID": _record_id(page["page_id"], digest),
-        "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", safe=string.punctuation),
-        "WARC-Payload-Digest": f"sha256:{digest}",
-        "WARC-Profile": REVISIT_PROFILE if revisit else None,
-        "WARC-Refers-To": _record_id(page["refers_to"], digest) if revisit else None,
-        "Page-ID": page["page_id"],
-        "Refers-To-Page-ID": page["refers_to"],
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
-    }
-    return _format_head("WARC/1.1", fields) + block + _BLANK_LINE
-
-
-def _format_head(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return "\r\n".join(lines).encode() + _BLANK_LINE
-
-
-def _parse_record(record: bytes) -> tuple:
-    fields, block = _parse_message(record)
-    http, payload = _parse_message(block)
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    if kind == "revisit":
-        payload = None
-    elif hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of record {fields['WARC-Record-ID']} does not match its digest.")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
-    return page_id, fields["WARC-Target-URI"], kind, refers_to, int(http["Content-Length"]), digest, payload
-
-
-def _parse_message(message: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the body of a WARC record or an HTTP response."""
-    head, _, rest = message.partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+            yield map(list, zip(*(parse_record(gzip.decompress(member)) for member in members)))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gzip
 from hashlib import sha256
+from random import Random
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from opsmetrics.llm import queries, warc
 from opsmetrics.llm.specs import ARCHIVED_PAGES_SQL
@@ -28,6 +30,12 @@ def round_trip(spark, folder, *rows):
     return warc.read_records(warc.write_archive(pages(spark, *rows), str(folder)), str(folder))
 
 
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A made-up record as a crawler would write it."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *fields, f"Content-Length: {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 def test_payloads_come_back_byte_for_byte(spark, folder):
     # The second page is made up to look like the end of a record and the start of another.
     htmls = ["<p>東京 🙂\x00</p>", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "", None, prose(1, 900_000)]
@@ -90,6 +98,49 @@ def test_the_files_of_a_failed_attempt_are_not_part_of_the_archive(spark, folder
     assert len(list((folder / "records").iterdir())) == 2 * indexed
 
 
+def test_a_crawl_is_indexed_in_place_and_read_through_the_index(spark, folder, tmp_path):
+    http = "Content-Type: application/http; msgtype=response", "WARC-Target-URI: http://a.example/"
+    digest, image = "WARC-Payload-Digest: sha1:MADEUP", Random(0).randbytes(300_000)
+    records = [
+        crawled("warcinfo", b"software: none"),
+        crawled("response", b"HTTP/1.0 200 OK\nServer: \xff\n\n" + image, *http, digest),
+        crawled("revisit", b"HTTP/1.0 304 Not Modified\r\nContent-Length: many", *http, digest),
+    ]
+    (folder / "day=1").mkdir(parents=True)
+    (folder / "day=1" / "first one.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (folder / "empty.warc.gz").touch()
+    (folder / "notes.txt").write_text("not an archive")
+
+    index = warc.index_crawl(spark, str(folder), str(tmp_path / "indexed"))
+    expected = [
+        ("response", "http://a.example/", "sha1:MADEUP", None, len(image), image),
+        ("revisit", "http://a.example/", "sha1:MADEUP", None, None, None),
+        ("warcinfo", None, sha256(b"software: none").hexdigest(), None, 14, b"software: none"),
+    ]
+    listed = "record_type", "url", "payload_digest", "page_id"
+    assert rows_of(index, *listed) == [row[:4] for row in expected]
+    assert rows_of(warc.read_records(index, str(tmp_path / "indexed")), *listed, "payload_bytes", "payload") == expected
+
+
+def test_indexing_written_files_gives_the_index_that_writing_gave(spark, folder, tmp_path):
+    rows = [(n, f"http://example.org/{n}", prose(n % 400, 60)) for n in range(-5, 600)]
+    written = warc.write_archive(pages(spark, *rows), str(folder), file_bytes=1)
+    found = warc.index_crawl(spark, str(folder / "records"), str(tmp_path / "indexed"))
+    assert rows_of(found.withColumn("file", F.substring_index("file", "/", -1))) == rows_of(written)
+
+
+# Made-up damage: a file that is cut short, one compressed as a whole, and one that holds no record.
+@pytest.mark.parametrize(
+    "content",
+    [gzip.compress(crawled("resource", b"x"))[:-3], gzip.compress(crawled("resource", b"x") * 2), gzip.compress(b"x")],
+    ids=["cut", "whole", "foreign"],
+)
+def test_a_crawl_that_cannot_be_read_by_ranges_is_refused(spark, tmp_path, content):
+    (tmp_path / "bad.warc.gz").write_bytes(content)
+    with pytest.raises(PythonException, match="web archive"):
+        warc.index_crawl(spark, str(tmp_path), str(tmp_path / "indexed"))
+
+
 def test_close_ranges_share_a_read():
     assert warc.coalesce_ranges([(31, 5), (0, 10), (15, 10)], max_gap_bytes=5) == [[(0, 10), (15, 10)], [(31, 5)]]
 
