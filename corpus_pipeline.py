@@ -7,6 +7,9 @@ are processed whole, null ids and repeated rows are treated as each stage says,
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from opsmetrics.llm.pii.model import fit_detector
 from opsmetrics.llm.pii.redaction import redact
 from opsmetrics.llm.queries import WORD_TOKENIZER, tokenizer_path, with_checksums
 from opsmetrics.operators.rows import update_where
-from opsmetrics.session import snapshot
+from opsmetrics.session import build_session, snapshot
+from opsmetrics.sources.files import Files
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = snapshot(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but the results stay in ``output``, and a new start goes on from the first unfinished stage.
+
+    Every attempt at a stage writes a folder of its own, and the file ``<stage>.done`` names the one that succeeded.
+    The source tables must not change between the starts; an ``output`` begun from another folder is refused.
+    """
+    files, origin = Files(spark), f"{output}/origin"
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    if not files.exists(origin):
+        files.create(origin, files.qualified(sf_dir).encode())
+    if (begun_from := files.read_text(origin)) != files.qualified(sf_dir):
+        raise ValueError(f"{output} holds the stages of another corpus, {begun_from}.")
+    for name, stage in STAGES:
+        done = f"{output}/{name}.done"
+        if not files.exists(done):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            files.create(done, attempt.encode())
+        docs = spark.read.parquet(f"{output}/{files.read_text(done)}")
+    return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that keeps every stage's result; name it again to resume")
+    arguments = parser.parse_args()
+    run_resumably(build_session("corpus_pipeline"), arguments.tables, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from opsmetrics.llm.queries import WORD_TOKENIZER, tokenizer_path
 from opsmetrics.session import snapshot
-from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import frame, rows_of
+from tests.llm.support import ODD_ROWS, documents, prose, sample_rows
+from tests.support import frame, rows_of, sample_folder
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
@@ -47,3 +48,25 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_odd_rows_and_an_empty_table_run_through(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     assert rows_of(pieces.where("start = 0"), "doc_id") == list(zip(packed))
+
+
+def test_a_new_start_goes_on_from_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    folder, output, started = sample_folder("sf0.001"), str(tmp_path / "stages"), []
+
+    def keep_long(spark, docs, sf_dir):
+        started.append("long")
+        return docs.where("n_chars > 500")
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("shaky")
+        return docs.selectExpr("raise_error('made-up fault')::long AS doc_id" if len(started) == 2 else "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("long", keep_long), ("shaky", fail_once)])
+    with pytest.raises(PySparkException, match="made-up fault"):
+        corpus_pipeline.run_resumably(spark, folder, output)
+    expected = sorted((row["doc_id"],) for row in sample_rows("documents", "sf0.001") if row["n_chars"] > 500)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_resumably(spark, folder, output)) == expected
+    assert started == ["long", "shaky", "shaky"]
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.run_resumably(spark, sample_folder("sf0.01"), output)
