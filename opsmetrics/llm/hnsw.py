@@ -2,6 +2,9 @@
 
 All neighbour lists share one flat array: a node has ``2 * degree`` slots for the bottom layer, then ``degree`` for each
 layer above, with -1 in free slots. Many searches, and so many insertions, advance side by side.
+
+By inner product alone, all near copies of a vector would link to the longest few among them, and a search could not
+reach the rest. A quarter of the slots therefore go to the neighbours by distance.
 """
 
 from __future__ import annotations
@@ -32,6 +35,21 @@ class Graph:
     def build(vectors: np.ndarray, degree: int, width: int) -> Graph:
         """Link vectors that come in random order, searching with a beam of ``width``. Higher nodes go in first."""
         levels = -np.sort(-np.random.default_rng(0).geometric(1 - 1 / degree, len(vectors))) - 1
+        squares = np.square(vectors).sum(axis=1)
+        # A further axis gives all vectors the same length, so that inner products order them by distance.
+        on_sphere = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+        by_distance = Graph._linked(on_sphere, levels, max(degree // 4, 1), max(width // 2, DESCENT_WIDTH))
+        by_product = Graph._linked(vectors, levels, degree - by_distance.degree, width)
+        links = np.hstack([part.links.reshape(-1, part.degree) for part in (by_product, by_distance)]).ravel()
+        graph = Graph(vectors, links, by_product.offsets + by_distance.offsets, degree)
+        for layer in range(levels[0] + 1):
+            slots = graph._slots(np.flatnonzero(levels >= layer), layer)
+            ordered = np.sort(links[slots])
+            links[slots] = np.where(np.diff(ordered, prepend=-1) > 0, ordered, -1)
+        return graph
+
+    @staticmethod
+    def _linked(vectors: np.ndarray, levels: np.ndarray, degree: int, width: int) -> Graph:
         offsets = bounds_of((levels + 2) * degree)
         graph = Graph(vectors, np.full(offsets[-1], -1, np.int32), offsets, degree)
         done = 1

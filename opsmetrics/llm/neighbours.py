@@ -33,7 +33,7 @@ class VectorIndex:
 
 
 def build_index(
-    embeddings: DataFrame, shard_vectors: int = 25_000, degree: int = 24, beam_width: int = 64
+    embeddings: DataFrame, shard_vectors: int = 25_000, degree: int = 32, beam_width: int = 64
 ) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``, and save the graphs in the shared folder.
 

@@ -49,6 +49,16 @@ def test_recall_holds_for_uneven_lengths_and_a_vector_that_fills_a_third_of_the_
     assert recall(found, vectors, 20) > 0.97
 
 
+def test_a_search_finds_its_way_among_near_copies_that_fill_a_third_of_a_graph():
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(4500, 32))
+    vectors[::3] = vectors[1] + random.normal(0, 0.001, (1500, 32))
+    asked = vectors[::60]
+    found = Graph.build(vectors, degree=32, width=64).search(asked, 160)
+    nearest = np.argsort(-asked @ vectors.T)[:, :20]
+    assert np.mean([np.isin(own, beam) for own, beam in zip(nearest, found)]) > 0.97
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (9, [2, 1]), (4, [2, 1]), (4, [2, 1]), (5, [-3e38, 3e38]), (6, [1, 0, 0]), (7, [1, 1, 1])]
     unusable = enumerate([None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]], 20)
