@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -12,6 +13,8 @@ from opsmetrics.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+# So many narrow rows are sorted or grouped in a small part of a task's memory.
+ROWS_PER_TASK = 400_000
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,6 +45,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A partition for every ``ROWS_PER_TASK`` rows, but no fewer than the session's shuffles have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -121,6 +121,10 @@ class Table:
         """The rows of a version, by default the current one. Later loads do not affect the result."""
         return self._rows(self.version(version).folders)
 
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that have come after a version, in a table that is only ever appended to."""
+        return self._rows(_without(self.version().folders, self.version(version).folders))
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders of failed loads and of replaced loads and partitions, which the last versions do not need.
 

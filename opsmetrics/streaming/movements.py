@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from opsmetrics.config import DEFAULT_SITE, Site
 from opsmetrics.functions.dates import minutes_between, to_day
 from opsmetrics.functions.text import ci_like, label_map
-from opsmetrics.operators.joins import lookup_join
+from opsmetrics.operators.joins import join_groups, lookup_join
 from opsmetrics.operators.rows import union_all
 from opsmetrics.plans.dimensions import dimension
 from opsmetrics.plans.movements import events as feed
+from opsmetrics.session import partitions_for, snapshot
 from opsmetrics.sources.schemas import BIGINT, CLOCK, DATE, TEXT, columns
-from opsmetrics.sources.warehouse import TableSpec, Warehouse
-from opsmetrics.streaming.sinks import append_to, read_appended, upsert_into
+from opsmetrics.sources.warehouse import Table, TableSpec, Warehouse
+from opsmetrics.streaming.sinks import append_derived, read_appended, upsert_into
 
 VISIT_TALLIES = TableSpec(
     "visit_tallies",
@@ -40,6 +41,12 @@ BED_STATES = TableSpec(
     columns(room_id=TEXT, bed_state=TEXT, visit_id=TEXT, last_event_id=BIGINT, state_since=CLOCK),
     slice_by="pmod(hash(room_id), 16)",
 )
+STAY_EVENTS = TableSpec(
+    "stay_events",
+    columns(event_id=BIGINT, event_subtype=TEXT, visit_id=TEXT, event_datetime=CLOCK, event_month=DATE),
+    partition_by=["event_month"],
+    sort_by=["event_id"],
+)
 ADMISSION_PAIRS = TableSpec(
     "admission_pairs",
     columns(
@@ -66,6 +73,8 @@ STATE_AFTER = {
     feed.DISCHARGE: "empty",
     feed.TRANSFER_OUT: "empty",
 }
+# A visit with more admissions and discharges than this is paired by several tasks.
+CROWDED_VISIT_EVENTS = 32
 
 
 def first_deliveries(events: DataFrame, event_id: str) -> DataFrame:
@@ -127,36 +136,92 @@ def start_admission_pairs(
 ) -> StreamingQuery:
     """Store each admission, and a pair for every discharge of its visit that follows within the period.
 
-    Either event may arrive first. They meet on the visit, on the block of days that the discharge falls
-    into, and in a square grid: an admission's id picks a row of it and a discharge's id a column. A visit
-    with very many events thus runs in ``salts`` squared tasks per block, for ``salts`` copies in the state.
+    Either event may arrive first, so each is kept, once, in ``STAY_EVENTS``. A batch's new events are
+    paired with each other and with the earlier ones of their visits in the months around them.
     """
 
-    def block_of(moment: Column) -> Column:
-        return F.floor(F.unix_date(to_day(moment)) / (within_days + 1))
+    def new_rows(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        pairs = _new_pairs(fresh, _within_reach(earlier, fresh, within_days), within_days, salts)
+        return union_all(pairs, _admissions(fresh))
 
-    def side(subtype: str, event_id: str, moment: str) -> DataFrame:
-        chosen = feed.visit_events(events).where(feed.is_event(subtype))
-        named = chosen.select("visit_id", F.col("event_id").alias(event_id), F.col("event_datetime").alias(moment))
-        return first_deliveries(named, event_id)
+    return append_derived(events, warehouse, STAY_EVENTS, _unseen_stay_events, ADMISSION_PAIRS, new_rows, every)
 
-    def in_grid(df: DataFrame, event_id: str, own: str, every_other: str) -> DataFrame:
-        placed = df.withColumn(own, F.pmod(F.hash(event_id), salts))
-        return placed.withColumn(every_other, F.explode(F.lit(list(range(salts)))))
 
+def _unseen_stay_events(batch: DataFrame, stored: Table) -> DataFrame:
+    """The admissions and discharges of a batch that are not stored yet, each once."""
+
+    def side(subtype: str) -> DataFrame:
+        chosen = feed.visit_events(batch).where(feed.is_event(subtype)).select("event_id", "visit_id", "event_datetime")
+        return first_deliveries(chosen, "event_id").withColumn("event_subtype", F.lit(subtype))
+
+    unseen = union_all(side(feed.ADMIT), side(feed.DISCHARGE))
+    if stored.version().folders:
+        # Parquet skips the stored files whose ids all lie outside the batch's.
+        in_range = F.col("event_id").between(*batch.agg(F.min("event_id"), F.max("event_id")).first())
+        suspects = stored.read().where(in_range | F.isnull("event_id"))
+        unseen = join_groups(unseen, suspects, ["event_id", "event_subtype"], "left_anti")
+    return unseen.withColumn("event_month", F.trunc(to_day("event_datetime"), "month"))
+
+
+def _within_reach(earlier: DataFrame, fresh: DataFrame, days: int) -> DataFrame:
+    """The earlier events of the fresh ones' visits, from the months that come within ``days`` of theirs."""
+    reach = F.sequence(F.date_sub("event_month", days), F.date_add(F.last_day("event_month"), days))
+    near_days = fresh.select("event_month").distinct().select(F.explode(reach).alias("day"))
+    # As day numbers, since the month after a placeholder such as 9999-12-31 is no date in Python.
+    months = [row[0] for row in near_days.select(F.unix_date(F.trunc("day", "month"))).distinct().collect()]
+    nearby = earlier.where(F.unix_date("event_month").isin(months))
+    return nearby.join(fresh.select("visit_id"), "visit_id", "left_semi")
+
+
+def _new_pairs(fresh: DataFrame, earlier: DataFrame, within_days: int, salts: int) -> DataFrame:
+    """The pairs of an admission and a discharge of which at least one is fresh.
+
+    They meet on the visit and on the block of days that the discharge falls into. Those of a crowded visit also
+    meet in a square grid: an admission's id picks a row of it and a discharge's id a column. Such a visit thus
+    runs in ``salts`` squared tasks per block, and only its events are copied ``salts`` times.
+    """
+    known = union_all(fresh, earlier)
+    crowded = known.groupBy("visit_id").count().where(F.col("count") > CROWDED_VISIT_EVENTS)
+    grids = snapshot(crowded.select("visit_id", F.lit(salts).alias("grid_size")).hint("rebalance"))
+    cell, partitions = ["visit_id", "block", "row", "column"], partitions_for(known.sparkSession, known.count())
     admitted, discharged = F.col("admitted_at"), F.col("discharged_at")
     deadline = admitted + F.make_dt_interval(F.lit(within_days))
-    admissions = side(feed.ADMIT, "admit_event_id", "admitted_at")
-    discharges = side(feed.DISCHARGE, "discharge_event_id", "discharged_at").withColumn("block", block_of(discharged))
-    pairs = (
-        in_grid(admissions, "admit_event_id", "row", "column")
-        .withColumn("block", F.explode(F.sequence(block_of(admitted), block_of(deadline))))
-        .join(in_grid(discharges, "discharge_event_id", "column", "row"), ["visit_id", "block", "row", "column"])
-        .where(discharged.between(admitted, deadline))
-        .withColumn("stay_minutes", minutes_between(admitted, discharged))
-        .drop("block", "row", "column")
-    )
-    return append_to(union_all(pairs, admissions), warehouse, ADMISSION_PAIRS, every)
+
+    def block_of(moment: Column) -> Column:
+        return F.floor(F.unix_date(to_day(moment)) / (within_days + 1))
+
+    def in_grid(df: DataFrame, event_id: str, own: str, every_other: str) -> DataFrame:
+        size = F.coalesce("grid_size", F.lit(1))
+        placed = lookup_join(df, grids, "visit_id").withColumn(own, F.pmod(F.hash(event_id), size))
+        copied = placed.withColumn(every_other, F.explode(F.sequence(F.lit(0), size - 1)))
+        return copied.drop("grid_size").repartition(partitions, *cell)
+
+    def pairs_of(admissions: DataFrame, discharges: DataFrame) -> DataFrame:
+        admissions = admissions.withColumn("block", F.explode(F.sequence(block_of(admitted), block_of(deadline))))
+        discharges = discharges.withColumn("block", block_of(discharged))
+        return (
+            in_grid(admissions, "admit_event_id", "row", "column")
+            .join(in_grid(discharges, "discharge_event_id", "column", "row"), cell)
+            .where(discharged.between(admitted, deadline))
+            .withColumn("stay_minutes", minutes_between(admitted, discharged))
+            .drop("block", "row", "column")
+        )
+
+    of_fresh_admissions = pairs_of(_admissions(fresh), _discharges(known))
+    return union_all(of_fresh_admissions, pairs_of(_admissions(earlier), _discharges(fresh)))
+
+
+def _admissions(stay_events: DataFrame) -> DataFrame:
+    return _events_as(stay_events, feed.ADMIT, "admit_event_id", "admitted_at")
+
+
+def _discharges(stay_events: DataFrame) -> DataFrame:
+    return _events_as(stay_events, feed.DISCHARGE, "discharge_event_id", "discharged_at")
+
+
+def _events_as(stay_events: DataFrame, subtype: str, event_id: str, moment: str) -> DataFrame:
+    chosen = stay_events.where(F.col("event_subtype") == subtype)
+    return chosen.select("visit_id", F.col("event_id").alias(event_id), F.col("event_datetime").alias(moment))
 
 
 def admission_pairs(warehouse: Warehouse) -> DataFrame:

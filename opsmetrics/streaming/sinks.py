@@ -1,4 +1,4 @@
-"""The two ways in which a stream reaches a table without losing or recounting rows."""
+"""The ways in which a stream reaches a table without losing or recounting rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsmetrics.operators.rows import align_to
-from opsmetrics.sources.warehouse import TableSpec, Warehouse
+from opsmetrics.sources.files import Files
+from opsmetrics.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def upsert_into(
@@ -37,9 +38,39 @@ def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, every: str
     return _start(writer, warehouse, spec, every)
 
 
+def append_derived(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    history: TableSpec,
+    unseen: Callable[[DataFrame, Table], DataFrame],
+    spec: TableSpec,
+    derive: Callable[[DataFrame, DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Keep a stream's past in the table ``history`` rather than in Spark's state, and append what follows from it.
+
+    ``unseen`` picks the rows of a batch that the history lacks, so a replayed batch adds none. ``derive`` turns the
+    history's fresh and earlier rows into new rows of ``spec``. Those are published together with the history's
+    version, so after a failure between the two writes the same rows are still fresh.
+    """
+    if Files(warehouse.spark).exists(_rows_folder(warehouse, spec)):
+        raise ValueError(f"{spec.name} was written without {history.name}; start its stream in a new warehouse.")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        past, target = warehouse.table(history), warehouse.table(spec)
+        derived_up_to = int(target.version().tag or 0)
+        latest = past.append(unseen(batch, past))
+        target.append(derive(past.appended_since(derived_up_to), past.read(derived_up_to)), tag=str(latest.number))
+
+    return _start(rows.writeStream.foreachBatch(write), warehouse, spec, every)
+
+
 def read_appended(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """The rows that ``append_to`` has committed so far."""
-    return warehouse.spark.read.schema(spec.schema).parquet(_rows_folder(warehouse, spec))
+    """The rows that ``append_to`` or ``append_derived`` has committed so far."""
+    folder = _rows_folder(warehouse, spec)
+    if not Files(warehouse.spark).exists(folder):
+        return warehouse.table(spec).read()
+    return warehouse.spark.read.schema(spec.schema).parquet(folder)
 
 
 def _rows_folder(warehouse: Warehouse, spec: TableSpec) -> str:

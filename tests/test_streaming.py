@@ -14,7 +14,7 @@ from opsmetrics.sources.schemas import SOURCE_SCHEMAS
 from opsmetrics.sources.warehouse import Table
 from opsmetrics.specs import spec_sql
 from opsmetrics.streaming import movements
-from opsmetrics.streaming.sinks import read_appended
+from opsmetrics.streaming.sinks import append_to, read_appended
 from tests.odd_tables import odd_records
 from tests.support import arrow_table, assert_matches_sql, records, rows_of, shuffled_into
 
@@ -94,6 +94,48 @@ def test_the_pairs_of_one_visit_on_one_day_come_from_many_tasks(spark, tmp_path,
     assert max(row["count"] for row in stored.groupBy("_metadata.file_name").count().collect()) < 40 * 40 / 3
 
 
+def test_pairing_keeps_each_event_once_and_none_in_the_state_store(spark, tmp_path, warehouse):
+    stay = [(1, "Admit", "2024-03-01 12:00"), (2, "Discharge", "2024-03-02 12:00")]
+    for _ in range(2):
+        deliver(tmp_path, "adt_events", records(EVENT, *stay, *stay, visit_id="V"))
+    events = stream_table(spark, str(tmp_path), "adt_events", files_per_batch=1)
+    query = movements.start_admission_pairs(events, warehouse)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], []]
+    assert rows_of(warehouse.table(movements.STAY_EVENTS).read(), "event_id") == [(1,), (2,)]
+    assert rows_of(movements.admission_pairs(warehouse), "admit_event_id", "discharge_event_id") == [(1, 2)]
+
+
+@pytest.mark.parametrize("last_written", ["stay_events", "admission_pairs"])
+def test_pairs_count_once_after_a_failure_behind_either_write(spark, tmp_path, warehouse, monkeypatch, last_written):
+    pairs, append = QUERIES["stream_admit_discharge_pairs"], Table.append
+    first = [(1, "Admit", "2023-01-31 12:00"), (4, "Discharge", "9999-12-31 12:00")]
+    second = [(2, "Discharge", "2023-03-02 12:00"), (3, "Admit", "9999-12-01 12:00")]
+    deliver(tmp_path, "adt_events", records(EVENT, *first, visit_id="V"))
+    pairs(spark, str(tmp_path), into=warehouse)
+    deliver(tmp_path, "adt_events", records(EVENT, *second, visit_id="V"))
+
+    def append_and_crash(table, rows, tag=None):
+        version = append(table, rows, tag)
+        if table.spec.name == last_written:
+            raise RuntimeError("made-up fault")
+        return version
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up fault"):
+        patched.setattr(Table, "append", append_and_crash)
+        pairs(spark, str(tmp_path), into=warehouse)
+    resumed = pairs(spark, str(tmp_path), into=warehouse)
+    assert rows_of(resumed, "admit_event_id", "discharge_event_id") == [(1, 2), (3, 4)]
+
+
+def test_pairs_that_were_stored_without_their_events_are_not_continued(spark, tmp_path, warehouse):
+    deliver(tmp_path, "adt_events", [])
+    events = stream_table(spark, str(tmp_path), "adt_events")
+    append_to(events.select("visit_id"), warehouse, movements.ADMISSION_PAIRS, None).awaitTermination()
+    with pytest.raises(ValueError, match="new warehouse"):
+        movements.start_admission_pairs(events, warehouse)
+
+
 def test_copies_of_an_event_are_thinned_before_the_shuffle(spark, monkeypatch):
     copies = spark.range(6000, numPartitions=2).selectExpr("id % 3 AS event_id")
     monkeypatch.setattr(type(copies), "dropDuplicates", lambda thinned, keys: thinned)
