@@ -12,10 +12,14 @@ from opsmetrics.functions.amounts import ratio, total, total_or_zero
 from opsmetrics.functions.columns import or_zero
 from opsmetrics.functions.dates import is_month_end, month_end
 from opsmetrics.operators.aggregates import all_days
+from opsmetrics.operators.rows import union_all
 from opsmetrics.plans.receivables.snapshots import month_end_items
+from opsmetrics.session import partitions_for
 
 BUCKET_LABELS = [*(bucket.label for bucket in AGE_BUCKETS), UNKNOWN_AGE]
 CLOSED = "closed"
+# Items are counted in so many slots, by a hash of their charge, to find the crowded charges.
+CHARGE_SLOTS = 4096
 
 
 def roll_rates(ar_history: DataFrame) -> DataFrame:
@@ -118,6 +122,25 @@ def _month_ends(ar_history: DataFrame) -> Column:
     return all_days(ar_history.where(is_month_end("ar_history_date")), "ar_history_date")
 
 
+def _items_by_charge(ar_history: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The month-end items, dealt by charge into partitions whose size does not grow with the history.
+
+    Most balances are a single row, so combining them before the shuffle would hold a whole input split in memory
+    for nothing. Only the slots in which some charge would fill half a task are combined first.
+    """
+    keys = ["transaction_id", *by, "month_end"]
+    items = month_end_items(ar_history).select(*keys, "amount", "age")
+    slot = F.pmod(F.xxhash64("transaction_id"), CHARGE_SLOTS)
+    sizes = dict(items.groupBy(slot).count().collect())
+    rows = sum(sizes.values())
+    partitions = partitions_for(ar_history.sparkSession, rows)
+    if crowded := [number for number, size in sizes.items() if size > rows / CHARGE_SLOTS + rows / partitions / 2]:
+        balances = items.where(slot.isin(crowded)).groupBy(*keys)
+        combined = balances.agg(F.sum("amount").alias("amount"), F.max("age").alias("age"))
+        items = union_all(items.where(~slot.isin(crowded)), combined)
+    return items.repartition(partitions, "transaction_id")
+
+
 def _monthly_balances(ar_history: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each charge's ``opening`` and ``closing`` amount and age for the month up to ``month_end``; null if absent.
 
@@ -129,7 +152,7 @@ def _monthly_balances(ar_history: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     opens = F.col("opens")
     return (
-        month_end_items(ar_history)
+        _items_by_charge(ar_history, by)
         .select("transaction_id", *by, "amount", "age", F.inline(roles))
         .groupBy("transaction_id", *by, "month_end")
         .agg(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from opsmetrics import session
 from opsmetrics.plans.loading import METRIC_VALUES, LoadFailed
 from opsmetrics.plans.receivables import ledger, load_checks, reports, rollover
 from opsmetrics.plans.receivables.aging_metric import backfill_aging_metric, load_aging_metric, load_window
 from tests.odd_tables import calendar_records
-from tests.support import failing, records, rows_of
+from tests.support import failing, plan_of, records, rows_of, shuffled_into
 
 BALANCE = "transaction_id ar_history_date current_payer_id service_date_age ar_amount_active"
 MARCH_RUN, MAY_RUN, JUNE_RUN = (datetime(2024, month, day, 23, 50) for month, day in ((3, 31), (5, 15), (6, 30)))
@@ -145,6 +147,36 @@ def test_a_payer_that_owes_nothing_now_has_no_runoff(sources):
     assert rows_of(projection.select("payer_id").distinct()) == [("here",)]
 
 
+@pytest.fixture
+def shuffles_by_charge(sources, monkeypatch):
+    """Gives the partitions of each of a report's shuffles by charge, for so many items and 100 to a task."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+
+    def partitions(report, items: int) -> list[int]:
+        balances = [(n, day, "a", 10, 1) for n in range(items // 2) for day in ("2024-01-31", "2024-02-29")]
+        plan = plan_of(report(sources(ar_history=records(BALANCE, *balances))["ar_history"]))
+        return [int(count) for count in re.findall(r"hashpartitioning\(transaction_id#[^)]* (\d+)\)", plan)]
+
+    return partitions
+
+
+def test_a_longer_history_gives_the_runoff_more_tasks_not_larger_ones(shuffles_by_charge):
+    assert [shuffles_by_charge(rollover.runoff_projection, items) for items in (500, 3000)] == [[5], [30]]
+
+
+def test_a_charge_with_half_of_all_items_fills_no_task_and_counts_in_full(spark, sources):
+    ordinary = [(n, "2024-01-31", "a", 10, 1) for n in range(1, 1001)]
+    crowded = [(0, day, "a", n % 40, 2) for n in range(500) for day in ("2024-01-31", "2024-02-29")]
+    history = sources(ar_history=records(BALANCE, *ordinary, *crowded))["ar_history"]
+    with shuffled_into(spark, 8):
+        tasks = rollover._items_by_charge(history, by=[]).select(F.spark_partition_id().alias("task")).toPandas()
+    assert tasks["task"].value_counts().max() < 200
+    assert rows_of(rollover.roll_rates(history)) == [
+        ("2024-01-31", "0-30", "closed", 1000, 1000, 1.0),
+        ("2024-01-31", "31-60", "31-60", 1, 1000, 1.0),
+    ]
+
+
 def test_top_providers_tie_by_id_and_share_in_the_whole_payer(sources):
     balances = records(
         "billing_provider_id service_date_age ar_amount_active",
