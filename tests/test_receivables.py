@@ -168,6 +168,10 @@ def test_a_longer_history_gives_the_roll_rates_more_tasks_not_larger_ones(shuffl
     assert [shuffles_by_charge(rollover.roll_rates, items) for items in (500, 3000)] == [[5], [30]]
 
 
+def test_the_rollforward_pairs_months_and_compares_payers_in_one_sized_shuffle(shuffles_by_charge):
+    assert [shuffles_by_charge(rollover.month_rollforward, items) for items in (500, 3000)] == [[5], [30]]
+
+
 def test_a_charge_with_half_of_all_items_fills_no_task_and_counts_in_full(spark, sources):
     ordinary = [(n, "2024-01-31", "a", 10, 1) for n in range(1, 1001)]
     crowded = [(0, day, "a", n % 40, 2) for n in range(500) for day in ("2024-01-31", "2024-02-29")]
