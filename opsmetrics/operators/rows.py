Shuffle finished census rows once, and narrower

Symptom: room_census_backfill wrote 328 MB and read 456 MB of shuffle for 36 MB of input.
Evidence: Finished rows moved twice, 63 MB for a distinct and 82 MB for the sorted write, whose sampling read another 82 MB; tallies and the grid of beds and days had shuffles of their own.
Fix: Rows move only where a join or the write needs them: repeats are dropped inside those shuffles, ids, names and constants are added after the last one, whose tasks follow beds times days, and empty beds are spread over the days after their join; nothing new is broadcast.
Effect: at 1 GB of input CPU 1171 -> 1090 s, shuffle 3.94 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.66 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 512 -> 319 MB; at 6 GB of input CPU 4976 -> 4261 s, shuffle 25.26 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.86 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 839 -> 512 MB; with hot keys, at 1 GB of input CPU 1165 -> 1151 s, shuffle 3.22 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 910 -> 377 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -39,6 +39,19 @@ def update_where(df: DataFrame, condition: Column, values: Mapping[str, Column])
     return df.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
+def sorted_distinct(df: DataFrame, order: Sequence[str], unless: Column | None = None) -> DataFrame:
+    """Each distinct row once, sorted by ``order`` within its partition; rows for which ``unless`` holds all stay.
+
+    It is meant for rows that are already partitioned by ``order``. They need no further shuffle and, unlike with
+    ``distinct()``, no hash table, and a join or a sorted write on those columns reuses the sort.
+    """
+    alike = Window.partitionBy(*order, *(name for name in df.columns if name not in order)).orderBy(*order)
+    is_kept = F.row_number().over(alike) == 1
+    if unless is not None:
+        is_kept |= unless
+    return df.withColumn("_is_kept", is_kept).where("_is_kept").drop("_is_kept")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames. A column that only some frames have is null in the others."""
     return reduce(lambda stacked, df: stacked.unionByName(df, allowMissingColumns=True), frames)

@@ -15,10 +15,11 @@ from opsmetrics.functions.dates import clock_literal, day_start, to_day
 from opsmetrics.functions.text import ci_in, composite_key
 from opsmetrics.operators.aggregates import earliest_day, latest_day
 from opsmetrics.operators.joins import join_groups
-from opsmetrics.operators.rows import align_to, union_all
+from opsmetrics.operators.rows import align_to, sorted_distinct, union_all
 from opsmetrics.plans.census.beds import BED_DAY, VISIT_DAY, census_beds, occupants, visit_tallies
 from opsmetrics.plans.dimensions import with_care_names
 from opsmetrics.plans.loading import reporting_failure, run_tag
+from opsmetrics.session import in_ranges
 from opsmetrics.sources.readers import Tables
 from opsmetrics.sources.schemas import CLOCK, DATE, INT, TEXT, columns
 from opsmetrics.sources.warehouse import TableSpec, Update, Version, Warehouse
@@ -79,28 +80,25 @@ def census_rows(
     """
     first, last = min(days), max(days)
     entries = occupants(tables["room_census"]).where(F.col("census_date").between(first - timedelta(days=1), last))
-    tallies = (
-        visit_tallies(tables["adt_events"].where(to_day("event_datetime").between(first, last)), site)
-        .select(*VISIT_DAY, "admits", "loa_begins", "loa_returns", "discharges", "discharge_datetime")
-        .distinct()
-    )
+    tallies = visit_tallies(tables["adt_events"].where(to_day("event_datetime").between(first, last)), site)
     visits = _visit_lines(entries.where(F.isnotnull("visit_id")), tallies).where(F.col("census_date").isin(list(days)))
     nameless = entries.where(F.isnull("visit_id")).withColumn("has_left", F.lit(False))
     beds, states, state = census_beds(tables["rooms"], site), _bed_states(union_all(visits, nameless)), F.col("state")
 
-    # Rows without a visit can match nothing and never repeat, so they are made apart, in their final shape.
-    bed_days = beds.withColumn("census_date", F.explode(F.lit(list(days))))
-    anonymous = (
-        join_groups(bed_days, states, BED_DAY, "left")
-        .where(state.isNull() | (state == _NAMELESS))
-        .select(composite_key("room_id", "census_date").alias("census_id"), "census_date", *_BED_COLUMNS)
-        .withColumns({"is_loa": F.lit(0), "is_discharge": F.lit(0), "census_count": F.lit(1)})
-    )
-    lines = join_groups(beds.join(visits, "bed_name"), states.where(state != _HELD), BED_DAY, "left")
-
-    rows = union_all(with_care_names(_with_accounts(lines, tables["reg_accounts"]), tables["lookups"]), anonymous)
-    rows = rows.withColumns(
+    # Rows without a visit can match nothing, so they are made apart.
+    anonymous = _anonymous_rows(beds, states.where(state != _NAMELESS), days)
+    lines = join_groups(visits, states.where(state != _HELD), BED_DAY, "left").join(beds, "bed_name")
+
+    # One shuffle, in the table's own order, serves both the distinct and the write. Ids, names and constants are
+    # added after it.
+    order = ["census_date", *CENSUS_HISTORY.sort_by]
+    rows = union_all(_with_accounts(lines, tables["reg_accounts"]), anonymous)
+    rows = in_ranges(rows, order, expected_rows=beds.count() * len(days))
+    rows = sorted_distinct(rows, order, unless=F.col("is_anonymous")).drop("is_anonymous")
+    suffix = F.when((F.col("is_discharge") == 1) & (F.col("census_count") == 1), "|d").otherwise("")
+    rows = with_care_names(rows, tables["lookups"]).withColumns(
         {
+            "census_id": F.concat(composite_key("room_id", "census_date"), suffix),
             "data_source": F.lit(site.census_source),
             # The last tick of the evening before, on a clock that ticks about every three milliseconds.
             "census_midnight": day_start("census_date") - F.expr("INTERVAL 3 MILLISECONDS"),
@@ -117,11 +115,21 @@ def _visit_lines(entries: DataFrame, tallies: DataFrame) -> DataFrame:
         F.struct(F.col("census_date"), F.lit(False).alias("has_left")),
         F.struct(F.date_add("census_date", 1).alias("census_date"), F.lit(True).alias("has_left")),
     )
+    keys, has_left = [*VISIT_DAY, "has_left"], F.col("has_left")
+    fits_role = ~has_left | (F.col("discharges") == 1)
+    # Only a leaver shows the time of discharge, so an occupant needs no line for each such time.
+    by_role = (
+        tallies.select(*VISIT_DAY, "admits", "loa_begins", "loa_returns", "discharges", "discharge_datetime")
+        .withColumn("has_left", F.explode(F.lit([False, True])))
+        .where(fits_role)
+        .withColumn("discharge_datetime", F.when(has_left, F.col("discharge_datetime")))
+    )
+    # A key has at most one row per bed or place on either side, so one shuffle can serve the distinct and the join.
     return (
         entries.distinct()
         .select("bed_name", "visit_id", F.inline(roles))
-        .join(tallies, VISIT_DAY, "left")
-        .where(~F.col("has_left") | (F.col("discharges") == 1))
+        .join(sorted_distinct(by_role.repartition(*keys), keys), keys, "left")
+        .where(fits_role)
     )
 
 
@@ -133,14 +141,28 @@ def _bed_states(visits: DataFrame) -> DataFrame:
     return visits.groupBy(*BED_DAY).agg(state.alias("state"))
 
 
+def _anonymous_rows(beds: DataFrame, taken: DataFrame, days: Sequence[date]) -> DataFrame:
+    """A row for each bed on each of the days on which it is not ``taken``.
+
+    Beds are spread over the days only after the join, which so moves one row per bed.
+    """
+    per_bed = taken.groupBy("bed_name").agg(F.collect_list("census_date").alias("taken_days"))
+    return (
+        beds.join(per_bed, "bed_name", "left")
+        .withColumn("census_date", F.explode(F.lit(list(days))))
+        .where(~is_true(F.array_contains("taken_days", F.col("census_date"))))
+        .select("census_date", *_BED_COLUMNS, F.lit(True).alias("is_anonymous"))
+        .withColumns({"is_loa": F.lit(0), "is_discharge": F.lit(0), "census_count": F.lit(1)})
+    )
+
+
 def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Lines that name a visit, with their accounts' details, each distinct one once.
+    """Lines that name a visit, with their accounts' details. Those of occupants without an account can repeat.
 
     The wide columns are added this late so that the earlier joins do not have to move them.
     """
     has_left, has_account = F.col("has_left"), F.col("has_account").isNotNull()
     is_emptied = F.col("state").eqNullSafe(_EMPTIED)
-    suffix = F.when(has_left & ~is_emptied, "|d").otherwise("")
     # An occupant without an account would only repeat the anonymous row that a nameless bed already has.
     stays_listed = F.when(has_account, zero_or_null("discharges")).otherwise(~F.col("state").eqNullSafe(_NAMELESS))
     return (
@@ -148,7 +170,6 @@ def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(accounts.withColumn("has_account", F.lit(True)), "visit_id", "left")
         .where(F.when(has_left, has_account).otherwise(stays_listed))
         .select(
-            F.concat(composite_key("room_id", "census_date"), suffix).alias("census_id"),
             "census_date",
             *_BED_COLUMNS,
             F.when(has_account, F.col("visit_id")).alias("visit_id"),
@@ -165,7 +186,6 @@ def _with_accounts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
             F.when(has_left, F.col("discharge_datetime")).alias("discharge_datetime"),
             flag(~is_emptied).alias("census_count"),
         )
-        .distinct()
     )
 
 

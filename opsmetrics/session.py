@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,16 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
 
 
+def in_ranges(df: DataFrame, order: Sequence[str], expected_rows: int) -> DataFrame:
+    """``df`` partitioned by ranges of ``order``, with a task for every ``ROWS_PER_TASK`` rows at least.
+
+    Only few rows are left to adaptive execution to merge: it goes by compressed bytes, not by a task's memory.
+    """
+    if expected_rows <= ROWS_PER_TASK:
+        return df.repartitionByRange(*order)
+    return df.repartitionByRange(partitions_for(df.sparkSession, expected_rows), *order)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

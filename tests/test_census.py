@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from opsmetrics import session
 from opsmetrics.operators.rows import align_to
 from opsmetrics.plans.census import beds, history, quality, reports
 from opsmetrics.plans.census.history import CENSUS_HISTORY
@@ -83,6 +86,40 @@ def test_a_visit_seen_in_two_places_has_a_row_for_each_tally(one_bed):
     ]
 
 
+def test_repeated_and_missing_ids_repeat_only_the_rows_of_empty_beds(sources):
+    rooms = [("R", "1|"), ("R", "1|"), ("R", "2|"), ("S", "3|"), ("S", "3|"), ("T", None), (None, "|")]
+    feed = [("a", "1", TODAY), ("a", "2", TODAY), ("x", "1", TODAY), ("y", "2", TODAY), ("b", None, YESTERDAY)]
+    movements = [("a", "Admit", "R", "08:00"), ("a", "Admit", None, "09:00"), (None, "Discharge", "R", "09:00")]
+    movements += [("b", "Discharge", "R", "10:00"), ("b", "Discharge", "S", "11:00"), ("b", "Discharge", "T", "11:00")]
+    timed = [(*movement, f"{TODAY} {time}") for *movement, time in movements]
+    tables = sources(
+        rooms=records("room_id room_name", *rooms, data_source=7),
+        room_census=records("visit_id room_code census_datetime", *feed * 2, ("a", "3", None), ("a", "9", TODAY)),
+        reg_accounts=records("visit_id loa_status", ("a", "y"), ("a", "Y"), ("b", None), ("b", None), (None, "Y")),
+        adt_events=records("visit_id event_subtype room_id event_datetime", *timed, data_source=7),
+    )
+    rows = history.census_rows(tables, [TODAY], [TODAY], night_of(11))
+    assert rows_of(rows, "census_id", "visit_id", "is_admit", "is_loa", "discharge_datetime", "census_count") == [
+        ("R|2024-06-11", None, None, 0, None, 1),
+        ("R|2024-06-11", "a", 1, 1, None, 1),
+        ("S|2024-06-11", None, None, 0, None, 1),
+        ("S|2024-06-11", None, None, 0, None, 1),
+        ("T|2024-06-11", None, None, 0, None, 1),
+        ("|2024-06-11", "b", 0, 0, "2024-06-11 10:00:00", 0),
+        ("|2024-06-11", "b", 0, 0, "2024-06-11 11:00:00", 0),
+    ]
+
+
+def test_more_beds_are_written_by_more_tasks_in_the_order_of_their_ids(sources, warehouse, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    ids = [f"{number * 37 % 50:02d}" for number in range(50)]
+    tables = sources(rooms=records("room_id room_name", *zip(ids, reversed(ids)), data_source=7))
+    history.load_census(tables, warehouse, night_of(11))
+    files = sorted(Path(warehouse.root).rglob("*.parquet"))
+    assert [room for file in files for room in pq.ParquetFile(file).read()["room_id"].to_pylist()] == sorted(ids)
+    assert len(files) == 5
+
+
 def test_each_run_replaces_its_day_and_deactivates_the_day_before(spark, one_bed, warehouse):
     tables, stored = one_bed(["a"], ["a"]), warehouse.table(CENSUS_HISTORY)
     stored.append(frame(spark, "data_source int, census_date date, is_active int", (5, YESTERDAY, 1), (5, TODAY, 1)))

@@ -69,6 +69,11 @@ def scans_of(df, table: str) -> list[str]:
     return [node for node in plan_of(df).split("\n\n") if f"/{table}.parquet" in node]
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that each shuffle of a plan moves."""
+    return [set(re.findall(r"(\w+)#", moved)) for moved in re.findall(r"\) Exchange\nInput([^\n]*)", plan)]
+
+
 def busiest_share(df) -> float:
     """The largest share of the rows that one task of the last stage produces."""
     tasks = df.withColumn("task", F.spark_partition_id()).toPandas()["task"]
@@ -136,6 +141,12 @@ def test_no_census_line_without_a_visit_meets_the_accounts(tables, monkeypatch):
     assert joined[0].where("visit_id IS NULL").isEmpty() and not rows.where("visit_id IS NULL").isEmpty()
 
 
+def test_finished_census_rows_are_shuffled_once_and_without_derived_columns(tables, warehouse, written_plans):
+    history.backfill_census(tables, warehouse, NIGHTLY_RUN_TIME)
+    [finished] = [moved for moved in shuffled_columns(written_plans[-1]) if {"room_id", "account_number"} <= moved]
+    assert not finished & {"census_id", "census_midnight", "service_line", "updated_datetime"}
+
+
 def test_the_denial_fact_needs_no_shuffle(tables):
     rows = denial_fact_rows(tables["denials_source"], tables["lookups"], NIGHTLY_RUN_TIME)
     assert not re.search(r"\bExchange\b", plan_of(rows))
