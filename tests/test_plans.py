@@ -147,6 +147,12 @@ def test_finished_census_rows_are_shuffled_once_and_without_derived_columns(tabl
     assert not finished & {"census_id", "census_midnight", "service_line", "updated_datetime"}
 
 
+def test_hours_per_patient_day_moves_finished_census_rows_only_to_store_them(spark, written_plans):
+    report = plan_of(QUERIES["labor_hours_per_patient_day"](spark, sample_folder("sf0.001")))
+    shuffles = [moved for plan in (*written_plans, report) for moved in shuffled_columns(plan)]
+    assert sum({"room_id", "account_number"} <= moved for moved in shuffles) == 1
+
+
 def test_the_denial_fact_needs_no_shuffle(tables):
     rows = denial_fact_rows(tables["denials_source"], tables["lookups"], NIGHTLY_RUN_TIME)
     assert not re.search(r"\bExchange\b", plan_of(rows))
